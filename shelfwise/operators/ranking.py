@@ -18,7 +18,10 @@ def range_count(spark: SparkSession) -> int:
 
 
 def range_cuts(value: Column | str, ranges: int) -> Column:
-    """An aggregate: ascending values that cut a numeric column into ranges of about equal size."""
+    """An aggregate: ascending values that cut a numeric column into ranges of about equal size.
+
+    The sketch works in doubles, so up to 1,024 neighbouring integers beyond 2**53 always share a range.
+    """
     shares = array_literal([step / ranges for step in range(1, ranges)], "array<double>")
     return F.array_distinct(F.percentile_approx(value, shares, 4 * ranges))
 

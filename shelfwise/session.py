@@ -4,11 +4,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "shelfwise") -> SparkSession:
-    """Return the running session, or start one. Master and sizing are left to ``spark-submit``."""
-    return (
+    """Return the active session, or start one. Master and sizing are left to ``spark-submit``."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
+        # Split a hot join key even where that costs another shuffle.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording the Python call site of every column operation makes building plans several times slower.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -148,9 +148,14 @@ def publish_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
         return write_and_read(rows, version.path("table"), partition_by)
 
 
+def published_path(spark: SparkSession, folder: str) -> str:
+    """The Parquet folder of the table that ``publish_table`` last stored in ``folder``."""
+    return VersionedFolder(spark, folder).latest().path("table")
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``publish_table`` last stored in ``folder``."""
-    return spark.read.parquet(VersionedFolder(spark, folder).latest().path("table"))
+    return spark.read.parquet(published_path(spark, folder))
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -39,6 +39,14 @@ def test_every_snapshot_gets_a_model_that_its_statistics_describe(spark, data_di
         assert_clusters_describe(clusters[name], rows)
 
 
+def test_the_spark_ml_model_reloads_and_is_no_better_than_the_own_fit(spark, large_dir):
+    points = scores(matrix(prepared(large_dir)["full"]))
+    exported = rows_of(models.export_spark_ml_model(spark, large_dir).orderBy("cluster_id"))
+    labels, distances = nearest(points, [cluster["center"] for cluster in exported])
+    assert [cluster["row_count"] for cluster in exported] == np.bincount(labels).tolist()
+    assert nearest(points, fitted_centers(spark, large_dir)["full"])[1].sum() <= 1.005 * distances.sum()
+
+
 def check_whole_system(result, data_dir):
     source = duckdb_rows(data_dir, f"{listings_sql.CLEANED_LISTINGS} ORDER BY row_no")
     clusters = group_by(rows_of(result), "snapshot_name")
