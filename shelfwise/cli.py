@@ -11,23 +11,25 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.clustering.kmeans import CLUSTER_COUNT
+from shelfwise.functions.segments import RULES
 from shelfwise.operators.requests import respond
 from shelfwise.operators.snapshot_reports import require_snapshot_names
 from shelfwise.plans import end_to_end, publishing, serving, training
 from shelfwise.queries import catalog, listings, messages, models, requests, snapshots, streams, uploads
 from shelfwise.schema import REQUEST_SCHEMA, MissingColumnsError
 from shelfwise.session import build_session
-from shelfwise.sources.csv_files import read_csv_files, watch_csv_files
+from shelfwise.sources.csv_files import watch_csv_files
 from shelfwise.sources.models import ModelStore
-from shelfwise.sources.snapshots import SnapshotStore
+from shelfwise.sources.snapshots import open_snapshots
 from shelfwise.sources.storage import publish_table, published_path, work_folder
 from shelfwise.sources.tables import stream_parquet
 from shelfwise.sources.topics import EARLIEST, LATEST, Position, open_topic
 from shelfwise.streaming.batches import BATCH_SIZE, CountBatcher, CountOrClockBatcher, HourlyBatcher
 from shelfwise.streaming.consumers import BoundedConsumer, MilestoneTrainer, SnapshotConsumer
-from shelfwise.streaming.job import StreamJob
+from shelfwise.streaming.job import ChangedSettingsError, StreamJob
 from shelfwise.streaming.monitoring import DailySegmentCounts, ProgressLog, RunningScaler, RunReport
 from shelfwise.streaming.scoring import MessageScorer, OnlineCenters, start_answering
 from shelfwise.streaming.upserts import LatestListings, UploadIngest
@@ -72,15 +74,16 @@ def _stop_signal() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _run(job: StreamJob, follow: bool) -> Summary:
+def _run(job: StreamJob, follow_every: float | None) -> Summary:
     with _stop_signal() as stop:
-        return job.run(follow, interrupt_when=stop.is_set).runs()[-1]
+        return job.run(follow_every, interrupt_when=stop.is_set).runs()[-1]
 
 
 def _publish(spark: SparkSession, args: Arguments) -> Summary:
     """Clean CSV exports and publish every record as a JSON message."""
     staging = args.staging or work_folder(spark, "uploads")
-    report = publishing.publish_uploads(read_csv_files(spark, args.source), open_topic(spark, args.topic), staging)
+    split = publishing.split_exports(spark, args.source)
+    report = publishing.publish_uploads(split, open_topic(spark, args.topic), staging)
     return {**vars(report), "staged_in": published_path(spark, staging)}
 
 
@@ -115,19 +118,28 @@ def _stream(spark: SparkSession, args: Arguments) -> Summary:
 def _train(spark: SparkSession, args: Arguments) -> Summary:
     """Fit and save a model and its cluster statistics for every snapshot."""
     store = ModelStore(spark, args.models)
-    outcomes = training.train_stored_snapshots(SnapshotStore(spark, args.snapshots), store, args.clusters)
-    failures = {outcome.snapshot_name: outcome.error or outcome.status for outcome in outcomes if not outcome.model_saved}
+    outcomes = training.train_stored_snapshots(open_snapshots(spark, args.snapshots), store, args.clusters)
+    failed = (outcome for outcome in outcomes if not outcome.model_saved)
+    failures = {outcome.snapshot_name: outcome.error or outcome.status for outcome in failed}
     return {"trained": training.saved_names(outcomes), "failures": failures}
 
 
 def _serve(spark: SparkSession, args: Arguments) -> Summary:
     """Answer a Parquet table of clustering requests."""
     if args.require_snapshots:
-        require_snapshot_names(list(SnapshotStore(spark, args.require_snapshots).folders()))
+        require_snapshot_names(list(open_snapshots(spark, args.require_snapshots).headers()))
     publish_table(respond(spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)), args.folder)
     return {"responses": published_path(spark, args.folder)}
 
 
+def _cluster(spark: SparkSession, args: Arguments) -> Summary:
+    """Answer one clustering request, whose JSON body is in a file."""
+    posted = spark.read.text(args.body, wholetext=True).agg(F.first("value").alias("request_body"))
+    response = respond(posted.withColumns({"request_id": F.lit(0), "endpoint": F.lit(args.endpoint)})).first()
+    body = json.loads(response["response_body"])
+    return {"status": response["status"], "items" if response["status"] == 200 else "failures": body}
+
+
 def _answer(spark: SparkSession, args: Arguments) -> Summary:
     """Answer the clustering requests that arrive in a Parquet folder, each exactly once."""
     with _stop_signal() as stop:
@@ -167,11 +179,19 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "snapshots": {"help": "the consumer's snapshot folder"},
     "models": {"help": "model folder"},
     "requests": {"help": "Parquet file or folder of requests"},
+    "endpoint": {"choices": [rule.name for rule in RULES]},
+    "body": {"help": "file with a JSON array of items"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder that holds the input tables"},
     "expected_total": {"type": int, "help": "number of messages that make up the whole topic"},
     "--expected-total": {"type": int, "help": "write interim snapshots, and stop after this many messages"},
-    "--follow": {"action": "store_true", "help": "keep waiting for input until interrupted"},
+    "--follow": {
+        "nargs": "?",
+        "type": float,
+        "const": 30,
+        "metavar": "SECONDS",
+        "help": "keep looking for input until interrupted, by default every %(const)s seconds",
+    },
     "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest or an offset"},
     "--staging": {"help": "folder for the parsed uploads and what was set aside"},
     "--clusters": {"type": int, "default": CLUSTER_COUNT, "help": "default: %(default)s"},
@@ -208,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_command(commands, "consume", _consume, ["topic", "folder", "--start", "--follow", "--expected-total"])
     _add_command(commands, "train", _train, ["snapshots", "models", "--clusters"])
     _add_command(commands, "serve", _serve, ["requests", "folder", "--require-snapshots"])
+    _add_command(commands, "cluster", _cluster, ["endpoint", "body"])
     _add_command(commands, "answer", _answer, ["requests", "folder", "--follow"])
     _add_command(commands, "score", _score, ["source", "folder", "models", "--model"])
     _add_command(commands, "run-all", _run_all, ["source", "folder"])
@@ -227,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         summary = args.run(build_session(), args)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, ChangedSettingsError) as error:
         log.error("%s", error)
         return 1
     print(json.dumps(summary, indent=2))

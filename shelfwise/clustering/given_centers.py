@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.clustering.kmeans import MAX_ITERATIONS, with_nearest
 from shelfwise.functions.columns import array_literal
-from shelfwise.functions.geometry import score_columns
+from shelfwise.functions.geometry import mean_point, score_columns
 
 Centers = Sequence[Sequence[float]]
 
@@ -40,14 +40,15 @@ def assign(points: DataFrame, features: Sequence[str], centers: Centers) -> Data
     """Standardised points with the ``centers``, the ``cluster_id`` of the nearest and the ``squared_distance``."""
     if not centers or any(len(center) != len(features) for center in centers):
         raise ValueError(f"expected one or more centres with {len(features)} coordinates each")
-    with_centers = points.withColumn("centers", array_literal(centers, "array<array<double>>"))
-    return with_nearest(with_centers, features, len(centers))
+    # Behind a condition the centres stay data. As bare constants they would be written into the generated code,
+    # and every iteration would compile that anew.
+    offered = F.when(~F.isnan(score_columns(features)[0]), array_literal(centers, "array<array<double>>"))
+    return with_nearest(points.withColumn("centers", offered), features, len(centers))
 
 
 def move_centers(points: DataFrame, features: Sequence[str], centers: Centers) -> list[Move]:
     """Move every centre to the mean of its rows, in one scan. A centre without rows stays."""
-    means = ", ".join(f"avg({score})" for score in score_columns(features))
-    summary = F.expr(f"struct(count(*), sum(squared_distance), array({means}))")
+    summary = F.expr(f"struct(count(*), sum(squared_distance), {mean_point(features)})")
     found = dict(assign(points, features, centers).groupBy("cluster_id").agg(summary).collect())
     moves = []
     for cluster_id, old in enumerate(centers):

@@ -1,9 +1,12 @@
 """Distributed k-means that fits one model per group, all in the same few scans.
 
-Each group is first reduced to a lightweight coreset (Bachem, Lucic and Krause, KDD 2018): a weighted sample of
-bounded size that favours outlying points. Centres fitted on it are close to final, so Lloyd's iterations over all
-rows then converge in one or two scans instead of twenty. Rows are never shuffled, whatever the size of a group:
-only coresets and partial sums are.
+Spark ML fits one model at a time and its result depends on how the rows are partitioned. Snapshots, categories and
+candidate cluster counts each need many models, and a rerun should give the same ones.
+
+Starting centres come from a lightweight coreset of each group (Bachem, Lucic and Krause, KDD 2018): a weighted
+sample of bounded size that favours outlying points. They are close to final, so Lloyd's iterations over all rows
+then converge in one or two scans instead of twenty. Only coresets and partial sums are shuffled, whatever the size
+of a group.
 """
 
 from collections.abc import Sequence
@@ -25,28 +28,34 @@ CORESET_SIZE = 4_096
 # A group's fit is finished once moving its centres lowers its cost by no more than this share.
 MIN_GAIN = 1e-3
 
+# A gain per row below this is rounding error.
+_NOISE = 1e-12
+
 
 def with_nearest(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster_id`` and ``squared_distance`` for the nearest of the row's ``centers``, ties to the lowest.
 
     ``centers`` is an array column with at most ``k`` centres.
     """
-    names = [f"_distance_{cluster}" for cluster in range(k)]
-    distances = (f"{geometry.squared_distance(features, f'get(centers, {i})')} AS {name}" for i, name in enumerate(names))
-    winner = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(names))
-    return points.selectExpr("*", *distances).selectExpr(
-        f"* EXCEPT ({', '.join(names)})",
-        f"CASE {geometry.least(names)} {winner} END AS cluster_id",
-        f"{geometry.least(names)} AS squared_distance",
+    # Named in both columns, the array is computed once and in a generated method of its own, which keeps the
+    # stage's main method small enough for the JVM to compile.
+    distances = f"array({', '.join(geometry.squared_distance(features, f'get(centers, {i})') for i in range(k))})"
+    return points.selectExpr(
+        "*",
+        f"int(array_position({distances}, array_min({distances})) - 1) AS cluster_id",
+        f"array_min({distances}) AS squared_distance",
     )
 
 
 class KMeans:
     """Fits centres to standardised points, as ``scaling.standardize`` returns them.
 
-    ``id_column`` must identify a row within its group. It fixes the sample, so the same rows and seed give the
-    same model however they are partitioned. A group gets ``min(k, distinct points)`` centres. If ``k_column``
-    names one of the ``keys``, each group asks for that many centres instead, up to ``k``.
+    ``id_column`` must identify a row within its group. It fixes the coreset, so the same rows and seed give the
+    same model however they are partitioned. A group gets ``min(k, distinct points)`` centres, numbered in
+    ascending order. If ``k_column`` names one of the ``keys``, each group asks for that many instead, up to ``k``.
+
+    While it fits, every group has a row of ``group_rows``, ``centers`` and two flags: ``moving`` until it has
+    converged, and ``too_few`` while it may have distinct points for more centres than it has.
     """
 
     def __init__(
@@ -72,82 +81,86 @@ class KMeans:
 
     def fit(self, points: DataFrame) -> Lookup:
         """The ``centers`` of every group that has points."""
-        models = Lookup(self._fit_coresets(points), self.keys)
+        models = self._evaluate(self._fit_coresets(points))
         for _ in range(self.max_iterations):
             if models.any("too_few"):
-                models = self._replace(models, "too_few", self._split_widest_cluster(points, models))
+                split = self._split_widest_cluster(self._nearest(points, models, "too_few"))
+                models = self._evaluate(split.unionByName(models.table.where("NOT too_few")))
             if not models.any("moving"):
                 break
-            models = self._replace(models, "moving", self._move_centers(points, models))
+            moved = self._move_centers(self._nearest(points, models, "moving"))
+            models = self._evaluate(moved.unionByName(models.table.where("NOT moving")))
         return models
 
     def assign(self, points: DataFrame, models: Lookup) -> DataFrame:
         """The points with their group's ``centers``, the ``cluster_id`` and the ``squared_distance``."""
-        return with_nearest(models.attach(points).drop("moving", "too_few"), self.features, self.k)
+        return self._nearest(points, models).drop("group_rows", "moving", "too_few")
 
-    def _replace(self, models: Lookup, flag: str, updated: DataFrame) -> Lookup:
-        return Lookup(updated.unionByName(models.table.where(f"NOT {flag}")), self.keys)
+    def _evaluate(self, models: DataFrame) -> Lookup:
+        return Lookup(models, self.keys, size_column="group_rows")
+
+    def _nearest(self, points: DataFrame, models: Lookup, only: str | None = None) -> DataFrame:
+        return with_nearest(models.attach(points, only), self.features, self.k)
 
     def _fit_coresets(self, points: DataFrame) -> DataFrame:
+        """Starting centres. A group no larger than a coreset is taken whole, and its centres are already final."""
         # In standard scores the squared norms of a group add up to at most its rows times the dimensions, so the
-        # chances add up to at most CORESET_SIZE. A group no larger than that is taken whole and needs no more.
+        # chances add up to at most CORESET_SIZE.
         importance = f"(1 + ({geometry.squared_norm(self.features)}) / {len(self.features)}) / (2 * training_rows)"
-        chance = F.expr(f"IF(training_rows <= {CORESET_SIZE}, 1D, least(1D, {CORESET_SIZE} * {importance}))")
-        drawn = points.withColumns({"_chance": chance, "_draw": uniform_draw(self.id_column, self.seed)})
+        chance = f"IF(training_rows <= {CORESET_SIZE}, 1D, least(1D, {CORESET_SIZE} * nanvl({importance}, 0D)))"
+        drawn = points.withColumns({"_chance": F.expr(chance), "_draw": uniform_draw(self.id_column, self.seed)})
         entry = f"struct(_draw, array(1 / _chance, {', '.join(f'nanvl({z}, 0D)' for z in self._scores)}) AS point)"
         coresets = (
             drawn.where("_draw < _chance")
             .groupBy(*self.keys)
             .agg(
                 F.expr(f"sort_array(collect_list({entry})).point AS coreset"),
-                F.expr(f"max(training_rows) > {CORESET_SIZE} AS moving"),
+                F.expr("max(training_rows) AS group_rows"),
             )
-            .where("moving IS NOT NULL")
+            .where("group_rows > 0")
         )
         centers = small_sets.weighted_centers(F.col("coreset"), F.expr(self._wanted), self.seed, self.max_iterations)
-        fitted = coresets.select(*self.keys, centers.alias("centers"), "moving")
-        return fitted.selectExpr("*", f"moving AND size(centers) < {self._wanted} AS too_few")
-
-    def _move_centers(self, points: DataFrame, models: Lookup) -> DataFrame:
-        """One of Lloyd's iterations for the groups that are still moving. A centre without rows is given up."""
-        assigned = with_nearest(models.attach(points).where("moving"), self.features, self.k)
-        center = [f"centers[cluster_id][{index}]" for index in range(len(self.features))]
-        shift = " + ".join(f"pow(avg({score} - {old}), 2)" for score, old in zip(self._scores, center))
+        return coresets.select(*self.keys, "group_rows", centers.alias("centers")).selectExpr(
+            "*", f"group_rows > {CORESET_SIZE} AS moving", f"moving AND size(centers) < {self._wanted} AS too_few"
+        )
+
+    def _move_centers(self, assigned: DataFrame) -> DataFrame:
+        """One of Lloyd's iterations: every centre moves to the mean of its rows. One without rows is given up."""
         clusters = assigned.groupBy(*self.keys, "cluster_id").agg(
-            F.expr(f"array({', '.join(f'avg({score})' for score in self._scores)}) AS center"),
-            F.expr(f"count(*) * ({shift}) AS gain"),
-            F.expr("sum(squared_distance) AS cost"),
+            F.expr(f"{geometry.mean_point(self.features)} AS center"),
             F.expr("count(*) AS row_count"),
+            F.expr("sum(squared_distance) AS cost_before"),
+            F.expr(f"sum({geometry.squared_norm(self.features)}) AS squares"),
         )
-        # The second bound ends a fit whose cost is nothing but rounding error.
-        worth_moving = f"sum(gain) > greatest({MIN_GAIN}D * sum(cost), 1e-18 * sum(row_count))"
-        return (
-            clusters.groupBy(*self.keys)
-            .agg(
-                F.expr("sort_array(collect_list(center)) AS centers"),
-                F.expr(f"{worth_moving} AS moving"),
-                F.expr(f"count(*) < {self._wanted} AS too_few"),
-            )
-            .where("moving IS NOT NULL")
+        cost_after = "squares - row_count * aggregate(center, 0D, (total, z) -> total + z * z)"
+        enough = f"greatest({MIN_GAIN}D * sum(cost_before), {_NOISE}D * sum(row_count))"
+        groups = clusters.groupBy(*self.keys).agg(
+            F.expr("sum(row_count) AS group_rows"),
+            F.expr("sort_array(collect_list(center)) AS centers"),
+            F.expr(f"sum(cost_before) - sum({cost_after}) > {enough} AS moving"),
+            F.expr(f"count(*) < {self._wanted} AS too_few"),
         )
+        return groups.where("group_rows > 0")
 
-    def _split_widest_cluster(self, points: DataFrame, models: Lookup) -> DataFrame:
-        """Give one more centre to the groups that lack some, if they have distinct points that the sample missed."""
-        assigned = with_nearest(models.attach(points).where("too_few"), self.features, self.k)
+    def _split_widest_cluster(self, assigned: DataFrame) -> DataFrame:
+        """Give one more centre to the groups that have distinct points which the coreset missed."""
         point = f"array({', '.join(self._scores)})"
         clusters = assigned.groupBy(*self.keys, "cluster_id").agg(
             F.expr(f"min({point}) AS lowest"),
             F.expr(f"max({point}) AS highest"),
             F.expr("min(centers[cluster_id]) AS center"),
             F.expr("sum(squared_distance) AS cost"),
+            F.expr("count(*) AS row_count"),
         )
         groups = clusters.groupBy(*self.keys).agg(
+            F.expr("sum(row_count) AS group_rows"),
             F.expr("collect_list(center) AS centers"),
             F.expr("max(IF(lowest != highest, struct(cost, center, lowest, highest), NULL)) AS widest"),
         )
         split = "concat(array_remove(centers, widest.center), array(widest.lowest, widest.highest))"
         return groups.selectExpr(
             *self.keys,
+            "group_rows",
             f"sort_array(IF(widest IS NULL, centers, {split})) AS centers",
             "widest IS NOT NULL AS moving",
             "false AS too_few",

@@ -11,14 +11,13 @@ from shelfwise.operators.lookup import Lookup
 
 def _summarize_clusters(assigned: DataFrame, features: Sequence[str], k: int, keys: Sequence[str]) -> Lookup:
     """Per group, arrays indexed by cluster: ``_sizes``, ``_means`` and ``_variances``; null for an empty cluster."""
-    scores = geometry.score_columns(features)
     clusters = assigned.groupBy(*keys, "cluster_id").agg(
         F.expr("count(*) AS _sizes"),
-        F.expr(f"array({', '.join(f'avg({score})' for score in scores)}) AS _means"),
-        F.expr(f"{' + '.join(f'var_pop({score})' for score in scores)} AS _variances"),
+        F.expr(f"{geometry.mean_point(features)} AS _means"),
+        F.expr(f"{' + '.join(f'var_pop({score})' for score in geometry.score_columns(features))} AS _variances"),
     )
     arrays = (
-        F.array(*(F.expr(f"max({name}) FILTER (WHERE cluster_id = {cluster})") for cluster in range(k))).alias(name)
+        F.expr(f"array({', '.join(f'max({name}) FILTER (WHERE cluster_id = {i})' for i in range(k))}) AS {name}")
         for name in ("_sizes", "_means", "_variances")
     )
     return Lookup(clusters.groupBy(*keys).agg(*arrays), keys)
@@ -30,13 +29,14 @@ def with_silhouette(assigned: DataFrame, features: Sequence[str], k: int, keys:
     The mean squared distance from a point to the rows of a cluster is its squared distance to their mean plus
     their variance, so a summary of each cluster is enough. A lone row and a lone cluster score 0.
     """
-    reaches = (f"{geometry.squared_distance(features, f'_means[{i}]')} + _variances[{i}] AS _reach_{i}" for i in range(k))
-    own = " ".join(f"WHEN {i} THEN try_divide(_reach_{i} * _sizes[{i}], _sizes[{i}] - 1)" for i in range(k))
-    other = geometry.least([f"IF(cluster_id = {i}, NULL, _reach_{i})" for i in range(k)])
+    to_each = (f"{geometry.squared_distance(features, f'get(_means, {i})')} + get(_variances, {i})" for i in range(k))
+    distances = f"array({', '.join(to_each)})"
+    # The point itself is among the rows of its own cluster, at distance 0, and must not count.
+    own = f"try_divide(get({distances}, cluster_id) * get(_sizes, cluster_id), get(_sizes, cluster_id) - 1)"
+    other = f"least(array_min(slice({distances}, 1, cluster_id)), array_min(slice({distances}, cluster_id + 2, {k})))"
     return (
         _summarize_clusters(assigned, features, k, keys)
         .attach(assigned)
-        .selectExpr("*", *reaches)
-        .selectExpr(*assigned.columns, f"CASE cluster_id {own} END AS _own", f"{other} AS _other")
+        .selectExpr(*assigned.columns, f"{own} AS _own", f"{other} AS _other")
         .selectExpr(*assigned.columns, "coalesce(try_divide(_other - _own, greatest(_own, _other)), 0D) AS silhouette")
     )

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.aggregates import exact_deviation, exact_mean
 from shelfwise.functions.numbers import is_finite
 from shelfwise.operators.lookup import Lookup
-from shelfwise.operators.training_rows import exact_mean
 from shelfwise.schema import require_columns
+from shelfwise.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +33,18 @@ def fit_scalers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
 
     The deviation is the sample deviation, and exactly 0 for a constant feature or a single row.
     """
-    deviations = (f"IF(min({name}) = max({name}), 0D, stddev_samp({name}))" for name in features)
     parameters = rows.groupBy(*keys).agg(
         F.count("*").alias("training_rows"),
         F.expr(f"array({', '.join(map(exact_mean, features))}) AS scale_mean"),
-        F.expr(f"array({', '.join(deviations)}) AS scale_deviation"),
+        F.expr(f"array({', '.join(map(exact_deviation, features))}) AS scale_deviation"),
     )
-    return Lookup(parameters, keys)
+    return Lookup(parameters, keys, size_column="training_rows")
 
 
 def with_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the ``scale_mean`` and ``scale_deviation`` columns of the rows into ``z_<feature>`` columns."""
     scores = (
-        f"IF(scale_deviation[{index}] = 0, 0D, ({name} - scale_mean[{index}]) / scale_deviation[{index}]) AS z_{name}"
+        f"coalesce(try_divide({name} - get(scale_mean, {index}), get(scale_deviation, {index})), 0D) AS z_{name}"
         for index, name in enumerate(features)
     )
     return rows.selectExpr("* EXCEPT (scale_mean, scale_deviation)", *scores)
@@ -53,7 +53,10 @@ def with_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def standardize(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The complete rows with their standard scores, and the size of their group as ``training_rows``."""
     complete = complete_rows(rows, features)
-    return with_scores(fit_scalers(complete, features, keys).attach(complete), features)
+    scalers = fit_scalers(complete, features, keys)
+    points = with_scores(scalers.attach(complete), features)
+    # Points are scanned many times, so a shuffle that went into them is not left in their lineage.
+    return points if scalers.is_small else materialize(points)
 
 
 def report_incomplete_rows(rows: DataFrame, features: Sequence[str]) -> int:

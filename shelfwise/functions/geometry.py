@@ -20,10 +20,10 @@ def squared_norm(features: Sequence[str]) -> str:
 
 def squared_distance(features: Sequence[str], center: str) -> str:
     """SQL for a point's squared Euclidean distance from the array ``center``; null if the array is null."""
-    gaps = [f"({score} - {center}[{index}])" for index, score in enumerate(score_columns(features))]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    scores = enumerate(score_columns(features))
+    return " + ".join(f"pow({score} - get({center}, {index}), 2D)" for index, score in scores)
 
 
-def least(values: Sequence[str]) -> str:
-    """SQL for the least of any number of values, ignoring nulls."""
-    return f"least({', '.join([*values, 'NULL', 'NULL'])})"
+def mean_point(features: Sequence[str]) -> str:
+    """SQL for the mean of a group of points, as an array."""
+    return f"array({', '.join(f'avg({score})' for score in score_columns(features))})"

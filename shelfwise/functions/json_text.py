@@ -1,67 +1,60 @@
 """Strict (RFC 8259) JSON on top of ``from_json``.
 
-``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``. Here the text is parsed as the middle
-element of an array, between two seals that hold a random token. Only a text of exactly one value leaves an array
-of three elements with both seals in place.
+``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``. Here the text is set into an envelope,
+``{"<opening>": <text>, "<closing>": null}``, which has exactly those two keys only if the text is exactly one
+value. The keys are random, so that no text can close the envelope early and bring its own.
 """
 
-import json
 import secrets
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import bind
+from shelfwise.functions.columns import evaluated_once
 
 STRING_TAG = "s"
 
-_TOKEN = secrets.token_hex(8)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
+}
 
 
-def _parse_sealed(text: Column, value_type: str, seal: Any, token_of: Callable[[Column], Column]) -> Column:
-    seal_text = json.dumps(seal)
-    envelope = F.concat(F.lit(f'{{"sealed":[{seal_text},'), text, F.lit(f",{seal_text}]}}"))
+def object_type(names: Sequence[str], member_type: str = "string") -> str:
+    """The type that reads the named members of an object, null if absent, and skips the others."""
+    return f"struct<{', '.join(f'`{name}`: {member_type}' for name in names)}>"
 
-    def unseal(parsed: Column) -> Column:
-        sealed = parsed["sealed"]
-        intact = (token_of(F.get(sealed, 0)) == _TOKEN) & (token_of(F.get(sealed, 2)) == _TOKEN)
-        return F.when(parsed["corrupt"].isNull() & (F.size(sealed) == 3) & intact, F.get(sealed, 1))
 
-    return bind(F.from_json(envelope, f"sealed array<{value_type}>, corrupt string", _STRICT), unseal)
+def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add column ``name``: the value of ``text``, or null unless it is exactly one JSON value of the given type.
 
-
-def object_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the named members of a JSON object; null if the text is anything but one object.
-
-    A string member gives its content, null or absence gives null, any other value its compact JSON text.
+    Wherever the type has a string, a JSON string gives its content and any other value its compact JSON text. A
+    map keeps all members in written order, repeated names included.
     """
-    fields = ", ".join(f"`{name}`: string" for name in ("_seal", *names))
-    return _parse_sealed(text, f"struct<{fields}>", {"_seal": _TOKEN}, lambda seal: seal["_seal"])
-
-
-def object_entries(text: Column) -> Column:
-    """All (key, value) members of a JSON object in written order, repeated names included; else null."""
-    return F.map_entries(_parse_sealed(text, "map<string, string>", {"_seal": _TOKEN}, lambda seal: seal["_seal"]))
-
-
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, rendered as in ``object_members``; null if the text is not one array."""
-    return _parse_sealed(text, "array<string>", [_TOKEN], lambda seal: F.get(seal, 0))
+    envelope = F.concat(F.lit(f'{{"members":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
+    parsed = F.from_json(envelope, f"members map<string, {data_type}>, corrupt string", _OPTIONS)
+    intact = f"_envelope.corrupt IS NULL AND map_keys(_envelope.members) = array('{_OPENING}', '{_CLOSING}')"
+    return rows.select("*", evaluated_once(parsed).alias("_envelope")).selectExpr(
+        "* EXCEPT (_envelope)", f"IF({intact}, _envelope.members['{_OPENING}'], NULL) AS {name}"
+    )
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type."""
-    value = _parse_sealed(text, "string", _TOKEN, lambda seal: seal)
-    return value.isNotNull() | (F.btrim(text, F.lit(" \t\r\n")) == "null")
+def trimmed(text: Column) -> Column:
+    """The text without the white space that JSON allows around a value."""
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def tag_strings(text: Column) -> Column:
     """Put ``STRING_TAG`` at the start of every string of a JSON text, member names included.
 
-    Parsing renders ``"5"`` and ``5`` alike. After tagging, the first character of a value tells its type.
+    Read as strings, ``"5"`` and ``5`` look alike. After tagging, the first character of a value tells its type.
     """
     return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_TAG}$1')
 

@@ -23,9 +23,9 @@ DECORATIONS = {
 }
 
 
-def _matches(text: Column, grammar: str) -> Column:
-    # An array of one match or none: the steps after it then need no CASE, which would repeat the search.
-    return F.regexp_extract_all(text, F.lit(rf"\A{_PADDING}({grammar}){_PADDING}\z"), 1)
+def _padded_match(text: Column, grammar: str) -> Column:
+    """The text without its outer white space if it follows the grammar, else the empty string."""
+    return F.regexp_extract(text, rf"\A{_PADDING}({grammar}){_PADDING}\z", 1)
 
 
 def is_finite(number: Column | str) -> Column:
@@ -35,18 +35,19 @@ def is_finite(number: Column | str) -> Column:
 
 def finite_or_null(number: Column) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.when(is_finite(number), number)
+    # The remainder by infinity keeps a finite number and turns an infinite one into NaN. Unlike a CASE it names
+    # the number once, so the parsing behind it is not repeated.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_decimal(text: Column) -> Column:
     """The finite ASCII decimal that the text holds between optional Unicode white space, else null."""
-    numbers = _matches(text, _DECIMAL).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
+    return finite_or_null(_padded_match(text, _DECIMAL).try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that the text holds between optional Unicode white space, else null."""
-    return F.get(_matches(text, _INTEGER), 0).try_cast("bigint")
+    return _padded_match(text, _INTEGER).try_cast("bigint")
 
 
 def parse_source_feature(feature: str) -> Column:

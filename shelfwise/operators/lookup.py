@@ -1,4 +1,4 @@
-"""Per-group figures that are computed once and then attached to the rows of their group."""
+"""Per-group figures, such as means or centres, that are computed once and then attached to the rows of their group."""
 
 import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -9,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from shelfwise.functions.columns import array_literal
 from shelfwise.sources.storage import materialize
 
+CONSTANT_ROWS = 8
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 << 20
 
+# A group is heavy if it holds more than one row in this many, so there are fewer heavy groups than that.
+HEAVY_ONE_IN = 10_000
+
 
 def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as cluster centres, as a DataFrame. Arrow spares it a trip through Python workers."""
@@ -24,22 +28,24 @@ def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
-def _constant(value: Any, field: StructField) -> Column:
-    if isinstance(field.dataType, ArrayType) and value is not None:
-        return array_literal(value, field.dataType)
-    return F.lit(value).cast(field.dataType)
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 class Lookup:
     """A table with one row per combination of ``keys``, evaluated when the lookup is built.
 
-    Its measured size decides how it meets the rows: as constants if there are no keys, by broadcast up to
-    ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``, and beyond that by a shuffle join from the shared folder, where
-    adaptive execution splits hot keys.
+    Its measured size decides how it meets the rows:
+
+    * up to ``CONSTANT_ROWS`` groups become constants of the plan;
+    * up to ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` it is broadcast;
+    * beyond that it is stored in the shared folder and joined by a shuffle. If ``size_column`` says how many rows
+      each group has, the heavy groups are still broadcast, so that none of them lands in a single task.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str] = ()):
+    def __init__(self, table: DataFrame, keys: Sequence[str] = (), size_column: str | None = None):
         self.keys = tuple(keys)
+        self.size_column = size_column
         head = table.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
             self._local: pa.Table | None = head
@@ -48,25 +54,54 @@ class Lookup:
             self._local = None
             self.table = materialize(table)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether attaching the table needs no shuffle."""
+        return self._local is not None
+
     def records(self) -> Iterator[dict[str, Any]]:
         """The rows of the table, for callers that do something per group, such as saving its model."""
-        if self._local is not None:
+        if self.is_small:
             return iter(self._local.to_pylist())
         return (row.asDict(recursive=True) for row in self.table.toLocalIterator())
 
     def any(self, flag: str) -> bool:
         """Whether the boolean column ``flag`` is true for some group."""
-        if self._local is not None:
-            return any(self._local[flag].to_pylist())
-        return not self.table.where(flag).isEmpty()
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to the rows of its groups, dropping other rows. Null is a key like any other."""
-        if not self.keys:
-            record = next(self.records(), {})
-            attached = rows.withColumns({f.name: _constant(record.get(f.name), f) for f in self.table.schema})
-            return attached if record else attached.where("false")
+        return any(self._local[flag].to_pylist()) if self.is_small else not self.table.where(flag).isEmpty()
+
+    def attach(self, rows: DataFrame, only: str | None = None) -> DataFrame:
+        """Add the table's columns to the rows of its groups, or ``only`` of the groups that meet a condition.
+
+        Other rows are dropped. Null is a key like any other.
+        """
+        if only and self.is_small:
+            return self.attach(rows).where(only)
+        if only:
+            return Lookup(self.table.where(only), self.keys, self.size_column).attach(rows)
+        if not self.is_small:
+            return self._attach_stored(rows)
+        if self._local.num_rows <= CONSTANT_ROWS or not self.keys:
+            return self._attach_constants(rows)
+        return self._join(rows, F.broadcast(self.table))
+
+    def _attach_constants(self, rows: DataFrame) -> DataFrame:
+        fields = StructType([field for field in self.table.schema if field.name not in self.keys])
+        values = F.lit(None).cast(ArrayType(fields))
+        for record in self.records():
+            in_group = _all(F.equal_null(key, F.lit(record[key])) for key in self.keys)
+            values = F.when(in_group, array_literal([record], ArrayType(fields))).otherwise(values)
+        if self.keys or not self._local.num_rows:
+            return rows.select("*", F.inline(values))
+        return rows.withColumn("_values", values[0]).selectExpr("* EXCEPT (_values)", "_values.*")
+
+    def _attach_stored(self, rows: DataFrame) -> DataFrame:
+        if not self.size_column:
+            return self._join(rows, self.table)
+        total = self.table.agg(F.sum(self.size_column)).first()[0]
+        heavy = F.broadcast(self.table.where(F.col(self.size_column) > total / HEAVY_ONE_IN))
+        return self._join(rows, heavy).unionByName(self._join(self._join(rows, heavy, "left_anti"), self.table))
+
+    def _join(self, rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
         aliases = {key: f"_lookup_{key}" for key in self.keys}
-        side = self.table.withColumnsRenamed(aliases)
-        same_group = reduce(operator.and_, (F.equal_null(key, alias) for key, alias in aliases.items()))
-        return rows.join(side if self._local is None else F.broadcast(side), same_group).drop(*aliases.values())
+        same_group = _all(F.equal_null(key, alias) for key, alias in aliases.items())
+        return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

@@ -1,4 +1,8 @@
-"""Listings as keyed JSON messages, and back."""
+"""Listings as keyed JSON messages, and back.
+
+A message is accepted if its value is UTF-8 text of exactly one JSON object. The topic delivers at least once, so
+an offset can occur many times, always with the same content.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json_text
-from shelfwise.functions.columns import evaluated_once
 from shelfwise.functions.numbers import parse_decimal
 from shelfwise.functions.times import parse_local_time
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS
 
+# Conditions on the rows of inspect.
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
 
@@ -24,51 +28,71 @@ def encode(listings: DataFrame) -> DataFrame:
 
 def payload_text() -> Column:
     """``msg_value`` as text; null if it is not UTF-8."""
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return F.expr("try_validate_utf8(string(msg_value))")
+
+
+def _with_payload(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return json_text.with_parsed(messages, "payload", payload_text(), json_text.object_type(fields))
 
 
-def _rejection(text: Column) -> Column:
-    return (
-        F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    # Only a rejected value that does not even begin like an object has to be parsed again to name its fault.
+    text = json_text.trimmed(payload_text())
+    may_be_other_json = F.isnull("payload") & ~text.startswith("{")
+    reason = (
+        F.when(F.isnotnull("payload"), None)
+        .when(F.expr("coalesce(length(msg_value), 0) = 0"), "empty")
         .when(text.isNull(), "bad_utf8")
-        .when(json_text.is_json(text), "not_object")
+        .when(F.isnotnull("other") | (text == "null"), "not_object")
         .otherwise("bad_json")
     )
+    judged = json_text.with_parsed(parsed, "other", F.when(may_be_other_json, text), "string")
+    return judged.withColumn("reason", reason).drop("other")
 
 
-def inspect(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Add the wanted payload ``fields`` and ``reason``, which says why a message is rejected or is null.
+def _unpack_payload(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    flat = parsed.selectExpr("* EXCEPT (payload)", "payload.*")
+    return flat.withColumns({name: parse_decimal(F.col(name)) for name in fields if name in FEATURES})
 
-    A message is accepted if its value is UTF-8 text of exactly one JSON object. Features become doubles, null
-    unless they hold a finite number; other fields stay text. Only the wanted members are built, and only
-    rejected values are parsed a second time to name their fault. This works on streams too.
+
+def accepted(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The accepted messages, redeliveries still among them, with the wanted payload fields in place of the value.
+
+    Features become doubles, null unless they hold a finite number; other fields stay text.
     """
-    text, payload = payload_text(), F.col("payload")
-    parsed = messages.select("*", evaluated_once(json_text.object_members(text, fields)).alias("payload"))
-    judged = parsed.withColumn("reason", F.when(payload.isNull(), _rejection(text)))
-    flat = judged.selectExpr("* EXCEPT (payload)", *(f"payload.`{name}`" for name in fields))
-    return flat.withColumns({name: parse_decimal(F.col(name)) for name in fields if name in FEATURES})
+    return _unpack_payload(_with_payload(messages, fields).where("payload IS NOT NULL").drop("msg_value"), fields)
 
 
-def once_per_offset(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries. Copies are merged before the shuffle, so a much repeated offset does no harm."""
-    return messages.dropDuplicates(["msg_offset"])
+def inspect(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """All messages: accepted ones with the wanted fields, and rejected ones with their value and a ``reason``."""
+    judged = _with_reason(_with_payload(messages, fields))
+    return _unpack_payload(judged.withColumn("msg_value", F.expr(f"IF({REJECTED}, msg_value, NULL)")), fields)
 
 
 def only_accepted(inspected: DataFrame) -> DataFrame:
-    """The accepted rows among those of ``inspect``, without the raw value."""
+    """The accepted rows among those of ``inspect``."""
     return inspected.where(ACCEPTED).drop("msg_value", "reason")
 
 
-def accepted(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The accepted messages, redeliveries still among them, with the wanted fields in place of the raw value."""
-    return only_accepted(inspect(messages, fields))
+def count_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per offset, with the number of its ``deliveries``.
+
+    Copies are merged before the shuffle, so an offset that makes up much of the topic does no harm.
+    """
+    columns = (F.expr(f"any_value(`{name}`) AS `{name}`") for name in messages.columns if name != "msg_offset")
+    return messages.groupBy("msg_offset").agg(*columns, F.count("*").alias("deliveries"))
+
+
+def once_per_offset(messages: DataFrame) -> DataFrame:
+    """Drop redeliveries."""
+    return count_deliveries(messages).drop("deliveries")
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """One typed listing per accepted offset, with its sending time as ``sent_at``."""
-    listings = accepted(messages, MESSAGE_FIELDS).withColumn("sent_at", parse_local_time(F.col("timestamp")))
-    return once_per_offset(listings.drop("msg_time", "timestamp"))
+    # Whole payloads have to be shuffled either way, so that comes first and no copy is parsed.
+    listings = accepted(once_per_offset(messages.drop("msg_time")), MESSAGE_FIELDS)
+    return listings.withColumn("sent_at", parse_local_time(F.col("timestamp"))).drop("timestamp")
 
 
 def rejected(messages: DataFrame) -> DataFrame:

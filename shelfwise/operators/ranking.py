@@ -1,56 +1,69 @@
 """Exact positions in a global order, without sorting everything in one task."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from shelfwise.functions.columns import array_literal, range_index
+from shelfwise.functions.columns import array_literal, uniform_draw
 
-# Ranges are hashed to shuffle partitions, so several per partition are needed to even out the load.
-_RANGES_PER_PARTITION = 4
+# A range is one task's work. There is one for every core, and more where they would otherwise grow too large.
+MIN_RANGE_ROWS = 250
+TARGET_RANGE_ROWS = 500_000
+MAX_RANGES = 20_000
+_SAMPLES_PER_RANGE = 100
 
 
-def range_count(spark: SparkSession) -> int:
-    """Into how many ranges an ordered column is cut. It follows the session's shuffle partitions."""
-    return _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+class Ranges:
+    """Cuts the order of some non-null columns that identify the rows into ranges of about equal size.
 
+    The cuts come from a sample of fixed size and become constants of the plan. Unlike with
+    ``repartitionByRange``, every later job and every retried task then puts a row in the same range again.
+    ``total`` is the number of rows, or an estimate of it.
+    """
 
-def range_cuts(value: Column | str, ranges: int) -> Column:
-    """An aggregate: ascending values that cut a numeric column into ranges of about equal size.
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int):
+        per_core = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MIN_RANGE_ROWS))
+        wanted = min(max(math.ceil(total / TARGET_RANGE_ROWS), per_core, 1), MAX_RANGES)
+        self._leading, self._key = order_by[0], F.struct(*order_by)
+        sampled = rows.select(*order_by).where(uniform_draw(self._key, "ranges") * total < wanted * _SAMPLES_PER_RANGE)
+        sample = sampled.toArrow().sort_by([(name, "ascending") for name in order_by])
+        places = sorted({len(sample) * step // wanted for step in range(1, wanted)}) if len(sample) else []
+        self._cuts = array_literal(sample.take(places).to_pylist() if places else [], ArrayType(sampled.schema))
+        self.count = len(places) + 1
 
-    The sketch works in doubles, so up to 1,024 neighbouring integers beyond 2**53 always share a range.
-    """
-    shares = array_literal([step / ranges for step in range(1, ranges)], "array<double>")
-    return F.array_distinct(F.percentile_approx(value, shares, 4 * ranges))
+    def index(self) -> Column:
+        """The number, from 0, of the range that a row falls in: how many cuts a binary search finds below it."""
 
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(self._cuts, below + step - 1) < self._key, below + step).otherwise(below)
 
-def range_of(rows: DataFrame, position: Column) -> Column:
-    """The number of the range that ``position`` falls in, from one scan of that column of ``rows``.
+        steps = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
+        return F.aggregate(array_literal(steps, "array<int>"), F.lit(0), advance)
 
-    The cuts become constants of the plan, so a task that is retried puts every row in the same range again.
-    """
-    ranges = range_count(rows.sparkSession)
-    summary = rows.agg(range_cuts(position, ranges))
-    cuts = summary.first()[0] or []
-    return range_index(position, array_literal(cuts, summary.schema[0].dataType), len(cuts))
+    def is_split(self, index: Column) -> Column:
+        """Whether the rows that share a row's first ordering column may go on beyond its range ``index``."""
+        cuts = (F.get(self._cuts, place)[self._leading] for place in (index - 1, index))
+        return F.coalesce(F.col(self._leading).isin(*cuts), F.lit(False))
 
 
 class Ranking:
     """Numbers rows from 1 by columns that identify them.
 
-    The order is cut into ranges and each range is counted, which takes two scans of the ordering columns. A row's
-    number is then the count of all earlier ranges plus its place in its own.
-
-    ``position`` is a number that never falls along the order; by default it is the first ordering column.
+    The order is cut into ranges and each range is counted, from scans of the ordering columns alone. A row's
+    number is then the count of all earlier ranges plus its place in its own. Passing a known ``total`` saves a scan.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], position: Column | None = None):
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int | None = None):
         self._order_by = order_by
-        self._rows = rows.withColumn("_range", range_of(rows, F.col(order_by[0]) if position is None else position))
+        ranges = Ranges(rows, order_by, rows.count() if total is None else total)
+        self._rows = rows.withColumn("_range", ranges.index())
         sizes = dict(self._rows.groupBy("_range").count().collect())
-        self._starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+        self._starts = [0, *accumulate(sizes.get(index, 0) for index in range(ranges.count))]
 
     @property
     def total(self) -> int:
@@ -63,15 +76,18 @@ class Ranking:
         return rows.withColumn(name, earlier + place).drop("_range")
 
     def _range_holding(self, rank: int) -> int:
-        return sum(start < rank for start in self._starts) - 1
+        return max(bisect_left(self._starts, rank) - 1, 0)
 
     def numbered(self, name: str, after: int = 0) -> DataFrame:
-        """All rows, numbered in column ``name`` from ``after + 1`` without gaps."""
-        return self._number(self._rows, name, after)
+        """All rows, numbered in column ``name`` from ``after + 1`` without gaps. Partitions follow the order."""
+        return self._number(self._rows.repartitionById(len(self._starts) - 1, "_range"), name, after)
 
     def first(self, count: int, name: str) -> DataFrame:
         """The first ``count`` rows, numbered in column ``name``. Later ranges are not shuffled."""
-        rows = self._rows.where(F.col("_range") <= self._range_holding(count))
+        if count >= self.total:
+            return self.numbered(name)
+        ranges = self._range_holding(count) + 1
+        rows = self._rows.where(F.col("_range") < ranges).repartitionById(ranges, "_range")
         return self._number(rows, name).where(F.col(name) <= count)
 
     def rows_at(self, ranks: Iterable[int], columns: Sequence[str]) -> dict[int, Row]:
@@ -82,3 +98,14 @@ class Ranking:
         rows = self._rows.where(F.col("_range").isin([self._range_holding(rank) for rank in wanted]))
         found = self._number(rows, "_rank").where(F.col("_rank").isin(wanted)).select("_rank", *columns)
         return {row["_rank"]: row for row in found.collect()}
+
+
+def with_running_total(rows: DataFrame, amount: str, position: Column, name: str) -> DataFrame:
+    """Add the sum of an integer column over a row and all rows before it. ``position`` is a number of its own."""
+    placed = rows.withColumn("_position", position)
+    ranges = Ranges(placed, ["_position"], rows.count())
+    ranged = placed.withColumn("_range", ranges.index())
+    sums = dict(ranged.groupBy("_range").sum(amount).collect())
+    earlier = array_literal([0, *accumulate(sums.get(index, 0) for index in range(ranges.count))], "array<bigint>")
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy("_position"))
+    return ranged.withColumn(name, F.get(earlier, "_range") + within).drop("_position", "_range")

@@ -1,7 +1,7 @@
 """Clustering requests: each posts a JSON array of items and gets a cluster and a segment for every item.
 
 A request stays one row from parsing to response, so nothing is shuffled and the same code serves a table or a
-stream.
+stream. The work on a request is linear in the size of its body, which is one cell.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,41 +12,61 @@ from pyspark.sql import functions as F
 from shelfwise.clustering import small_sets
 from shelfwise.clustering.kmeans import CLUSTER_COUNT, MAX_ITERATIONS, SEED
 from shelfwise.functions import json_text
-from shelfwise.functions.columns import bind, evaluated_once
+from shelfwise.functions.columns import evaluated_once
 from shelfwise.functions.numbers import is_finite
 from shelfwise.functions.segments import RULES, Rule
 
+_STATUS = "CASE reason WHEN 'ok' THEN 200 WHEN 'unknown_endpoint' THEN 404 ELSE 400 END"
+_ERROR = """CASE reason
+    WHEN 'unknown_endpoint' THEN 'there is no such endpoint'
+    WHEN 'bad_body' THEN 'the body must be one JSON array'
+    WHEN 'empty' THEN 'the array has no items'
+    WHEN 'bad_item' THEN concat('item ', first_bad_item, ' does not give every feature as a finite number')
+END"""
+
 
 def by_endpoint(value: Callable[[Rule], Column], rules: Sequence[Rule] = RULES) -> Column:
     """``value(rule)`` for the rule that the row's ``endpoint`` names; null for any other endpoint."""
     return F.coalesce(*(F.when(F.col("endpoint") == rule.name, value(rule)) for rule in rules))
 
 
-def _number(tagged: Column) -> Column:
-    return F.when(tagged == "true", 1.0).when(tagged == "false", 0.0).otherwise(tagged.try_cast("double"))
+def _parse_one_by_one(tagged_elements: Column, features: Sequence[str]) -> Column:
+    """The features of every element. Booleans count as 1 and 0; any other value but a number gives null."""
+    members = {name: json_text.STRING_TAG + name for name in features}
+    item_type = json_text.object_type(list(members.values()))
+
+    def number(tagged: Column) -> Column:
+        return F.when(tagged == "true", 1.0).when(tagged == "false", 0.0).otherwise(tagged.try_cast("double"))
 
+    items = F.transform(tagged_elements, lambda text: F.from_json(F.when(text.startswith("{"), text), item_type))
+    return F.transform(items, lambda item: F.struct(*(number(item[tag]).alias(name) for name, tag in members.items())))
 
-def _points(rule: Rule, width: int) -> Column:
-    """The rule's features of every item. Zeros pad them to one width for all endpoints and change no distance."""
-    members = [json_text.STRING_TAG + name for name in rule.features]
-    schema = ", ".join(f"{member} string" for member in members)
-    padding = [F.lit(0.0)] * (width - len(members))
 
-    def point(item: Column) -> Column:
-        parsed = F.from_json(F.when(item.startswith("{"), item), schema)
-        return bind(parsed, lambda values: F.array(*(_number(values[member]) for member in members), *padding))
+def _with_items(requests: DataFrame, body: Column, features: Sequence[str]) -> DataFrame:
+    """Add ``items``, a struct of ``features`` per element of the body; null if the body is not one JSON array.
 
-    return F.transform("elements", point)
+    Most bodies hold nothing but objects with numbers and are read in one go. The others are read a second time.
+    """
+    plain = json_text.with_parsed(requests, "items", body, f"array<{json_text.object_type(features, 'double')}>")
+    other_body = F.when(F.isnull("items"), json_text.tag_strings(body))
+    mixed = json_text.with_parsed(plain, "elements", other_body, "array<string>")
+    return mixed.withColumn("items", F.coalesce("items", _parse_one_by_one(F.col("elements"), features)))
 
 
 def validate(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Judge every request: ``status``, ``reason``, ``item_count``, ``first_bad_item`` and the items as ``points``.
 
     An item must give each feature of the endpoint as a finite number or a boolean; other members do not matter.
+    Zeros, which change no distance, pad the points of all endpoints to one width.
     """
-    known = F.col("endpoint").isin([rule.name for rule in rules])
-    elements = F.when(known, json_text.array_elements(json_text.tag_strings(F.col("request_body"))))
     width = max(len(rule.features) for rule in rules)
+
+    def points(rule: Rule) -> Column:
+        padding = [F.lit(0.0)] * (width - len(rule.features))
+        return F.transform("items", lambda item: F.array(*(item[name] for name in rule.features), *padding))
+
+    known = F.col("endpoint").isin([rule.name for rule in rules])
+    features = sorted({name for rule in rules for name in rule.features})
     sound = F.transform("points", lambda point: F.coalesce(F.forall(point, is_finite), F.lit(False)))
     reason = (
         F.when(F.isnull("endpoint") | ~known, "unknown_endpoint")
@@ -56,31 +76,19 @@ def validate(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        requests.select("request_id", "endpoint", evaluated_once(elements).alias("elements"))
-        .select("request_id", "endpoint", evaluated_once(by_endpoint(lambda r: _points(r, width), rules)).alias("points"))
-        .withColumns(
-            {
-                "item_count": F.array_size("points"),
-                "first_bad_item": F.nullifzero(F.array_position(sound, False)).cast("int"),
-            }
-        )
+        _with_items(requests, F.when(known, F.col("request_body")), features)
+        .select("request_id", "endpoint", evaluated_once(by_endpoint(points, rules)).alias("points"))
+        .withColumn("item_count", F.array_size("points"))
+        .withColumn("first_bad_item", F.nullifzero(F.array_position(sound, False)).cast("int"))
         .withColumn("reason", reason)
-        .withColumn("status", F.expr("CASE reason WHEN 'ok' THEN 200 WHEN 'unknown_endpoint' THEN 404 ELSE 400 END"))
+        .withColumn("status", F.expr(_STATUS))
     )
 
 
 def _clustered(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    error = F.expr(
-        """CASE reason
-            WHEN 'unknown_endpoint' THEN 'there is no such endpoint'
-            WHEN 'bad_body' THEN 'the body must be one JSON array'
-            WHEN 'empty' THEN 'the array has no items'
-            WHEN 'bad_item' THEN concat('item ', first_bad_item, ' does not give every feature as a finite number')
-        END"""
-    )
     answerable = F.when(F.col("status") == 200, F.col("points"))
     cluster_ids = small_sets.cluster_ids(answerable, CLUSTER_COUNT, SEED, MAX_ITERATIONS)
-    return validate(requests, rules).withColumns({"error": error, "cluster_ids": cluster_ids})
+    return validate(requests, rules).withColumns({"error": F.expr(_ERROR), "cluster_ids": cluster_ids})
 
 
 def _map_items(rule: Rule, shape: Callable[[list[Column], Column, Column], Column]) -> Column:

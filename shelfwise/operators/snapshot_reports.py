@@ -5,12 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import range_index
+from shelfwise.functions.aggregates import exact_mean
 from shelfwise.functions.numbers import parse_decimal
 from shelfwise.operators import training_rows
 from shelfwise.operators.lookup import Lookup, local_table
-from shelfwise.operators.ranking import range_count, range_cuts
-from shelfwise.operators.training_rows import BY_SNAPSHOT, exact_mean, is_possible_discount
+from shelfwise.operators.ranking import Ranges
+from shelfwise.operators.training_rows import BY_SNAPSHOT, is_possible_discount
 from shelfwise.schema import FEATURES, SNAPSHOT_NAMES
 from shelfwise.sources.storage import materialize
 
@@ -141,17 +141,16 @@ def measure_drift(snapshots: DataFrame) -> DataFrame:
     The distance is the peak of a running sum over all values of a feature. Each range of values finds the lowest
     and highest point of its own running sum, and those are then shifted by the total of the earlier ranges.
     """
-    cells = training_rows.prepare(_required_only(snapshots)).unpivot("snapshot_name", list(FEATURES), "feature", "value")
+    prepared = training_rows.prepare(_required_only(snapshots))
+    cells = prepared.unpivot("snapshot_name", list(FEATURES), "feature", "value")
     histogram = materialize(
         cells.groupBy("feature", "value").agg(
             *(F.count_if(F.col("snapshot_name") == name).alias(f"in_{name}") for name in SNAPSHOT_NAMES)
         )
     )
-    ranges = range_count(snapshots.sparkSession)
-    totals = histogram.groupBy("feature").agg(
-        range_cuts("value", ranges).alias("cuts"),
-        *(F.sum(f"in_{name}").alias(f"all_{name}") for name in SNAPSHOT_NAMES),
-    )
+    sums = (F.sum(f"in_{name}").alias(f"all_{name}") for name in SNAPSHOT_NAMES)
+    totals = Lookup(histogram.groupBy("feature").agg(F.count("*").alias("values"), *sums), ["feature"])
+    ranges = Ranges(histogram, ["feature", "value"], sum(feature["values"] for feature in totals.records()))
     steps = [
         F.expr(
             f"""struct(
@@ -163,9 +162,9 @@ def measure_drift(snapshots: DataFrame) -> DataFrame:
         for smaller, larger in _GROWTH_STEPS
     ]
     shares = (
-        Lookup(totals, ["feature"])
-        .attach(histogram)
-        .withColumn("value_range", range_index(F.col("value"), F.col("cuts"), ranges))
+        totals.attach(histogram)
+        .withColumn("value_range", ranges.index())
+        .repartitionById(ranges.count, "value_range")
         .select("feature", "value", "value_range", F.inline(F.array(*steps)))
         .withColumn("step", F.col("from_share") - F.col("to_share"))
         .where("step IS NOT NULL")

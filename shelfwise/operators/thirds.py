@@ -27,8 +27,9 @@ def milestones(expected_total: int) -> dict[str, int]:
 
 
 def snapshots_holding(record_no: Column, sizes: dict[str, int]) -> Column:
-    """The names of the snapshots, of the given sizes, that reach as far as a record."""
-    return F.array_compact(F.array(*(F.when(record_no <= size, name) for name, size in sizes.items())))
+    """The names of the snapshots, of the given sizes, that reach as far as a record; null if none does."""
+    names = sorted(sizes, key=sizes.get)
+    return F.coalesce(*(F.when(record_no <= sizes[name], F.lit(names[place:])) for place, name in enumerate(names)))
 
 
 def split_in_thirds(rows: DataFrame, order_by: str) -> DataFrame:

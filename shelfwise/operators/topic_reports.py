@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json_text
-from shelfwise.functions.columns import array_literal, evaluated_once
+from shelfwise.functions.columns import array_literal
 from shelfwise.functions.segments import RULE_FEATURES, labels
 from shelfwise.operators import messages as payloads
 from shelfwise.operators.listings import by_segment
-from shelfwise.operators.lookup import Lookup
-from shelfwise.operators.ranking import range_of
+from shelfwise.operators.lookup import local_table
+from shelfwise.operators.ranking import Ranges, Ranking
 from shelfwise.operators.thirds import snapshot_sizes
 from shelfwise.schema import MESSAGE_FIELDS
 from shelfwise.sources.storage import materialize
@@ -18,37 +18,45 @@ from shelfwise.sources.storage import materialize
 _SKETCH_BITS = 14
 
 
-def audit_fields(messages: DataFrame) -> DataFrame:
-    """How many accepted messages carry each top-level member with each JSON type, or lack an expected one."""
-    entries = json_text.object_entries(json_text.tag_strings(payloads.payload_text()))
-    shape = F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"), json_text.tagged_type(entry["value"]).alias("type")
-        ),
-    )
-    shaped = messages.select("msg_offset", evaluated_once(shape).alias("members")).where("members IS NOT NULL")
-    # Most messages share a few shapes, so shapes are counted before they are taken apart.
-    shapes = (
+def _member_shapes(messages: DataFrame) -> DataFrame:
+    """The distinct lists of top-level ``members``, each a name and a JSON type, and the messages that have them."""
+    tagged = json_text.tag_strings(payloads.payload_text())
+    parsed = json_text.with_parsed(messages, "payload", tagged, "map<string, string>").where("payload IS NOT NULL")
+    types = F.transform(F.map_values("payload"), json_text.tagged_type)
+    shaped = parsed.select("msg_offset", F.map_keys("payload").alias("names"), types.alias("types"))
+    return (
         payloads.once_per_offset(shaped)
-        .groupBy("members")
+        .groupBy("names", "types")
         .agg(F.count("*").alias("message_count"), F.min("msg_offset").alias("first_offset"))
+        .withColumn("members", F.expr("zip_with(names, types, (name, type) -> struct(substr(name, 2) AS name, type))"))
+    )
+
+
+def audit_fields(messages: DataFrame) -> DataFrame:
+    """How many accepted messages carry each top-level member with each JSON type, or lack an expected one.
+
+    Most messages share a few shapes, so shapes are counted before they are taken apart.
+    """
+    # The last member of a name counts, so an expected name stays absent unless the message brings it.
+    absences = [{"name": name, "type": "absent"} for name in MESSAGE_FIELDS]
+    members = F.concat(array_literal(absences, "array<struct<name: string, type: string>>"), "members")
+    fields = (
+        _member_shapes(messages)
+        .select("first_offset", "message_count", F.posexplode(members).alias("place", "member"))
+        .groupBy("first_offset", "message_count", F.col("member.name").alias("field_name"))
+        .agg(F.max_by("member.type", "place").alias("json_type"))
+    )
+    is_expected = F.col("field_name").isin(*MESSAGE_FIELDS).alias("is_expected")
+    return fields.groupBy("field_name", "json_type", is_expected).agg(
+        F.sum("message_count").alias("message_count"), F.min("first_offset").alias("first_offset")
     )
-    expected = array_literal(MESSAGE_FIELDS, "array<string>")
-    fields = shapes.select("*", F.explode(F.array_union("members.name", expected)).alias("field_name"))
-    last_of_name = F.try_element_at(F.filter("members", lambda member: member["name"] == F.col("field_name")), F.lit(-1))
-    return fields.groupBy(
-        "field_name",
-        F.coalesce(last_of_name["type"], F.lit("absent")).alias("json_type"),
-        F.array_contains(expected, F.col("field_name")).alias("is_expected"),
-    ).agg(F.sum("message_count").alias("message_count"), F.min("first_offset").alias("first_offset"))
 
 
 def reconcile(listings: DataFrame, messages: DataFrame) -> DataFrame:
     """Per product: rows in the source against accepted, rejected and resent messages on the topic."""
     # A digest stands in for the payload, which is never shuffled.
-    offsets = payloads.inspect(messages).selectExpr(
-        "msg_offset", "msg_key AS product_id", f"IF({payloads.ACCEPTED}, unhex(sha2(msg_value, 256)), NULL) AS digest"
+    offsets = payloads.inspect(messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))).selectExpr(
+        "msg_offset", "msg_key AS product_id", f"IF({payloads.ACCEPTED}, digest, NULL) AS digest"
     )
     from_topic = (
         offsets.distinct()
@@ -62,7 +70,9 @@ def reconcile(listings: DataFrame, messages: DataFrame) -> DataFrame:
             "IF(digest IS NULL, 0, count - 1) AS resent",
         )
     )
-    from_source = listings.selectExpr("product_id", "1L AS source_rows", "0L AS accepted", "0L AS rejected", "0L AS resent")
+    from_source = listings.selectExpr(
+        "product_id", "1L AS source_rows", "0L AS accepted", "0L AS rejected", "0L AS resent"
+    )
     totals = (
         from_topic.unionByName(from_source)
         .groupBy("product_id")
@@ -75,56 +85,52 @@ def reconcile(listings: DataFrame, messages: DataFrame) -> DataFrame:
 def find_segment_changes(messages: DataFrame) -> DataFrame:
     """The messages whose label under a rule differs from that of the previous message with the same key.
 
-    A key may own much of the topic, so its history is compared within ranges of offsets. Only the first and last
-    message of each range then meet those of the other ranges.
+    A key may own much of the topic, so the order by key and offset is cut into even ranges that are compared on
+    their own. Where a cut splits a key, only its first and last message of each range meet those of the others.
     """
+    order = ["msg_key", "msg_offset"]
     keyed = messages.where("msg_key IS NOT NULL")
-    labelled = payloads.accepted(keyed, RULE_FEATURES).select("msg_offset", "msg_key", *labels()).distinct()
-    ranged = labelled.withColumn("offset_range", range_of(keyed, F.col("msg_offset")))
+    ranges = Ranges(keyed.select(*order).distinct(), order, messages.count())
+    labelled = payloads.accepted(keyed, RULE_FEATURES).select(*order, *labels()).distinct()
+    ranged = labelled.withColumn("key_range", ranges.index()).repartitionById(ranges.count, "key_range")
 
-    in_range = Window.partitionBy("msg_key", "rule_name", "offset_range").orderBy("msg_offset")
-    compared = by_segment(ranged, "msg_offset", "msg_key", "offset_range").withColumns(
-        {
-            "previous_offset": F.lag("msg_offset").over(in_range),
-            "old_description": F.lag("description").over(in_range),
-            "next_offset": F.lead("msg_offset").over(in_range),
-        }
+    history = Window.partitionBy("key_range", "msg_key", "rule_name").orderBy("msg_offset")
+    previous = {"previous_offset": F.lag("msg_offset"), "old_description": F.lag("description")}
+    compared = by_segment(ranged, *order, "key_range").withColumns(
+        {name: value.over(history) for name, value in (previous | {"next_offset": F.lead("msg_offset")}).items()}
     )
-    at_edge = F.isnull("previous_offset") | F.isnull("next_offset")
+    at_cut = ranges.is_split(F.col("key_range")) & (F.isnull("previous_offset") | F.isnull("next_offset"))
     changed = F.col("old_description") != F.col("description")
-    # Edge rows give up their range and so share a window; changes inside a range keep theirs and pass through.
-    candidates = compared.where(at_edge | changed).withColumn("offset_range", F.when(~at_edge, F.col("offset_range")))
-    stitched = candidates.withColumns(
-        {
-            "previous_offset": F.coalesce("previous_offset", F.lag("msg_offset").over(in_range)),
-            "old_description": F.coalesce("old_description", F.lag("description").over(in_range)),
-        }
-    )
+    # Rows at a cut give up their range and so share a window; changes inside a range keep theirs and pass through.
+    candidates = compared.where(at_cut | changed).withColumn("key_range", F.when(~at_cut, F.col("key_range")))
+    stitched = candidates.withColumns({name: F.coalesce(name, value.over(history)) for name, value in previous.items()})
     return stitched.where(changed).selectExpr(
         "rule_name", "msg_offset", "msg_key", "previous_offset", "old_description", "description AS new_description"
     )
 
 
-def estimate_cutoffs(messages: DataFrame) -> DataFrame:
-    """Offsets that cut the accepted messages into the three snapshots to within 0.01%, from a quantile sketch."""
-    offsets = materialize(payloads.accepted(messages).select("msg_offset").distinct())
-    total = offsets.count()
-    targets = snapshot_sizes(total)
-    shares = [1.0 if size == total else (size - 0.5) / total for size in targets.values()]
-    cutoffs = Lookup(offsets.agg(F.percentile_approx("msg_offset", shares, 10_000).alias("cutoffs")))
-    figures = [
-        F.expr(
-            f"""struct(
-                '{name}' AS snapshot_name,
-                count(*) AS accepted,
-                {size}L AS target_rows,
-                max(cutoffs[{index}]) AS cutoff_offset,
-                count_if(msg_offset <= cutoffs[{index}]) AS row_count)"""
-        )
-        for index, (name, size) in enumerate(targets.items())
-    ]
-    measured = cutoffs.attach(offsets).agg(F.array(*figures).alias("figures"))
-    return measured.select(F.inline("figures")).where("accepted > 0")
+def find_cutoffs(messages: DataFrame) -> DataFrame:
+    """The offsets that cut the accepted messages into the three snapshots.
+
+    Offsets are only counted per range, and just the ranges that hold a cut are sorted. That is about as cheap as a
+    quantile sketch, and has no error.
+    """
+    ranking = Ranking(materialize(payloads.accepted(messages).select("msg_offset").distinct()), ["msg_offset"])
+    sizes = snapshot_sizes(ranking.total)
+    last = ranking.rows_at(sizes.values(), ["msg_offset"])
+    records = (
+        {
+            "snapshot_name": name,
+            "accepted": ranking.total,
+            "target_rows": size,
+            "cutoff_offset": last[size]["msg_offset"],
+            "row_count": size,
+        }
+        for name, size in sizes.items()
+        if size
+    )
+    schema = "snapshot_name string, accepted bigint, target_rows bigint, cutoff_offset bigint, row_count bigint"
+    return local_table(messages.sparkSession, records, schema)
 
 
 def estimate_segment_reach(messages: DataFrame) -> DataFrame:

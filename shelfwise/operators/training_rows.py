@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.aggregates import exact_mean
 from shelfwise.functions.numbers import finite_or_null, parse_decimal
 from shelfwise.operators.lookup import Lookup
 from shelfwise.schema import FEATURES, require_columns
@@ -32,22 +33,15 @@ def typed_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     )
 
 
-def exact_mean(column: str) -> str:
-    """SQL for a mean that is exact for a constant column, where summing would leave a rounding error.
-
-    Filling with a mean that is off by one bit would make a constant feature vary, and scaling would magnify that.
-    """
-    return f"IF(min({column}) = max({column}), min({column}), avg({column}))"
-
-
 def profile_snapshots(typed: DataFrame) -> Lookup:
-    """Per snapshot: ``input_rows``, and in feature order the ``missing_cells`` and the ``fill_values``."""
+    """Per snapshot: ``input_rows``, the ``missing_cells`` and ``fill_values`` in feature order, and ``fillable``."""
     profile = typed.groupBy(*BY_SNAPSHOT).agg(
         F.count("*").alias("input_rows"),
         F.array(*(F.expr(f"count(*) - count({name})") for name in FEATURES)).alias("missing_cells"),
         F.array(*(F.expr(exact_mean(name)) for name in FEATURES)).alias("fill_values"),
+        F.expr(" AND ".join(f"count({name}) > 0" for name in FEATURES)).alias("fillable"),
     )
-    return Lookup(profile, BY_SNAPSHOT)
+    return Lookup(profile, BY_SNAPSHOT, size_column="input_rows")
 
 
 def wholly_missing_features(snapshot: dict) -> list[str]:
@@ -62,7 +56,8 @@ def report_gaps(profile: Lookup) -> None:
         if unusable := wholly_missing_features(snapshot):
             log.warning("snapshot %r has no value at all for: %s", name, ", ".join(unusable))
         else:
-            log.info("snapshot %r: cells filled with the mean: %s", name, dict(zip(FEATURES, snapshot["missing_cells"])))
+            filled = dict(zip(FEATURES, snapshot["missing_cells"]))
+            log.info("snapshot %r: cells filled with the mean: %s", name, filled)
 
 
 def fill_gaps(rows: DataFrame, features: Sequence[str], fill_values: Column) -> DataFrame:
@@ -73,9 +68,8 @@ def fill_gaps(rows: DataFrame, features: Sequence[str], fill_values: Column) ->
 
 def fill_and_filter(typed: DataFrame, profile: Lookup) -> DataFrame:
     """The rows that training uses. Filling comes first, so a filled discount is judged by its filled value."""
-    usable = profile.attach(typed).where(F.size(F.array_compact("fill_values")) == len(FEATURES))
-    filled = fill_gaps(usable, FEATURES, F.col("fill_values")).drop("input_rows", "missing_cells", "fill_values")
-    return filled.where(is_possible_discount(F.col("discount_percentage")))
+    filled = fill_gaps(profile.attach(typed, only="fillable"), FEATURES, F.col("fill_values"))
+    return filled.select(*typed.columns, "filled_cells").where(is_possible_discount(F.col("discount_percentage")))
 
 
 def prepare(snapshots: DataFrame) -> DataFrame:

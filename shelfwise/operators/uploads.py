@@ -1,23 +1,27 @@
-"""Uploaded CSV exports, one per row, split into listing records."""
+"""Uploaded CSV exports, split into listing records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import csv_text
 from shelfwise.functions.columns import array_literal, evaluated_once
+from shelfwise.operators.csv_lines import FILE, assemble_records
+from shelfwise.operators.lookup import Lookup
 from shelfwise.schema import FEATURES, SOURCE_COLUMNS
-
-TOO_MANY_CELLS = "too_many_cells"
+from shelfwise.sources.storage import materialize
 
 # Conditions on the rows of split_uploads.
 LOADED_RECORD = "problem IS NULL AND record_no IS NOT NULL"
 FIRST_ROW_OF_LOADABLE_FILE = "record_no = 1 OR (record_no IS NULL AND problem IS NULL)"
 
 
+def _header_names(record: Column) -> Column:
+    return F.coalesce(F.transform(csv_text.split_cells(record), csv_text.cell_value), F.array())
+
+
 def _with_header(uploads: DataFrame) -> DataFrame:
-    files = uploads.select("file_id", "file_name", csv_text.without_byte_order_mark(F.col("csv_text")).alias("text"))
-    names = F.transform(csv_text.split_cells(csv_text.first_record(F.col("text"))), csv_text.cell_value)
-    return files.select("*", evaluated_once(F.coalesce(names, F.array())).alias("header"))
+    files = uploads.select(*FILE, csv_text.without_byte_order_mark(F.col("csv_text")).alias("text"))
+    return files.select("*", evaluated_once(_header_names(csv_text.first_record(F.col("text")))).alias("header"))
 
 
 def _absent_from_header(names: tuple[str, ...]) -> Column:
@@ -27,10 +31,9 @@ def _absent_from_header(names: tuple[str, ...]) -> Column:
 def check_headers(uploads: DataFrame) -> DataFrame:
     """For every file, the source columns and features that its header lacks and how many unknown ones it has."""
     missing_columns = _absent_from_header(SOURCE_COLUMNS)
-    known_cells = F.filter("header", lambda name: F.array_contains(array_literal(SOURCE_COLUMNS, "array<string>"), name))
+    known_cells = F.filter("header", lambda name: name.isin(*SOURCE_COLUMNS))
     return _with_header(uploads).select(
-        "file_id",
-        "file_name",
+        *FILE,
         (missing_columns == "").alias("is_complete"),
         missing_columns.alias("missing_columns"),
         _absent_from_header(FEATURES).alias("missing_features"),
@@ -38,48 +41,68 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def split_uploads(uploads: DataFrame) -> DataFrame:
-    """Every record of every file, with the 16 source cells matched to its own file's header by name.
-
-    Nothing is dropped, so one pass yields both the listings and the report on what was set aside:
-
-    * a record has its ``record_no``, counted from 1 within the file;
-    * a record longer than its header has the ``problem`` ``too_many_cells``, with its text in ``detail``;
-    * a file that cannot be loaded is one row with the problem ``empty``, ``bad_quoting`` or ``missing_columns``;
-    * a file with nothing but a sound header is one row with neither number nor problem.
-    """
-    text, missing = F.col("text"), _absent_from_header(SOURCE_COLUMNS)
-    file_problem = (
-        F.when(F.size("header") == 0, F.when(text.contains('"'), "bad_quoting").otherwise("empty"))
-        .when(~csv_text.is_well_quoted(text), "bad_quoting")
-        .when(missing != "", "missing_columns")
+def _layout(well_quoted: Column) -> list[Column]:
+    """What a file's ``header`` says: its ``width``, the ``places`` of the source columns, and any ``problem``."""
+    missing = _absent_from_header(SOURCE_COLUMNS)
+    problem = (
+        F.when(~well_quoted, "bad_quoting").when(F.size("header") == 0, "empty").when(missing != "", "missing_columns")
     )
     places = F.transform(
         array_literal(SOURCE_COLUMNS, "array<string>"), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    files = _with_header(uploads).select(
-        "file_id",
-        "file_name",
-        "text",
+    return [
         F.size("header").alias("width"),
         places.alias("places"),
         missing.alias("missing"),
-        evaluated_once(file_problem).alias("problem"),
-    )
-    data_records = F.when(F.isnull("problem"), F.slice(csv_text.split_records(text), 2, F.octet_length(text)))
-    records = files.select("*", F.posexplode_outer(data_records).alias("place", "record")).drop("text")
+        evaluated_once(problem).alias("problem"),
+    ]
+
+
+def _split_cells(records: DataFrame) -> DataFrame:
+    """Turn numbered records, with the layout of their file beside them, into the rows of ``split_uploads``."""
     cells = records.select("*", evaluated_once(csv_text.split_cells(F.col("record"))).alias("cells"))
     in_source_order = F.transform("places", lambda place: csv_text.cell_value(F.get("cells", place)))
     return cells.withColumn("listing", in_source_order).selectExpr(
-        "file_id",
-        "file_name",
-        "place + 1L AS record_no",
-        f"IF(size(cells) > width, '{TOO_MANY_CELLS}', problem) AS problem",
+        *FILE,
+        "record_no",
+        "IF(size(cells) > width, 'too_many_cells', problem) AS problem",
         "CASE WHEN size(cells) > width THEN record WHEN problem = 'missing_columns' THEN missing END AS detail",
         *(f"listing[{index}] AS {name}" for index, name in enumerate(SOURCE_COLUMNS)),
     )
 
 
+def split_uploads(uploads: DataFrame) -> DataFrame:
+    """Every record of every file, with the 16 source cells matched to its own file's header by name.
+
+    Nothing is dropped, so one pass yields both the listings and the report on what was set aside:
+
+    * a record has its ``record_no``, counted from 1 within the file;
+    * a record longer than its header has the ``problem`` ``too_many_cells``, with its text in ``detail``;
+    * a file that cannot be loaded is one row with the problem ``empty``, ``bad_quoting`` or ``missing_columns``;
+    * a file with nothing but a sound header is one row with neither number nor problem.
+    """
+    text = F.col("text")
+    files = _with_header(uploads).select(*FILE, "text", *_layout(csv_text.is_well_quoted(text)))
+    data_records = F.when(F.isnull("problem"), F.slice(csv_text.split_records(text), 2, F.octet_length(text)))
+    records = files.select("*", F.posexplode_outer(data_records).alias("place", "record")).drop("text")
+    return _split_cells(records.withColumn("record_no", F.expr("place + 1L")))
+
+
+def split_upload_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``split_uploads`` for files that are read line by line, so that many tasks share each of them."""
+    files, records = assemble_records(lines)
+    records = materialize(records)
+    headers = files.join(records.where("record_no = 0"), list(FILE), "left")
+    layouts = headers.withColumn("header", _header_names(F.col("record"))).select(
+        *FILE, "records", *_layout(F.col("well_quoted"))
+    )
+    judged = Lookup(layouts, FILE, size_column="records")
+    has_listings = "problem IS NULL AND records > 1"
+    listings = judged.attach(records.where("record_no > 0"), only=has_listings)
+    others = judged.table.where(f"NOT ({has_listings})")
+    return _split_cells(listings.unionByName(others, allowMissingColumns=True))
+
+
 def loaded_records(split: DataFrame) -> DataFrame:
     """The usable records among the rows of ``split_uploads``."""
     return split.where(LOADED_RECORD).drop("problem", "detail")

@@ -3,14 +3,15 @@
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import listings, messages, uploads
 from shelfwise.operators.ranking import Ranking
 from shelfwise.schema import FEATURES, SOURCE_COLUMNS, require_columns
+from shelfwise.sources import csv_files
 from shelfwise.sources.storage import VersionedFolder, write_and_read
 from shelfwise.sources.topics import Topic
 
@@ -19,10 +20,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
-    """What a producer run sent, and how long it took."""
+    """What a producer run sent, how long it took, and what it had to set aside."""
 
     records_sent: int
     seconds: float
+    files_set_aside: int = 0
+    records_set_aside: int = 0
 
 
 def stage_uploads(split: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
@@ -40,12 +43,19 @@ def stage_uploads(split: DataFrame, path: str) -> tuple[DataFrame, dict[str, int
     return staged, observation.get
 
 
-def load_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """The usable records of uploaded files. The table in ``folder`` also keeps the rest, for ``uploads.set_aside``."""
-    with VersionedFolder(files.sparkSession, folder).publish() as version:
-        staged, counts = stage_uploads(uploads.split_uploads(files), version.path("table"))
+def split_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``uploads.split_uploads`` for a CSV file of any size, or for all files under a folder."""
+    split = uploads.split_uploads(csv_files.read_small_files(spark, path))
+    lines = csv_files.read_large_files(spark, path)
+    return split if lines is None else split.unionByName(uploads.split_upload_lines(lines))
+
+
+def load_uploads(split: DataFrame, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Replace the table in ``folder`` by split uploads, and return their usable records and their counts."""
+    with VersionedFolder(split.sparkSession, folder).publish() as version:
+        staged, counts = stage_uploads(split, version.path("table"))
         version.notes.update(counts)
-    return uploads.loaded_records(staged)
+    return uploads.loaded_records(staged), counts
 
 
 def _send(ranking: Ranking, origin: Sequence[str], topic: Topic, started: float) -> PublishReport:
@@ -62,8 +72,13 @@ def publish_listings(source: DataFrame, topic: Topic) -> PublishReport:
     return _send(Ranking(source, ["row_no"]), ["row_no"], topic, started)
 
 
-def publish_uploads(files: DataFrame, topic: Topic, staging_folder: str) -> PublishReport:
-    """Publish the records of CSV exports in file and record order, which every message carries as headers."""
+def publish_uploads(split: DataFrame, topic: Topic, staging_folder: str) -> PublishReport:
+    """Publish the records of split uploads in file and record order, which every message carries as headers.
+
+    The table in ``staging_folder`` also keeps what was not sent, for ``uploads.set_aside``.
+    """
     started = time.monotonic()
     origin = ("file_id", "file_name", "record_no")
-    return _send(Ranking(load_uploads(files, staging_folder), origin), origin, topic, started)
+    records, counts = load_uploads(split, staging_folder)
+    report = _send(Ranking(records, origin, counts["records"]), origin, topic, started)
+    return replace(report, files_set_aside=counts["files_set_aside"], records_set_aside=counts["records_set_aside"])

@@ -20,7 +20,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that are not one JSON object, and list them with the reason."""
     table = extend_quarantine(_topic(spark, data_dir), work_folder(spark, "quarantine"))
-    return table.selectExpr("msg_offset", "msg_key", "msg_time", "reason", "coalesce(length(msg_value), 0) AS value_bytes")
+    return table.selectExpr(
+        "msg_offset", "msg_key", "msg_time", "reason", "coalesce(length(msg_value), 0) AS value_bytes"
+    )
 
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_thirds_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offsets at which to cut the three snapshots, without ranking every message."""
-    return topic_reports.estimate_cutoffs(_topic(spark, data_dir))
+    return topic_reports.find_cutoffs(_topic(spark, data_dir))
 
 
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,15 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into raw listing records, setting aside bad files and over-long records."""
-    return publishing.load_uploads(_files(spark, data_dir), work_folder(spark, "uploads")).drop("file_name")
+    records, _ = publishing.load_uploads(uploads.split_uploads(_files(spark, data_dir)), work_folder(spark, "uploads"))
+    return records.drop("file_name")
 
 
 def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer on the uploads, and return the messages as they were published."""
     folder = work_folder(spark, "producer")
     topic = FolderTopic(spark, f"{folder}/topic")
-    publishing.publish_uploads(_files(spark, data_dir), topic, f"{folder}/uploads")
+    publishing.publish_uploads(uploads.split_uploads(_files(spark, data_dir)), topic, f"{folder}/uploads")
     return topic.read_with_headers().selectExpr(
         "file_id", "record_no", "msg_key", "string(msg_value) AS msg_value", *FEATURES
     )

@@ -1,34 +1,58 @@
-"""CSV exports on a file system, read as uploads: one row per file in ``UPLOAD_SCHEMA``."""
+"""CSV exports on a file system: whole, as rows of ``UPLOAD_SCHEMA``, or line by line if they are large."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import batch_limit
 
+# The largest file that a batch job leaves to a single task.
+WHOLE_FILE_BYTES = 32 << 20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_BITS = 20
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
+def _identity() -> list[Column]:
     # The id rises with the modification time. Its low bits tell folders apart, so id and name identify a file.
-    folder = F.pmod(F.xxhash64(F.regexp_replace("path", "[^/]*$", "")), F.lit(1 << _FOLDER_BITS))
-    return files.select(
-        (F.shiftleft(F.unix_millis("modificationTime"), _FOLDER_BITS) + folder).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
+    folder = F.expr("left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name))")
+    modified = F.shiftleft(F.unix_millis("_metadata.file_modification_time"), _FOLDER_BITS)
+    return [
+        (modified + F.pmod(F.xxhash64(folder), F.lit(1 << _FOLDER_BITS))).alias("file_id"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+    ]
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(*_identity(), F.col("modificationTime").alias("arrived_at"), text.alias("csv_text"))
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file, or all files in a folder and its subfolders."""
-    return _as_uploads(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path)))
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+
+
+def read_small_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or under a path that have up to ``WHOLE_FILE_BYTES``, one row each."""
+    return _as_uploads(_files(spark, path).where(F.col("length") <= WHOLE_FILE_BYTES))
+
+
+def read_large_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files."""
+    if _files(spark, path).where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return None
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+        *_identity(),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.make_valid_utf8("value").alias("line"),
+    )
 
 
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear in a folder, as a stream.
+    """The files that appear in a folder, as a stream with one row for each.
 
     Spark reads each path once, so a new version of a file has to arrive in another subfolder under the same name.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_uploads(reader.options(recursiveFileLookup=True, **batch_limit(spark, files_per_batch)).load(str(folder)))
+    options = {"recursiveFileLookup": True, **batch_limit(spark, files_per_batch)}
+    return _as_uploads(spark.readStream.load(str(folder), "binaryFile", _BINARY_FILE_SCHEMA, **options))

@@ -1,56 +1,65 @@
-"""Snapshots as CSV folders: the hand-over from the consumer to training."""
+"""Snapshots as CSV: the hand-over from the consumer to training."""
 
 import csv
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from typing import Any
+from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from shelfwise.sources.storage import Location, Version, VersionedFolder
 
-_FILE_SCHEMA = f"record_no bigint, {SOURCE_SCHEMA}, timestamp string"
+_SCHEMA = f"record_no bigint, {SOURCE_SCHEMA}, timestamp string, snapshot_name string"
 _FOLDER_PREFIX = "snapshot_name="
 _EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _HEADER_BYTES = 64 << 10
 
+# File names that number the three snapshots, and the snapshots that they stand for.
+_NUMBERED_NAMES = {"model_1": "small", "model_2": "medium", "model_3": "full"}
+
 # Files with quoted line breaks cannot be split between readers, so each one is kept to about a scan task's size.
 _RECORDS_PER_FILE = 250_000
 
 # Spark's defaults escape with a backslash and trim cells, which shifts columns and changes text.
-_RFC_4180 = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_STRICT_READING = {"multiLine": True, "mode": "FAILFAST", **_RFC_4180}
+
+
+class Snapshots(Protocol):
+    """A set of named CSV snapshots."""
+
+    def headers(self) -> dict[str, list[str]]:
+        """The column names in the first file of each snapshot."""
+
+    def read(self) -> DataFrame:
+        """All rows with ``snapshot_name`` and ``record_no``, cells as text. A damaged record fails the read."""
 
 
 class SnapshotStore:
-    """One CSV folder per snapshot, holding ``record_no`` and the 17 message fields."""
+    """The snapshots that a consumer writes: one CSV folder each, holding ``record_no`` and the 17 message fields."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._versions = VersionedFolder(spark, folder)
 
-    def replace_all(self, snapshots: DataFrame, summary: Mapping[str, Any] | None = None) -> None:
+    def replace_all(self, snapshots: DataFrame) -> None:
         """Replace the whole set by rows that name their snapshot in ``snapshot_name``."""
-        self._write(snapshots, {"only": None, "summary": summary})
+        self._write(snapshots, None)
 
-    def replace_one(self, name: str, rows: DataFrame) -> None:
-        """Replace one snapshot and keep the others."""
-        self._write(rows.withColumn("snapshot_name", F.lit(name)), {"only": name})
+    def replace_some(self, names: Sequence[str], snapshots: DataFrame) -> None:
+        """Replace the named snapshots, to which all the rows belong, and keep the others."""
+        self._write(snapshots, list(names))
 
-    def _write(self, snapshots: DataFrame, notes: dict[str, Any]) -> None:
+    def _write(self, snapshots: DataFrame, only: list[str] | None) -> None:
         columns = snapshots.selectExpr("snapshot_name", "record_no", *SOURCE_COLUMNS, "timestamp")
-        writer = columns.write.options(quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE, **_RFC_4180)
+        writer = columns.write.options(quoteAll=True, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE, **_RFC_4180)
         with self._versions.publish() as version:
             writer.partitionBy("snapshot_name").csv(version.path("csv"))
-            version.notes.update(notes)
+            version.notes["only"] = only
 
     def _current_versions(self) -> Iterator[tuple[Version, list[str]]]:
         """The versions in force, newest first, each with the names that newer ones have replaced."""
@@ -59,7 +68,7 @@ class SnapshotStore:
             yield version, list(replaced)
             if version.notes["only"] is None:
                 return
-            replaced.append(version.notes["only"])
+            replaced += version.notes["only"]
 
     def folders(self) -> dict[str, Location]:
         """The current folder of each snapshot."""
@@ -72,25 +81,56 @@ class SnapshotStore:
         return found
 
     def headers(self) -> dict[str, list[str]]:
-        """The column names in the first file of each snapshot."""
         return {name: _first_header(folder) for name, folder in self.folders().items()}
 
     def read(self) -> DataFrame:
-        """All current snapshots, cells as text and empty cells as null. A damaged record fails the read."""
-        schema = f"{_FILE_SCHEMA}, snapshot_name string"
-        reader = self.spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_RFC_4180)
+        reader = self.spark.read.schema(_SCHEMA).options(lineSep="\n", **_STRICT_READING)
         # A folder name cannot hold the empty string, which Spark stores and reads back as null.
         name = F.coalesce("snapshot_name", F.lit(""))
         parts = [
             reader.csv(version.path("csv")).where(~name.isin(replaced)).withColumn("snapshot_name", name)
             for version, replaced in self._current_versions()
         ]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], _SCHEMA)
+
 
+class SnapshotFiles:
+    """Snapshots that another program wrote, each a CSV file or a folder of them. Columns are matched by name."""
+
+    def __init__(self, spark: SparkSession, locations: Mapping[str, Location]):
+        self.spark = spark
+        self.locations = dict(locations)
 
-def _first_header(folder: Location) -> list[str]:
-    for child in folder.children():
-        if not child.startswith(("_", ".")):
-            lines = (folder / child).read_bytes(_HEADER_BYTES).decode("utf-8-sig", "replace").splitlines()
-            return next(csv.reader(lines), [])
-    return []
+    def headers(self) -> dict[str, list[str]]:
+        return {name: _first_header(location) for name, location in self.locations.items()}
+
+    def read(self) -> DataFrame:
+        parts = [self._read_one(name, header) for name, header in self.headers().items() if header]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], _SCHEMA)
+
+    def _read_one(self, name: str, header: list[str]) -> DataFrame:
+        schema = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(header))])
+        rows = self.spark.read.schema(schema).options(**_STRICT_READING).csv(self.locations[name].path)
+        cells = (
+            f"{f'cell_{header.index(column)}' if column in header else 'string(NULL)'} AS `{column}`"
+            for column in (*SOURCE_COLUMNS, "timestamp")
+        )
+        # These files carry no record numbers. This one has gaps, but it tells rows apart as training requires.
+        numbered = rows.selectExpr("monotonically_increasing_id() AS record_no", *cells)
+        return numbered.withColumn("snapshot_name", F.lit(name))
+
+
+def open_snapshots(spark: SparkSession, folder: str) -> Snapshots:
+    """The snapshots in a folder: its ``NAME.csv`` entries if it has any, else those that a consumer stored there."""
+    root = Location(spark, folder)
+    stems = [child.removesuffix(".csv") for child in root.children() if child.endswith(".csv")]
+    files = {_NUMBERED_NAMES.get(stem, stem): root / f"{stem}.csv" for stem in stems}
+    return SnapshotFiles(spark, files) if files else SnapshotStore(spark, folder)
+
+
+def _first_header(location: Location) -> list[str]:
+    if location.is_folder():
+        files = [child for child in location.children() if not child.startswith(("_", "."))]
+        return _first_header(location / files[0]) if files else []
+    lines = location.read_bytes(_HEADER_BYTES).decode("utf-8-sig", "replace").splitlines()
+    return next(csv.reader(lines), [])

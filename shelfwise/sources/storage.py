@@ -39,6 +39,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether this is an existing folder."""
+        file_system, path = self._resolve()
+        return file_system.isDirectory(path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._resolve()
@@ -163,7 +168,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
         shared = context.getCheckpointDir()

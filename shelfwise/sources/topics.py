@@ -18,6 +18,8 @@ LATEST = "latest"
 # Where a new consumer begins: EARLIEST, LATEST or an offset.
 Position = str | int
 
+_BATCH_MESSAGES_PER_CORE = 500_000
+
 
 class Topic(Protocol):
     """A log of keyed messages in ``TOPIC_SCHEMA``, ordered by ``msg_offset`` and delivered at least once."""
@@ -31,8 +33,8 @@ class Topic(Protocol):
     def read_stream(self, start: Position) -> DataFrame:
         """The messages from a pinned position on."""
 
-    def first_undelivered(self, start: Position, delivered: DataFrame) -> int | None:
-        """The lowest offset that may still arrive behind the ``delivered`` ones, if there is any."""
+    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
+        """The lowest offset between two positions that is not among the ``delivered`` and may still arrive."""
 
 
 class FolderTopic:
@@ -73,9 +75,9 @@ class FolderTopic:
     def read_stream(self, start: Position) -> DataFrame:
         return _from_position(stream_parquet(self.spark, self.path, TOPIC_SCHEMA, self.files_per_batch), start)
 
-    def first_undelivered(self, start: Position, delivered: DataFrame) -> int | None:
-        waiting = _from_position(self.read(), start).join(delivered, "msg_offset", "left_anti")
-        return waiting.agg(F.min("msg_offset")).first()[0]
+    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
+        stored = _from_position(self.read(), start).where(F.col("msg_offset") < below).select("msg_offset").distinct()
+        return stored.join(delivered, "msg_offset", "left_anti").agg(F.min("msg_offset")).first()[0]
 
 
 class KafkaTopic:
@@ -116,6 +118,12 @@ class KafkaTopic:
         first = {str(index): max(0, -((index - start) // self.partitions)) for index in range(self.partitions)}
         return json.dumps({self.name: first})
 
+    def source_options(self, start: Position) -> dict[str, str | int]:
+        """The options of the source. By default all cores share the reading, even of a topic with one partition."""
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {"minPartitions": cores, "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_CORE * cores}
+        return defaults | self.options | {"subscribe": self.name, "startingOffsets": self.starting_offsets(start)}
+
     def publish(self, messages: DataFrame, headers: Sequence[str]) -> None:
         self.to_records(messages, headers).write.format("kafka").options(topic=self.name, **self.options).save()
 
@@ -124,10 +132,9 @@ class KafkaTopic:
         return start
 
     def read_stream(self, start: Position) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, **self.options)
-        return self.from_records(reader.option("startingOffsets", self.starting_offsets(start)).load())
+        return self.from_records(self.spark.readStream.format("kafka").options(**self.source_options(start)).load())
 
-    def first_undelivered(self, start: Position, delivered: DataFrame) -> int | None:
+    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
         # Each partition arrives in order, and there is no order between partitions that is worth waiting for.
         return None
 

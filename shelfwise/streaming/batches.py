@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.times import utc_date, utc_hour, utc_hour_start
 from shelfwise.operators.lookup import Lookup, local_table
-from shelfwise.operators.ranking import Ranking
+from shelfwise.operators.ranking import Ranking, with_running_total
 from shelfwise.schema import MESSAGE_FIELDS
-from shelfwise.sources.storage import Version, read_parquet_parts
+from shelfwise.sources.storage import Version, materialize, read_parquet_parts
 from shelfwise.sources.topics import EARLIEST, Position, Topic
-from shelfwise.streaming.topic_job import TopicJob, extreme
+from shelfwise.streaming.topic_job import DeduplicatingJob, extreme
 
 BATCH_SIZE = 1_000
 
@@ -29,7 +29,7 @@ def _batch_figures() -> list[Column]:
     ]
 
 
-class NumberingJob(TopicJob):
+class NumberingJob(DeduplicatingJob):
     """Keeps a table that is derived from each accepted message's ``record_no``, its rank by offset.
 
     A batch that arrives in order extends the table. A late offset shifts the ranks after it, so the table is
@@ -45,10 +45,9 @@ class NumberingJob(TopicJob):
         """The rows to store for numbered messages. They have to keep ``record_no``."""
 
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        offset = extreme(min, self.state["renumber_from"], version.notes["logged"]["first_accepted"])
-        self.state["renumber_from"] = offset
-        at_most = sum(batch.notes["logged"]["accepted"] for batch in self.batches_reaching(offset))
-        if at_most <= _MAX_REWORK * (self.state["accepted"] - self.state["numbered"]):
+        lowest = version.notes["logged"]["first_accepted"]
+        self.state["renumber_from"] = extreme(min, self.state["renumber_from"], lowest)
+        if self._most_to_renumber() <= _MAX_REWORK * (self.state["accepted"] - self.state["numbered"]):
             self._renumber(version)
 
     def finish(self) -> None:
@@ -56,8 +55,11 @@ class NumberingJob(TopicJob):
             with self.transaction() as version:
                 self._renumber(version)
 
+    def _most_to_renumber(self) -> int:
+        return sum(batch.notes["logged"]["accepted"] for batch in self.batches_reaching(self.state["renumber_from"]))
+
     def _renumber(self, version: Version) -> None:
-        ranking = Ranking(self.accepted(since=self.state["renumber_from"]), ["msg_offset"])
+        ranking = Ranking(self.accepted(since=self.state["renumber_from"]), ["msg_offset"], self._most_to_renumber())
         unchanged = self.state["accepted"] - ranking.total
         rows = self.derive(ranking.numbered("record_no", after=unchanged))
         rows.withColumn("version", F.lit(version.number)).write.parquet(version.path("numbered"))
@@ -93,8 +95,11 @@ class CountBatcher(NumberingJob):
     def __init__(
         self, spark: SparkSession, topic: Topic, folder: str, batch_size: int = BATCH_SIZE, start: Position = EARLIEST
     ):
-        super().__init__(spark, topic, folder, start)
         self.batch_size = batch_size
+        super().__init__(spark, topic, folder, start)
+
+    def settings(self) -> dict[str, Any]:
+        return {"batch_size": self.batch_size}
 
     def derive(self, numbered: DataFrame) -> DataFrame:
         return numbered.withColumn("batch_no", F.expr(f"(record_no - 1) DIV {self.batch_size} + 1"))
@@ -112,7 +117,7 @@ class CountBatcher(NumberingJob):
         )
 
 
-class CountOrClockBatcher(TopicJob):
+class CountOrClockBatcher(DeduplicatingJob):
     """Closes a batch when it has ``batch_size`` messages or has been open for ``interval_seconds``.
 
     Messages join batches in the order in which they are delivered, and a closed batch never changes.
@@ -129,9 +134,12 @@ class CountOrClockBatcher(TopicJob):
         batch_size: int = BATCH_SIZE,
         start: Position = EARLIEST,
     ):
-        super().__init__(spark, topic, folder, start)
         self.interval_seconds = interval_seconds
         self.batch_size = batch_size
+        super().__init__(spark, topic, folder, start)
+
+    def settings(self) -> dict[str, Any]:
+        return {"batch_size": self.batch_size}
 
     def initial_state(self) -> dict[str, Any]:
         return super().initial_state() | {"open_batch": 1, "open_rows": 0, "opened_at": None}
@@ -156,7 +164,7 @@ class CountOrClockBatcher(TopicJob):
         if self._is_overdue():
             self._close_batch()
         arrived, first_batch, waiting = time.time(), self.state["open_batch"], self.state["open_rows"]
-        ranking = Ranking(fresh, ["msg_offset"])
+        ranking = Ranking(fresh, ["msg_offset"], version.notes["logged"]["accepted"])
         ranking.numbered("place", after=waiting).selectExpr(
             "* EXCEPT (place)", f"{first_batch}L + (place - 1) DIV {self.batch_size} AS batch_no"
         ).write.parquet(version.path("batched"))
@@ -182,7 +190,7 @@ class CountOrClockBatcher(TopicJob):
         return figures.withColumn("is_full", F.col("row_count") == self.batch_size)
 
 
-class HourlyBatcher(TopicJob):
+class HourlyBatcher(DeduplicatingJob):
     """Saves every message in the folder of the UTC date and hour of its ``msg_time``, however late it is."""
 
     fields = MESSAGE_FIELDS
@@ -194,6 +202,5 @@ class HourlyBatcher(TopicJob):
     def batches(self) -> DataFrame:
         """The size and offsets of every hour that has messages, and the running total."""
         hours = self.accepted().groupBy(utc_hour_start("msg_time").alias("hour_start")).agg(*_batch_figures())
-        # The window sees one row per hour, fewer than 9,000 for a year of messages.
-        so_far = F.sum("row_count").over(Window.orderBy("hour_start"))
-        return hours.select("hour_start", "row_count", so_far.alias("cumulative_count"), "first_offset", "last_offset")
+        totals = with_running_total(materialize(hours), "row_count", F.unix_seconds("hour_start"), "cumulative_count")
+        return totals.select("hour_start", "row_count", "cumulative_count", "first_offset", "last_offset")

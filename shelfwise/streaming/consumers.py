@@ -7,19 +7,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ranking import Ranking
 from shelfwise.operators.thirds import milestones, snapshot_sizes, snapshots_holding
 from shelfwise.plans import training
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import EARLIEST, Position, Topic
-from shelfwise.streaming.topic_job import TopicJob
+from shelfwise.streaming.topic_job import DeduplicatingJob
 
 log = logging.getLogger(__name__)
 
 
-class SnapshotConsumer(TopicJob):
+class SnapshotConsumer(DeduplicatingJob):
     """Logs the topic and, whenever a run ends, writes its first third, first two thirds and all of it as CSV."""
 
     fields = MESSAGE_FIELDS
@@ -41,13 +40,18 @@ class SnapshotConsumer(TopicJob):
         """How many accepted messages, from the lowest offset, make up the full snapshot."""
         return self.state["accepted"]
 
+    def snapshot_rows(self, sizes: dict[str, int]) -> DataFrame:
+        """The rows of snapshots of the given sizes. A message is numbered once and then copied into each of them."""
+        numbered = self.ranking().first(max(sizes.values()), "record_no")
+        return numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
+
     def finish(self) -> None:
         super().finish()
         total = self.messages_to_keep()
         if total == 0 or self.state["flushed"] == self.state["accepted"]:
             return
-        ranking, sizes = self.ranking(), snapshot_sizes(total)
-        edges = ranking.rows_at([1, *sizes.values()], ["msg_offset", "product_id"])
+        sizes = snapshot_sizes(total)
+        edges = self.ranking().rows_at([1, *sizes.values()], ["msg_offset", "product_id"])
         summary = {
             name: {
                 "row_count": size,
@@ -57,31 +61,35 @@ class SnapshotConsumer(TopicJob):
             }
             for name, size in sizes.items()
         }
-        names = F.explode(snapshots_holding(F.col("record_no"), sizes))
-        self.snapshots.replace_all(ranking.first(total, "record_no").withColumn("snapshot_name", names), summary)
+        self.snapshots.replace_all(self.snapshot_rows(sizes))
         with self.transaction():
             self.state.update(flushed=self.state["accepted"], summary=summary)
         for name, figures in summary.items():
             log.info("saved snapshot %s: %s", name, figures)
 
 
-class MilestoneJob(TopicJob):
-    """Acts once when a third, two thirds and all of an expected number of messages have been accepted."""
+class MilestoneJob(DeduplicatingJob):
+    """Acts once when a third, two thirds and all of an expected number of messages have been accepted.
+
+    A milestone waits while the topic still holds a lower offset, which would belong among its messages.
+    """
 
     def __init__(self, spark: SparkSession, topic: Topic, folder: str, expected_total: int, start: Position = EARLIEST):
         self.expected_total = expected_total
         self.milestones = milestones(expected_total)
+        self._waiting_for: int | None = None
         super().__init__(spark, topic, folder, start)
-        if self.state["expected_total"] != expected_total:
-            raise ValueError(f"{folder} belongs to a run that expects {self.state['expected_total']} messages")
 
     @property
     def reached(self) -> dict[str, int]:
         """The offset of the message that completed each milestone so far."""
         return self.state["reached"]
 
+    def settings(self) -> dict[str, Any]:
+        return {"expected_total": self.expected_total}
+
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"expected_total": self.expected_total, "reached": {}}
+        return super().initial_state() | {"reached": {}}
 
     @abstractmethod
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
@@ -93,19 +101,25 @@ class MilestoneJob(TopicJob):
             for name, count in self.milestones.items()
             if name not in self.reached and 0 < count <= self.state["accepted"]
         }
-        if not due:
+        if not due or self._is_still_waiting():
             return
         rows = self.ranking().rows_at(due.values(), ["msg_offset"])
-        # A milestone waits while the topic still holds a lower offset, which would belong among its messages.
-        gap = self.first_undelivered()
         offsets = {name: rows[count]["msg_offset"] for name, count in due.items()}
-        settled = {name: offset for name, offset in offsets.items() if gap is None or offset < gap}
-        if settled:
+        gap = self._waiting_for = self.first_undelivered(max(offsets.values()))
+        if settled := {name: offset for name, offset in offsets.items() if gap is None or offset < gap}:
             with self.transaction():
                 self.on_milestones(settled)
                 self.reached.update(settled)
             log.info("milestones reached at offsets: %s", settled)
 
+    def first_undelivered(self, below: int) -> int | None:
+        """The lowest offset below a given one that the topic holds and the log does not."""
+        return self.topic.first_undelivered(self.state["start"], below, self.logged())
+
+    def _is_still_waiting(self) -> bool:
+        offset = self._waiting_for
+        return offset is not None and self.logged(since=offset).where(F.col("msg_offset") == offset).isEmpty()
+
     def is_done(self) -> bool:
         return "full" in self.reached
 
@@ -118,8 +132,8 @@ class BoundedConsumer(MilestoneJob, SnapshotConsumer):
     """Writes an interim snapshot at the first two milestones, stops at the third and then writes the final thirds."""
 
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
-        for name in last_offsets.keys() - {"full"}:
-            self.snapshots.replace_one(name, self.ranking().first(self.milestones[name], "record_no"))
+        if sizes := {name: self.milestones[name] for name in last_offsets if name != "full"}:
+            self.snapshots.replace_some(list(sizes), self.snapshot_rows(sizes))
 
     def messages_to_keep(self) -> int:
         return min(self.expected_total, self.state["accepted"])

@@ -1,6 +1,7 @@
 """The life cycle that all stateful stream jobs share: commit each micro-batch once, stop cleanly, resume."""
 
 import copy
+import json
 import logging
 import threading
 from abc import ABC, abstractmethod
@@ -20,9 +21,19 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.1
 
 
-def start_query(writer: DataStreamWriter, folder: str, follow: bool) -> StreamingQuery:
-    """Start a stream that keeps its position in ``folder``. Unless it follows, it ends with the present input."""
-    trigger = {"processingTime": "1 second"} if follow else {"availableNow": True}
+class ChangedSettingsError(ValueError):
+    """A job was restarted with settings that do not fit what it has stored."""
+
+
+def start_query(writer: DataStreamWriter, folder: str, follow_every: float | None) -> StreamingQuery:
+    """Start a stream that keeps its position in ``folder``.
+
+    It looks for new input every ``follow_every`` seconds or, without those, ends with the present input.
+    """
+    if follow_every is None:
+        trigger = {"availableNow": True}
+    else:
+        trigger = {"processingTime": f"{round(follow_every * 1000)} milliseconds"}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -42,10 +53,16 @@ class StreamJob(ABC):
         self.state: dict[str, Any] = last.notes["state"] if last else self.initial_state()
         self._pending: Version | None = None
         self._lock = threading.RLock()
+        if self.state["settings"] != self.initial_state()["settings"]:
+            raise ChangedSettingsError(f"{folder} belongs to a job with the settings {self.state['settings']}")
+
+    def settings(self) -> dict[str, Any]:
+        """What the stored results depend on, and what a restart therefore must not change."""
+        return {}
 
     def initial_state(self) -> dict[str, Any]:
         """The state before the first batch. It has to fit in a JSON document."""
-        return {"batch_id": -1}
+        return {"batch_id": -1, "settings": json.loads(json.dumps({"job": type(self).__name__} | self.settings()))}
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -109,15 +126,15 @@ class StreamJob(ABC):
                     self.process(batch, version)
             self.after_batch()
 
-    def run(self, follow: bool = False, interrupt_when: Callable[[], bool] = lambda: False) -> Self:
-        """Process the input that is there or, with ``follow``, keep waiting for more.
+    def run(self, follow_every: float | None = None, interrupt_when: Callable[[], bool] = lambda: False) -> Self:
+        """Process the input that is there and end, or keep looking for more every ``follow_every`` seconds.
 
         The run is interrupted by Ctrl-C or when ``interrupt_when`` returns true. Its results are flushed either
         way, and its start, end and outcome are recorded under ``runs``.
         """
         started, outcome = datetime.now(UTC), "failed"
         try:
-            query = start_query(self.stream.writeStream.foreachBatch(self.handle_batch), self.folder, follow)
+            query = start_query(self.stream.writeStream.foreachBatch(self.handle_batch), self.folder, follow_every)
             try:
                 ending = self._await(query, interrupt_when)
             except KeyboardInterrupt:

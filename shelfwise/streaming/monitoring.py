@@ -6,17 +6,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.aggregates import exact_mean
 from shelfwise.functions.segments import RULE_FEATURES, labels
 from shelfwise.functions.times import utc_date
-from shelfwise.operators.caching import cached
 from shelfwise.operators.listings import count_segments
 from shelfwise.operators.lookup import local_table
 from shelfwise.operators.messages import ACCEPTED, REJECTED
-from shelfwise.operators.training_rows import exact_mean
 from shelfwise.schema import FEATURES
 from shelfwise.sources.storage import Version, read_parquet_parts
 from shelfwise.streaming.batches import NumberingJob
-from shelfwise.streaming.topic_job import TopicJob
+from shelfwise.streaming.topic_job import LOG, DeduplicatingJob
 
 
 class ProgressLog(NumberingJob):
@@ -45,7 +44,7 @@ class ProgressLog(NumberingJob):
         )
 
 
-class RunReport(TopicJob):
+class RunReport(DeduplicatingJob):
     """Stores for every batch how many messages were delivered, repeated, accepted and rejected."""
 
     _SCHEMA = (
@@ -54,13 +53,12 @@ class RunReport(TopicJob):
     )
 
     def process(self, batch: DataFrame, version: Version) -> None:
-        with cached(batch):
-            delivered = batch.count()
-            super().process(batch, version)
-        self.read_parts([version.path("messages")]).selectExpr(
+        super().process(batch, version)
+        logged = version.notes["logged"]
+        self.read_parts([] if logged["highest_offset"] is None else [version.path(LOG)]).selectExpr(
             f"{self.state['batch_id']}L AS batch_id",
-            f"{delivered}L AS delivered",
-            f"{delivered}L - count(*) AS redelivered",
+            f"{logged['delivered']}L AS delivered",
+            f"{logged['delivered']}L - count(*) AS redelivered",
             f"count_if({ACCEPTED}) AS accepted",
             f"count_if({REJECTED}) AS rejected",
             f"min(msg_offset) FILTER (WHERE {ACCEPTED}) AS first_offset",
@@ -85,7 +83,7 @@ class RunReport(TopicJob):
         )
 
 
-class DailySegmentCounts(TopicJob):
+class DailySegmentCounts(DeduplicatingJob):
     """Counts messages per segment and UTC date. There is no watermark, so a late one always reaches its date."""
 
     fields = RULE_FEATURES
@@ -95,7 +93,8 @@ class DailySegmentCounts(TopicJob):
         return super().initial_state() | {"counts_version": None}
 
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        counts = count_segments(fresh.select(utc_date("msg_time").alias("msg_date"), *labels()), "msg_date", "message_count")
+        labelled = fresh.select(utc_date("msg_time").alias("msg_date"), *labels())
+        counts = count_segments(labelled, "msg_date", "message_count")
         if self.state["counts_version"]:
             merged = counts.unionByName(self.counts()).groupBy("msg_date", "rule_name", "description")
             counts = merged.agg(F.sum("message_count").alias("message_count"))
@@ -108,7 +107,7 @@ class DailySegmentCounts(TopicJob):
         return read_parquet_parts(self.spark, [self.path_in(number, "counts")] if number else [], self._SCHEMA)
 
 
-class RunningScaler(TopicJob):
+class RunningScaler(DeduplicatingJob):
     """Keeps each feature's count, mean and sum of squared deviations, merged batch by batch (Chan et al., 1979)."""
 
     fields = FEATURES

@@ -1,6 +1,7 @@
 """Models on the stream: scoring messages, updating centres day by day, and answering requests."""
 
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date, timedelta
 from typing import Any
 
@@ -18,12 +19,12 @@ from shelfwise.schema import FEATURES, feature_fields, feature_values
 from shelfwise.sources.storage import Version
 from shelfwise.sources.topics import EARLIEST, Position, Topic
 from shelfwise.streaming.job import start_query
-from shelfwise.streaming.topic_job import TopicJob, extreme
+from shelfwise.streaming.topic_job import LOG, DeduplicatingJob, extreme
 
 _RESPONSE_SCHEMA = "request_id bigint, status int, item_count int, response_body string"
 
 
-class MessageScorer(TopicJob):
+class MessageScorer(DeduplicatingJob):
     """Scores every message with a model that is fixed before the stream starts. The log is the score table."""
 
     fields = FEATURES
@@ -31,8 +32,11 @@ class MessageScorer(TopicJob):
     _SCORE = ("cluster_id", "squared_distance", "filled_cells")
 
     def __init__(self, spark: SparkSession, topic: Topic, folder: str, model: Model, start: Position = EARLIEST):
-        super().__init__(spark, topic, folder, start)
         self.model = model
+        super().__init__(spark, topic, folder, start)
+
+    def settings(self) -> dict[str, Any]:
+        return {"model": asdict(self.model)}
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         return self.model.transform(decoded).select(*decoded.drop(*FEATURES).columns, *self._SCORE)
@@ -42,7 +46,7 @@ class MessageScorer(TopicJob):
         return self.accepted().select("msg_offset", "msg_key", *self._SCORE)
 
 
-class OnlineCenters(TopicJob):
+class OnlineCenters(DeduplicatingJob):
     """Updates a model's centres one UTC date at a time: each becomes the mean of all messages it ever attracted.
 
     A date is taken up once messages ``lateness`` after it have arrived, or when the run ends. The centres after
@@ -62,9 +66,12 @@ class OnlineCenters(TopicJob):
         lateness: timedelta = timedelta(days=2),
         start: Position = EARLIEST,
     ):
-        super().__init__(spark, topic, folder, start)
         self.model = model
         self.lateness = lateness
+        super().__init__(spark, topic, folder, start)
+
+    def settings(self) -> dict[str, Any]:
+        return {"model": asdict(self.model)}
 
     def initial_state(self) -> dict[str, Any]:
         return super().initial_state() | {"logged_in": {}, "stale_from": None, "centers_after": {}}
@@ -73,7 +80,7 @@ class OnlineCenters(TopicJob):
         return decoded.withColumn("msg_date", utc_date("msg_time"))
 
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        folders = (version.location / "messages").children()
+        folders = (version.location / LOG).children()
         version.notes["dates"] = days = [name.removeprefix("msg_date=") for name in folders if "=" in name]
         for day in days:
             self.state["logged_in"].setdefault(day, version.number)
@@ -91,7 +98,8 @@ class OnlineCenters(TopicJob):
         while (day := self.state["stale_from"]) and is_closed(day):
             with self.transaction():
                 self._take_up(day)
-                self.state["stale_from"] = min((later for later in self.state["logged_in"] if later > day), default=None)
+                later_days = (later for later in self.state["logged_in"] if later > day)
+                self.state["stale_from"] = min(later_days, default=None)
 
     def _messages_of(self, day: str) -> DataFrame:
         paths = []
@@ -99,7 +107,7 @@ class OnlineCenters(TopicJob):
             if version.number < self.state["logged_in"][day]:
                 break
             if day in version.notes.get("dates", ()):
-                paths.append(version.path(f"messages/msg_date={day}"))
+                paths.append(version.path(f"{LOG}/msg_date={day}"))
         return complete_rows(self.read_parts(paths).where(ACCEPTED), FEATURES)
 
     def _take_up(self, day: str) -> None:
@@ -119,17 +127,18 @@ class OnlineCenters(TopicJob):
     def centers(self) -> DataFrame:
         """Every centre after every date that had messages with all features."""
         records = (
-            {"msg_date": date.fromisoformat(day), "cluster_id": index, **cluster, **feature_values("center", cluster["center"])}
+            {"msg_date": date.fromisoformat(day), "cluster_id": index, **cluster}
+            | feature_values("center", cluster["center"])
             for day, clusters in self.state["centers_after"].items()
             for index, cluster in enumerate(clusters)
         )
         return local_table(self.spark, records, self.SCHEMA)
 
 
-def start_answering(posted: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
+def start_answering(posted: DataFrame, folder: str, follow_every: float | None = None) -> StreamingQuery:
     """Store one response per arriving request. The file sink writes each exactly once, also across restarts."""
     writer = requests.respond(posted).writeStream.format("parquet").option("path", f"{folder}/responses")
-    return start_query(writer, folder, follow)
+    return start_query(writer, folder, follow_every)
 
 
 def stored_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,29 +1,62 @@
-"""The base of all topic consumers: a durable log that holds every offset exactly once."""
+"""The bases of all topic consumers: a starting position that lasts, and a log that holds every offset once."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.operators import messages
-from shelfwise.operators.caching import cached
 from shelfwise.operators.messages import ACCEPTED, REJECTED
 from shelfwise.operators.ranking import Ranking
+from shelfwise.schema import MESSAGE_FIELDS
 from shelfwise.sources.storage import Version, read_parquet_parts
 from shelfwise.sources.topics import EARLIEST, Position, Topic
 from shelfwise.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+# A batch is stored in two parts, by whether a message lies behind the highest offset of the batches before it.
+_BATCH = "messages"
+_STRAGGLERS = f"{_BATCH}/behind=true"
+LOG = f"{_BATCH}/behind=false"
+
+
+def extreme(pick: Callable, *values: Any) -> Any:
+    """``min`` or ``max`` of the values that are not none; none if all are."""
+    return pick((value for value in values if value is not None), default=None)
+
 
 class TopicJob(StreamJob):
+    """Reads a topic. ``start`` is where the first run begins; later runs go on where the last one stopped."""
+
+    def __init__(self, spark: SparkSession, topic: Topic, folder: str, start: Position = EARLIEST):
+        super().__init__(spark, folder)
+        self.topic = topic
+        if start != EARLIEST and not any(self.history()):
+            with self.transaction():
+                self.state["start"] = topic.pin(start)
+
+    def initial_state(self) -> dict[str, Any]:
+        return super().initial_state() | {"start": EARLIEST}
+
+    def source(self) -> DataFrame:
+        return self.topic.read_stream(self.state["start"])
+
+
+class DeduplicatingJob(TopicJob):
     """Decodes a topic and logs the offsets it has not seen before, rejected ones with their original bytes.
 
-    A redelivery can come at any distance, so a watermark would miss some and a state store without one would grow
-    for ever. The log itself is the memory: only offsets at or below the highest one seen are looked up, and only
+    Spark's streaming ``dropDuplicates`` does not fit here. A redelivery can come at any distance, so a watermark
+    would lose messages and a state store without one would grow for ever, and all copies of an offset would go to
+    one task. The log itself is the memory instead: only offsets behind the highest one seen are looked up, and only
     in the batches that reach that far. A topic that arrives in order is never looked up at all.
+
+    The notes of each batch say under ``logged`` how many rows were ``delivered``, how many new offsets were
+    ``accepted`` and ``rejected``, and which were the ``first_accepted`` and the ``highest_offset`` among them.
     """
 
     #: The payload fields to decode and log.
@@ -31,16 +64,10 @@ class TopicJob(StreamJob):
     #: Columns added by ``prepare`` that the log is stored by.
     partition_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, topic: Topic, folder: str, start: Position = EARLIEST):
-        super().__init__(spark, folder)
-        self.topic = topic
-        self._ranking: Ranking | None = None
-        if start != EARLIEST and not any(self.history()):
-            with self.transaction():
-                self.state["start"] = topic.pin(start)
+    _ranking: Ranking | None = None
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"start": EARLIEST, "accepted": 0, "rejected": 0, "highest_offset": None}
+        return super().initial_state() | {"accepted": 0, "rejected": 0, "highest_offset": None}
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         """Turn decoded messages into the rows to log, one for one."""
@@ -49,51 +76,68 @@ class TopicJob(StreamJob):
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
         """Take in the accepted messages that a batch has added to the log."""
 
-    def source(self) -> DataFrame:
-        inspected = messages.inspect(self.topic.read_stream(self.state["start"]), self.fields)
-        return self.prepare(inspected.withColumn("msg_value", F.expr(f"IF({REJECTED}, msg_value, NULL)")))
-
     def process(self, batch: DataFrame, version: Version) -> None:
-        if self.state["highest_offset"] is None:
-            self._append(batch, version)
-        else:
-            with cached(batch):
-                self._append(self._unseen(batch), version)
-        if version.notes["logged"]["accepted"]:
-            self.on_accepted(messages.only_accepted(self.read_parts([version.path("messages")])), version)
-
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        behind = F.col("msg_offset") <= self.state["highest_offset"]
-        lowest = batch.where(behind).agg(F.min("msg_offset")).first()[0]
-        if lowest is None:
-            return batch
-        stragglers = batch.where(behind).join(self.logged(since=lowest), "msg_offset", "left_anti")
-        return batch.where(~behind).unionByName(stragglers)
-
-    def _append(self, rows: DataFrame, version: Version) -> None:
-        distinct = messages.once_per_offset(rows)
+        logged = self._store(self._decode(batch), version, behind=self.state["highest_offset"])
+        if (lowest := logged.pop("lowest_straggler")) is not None:
+            late = self._store(self._unseen_stragglers(version, lowest), version)
+            logged["accepted"] += late["accepted"]
+            logged["rejected"] += late["rejected"]
+            logged["first_accepted"] = extreme(min, logged["first_accepted"], late["first_accepted"])
+            logged["highest_offset"] = extreme(max, logged["highest_offset"], late["highest_offset"])
+
+        version.notes["logged"] = logged
+        self.state["accepted"] += logged["accepted"]
+        self.state["rejected"] += logged["rejected"]
+        self.state["highest_offset"] = extreme(max, self.state["highest_offset"], logged["highest_offset"])
+        log.info("batch %(batch_id)d: %(accepted)d messages accepted and %(rejected)d rejected so far", self.state)
+        if logged["accepted"]:
+            self.on_accepted(messages.only_accepted(self.read_parts([version.path(LOG)])), version)
+
+    def _decode(self, batch: DataFrame) -> DataFrame:
+        # Whole payloads are shuffled first, so that no copy is parsed. A few fields are cheaper to shuffle.
+        if self.fields == MESSAGE_FIELDS:
+            return self.prepare(messages.inspect(messages.count_deliveries(batch), self.fields))
+        return self.prepare(messages.count_deliveries(messages.inspect(batch, self.fields)))
+
+    @cached_property
+    def _log_schema(self) -> StructType:
+        return self._decode(self.stream).schema
+
+    def _store(self, rows: DataFrame, version: Version, behind: int | None = None) -> dict[str, Any]:
+        """Add rows to the log, but set those at or below the offset ``behind`` aside as stragglers."""
+        is_straggler = "false" if behind is None else f"msg_offset <= {behind}"
         if self.partition_by:
             # Rebalancing gives each partition few files, and still splits one that holds much of the batch.
-            distinct = distinct.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         # Metrics of the writing stage count once per task, also when a task is retried.
         observation = Observation()
-        distinct.observe(
+        rows = rows.observe(
             observation,
-            F.expr(f"count_if({ACCEPTED}) AS accepted"),
-            F.expr(f"count_if({REJECTED}) AS rejected"),
-            F.expr(f"min(IF({ACCEPTED}, msg_offset, NULL)) AS first_accepted"),
-            F.expr("max(msg_offset) AS highest_offset"),
-        ).write.parquet(version.path("messages"), partitionBy=list(self.partition_by) or None)
+            F.expr("coalesce(sum(deliveries), 0) AS delivered"),
+            F.expr(f"count_if({ACCEPTED} AND NOT {is_straggler}) AS accepted"),
+            F.expr(f"count_if({REJECTED} AND NOT {is_straggler}) AS rejected"),
+            F.expr(f"min(IF({ACCEPTED} AND NOT {is_straggler}, msg_offset, NULL)) AS first_accepted"),
+            F.expr(f"max(IF({is_straggler}, NULL, msg_offset)) AS highest_offset"),
+            F.expr(f"min(IF({is_straggler}, msg_offset, NULL)) AS lowest_straggler"),
+        )
+        if behind is None:
+            rows.write.parquet(version.path(LOG), "append", list(self.partition_by) or None)
+        else:
+            writer = rows.withColumn("behind", F.expr(is_straggler)).write
+            writer.partitionBy("behind", *self.partition_by).parquet(version.path(_BATCH))
+        return observation.get
 
-        version.notes["logged"] = logged = observation.get
-        self.state["accepted"] += logged["accepted"]
-        self.state["rejected"] += logged["rejected"]
-        self.state["highest_offset"] = extreme(max, self.state["highest_offset"], logged["highest_offset"])
-        log.info("batch %(batch_id)d: %(accepted)d messages accepted and %(rejected)d rejected so far", self.state)
+    def _unseen_stragglers(self, version: Version, lowest: int) -> DataFrame:
+        stragglers = self.spark.read.schema(self._log_schema).parquet(version.path(_STRAGGLERS))
+        # The semi-join lets Spark broadcast the stragglers when they are few, instead of shuffling the log.
+        known = self.logged(since=lowest).join(stragglers, "msg_offset", "left_semi")
+        return stragglers.join(known, "msg_offset", "left_anti")
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """Some folders of the log, without the columns that it is stored by."""
-        return read_parquet_parts(self.spark, paths, self.stream.drop(*self.partition_by).schema)
+        left_out = {"deliveries", *self.partition_by}
+        schema = StructType([field for field in self._log_schema if field.name not in left_out])
+        return read_parquet_parts(self.spark, paths, schema)
 
     def batches_reaching(self, offset: int | None) -> Iterator[Version]:
         """The batches that logged ``offset`` or a higher one, newest first; all that logged anything if it is none."""
@@ -107,7 +151,7 @@ class TopicJob(StreamJob):
 
     def logged(self, since: int | None = None) -> DataFrame:
         """The whole log, or its offsets from ``since`` on."""
-        rows = self.read_parts([version.path("messages") for version in self.batches_reaching(since)])
+        rows = self.read_parts([version.path(LOG) for version in self.batches_reaching(since)])
         return rows if since is None else rows.where(F.col("msg_offset") >= since)
 
     def accepted(self, since: int | None = None) -> DataFrame:
@@ -117,21 +161,12 @@ class TopicJob(StreamJob):
     def ranking(self) -> Ranking:
         """The accepted messages in offset order. It is measured again only after the log has grown."""
         if self._ranking is None or self._ranking.total != self.state["accepted"]:
-            self._ranking = Ranking(self.accepted(), ["msg_offset"])
+            self._ranking = Ranking(self.accepted(), ["msg_offset"], self.state["accepted"])
         return self._ranking
 
     def quarantine(self) -> DataFrame:
         """The rejected messages in the log, with the reason and their original bytes."""
         return self.logged().where(REJECTED).select("msg_offset", "msg_key", "msg_time", "reason", "msg_value")
 
-    def first_undelivered(self) -> int | None:
-        """An offset below which the log is complete; none if it is complete throughout."""
-        return self.topic.first_undelivered(self.state["start"], self.logged())
-
     def run_totals(self) -> dict[str, Any]:
         return super().run_totals() | {"accepted": self.state["accepted"], "rejected": self.state["rejected"]}
-
-
-def extreme(pick: Any, *values: Any) -> Any:
-    """``min`` or ``max`` of the values that are not none; none if all are."""
-    return pick((value for value in values if value is not None), default=None)

@@ -1,12 +1,11 @@
 """Tables in which a newer row replaces the older one of the same key."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import listings, uploads
+from shelfwise.operators import listings, messages, uploads
 from shelfwise.plans.publishing import stage_uploads
 from shelfwise.schema import FEATURES
 from shelfwise.sources.storage import Version, read_parquet_parts
@@ -19,8 +18,8 @@ class KeyedTable:
     """A table of a stream job with one row per ``key``: the one with the greatest ``order``.
 
     Rewriting the whole table for every batch would cost more the longer the stream runs. A batch is merged only
-    with the stored parts that are not much larger than itself, so each row is rewritten a logarithmic number of
-    times and a reader has as few parts to reconcile.
+    with the stored parts that hold no more batches than it does by then, so each row is rewritten a logarithmic
+    number of times and a reader has as few parts to reconcile.
     """
 
     job: StreamJob
@@ -40,14 +39,14 @@ class KeyedTable:
         winner = F.max_by(F.struct(*(name for name in rows.columns if name != self.key)), self.order)
         return rows.groupBy(self.key).agg(winner.alias("winner")).select(self.key, "winner.*")
 
-    def upsert(self, changes: DataFrame, size: int, version: Version) -> None:
-        """Merge about ``size`` changed rows into the table, as part of the job's open transaction."""
-        kept, absorbed = list(self._parts()), []
-        while kept and kept[-1]["size"] <= 2 * size:
+    def upsert(self, changes: DataFrame, version: Version) -> None:
+        """Merge rows into the table, as part of the job's open transaction."""
+        kept, absorbed, batches = list(self._parts()), [], 1
+        while kept and kept[-1]["batches"] <= batches:
             absorbed.append(kept.pop())
-            size += absorbed[-1]["size"]
+            batches += absorbed[-1]["batches"]
         self._newest(self._stored(absorbed).unionByName(changes)).write.parquet(version.path(self.name))
-        self.job.state[self.name] = [*kept, {"version": version.number, "size": size}]
+        self.job.state[self.name] = [*kept, {"version": version.number, "batches": batches}]
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -56,19 +55,27 @@ class KeyedTable:
 
 
 class LatestListings(TopicJob):
-    """Keeps the accepted message with the greatest offset of every product, nulls and all."""
+    """Keeps the accepted message with the greatest offset of every product, nulls and all.
 
-    fields = ("product_name", "category", *FEATURES)
+    A redelivery cannot change which offset is greatest, so this job needs no log of the offsets it has seen.
+    """
+
+    _FIELDS = ("product_name", "category", *FEATURES)
+    _SCHEMA = (
+        "msg_key string, msg_offset bigint, msg_time timestamp, product_name string, category string, "
+        + ", ".join(f"{name} double" for name in FEATURES)
+    )
 
     @property
     def table(self) -> KeyedTable:
         """The current listings."""
-        features = ", ".join(f"{name} double" for name in FEATURES)
-        schema = f"msg_key string, msg_offset bigint, msg_time timestamp, product_name string, category string, {features}"
-        return KeyedTable(self, "listings", schema, key="msg_key", order="msg_offset")
+        return KeyedTable(self, "listings", self._SCHEMA, key="msg_key", order="msg_offset")
 
-    def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        self.table.upsert(fresh.where("msg_key IS NOT NULL"), version.notes["logged"]["accepted"], version)
+    def source(self) -> DataFrame:
+        return messages.accepted(super().source().where("msg_key IS NOT NULL"), self._FIELDS)
+
+    def process(self, batch: DataFrame, version: Version) -> None:
+        self.table.upsert(batch, version)
 
 
 class UploadIngest(StreamJob):
@@ -87,11 +94,12 @@ class UploadIngest(StreamJob):
         return listings.clean(uploads.split_uploads(self._files))
 
     def process(self, batch: DataFrame, version: Version) -> None:
-        staged, counts = stage_uploads(batch, version.path("records"))
-        self._current.upsert(uploads.loadable_files(staged), counts["files"], version)
+        staged, version.notes["staged"] = stage_uploads(batch, version.path("records"))
+        self._current.upsert(uploads.loadable_files(staged), version)
 
     def _staged(self) -> DataFrame:
-        return read_parquet_parts(self.spark, [version.path("records") for version in self.history()], self.stream.schema)
+        paths = [version.path("records") for version in self.history()]
+        return read_parquet_parts(self.spark, paths, self.stream.schema)
 
     def listings(self) -> DataFrame:
         """The cleaned records of the current upload of every file name."""

@@ -1,5 +1,7 @@
 """Comparing results with expected rows, in any order and within rounding."""
 
+import contextlib
+import io
 import math
 from datetime import datetime
 
@@ -15,6 +17,13 @@ def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
+def plan_of(result):
+    """The physical plan of a DataFrame, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def table(data_dir, name):
     """The rows of a stored table, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()

@@ -6,9 +6,13 @@ import random
 import pytest
 
 from shelfwise import cli
+from shelfwise.plans.training import cluster_table
+from shelfwise.schema import FEATURES, SOURCE_COLUMNS
+from shelfwise.sources.models import ModelStore
 from shelfwise.sources.tables import table_path
 from tests.awkward_tables import csv_text, listing
-from tests.compare import table
+from tests.brute_force import assert_clusters_describe, fill_and_filter
+from tests.compare import rows_of, table
 
 
 @pytest.fixture
@@ -35,6 +39,31 @@ def test_publish_consume_train_and_score(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(scores).count() == len(table(awkward_dir, "raw_listings"))
 
 
+def test_training_reads_plain_csv_files_by_their_header(spark, run, tmp_path):
+    rng = random.Random(2)
+    rows = [listing(rng, number) | {"product_name": 'Cable 10" long,\nblack'} for number in range(30)]
+    for number, line_end in enumerate(["\n", "\r\n"], start=1):
+        text = csv_text(rows[: 15 * number], ("extra", *reversed(SOURCE_COLUMNS)), line_end)
+        (tmp_path / f"model_{number}.csv").write_bytes(text.encode())
+    (tmp_path / "model_3.csv").write_text(csv_text(rows, FEATURES[:4]))
+
+    summary = run("train", tmp_path, tmp_path / "models", status=1)
+    assert sorted(summary["trained"]) == ["medium", "small"]
+    assert summary["failures"] == {"full": "snapshot 'full' lacks the columns: rating_count"}
+    clusters = rows_of(cluster_table(ModelStore(spark, tmp_path / "models"), ["medium"]))
+    assert_clusters_describe(clusters, fill_and_filter([{name: float(row[name]) for name in FEATURES} for row in rows]))
+
+
+def test_one_request_is_answered_from_a_file(run, tmp_path):
+    body = tmp_path / "body.json"
+    body.write_text(json.dumps([{"discount_percentage": 60}, {"discount_percentage": 25.0}], indent=2))
+    assert run("cluster", "discount", body)["items"] == [
+        {"features": {"discount_percentage": 60.0, "prediction": 1}, "cluster": 1, "description": "High Discount"},
+        {"features": {"discount_percentage": 25.0, "prediction": 0}, "cluster": 0, "description": "Low Discount"},
+    ]
+    assert run("cluster", "price_rating", body, status=1)["status"] == 400
+
+
 def test_training_without_snapshots_fails_and_names_them(run, tmp_path):
     summary = run("train", tmp_path / "snapshots", tmp_path / "models", status=1)
     assert summary["failures"] == {"small": "absent", "medium": "absent", "full": "absent"}

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions import csv_text, json_text
-from shelfwise.functions.columns import array_literal, range_index
 from shelfwise.functions.numbers import clean_feature
 from shelfwise.functions.segments import DISCOUNT, PRICE_RATING, RATING_COUNT
+from shelfwise.operators import messages
 from shelfwise.schema import FEATURES
 from tests import brute_force
 
@@ -36,6 +36,11 @@ def evaluate(spark, texts, expression):
     return [row[0] for row in rows.select(expression(F.col("text"))).collect()]
 
 
+def parse(spark, texts, data_type, prepare=lambda text: text):
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row.value for row in json_text.with_parsed(rows, "value", prepare(F.col("text")), data_type).collect()]
+
+
 def test_cleaning_reads_each_feature_by_its_own_rule(spark):
     cells = spark.createDataFrame([(case[0],) * 5 for case in CLEANED], ", ".join(f"{f} string" for f in FEATURES))
     cleaned = cells.select(*map(clean_feature, FEATURES)).collect()
@@ -106,19 +111,21 @@ def json_kind(text):
 def test_json_is_judged_like_a_strict_parser_does(spark):
     seeds = [json.dumps({"a": 'x"\\', "b": [1, -2.5e3, {"a": None}], "c": True}), '[{"a": 1}, "s", []]', "null", "10"]
     texts = list(mutations(seeds, ["", *'{}[]",:\\\'0-.eu \t\n', "NaN", "null", "//", '"a":1'], 4_000))
+    texts += ['{}},"members":{"a":{}', '{},"a":null', "{}}}", '{},"corrupt":null']
+    objects = parse(spark, texts, json_text.object_type(["a"]))
+    maps = parse(spark, texts, "map<string, string>", json_text.tag_strings)
+    arrays = parse(spark, texts, "array<string>", json_text.tag_strings)
+    inspected = messages.inspect(spark.createDataFrame([(text.encode(),) for text in texts], "msg_value binary"))
+    for text, message, *values in zip(texts, inspected.collect(), objects, maps, arrays, strict=True):
+        kind = json_kind(text)
+        assert [value is not None for value in values] == [kind is dict, kind is dict, kind is list], text
+        assert message.reason == {dict: None, None: "bad_json" if text else "empty"}.get(kind, "not_object"), text
 
-    def verdicts(text):
-        tagged = json_text.tag_strings(text)
-        return F.array(
-            json_text.is_json(text),
-            json_text.object_members(text, ["a"]).isNotNull(),
-            json_text.object_entries(tagged).isNotNull(),
-            json_text.array_elements(tagged).isNotNull(),
-        )
 
-    for text, verdict in zip(texts, evaluate(spark, texts, verdicts)):
-        kind = json_kind(text)
-        assert verdict == [kind is not None, kind is dict, kind is dict, kind is list], text
+def test_json_of_any_length_and_depth_is_read_whole(spark):
+    long_text, deep = "x" * 21_000_000, "[" * 3_000 + "]" * 3_000
+    texts = [f'{{"a": "{long_text}"}}', f'{{"b": {deep}, "a": "deep"}}', f'{{"a": {"1" * 2_000}}}']
+    assert [value.a for value in parse(spark, texts, json_text.object_type(["a"]))] == [long_text, "deep", "1" * 2_000]
 
 
 def test_csv_is_split_like_a_character_parser_does(spark):
@@ -141,13 +148,4 @@ def test_very_long_texts_do_not_overflow_the_stack(spark):
     quoted = '"' + cell.replace('"', '""') + '"'
     assert evaluate(spark, [quoted + ",x\n" * 200_000], csv_text.is_well_quoted) == [True]
     assert evaluate(spark, [quoted], lambda text: csv_text.cell_value(csv_text.split_cells(text)[0])) == [cell]
-    assert evaluate(spark, [json.dumps([cell])], lambda text: json_text.array_elements(json_text.tag_strings(text))) == [
-        [json_text.STRING_TAG + cell]
-    ]
-
-
-@pytest.mark.parametrize("cut_count", [0, 1, 2, 7, 8])
-def test_range_index_counts_the_cuts_below(spark, cut_count):
-    cuts = [3 * step for step in range(cut_count)]
-    found = spark.range(-1, 25).select(range_index(F.col("id"), array_literal(cuts, "array<bigint>"), cut_count))
-    assert [row[0] for row in found.collect()] == [sum(cut < value for cut in cuts) for value in range(-1, 25)]
+    assert parse(spark, [json.dumps([cell])], "array<string>", json_text.tag_strings) == [[json_text.STRING_TAG + cell]]

@@ -13,7 +13,7 @@ from shelfwise.plans import publishing
 from shelfwise.queries import listings, listings_sql
 from shelfwise.queries import uploads as upload_queries
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA, MissingColumnsError
-from shelfwise.sources.csv_files import read_csv_files
+from shelfwise.sources import csv_files
 from shelfwise.sources.storage import read_published
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FolderTopic
@@ -63,7 +63,7 @@ def test_headers_are_checked_whatever_the_records_hold(spark, data_dir):
 
 
 def test_bad_files_and_long_records_are_set_aside_with_a_reason(spark, awkward_dir, tmp_path):
-    publishing.load_uploads(read_table(spark, awkward_dir, "listing_files"), tmp_path)
+    publishing.load_uploads(uploads.split_uploads(read_table(spark, awkward_dir, "listing_files")), tmp_path)
     aside = rows_of(uploads.set_aside(read_published(spark, tmp_path)))
     assert {(row["file_name"], row["record_no"], row["problem"]) for row in aside} == {
         ("ragged.csv", 1, "too_many_cells"),
@@ -104,13 +104,37 @@ def test_csv_files_are_published_in_upload_order_after_what_the_topic_holds(spar
         os.utime(inbox / name, (modified, modified))
     topic = FolderTopic(spark, tmp_path / "topic")
     for _ in range(2):
-        report = publishing.publish_uploads(read_csv_files(spark, inbox), topic, tmp_path / "staging")
+        report = publishing.publish_uploads(publishing.split_exports(spark, inbox), topic, tmp_path / "staging")
         assert report.records_sent == 6
     log = topic.read().orderBy("msg_offset").collect()
     assert [message.msg_offset for message in log] == list(range(12))
     assert "".join(json.loads(message.msg_value)["product_id"] for message in log) == "ABCDEFABCDEF"
 
 
+def test_large_files_are_split_in_blocks_exactly_like_small_ones(spark, awkward_dir, tmp_path, monkeypatch):
+    for number, upload in enumerate(table(awkward_dir, "listing_files")):
+        (tmp_path / f"{number} + {upload['file_name']}").write_bytes((upload["csv_text"] or "").encode())
+    whole = rows_of(publishing.split_exports(spark, tmp_path))
+    assert {"0 + all.csv", "4 + ragged.csv"} <= {row["file_name"] for row in whole}
+
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert_same_rows(publishing.split_exports(session, tmp_path), whole)
+
+
+def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path, monkeypatch):
+    # Made-up reviews whose lines look like records of their own.
+    rows = [{"product_id": f"P{n}", "review_content": 'P0,"a",b\r\n\n' * (n * n % 150)} for n in range(60)]
+    text = csv_text(rows)
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 997)
+    records = uploads.loaded_records(publishing.split_exports(session, tmp_path))
+    assert_same_rows(records.drop("file_id", "file_name"), brute_force.upload_records(text))
+
+
 def test_a_source_without_its_columns_is_refused_by_name(spark, awkward_dir, tmp_path):
     source = read_table(spark, awkward_dir, "raw_listings").drop("rating", "img_link")
     with pytest.raises(MissingColumnsError, match="rating, img_link"):

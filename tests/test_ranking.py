@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import ranking as ranking_module
 from shelfwise.operators import thirds
-from shelfwise.operators.ranking import Ranking, range_of
+from shelfwise.operators.ranking import Ranges, Ranking, with_running_total
 from shelfwise.schema import SNAPSHOT_NAMES
 from shelfwise.sources.storage import publish_table
 
@@ -25,7 +26,17 @@ def test_the_second_milestone_can_fall_short_of_the_medium_snapshot():
     assert (thirds.milestones(1465)["medium"], thirds.snapshot_sizes(1465)["medium"]) == (977, 978)
 
 
-def test_clumped_and_extreme_keys_are_numbered_exactly_in_even_ranges(spark):
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(ranking_module, "TARGET_RANGE_ROWS", 320)
+
+
+def range_sizes(rows, order_by):
+    index = Ranges(rows, order_by, rows.count()).index()
+    return [size for _, size in rows.groupBy(index.alias("range")).count().collect()]
+
+
+def test_clumped_and_extreme_keys_are_numbered_exactly_in_even_ranges(spark, small_ranges):
     keys = [-(2**63), *range(5_000), *range(2**63 - 5_000, 2**63)]
     rows = spark.createDataFrame([(key,) for key in reversed(keys)], "key bigint")
     ranking = Ranking(rows, ["key"])
@@ -33,6 +44,25 @@ def test_clumped_and_extreme_keys_are_numbered_exactly_in_even_ranges(spark):
     assert sorted(row.key for row in ranking.first(777, "number").collect()) == keys[:777]
     found = ranking.rows_at([0, 1, 5_002, len(keys), len(keys) + 1], ["key"])
     assert {rank: row.key for rank, row in found.items()} == {1: keys[0], 5_002: keys[5_001], len(keys): keys[-1]}
-    ranges = rows.groupBy(range_of(rows, F.col("key")).alias("range")).agg(F.count("*"), F.max("key")).collect()
-    for _, size, highest in ranges:
-        assert size < len(keys) / 15 + (1_024 if highest > 2**53 else 0)
+    assert max(range_sizes(rows, ["key"])) < len(keys) / 15
+
+
+def test_a_file_with_most_of_the_records_is_split_over_ranges(spark, small_ranges):
+    keys = [(name, number) for name, size in [("a", 50), ("z", 9_000), ("é", 950)] for number in range(size)]
+    rows = spark.createDataFrame(keys[::-1], "file_name string, record_no bigint")
+    numbered = Ranking(rows, rows.columns).numbered("number").collect()
+    assert [tuple(row) for row in numbered] == [(*key, number) for number, key in enumerate(keys, start=1)]
+    assert max(range_sizes(rows, rows.columns)) < len(keys) / 15
+
+
+@pytest.mark.parametrize("range_count", [1, 2, 3, 8, 9])
+def test_ranges_follow_the_order_and_all_get_rows(spark, monkeypatch, range_count):
+    monkeypatch.setattr(ranking_module, "TARGET_RANGE_ROWS", 3)
+    rows = spark.range(3 * range_count)
+    found = rows.select(Ranges(rows, ["id"], 3 * range_count).index())
+    assert [row[0] for row in found.collect()] == [max(value - 1, 0) // 3 for value in range(3 * range_count)]
+
+
+def test_a_running_total_carries_over_from_range_to_range(spark, small_ranges):
+    totals = with_running_total(spark.range(2_000).repartition(3), "id", -F.col("id"), "total")
+    assert dict(totals.collect()) == {number: sum(range(number, 2_000)) for number in range(2_000)}

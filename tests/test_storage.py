@@ -1,6 +1,7 @@
 """Versioned outputs, the shared work folder, lookups and the Kafka adapter."""
 
 import json
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,6 +13,7 @@ from shelfwise.sources import storage
 from shelfwise.sources.storage import Location, VersionedFolder, publish_table, read_published, work_folder
 from shelfwise.sources.topics import FolderTopic, open_topic
 from tests.awkward_tables import START
+from tests.compare import plan_of
 
 
 def test_publishing_replaces_a_table_without_deleting_anything(spark, tmp_path):
@@ -56,14 +58,36 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         work_folder(spark, "scores")
 
 
-@pytest.mark.parametrize("limit", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
-def test_a_lookup_is_broadcast_only_within_its_limits(spark, monkeypatch, limit):
-    if limit:
+@pytest.mark.parametrize(
+    ("limits", "joins"),
+    [
+        ([], []),
+        (["CONSTANT_ROWS"], ["BroadcastHashJoin"]),
+        (["BROADCAST_ROWS"], ["SortMergeJoin"]),
+        (["BROADCAST_BYTES"], ["SortMergeJoin"]),
+    ],
+)
+def test_a_lookup_is_broadcast_only_within_its_limits(spark, monkeypatch, limits, joins):
+    for limit in limits:
         monkeypatch.setattr(lookup, limit, 1)
-    rows = spark.createDataFrame([("a",), ("a",), (None,), ("dropped",)], "key string")
-    attached = Lookup(rows.where(~F.col("key").eqNullSafe("dropped")).groupBy("key").count(), ["key"]).attach(rows)
-    assert sorted(map(tuple, attached.collect()), key=str) == [("a", 2), ("a", 2), (None, 1)]
-    assert ("broadcast" in attached._jdf.queryExecution().analyzed().toString()) == (limit is None)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.createDataFrame([("a",), ("a",), (None,), ("dropped",)], "key string")
+    counts = Lookup(rows.where(~F.col("key").eqNullSafe("dropped")).groupBy("key").count(), ["key"])
+    assert re.findall(r"\w+Join", plan_of(counts.attach(rows))) == joins
+    assert sorted(map(tuple, counts.attach(rows).collect()), key=str) == [("a", 2), ("a", 2), (None, 1)]
+    assert counts.attach(rows, only="count = 1").collect() == [(None, 1)]
+
+
+def test_a_heavy_group_is_never_shuffled_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    attached = Lookup(rows.groupBy("key").count(), ["key"], size_column="count").attach(rows)
+    assert dict(attached.groupBy("count").agg(F.count("*")).collect()) == {1: 40_000, 20_000: 20_000}
+    assert max(size for _, size in attached.groupBy(F.spark_partition_id()).count().collect()) < 6_000
 
 
 def test_topic_addresses(spark, tmp_path):
@@ -71,7 +95,11 @@ def test_topic_addresses(spark, tmp_path):
     # The broker name is made up; nothing connects to it.
     topic = open_topic(spark, "kafka://broker.invalid:9092/listings?partitions=3&maxOffsetsPerTrigger=50")
     assert topic.options == {"kafka.bootstrap.servers": "broker.invalid:9092", "maxOffsetsPerTrigger": "50"}
-    assert topic.starting_offsets("latest") == "latest"
+    assert topic.source_options("latest") == topic.options | {
+        "subscribe": "listings",
+        "startingOffsets": "latest",
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
     assert json.loads(topic.starting_offsets(7)) == {"listings": {"0": 3, "1": 2, "2": 2}}
 
 

@@ -22,6 +22,7 @@ from shelfwise.sources.tables import read_table, stream_parquet
 from shelfwise.sources.topics import LATEST, FolderTopic
 from shelfwise.streaming.batches import CountBatcher, CountOrClockBatcher, HourlyBatcher
 from shelfwise.streaming.consumers import BoundedConsumer, MilestoneTrainer, SnapshotConsumer
+from shelfwise.streaming.job import ChangedSettingsError
 from shelfwise.streaming.monitoring import DailySegmentCounts, ProgressLog, RunningScaler, RunReport
 from shelfwise.streaming.scoring import MessageScorer, OnlineCenters
 from shelfwise.streaming.upserts import LatestListings, UploadIngest
@@ -211,7 +212,7 @@ def test_interim_snapshots_give_way_to_the_final_thirds(spark, inbox, tmp_path):
     assert snapshot_contents(job) == {"small": ["P1", "P2"], "medium": ["P1", "P2", "P3"]}
 
     inbox.deliver(sound_messages(4, 5))
-    job = BoundedConsumer(spark, inbox.topic, tmp_path / "job", expected_total=4).run(follow=True)
+    job = BoundedConsumer(spark, inbox.topic, tmp_path / "job", expected_total=4).run(follow_every=0.5)
     everything = ["P1", "P2", "P3", "P4"]
     assert snapshot_contents(job) == {"small": ["P1", "P2"], "medium": everything, "full": everything}
     assert job.reached == {"small": 2, "medium": 3, "full": 4}
@@ -229,7 +230,7 @@ def test_a_short_topic_ends_with_the_thirds_of_what_came(spark, inbox, tmp_path)
     job = BoundedConsumer(spark, inbox.topic, tmp_path / "job", expected_total=6).run()
     assert job.reached == {"small": 2}
     assert snapshot_contents(job) == {"small": ["P1"], "medium": ["P1", "P2"], "full": ["P1", "P2"]}
-    with pytest.raises(ValueError, match="expects 6"):
+    with pytest.raises(ChangedSettingsError, match="'expected_total': 6"):
         BoundedConsumer(spark, inbox.topic, tmp_path / "job", expected_total=7)
 
 
@@ -241,7 +242,7 @@ def test_ctrl_c_flushes_snapshots_and_the_next_run_resumes(spark, inbox, tmp_pat
 
     inbox.deliver(sound_messages(1, 2))
     job = SnapshotConsumer(spark, inbox.topic, tmp_path / "job")
-    job.run(follow=True, interrupt_when=press_ctrl_c)
+    job.run(follow_every=0.5, interrupt_when=press_ctrl_c)
     assert snapshot_contents(job)["full"] == ["P1", "P2"]
     # Deliberately ruined, so that reading from the start again would fail.
     (inbox.folder / "1.parquet").write_bytes(b"ruined")
@@ -276,7 +277,7 @@ def test_batches_close_by_count_or_by_clock_while_the_stream_is_idle(spark, inbo
             inbox.deliver(sound_messages(5))
         return (job.state["accepted"] == 5 and not job.has_open_batch) or time.monotonic() > deadline
 
-    job.run(follow=True, interrupt_when=deliver_more_once_idle)
+    job.run(follow_every=0.5, interrupt_when=deliver_more_once_idle)
     assert [tuple(row) for row in job.batches().orderBy("batch_no").collect()] == [
         (1, 3, 1, 3, True),
         (2, 1, 4, 4, False),
