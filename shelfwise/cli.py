@@ -13,12 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.clustering import spark_ml
 from shelfwise.clustering.kmeans import CLUSTER_COUNT
 from shelfwise.functions.segments import RULES
 from shelfwise.operators.requests import respond
 from shelfwise.operators.snapshot_reports import require_snapshot_names
-from shelfwise.plans import end_to_end, publishing, serving, training
-from shelfwise.queries import catalog, listings, messages, models, requests, snapshots, streams, uploads
+from shelfwise.plans import end_to_end, export, publishing, serving, training
+from shelfwise.queries.by_name import QUERIES
 from shelfwise.schema import REQUEST_SCHEMA, MissingColumnsError
 from shelfwise.session import build_session
 from shelfwise.sources.csv_files import watch_csv_files
@@ -39,13 +40,6 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Summary = dict[str, Any]
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (uploads, listings, messages, streams, snapshots, models, requests, catalog)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # The jobs of `stream`, with the settings that each takes beyond a topic and a folder.
 _TOPIC_JOBS = {
     "count-batches": (CountBatcher, ["batch_size"]),
@@ -104,7 +98,9 @@ def _consume(spark: SparkSession, args: Arguments) -> Summary:
         consumer = SnapshotConsumer(spark, topic, args.folder, args.start)
     else:
         consumer = BoundedConsumer(spark, topic, args.folder, args.expected_total, args.start)
-    return _run(consumer, args.follow) | {"snapshots": consumer.summary}
+    run = _run(consumer, args.follow)
+    folders = {name: folder.path for name, folder in consumer.snapshots.folders().items()}
+    return run | {"snapshots": consumer.summary, "folders": folders}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> Summary:
@@ -121,13 +117,22 @@ def _train(spark: SparkSession, args: Arguments) -> Summary:
     outcomes = training.train_stored_snapshots(open_snapshots(spark, args.snapshots), store, args.clusters)
     failed = (outcome for outcome in outcomes if not outcome.model_saved)
     failures = {outcome.snapshot_name: outcome.error or outcome.status for outcome in failed}
-    return {"trained": training.saved_names(outcomes), "failures": failures}
+    filled = {outcome.snapshot_name: outcome.missing_cells for outcome in outcomes if outcome.model_saved}
+    return {"trained": training.saved_names(outcomes), "filled_cells": filled, "failures": failures}
+
+
+def _export(spark: SparkSession, args: Arguments) -> Summary:
+    """Fit one snapshot with Spark ML and save it as a PipelineModel."""
+    snapshots = open_snapshots(spark, args.snapshots).read()
+    if clusters := export.export_snapshot_model(snapshots, args.snapshot, args.folder).toArrow().to_pylist():
+        return {"model": spark_ml.saved_path(spark, args.folder), "clusters": clusters}
+    return {"failures": {args.snapshot: "no rows to train on"}}
 
 
 def _serve(spark: SparkSession, args: Arguments) -> Summary:
     """Answer a Parquet table of clustering requests."""
     if args.require_snapshots:
-        require_snapshot_names(list(open_snapshots(spark, args.require_snapshots).headers()))
+        require_snapshot_names(open_snapshots(spark, args.require_snapshots).headers())
     publish_table(respond(spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)), args.folder)
     return {"responses": published_path(spark, args.folder)}
 
@@ -152,7 +157,8 @@ def _answer(spark: SparkSession, args: Arguments) -> Summary:
 
 def _score(spark: SparkSession, args: Arguments) -> Summary:
     """Place a Parquet table of source rows in the clusters of a saved model."""
-    serving.score_listings(spark.read.parquet(args.source), ModelStore(spark, args.models).load(args.model), args.folder)
+    model = ModelStore(spark, args.models).load(args.model)
+    serving.score_listings(spark.read.parquet(args.source), model, args.folder)
     return {"scores": published_path(spark, args.folder)}
 
 
@@ -176,7 +182,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "source": {"help": "input file or folder"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "folder": {"help": "output folder"},
-    "snapshots": {"help": "the consumer's snapshot folder"},
+    "snapshots": {"help": "the consumer's snapshot folder, or a folder of NAME.csv files"},
     "models": {"help": "model folder"},
     "requests": {"help": "Parquet file or folder of requests"},
     "endpoint": {"choices": [rule.name for rule in RULES]},
@@ -195,6 +201,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest or an offset"},
     "--staging": {"help": "folder for the parsed uploads and what was set aside"},
     "--clusters": {"type": int, "default": CLUSTER_COUNT, "help": "default: %(default)s"},
+    "--snapshot": {"default": "full", "help": "name of the snapshot (default: %(default)s)"},
     "--model": {"default": "full", "help": "name of the saved model (default: %(default)s)"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "default: %(default)s"},
     "--interval-seconds": {"type": float, "default": 60, "help": "longest time a batch stays open (default: 60)"},
@@ -227,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_command(commands, "ingest", _ingest, ["source", "folder", "--follow"])
     _add_command(commands, "consume", _consume, ["topic", "folder", "--start", "--follow", "--expected-total"])
     _add_command(commands, "train", _train, ["snapshots", "models", "--clusters"])
+    _add_command(commands, "export", _export, ["snapshots", "folder", "--snapshot"])
     _add_command(commands, "serve", _serve, ["requests", "folder", "--require-snapshots"])
     _add_command(commands, "cluster", _cluster, ["endpoint", "body"])
     _add_command(commands, "answer", _answer, ["requests", "folder", "--follow"])

@@ -59,8 +59,8 @@ def standardize(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
     return points if scalers.is_small else materialize(points)
 
 
-def report_incomplete_rows(rows: DataFrame, features: Sequence[str]) -> int:
-    """Log and return the number of rows that ``standardize`` leaves out."""
-    rejected = rows.where(~F.coalesce(is_complete(features), F.lit(False))).count()
+def report_incomplete_rows(rows: DataFrame, points: DataFrame) -> int:
+    """Log and return how many rows ``standardize`` left out of ungrouped ``points``, without reading them again."""
+    rejected = rows.count() - sum(point[0] for point in points.select("training_rows").take(1))
     log.info("%d rows were rejected for a null, NaN or infinite feature", rejected)
     return rejected

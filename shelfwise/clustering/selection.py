@@ -13,7 +13,9 @@ from shelfwise.operators.lookup import Lookup
 _MEASURES = ("max(training_rows) AS training_rows", "count(*) AS row_count", "sum(squared_distance) AS cost")
 
 
-def compare_cluster_counts(points: DataFrame, features: Sequence[str], id_column: str, counts: Sequence[int]) -> DataFrame:
+def compare_cluster_counts(
+    points: DataFrame, features: Sequence[str], id_column: str, counts: Sequence[int]
+) -> DataFrame:
     """Fit standardised points with each of the ``counts``, all in the same scans, and measure every cluster.
 
     ``is_best`` marks the fit with the highest mean silhouette, and of equal ones that with the fewest clusters.

@@ -5,6 +5,7 @@ fitted by the same few numpy operations. No set's result depends on the others i
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,12 @@ from pyspark.sql import functions as F
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RESTARTS = 4
+# Several seedings each get a few iterations, and only the cheapest gets the rest.
+_SEEDINGS = 4
+_TRIAL_ITERATIONS = 3
+
+# Sets are fitted in runs of about this many points, which stay in the processor's cache.
+_RUN_POINTS = 16_384
 
 
 class PointSets:
@@ -29,6 +35,13 @@ class PointSets:
         self.starts = np.cumsum(sizes) - sizes
         self.owner = np.repeat(np.arange(len(sizes)), sizes)
 
+    def runs(self) -> Iterator[tuple[np.ndarray, "PointSets"]]:
+        """Consecutive sets with about ``_RUN_POINTS`` points together, each time with their places among all."""
+        for places in np.split(np.arange(len(self.sizes)), np.flatnonzero(np.diff(self.starts // _RUN_POINTS)) + 1):
+            first = self.starts[places[0]]
+            points = slice(first, first + self.sizes[places].sum())
+            yield places, PointSets(self.coordinates[:, points], self.weights[points], self.sizes[places])
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """Sum per-point values within each set."""
         return np.add.reduceat(values, self.starts, axis=-1)
@@ -53,8 +66,10 @@ class PointSets:
         """Each point's nearest centre and squared distance to it. ``centers`` is indexed cluster, dimension, set."""
         labels, least = np.zeros(len(self.owner), dtype=np.intp), np.full(len(self.owner), np.inf)
         for cluster, center in enumerate(centers):
-            distance = ((self.coordinates - self.spread(center)) ** 2).sum(axis=0)
-            labels[distance < least] = cluster
+            gaps = self.spread(center)
+            gaps -= self.coordinates
+            distance = np.square(gaps, out=gaps).sum(axis=0)
+            np.maximum(labels, cluster * (distance < least), out=labels)
             np.minimum(least, distance, out=least)
         return labels, least
 
@@ -73,9 +88,13 @@ def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     return np.divide(dividend, divisor, out=np.zeros(np.broadcast(dividend, divisor).shape), where=divisor != 0)
 
 
+def _no_centers(sets: PointSets, k: np.ndarray) -> np.ndarray:
+    return np.full((k.max(), len(sets.coordinates), len(sets.sizes)), np.inf)
+
+
 def _seed_centers(sets: PointSets, k: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     """K-means++ seeds. A set with fewer distinct points than ``k`` leaves its spare centres at infinity."""
-    centers = np.full((k.max(), len(sets.coordinates), len(sets.sizes)), np.inf)
+    centers = _no_centers(sets, k)
     place = np.arange(len(sets.owner)) - sets.spread(sets.starts)
     odds = sets.weights
     for cluster in range(len(centers)):
@@ -110,11 +129,19 @@ def _refine(sets: PointSets, centers: np.ndarray, max_iterations: int) -> tuple[
     return np.where(mass[:, None] > 0, centers, np.inf), sets.total(distances * sets.weights)
 
 
+def _fit_run(sets: PointSets, k: np.ndarray, seed: int, max_iterations: int) -> np.ndarray:
+    trial_iterations = min(_TRIAL_ITERATIONS, max_iterations)
+    trials = [_refine(sets, _seed_centers(sets, k, (seed, trial)), trial_iterations) for trial in range(_SEEDINGS)]
+    cheapest = np.choose(np.argmin([cost for _, cost in trials], axis=0), [centers for centers, _ in trials])
+    return _refine(sets, cheapest, max_iterations - trial_iterations)[0]
+
+
 def fit_sets(sets: PointSets, k: np.ndarray, seed: int, max_iterations: int) -> np.ndarray:
-    """The cheapest of several k-means fits of each set, with its centres in ascending order and spare ones last."""
-    fits = [_refine(sets, _seed_centers(sets, k, (seed, restart)), max_iterations) for restart in range(_RESTARTS)]
-    cheapest = np.argmin([cost for _, cost in fits], axis=0)
-    centers = np.choose(cheapest, [centers for centers, _ in fits])
+    """The centres of each set, which wants ``k`` of them, in ascending order and with spare ones last."""
+    centers = _no_centers(sets, k)
+    for places, run in sets.runs():
+        found = _fit_run(run, k[places], seed, max_iterations)
+        centers[: len(found), :, places] = found
     order = np.lexsort(centers.transpose(1, 0, 2)[::-1], axis=0)
     return np.take_along_axis(centers, order[:, None], axis=0)
 

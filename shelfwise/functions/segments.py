@@ -27,7 +27,9 @@ def review_segment(rating: Column, reviews: Column) -> Column:
 
 def discount_segment(percent: Column) -> Column:
     """More than half off, 30 to 50 percent off, or less."""
-    return F.when(percent > 50, "High Discount").when(percent >= 30, "Medium Discount").when(percent < 30, "Low Discount")
+    return (
+        F.when(percent > 50, "High Discount").when(percent >= 30, "Medium Discount").when(percent < 30, "Low Discount")
+    )
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,7 @@ class Lookup:
         fields = StructType([field for field in self.table.schema if field.name not in self.keys])
         values = F.lit(None).cast(ArrayType(fields))
         for record in self.records():
-            in_group = _all(F.equal_null(key, F.lit(record[key])) for key in self.keys)
+            in_group = _all(F.equal_null(key, F.lit(record.pop(key))) for key in self.keys)
             values = F.when(in_group, array_literal([record], ArrayType(fields))).otherwise(values)
         if self.keys or not self._local.num_rows:
             return rows.select("*", F.inline(values))

@@ -19,7 +19,7 @@ _SAMPLES_PER_RANGE = 100
 
 
 class Ranges:
-    """Cuts the order of some non-null columns that identify the rows into ranges of about equal size.
+    """Cuts rows into ranges of about equal size, in the order of non-null numbers or strings that identify them.
 
     The cuts come from a sample of fixed size and become constants of the plan. Unlike with
     ``repartitionByRange``, every later job and every retried task then puts a row in the same range again.

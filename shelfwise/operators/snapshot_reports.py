@@ -1,6 +1,8 @@
 """Checks on a set of snapshots: presence, nesting, missing and impossible values, and drift."""
 
-from itertools import pairwise
+import math
+from collections.abc import Collection
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +27,12 @@ def _required_only(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_name").isin(*SNAPSHOT_NAMES))
 
 
-def _highest_record_numbers(snapshots: DataFrame) -> dict[str, int]:
-    return dict(_required_only(snapshots).groupBy("snapshot_name").agg(F.max("record_no")).collect())
+def snapshot_names(snapshots: DataFrame) -> list[str]:
+    """The names of the snapshots that have rows."""
+    return sorted(row[0] for row in snapshots.select("snapshot_name").distinct().collect())
 
 
-def require_snapshot_names(present: list[str]) -> None:
+def require_snapshot_names(present: Collection[str]) -> None:
     """Raise ``MissingSnapshotsError``, naming the required snapshots that are not among ``present``."""
     absent = [name for name in SNAPSHOT_NAMES if name not in present]
     if absent:
@@ -38,17 +41,18 @@ def require_snapshot_names(present: list[str]) -> None:
 
 def require_snapshots(snapshots: DataFrame) -> None:
     """A start-up guard: fail unless all three required snapshots have rows."""
-    require_snapshot_names(list(_highest_record_numbers(snapshots)))
+    require_snapshot_names(snapshot_names(_required_only(snapshots)))
 
 
 def inventory(snapshots: DataFrame) -> DataFrame:
     """Every snapshot, and every required one that is absent, with its size and its first and last product."""
-    present = _highest_record_numbers(snapshots)
-    sizes = snapshots.groupBy("snapshot_name").agg(
+    extents = snapshots.groupBy("snapshot_name").agg(
         F.count("*").alias("row_count"),
         F.min_by("product_id", "record_no").alias("first_product_id"),
         F.max_by("product_id", "record_no").alias("last_product_id"),
     )
+    sizes = Lookup(extents, BY_SNAPSHOT).table
+    present = [row["snapshot_name"] for row in _required_only(sizes).collect()]
     absent = [{"snapshot_name": name, "row_count": 0} for name in SNAPSHOT_NAMES if name not in present]
     placeholders = local_table(snapshots.sparkSession, absent, "snapshot_name string, row_count bigint")
     return sizes.unionByName(placeholders, allowMissingColumns=True).select(
@@ -64,7 +68,7 @@ def inventory(snapshots: DataFrame) -> DataFrame:
 
 def check_nesting(snapshots: DataFrame) -> DataFrame:
     """The records at which a snapshot fails to be the beginning of the next larger one."""
-    highest = _highest_record_numbers(snapshots)
+    highest = dict(_required_only(snapshots).groupBy("snapshot_name").max("record_no").collect())
     reach = {smaller: F.lit(highest.get(smaller)).cast("bigint") for smaller, _ in _GROWTH_STEPS}
     cells = F.array(*(name for name in snapshots.columns if name not in ("snapshot_name", "record_no")))
     # A record number occurs once per snapshot, so one shuffle brings its three versions together for both pairs.
@@ -135,14 +139,28 @@ def audit_ranges(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _comparable_training_rows(snapshots: DataFrame) -> DataFrame:
+    """The training rows of the three required snapshots, with fill values made equal where only rounding parts them.
+
+    All filled cells of a snapshot have one value, so a difference in its last bit would show as a gap of their share.
+    """
+    typed = training_rows.typed_features(_required_only(snapshots))
+    profile = training_rows.profile_snapshots(typed)
+    records = list(profile.records())
+    for first, second in combinations(records, 2):
+        pairs = zip(first["fill_values"], second["fill_values"])
+        second["fill_values"] = [a if a and b and math.isclose(a, b, rel_tol=1e-12) else b for a, b in pairs]
+    agreed = local_table(snapshots.sparkSession, records, profile.table.schema.toDDL())
+    return training_rows.fill_and_filter(typed, Lookup(agreed, BY_SNAPSHOT))
+
+
 def measure_drift(snapshots: DataFrame) -> DataFrame:
     """Per feature and growth step: both means and the exact Kolmogorov-Smirnov distance of the training rows.
 
     The distance is the peak of a running sum over all values of a feature. Each range of values finds the lowest
     and highest point of its own running sum, and those are then shifted by the total of the earlier ranges.
     """
-    prepared = training_rows.prepare(_required_only(snapshots))
-    cells = prepared.unpivot("snapshot_name", list(FEATURES), "feature", "value")
+    cells = _comparable_training_rows(snapshots).unpivot("snapshot_name", list(FEATURES), "feature", "value")
     histogram = materialize(
         cells.groupBy("feature", "value").agg(
             *(F.count_if(F.col("snapshot_name") == name).alias(f"in_{name}") for name in SNAPSHOT_NAMES)

@@ -34,6 +34,6 @@ def run_all(source: DataFrame, folder: str) -> DataFrame:
         return training.cluster_table(models, [])
 
     consumer = SnapshotConsumer(spark, FolderTopic(spark, published.path("messages")), f"{folder}/consumer").run()
-    require_snapshot_names(list(consumer.snapshots.folders()))
+    require_snapshot_names(consumer.snapshots.folders())
     outcomes = training.train_stored_snapshots(consumer.snapshots, models)
     return training.cluster_table(models, training.saved_names(outcomes))

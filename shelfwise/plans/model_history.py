@@ -58,7 +58,7 @@ def compare_with_full(snapshots: DataFrame) -> DataFrame:
         return F.get(array_literal(models[name].centers, "array<array<double>>"), f"in_{name}")
 
     opinions = (
-        F.struct(F.lit(name).alias("model_name"), F.col(f"in_{name}").alias("cluster_id"), center_in(name).alias("center"))
+        F.struct(F.lit(name).alias("model_name"), F.expr(f"in_{name} AS cluster_id"), center_in(name).alias("center"))
         for name in models
         if name != "full"
     )

@@ -17,6 +17,9 @@ from shelfwise.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# The largest CSV file that is left to a single task.
+WHOLE_FILE_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -43,10 +46,10 @@ def stage_uploads(split: DataFrame, path: str) -> tuple[DataFrame, dict[str, int
     return staged, observation.get
 
 
-def split_exports(spark: SparkSession, path: str) -> DataFrame:
+def split_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The rows of ``uploads.split_uploads`` for a CSV file of any size, or for all files under a folder."""
-    split = uploads.split_uploads(csv_files.read_small_files(spark, path))
-    lines = csv_files.read_large_files(spark, path)
+    split = uploads.split_uploads(csv_files.read_small_files(spark, path, whole_file_bytes))
+    lines = csv_files.read_large_files(spark, path, whole_file_bytes)
     return split if lines is None else split.unionByName(uploads.split_upload_lines(lines))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.clustering.kmeans import KMeans, with_nearest
@@ -14,9 +14,17 @@ from shelfwise.functions.segments import RULES, Rule
 from shelfwise.operators import listings, requests
 from shelfwise.operators.lookup import Lookup, local_table
 from shelfwise.plans.training import training_set
+from shelfwise.schema import feature_fields
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.storage import publish_table
 
+SCORED_LISTING_SCHEMA = (
+    f"row_no bigint, product_id string, {feature_fields('z')}, cluster_id int, {feature_fields('center')}"
+)
+SCORED_ITEM_SCHEMA = (
+    "request_id bigint, item_no int, endpoint string, cluster_id int, centroid array<double>, description string"
+)
+
 # Endpoints cluster on different features. They share scans by naming them by position, padded with zeros.
 _AXES = tuple(f"axis_{index}" for index in range(max(len(rule.features) for rule in RULES)))
 
@@ -50,9 +58,8 @@ def train_endpoint_models(snapshots: DataFrame, snapshot_name: str, store: Model
         if scaler is None:
             return False
         views = ", ".join(f"'{rule.name}', {', '.join(_padded(score_columns(rule.features), '0D'))}" for rule in RULES)
-        points = data.points().selectExpr(
-            "record_no", "training_rows", f"stack({len(RULES)}, {views}) AS (endpoint, {', '.join(score_columns(_AXES))})"
-        )
+        per_endpoint = f"stack({len(RULES)}, {views}) AS (endpoint, {', '.join(score_columns(_AXES))})"
+        points = data.points().selectExpr("record_no", "training_rows", per_endpoint)
         fitted = KMeans(_AXES, "record_no", ["endpoint"]).fit(points)
     centers = {record["endpoint"]: record["centers"] for record in fitted.records()}
     for rule in RULES:
@@ -61,6 +68,10 @@ def train_endpoint_models(snapshots: DataFrame, snapshot_name: str, store: Model
     return True
 
 
+def _describe_centroid(rule: Rule) -> Column:
+    return rule.label(lambda name: F.get("centroid", rule.features.index(name)))
+
+
 def score_requests(posted: DataFrame, store: ModelStore) -> DataFrame:
     """Place the items of valid requests with the saved endpoint models, and describe each by its centroid."""
     models = {rule.name: store.load(rule.name) for rule in RULES}
@@ -89,5 +100,4 @@ def score_requests(posted: DataFrame, store: ModelStore) -> DataFrame:
     placed = with_nearest(points, _AXES, max(len(model.centers) for model in models.values())).selectExpr(
         "request_id", "place + 1 AS item_no", "endpoint", "cluster_id", "centroids[cluster_id] AS centroid"
     )
-    description = requests.by_endpoint(lambda rule: rule.label(lambda name: F.get("centroid", rule.features.index(name))))
-    return placed.withColumn("description", description)
+    return placed.withColumn("description", requests.by_endpoint(_describe_centroid))

@@ -34,8 +34,9 @@ def _segment_catalog(spark: SparkSession, data_dir: str, rule: Rule) -> DataFram
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the complete rows into standard scores, and log how many rows were not complete."""
-    scaling.report_incomplete_rows(_rows(spark, data_dir), FEATURES)
-    return _points(spark, data_dir).select("row_id", *score_columns(FEATURES))
+    points = _points(spark, data_dir)
+    scaling.report_incomplete_rows(_rows(spark, data_dir), points)
+    return points.select("row_id", *score_columns(FEATURES))
 
 
 def assign_given_centers(spark: SparkSession, data_dir: str, centers: Centers = STARTING_CENTERS) -> DataFrame:

@@ -32,7 +32,9 @@ SELECT cluster_id, row_count, {per_feature(lambda f: f"center_{f}")},
 FROM means LEFT JOIN assigned USING (cluster_id) GROUP BY ALL
 """
 
-CLUSTER_STATISTICS = f"{_ASSIGNED} SELECT cluster_id, count(*) AS row_count, {FEATURE_AVERAGES} FROM assigned GROUP BY ALL"
+CLUSTER_STATISTICS = f"""{_ASSIGNED}
+SELECT cluster_id, count(*) AS row_count, {FEATURE_AVERAGES} FROM assigned GROUP BY ALL
+"""
 
 CLUSTER_DESCRIPTIONS = f"""{_ASSIGNED}
 SELECT cluster_id, row_count, {LABELS}
@@ -55,7 +57,8 @@ ranked AS (
         product_id, nearest AS squared_distance
     FROM products
     UNION ALL
-    SELECT cluster_id, 'unusual', row_number() OVER (PARTITION BY cluster_id ORDER BY farthest DESC, product_id)::INTEGER,
+    SELECT cluster_id, 'unusual',
+        row_number() OVER (PARTITION BY cluster_id ORDER BY farthest DESC, product_id)::INTEGER,
         product_id, farthest
     FROM products)
 SELECT * FROM ranked WHERE rank_no <= 10

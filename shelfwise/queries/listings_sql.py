@@ -48,7 +48,8 @@ SELECT rule_name, description, count(*) AS listing_count, count(DISTINCT product
 FROM {segment_rows("cleaned")} GROUP BY ALL
 """
 
-SEGMENT_MIX_BY_CATEGORY = f"""{_CLEANED}, sized AS (SELECT *, count(*) OVER (PARTITION BY category) AS size FROM cleaned)
+SEGMENT_MIX_BY_CATEGORY = f"""{_CLEANED},
+sized AS (SELECT *, count(*) OVER (PARTITION BY category) AS size FROM cleaned)
 SELECT category, rule_name, description, count(*) AS listing_count, count(*) / max(size) AS listing_share
 FROM {segment_rows("sized")} GROUP BY ALL
 """

@@ -51,7 +51,8 @@ sightings AS (
             ELSE lower(type) END AS json_type
     FROM members
     UNION ALL
-    SELECT *, 'absent' FROM (SELECT msg_offset, name FROM accepted, expected EXCEPT SELECT msg_offset, name FROM members))
+    SELECT *, 'absent'
+    FROM (SELECT msg_offset, name FROM accepted, expected EXCEPT SELECT msg_offset, name FROM members))
 SELECT name AS field_name, json_type, name IN {MESSAGE_FIELDS} AS is_expected,
     count(*) AS message_count, min(msg_offset) AS first_offset
 FROM sightings GROUP BY ALL

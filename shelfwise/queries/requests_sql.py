@@ -6,7 +6,8 @@ REQUEST_VERDICTS = f"""
 WITH parsed AS MATERIALIZED (
     SELECT request_id,
         CASE endpoint WHEN 'price_rating' THEN ['discounted_price', 'rating']
-            WHEN 'rating_count' THEN ['rating', 'rating_count'] WHEN 'discount' THEN ['discount_percentage'] END AS features,
+            WHEN 'rating_count' THEN ['rating', 'rating_count']
+            WHEN 'discount' THEN ['discount_percentage'] END AS features,
         CASE WHEN {is_strict_json("request_body")} THEN
             CASE WHEN json_type(request_body) = 'ARRAY' THEN json_extract(request_body, '$[*]') END END AS items
     FROM segment_requests),

@@ -17,7 +17,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshots as CSV and load them back typed, the way the consumer hands them to training."""
     store = SnapshotStore(spark, work_folder(spark, "snapshots"))
-    store.replace_all(_snapshots(spark, data_dir).withColumnRenamed("sent_at", "timestamp"))
+    snapshots = _snapshots(spark, data_dir).withColumnRenamed("sent_at", "timestamp")
+    store.replace(snapshot_reports.snapshot_names(snapshots), snapshots)
     cells = store.read().selectExpr("snapshot_name", "record_no", *SOURCE_COLUMNS, "timestamp AS sent_at")
     return training_rows.typed_features(cells)
 
@@ -44,7 +45,8 @@ def snapshot_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's model input: typed, filled with means and free of impossible discounts."""
-    return training_rows.prepare(_snapshots(spark, data_dir).select("snapshot_name", "record_no", "product_id", *FEATURES))
+    cells = _snapshots(spark, data_dir).select("snapshot_name", "record_no", "product_id", *FEATURES)
+    return training_rows.prepare(cells)
 
 
 def fit_snapshot_scalers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ compared AS (
         CASE WHEN b.record_no IS NULL THEN 'only_in_smaller' WHEN a.record_no IS NULL THEN 'only_in_larger'
             ELSE 'differs' END AS problem,
         CASE WHEN a.record_no = b.record_no
-            THEN {" + ".join(f"(a.{cell} IS DISTINCT FROM b.{cell})::INTEGER" for cell in _CELLS)} END AS differing_cells
+            THEN {" + ".join(f"(a.{cell} IS DISTINCT FROM b.{cell})::INTEGER" for cell in _CELLS)}
+            END AS differing_cells
     FROM wanted LEFT JOIN snapshot_rows AS a ON a.snapshot_name = smaller AND a.record_no = wanted.record_no
         LEFT JOIN snapshot_rows AS b ON b.snapshot_name = larger AND b.record_no = wanted.record_no)
 SELECT * FROM compared WHERE differing_cells IS DISTINCT FROM 0
@@ -87,10 +88,12 @@ FROM typed JOIN means USING (snapshot_name) WHERE bad_discount OR bad_rating
 FEATURE_DRIFT = f"""{PREPARED_SNAPSHOTS},
 cells AS (
     SELECT smaller, larger, feature, value,
-        CASE WHEN snapshot_name = smaller THEN value END AS earlier, CASE WHEN snapshot_name = larger THEN value END AS later
+        CASE WHEN snapshot_name = smaller THEN value END AS earlier,
+        CASE WHEN snapshot_name = larger THEN value END AS later
     FROM kept UNPIVOT (value FOR feature IN ({FEATURE_LIST})) JOIN {_PAIRS} ON snapshot_name IN (smaller, larger)),
 gaps AS (
-    SELECT *, count(earlier) OVER upto / count(earlier) OVER whole - count(later) OVER upto / count(later) OVER whole AS gap
+    SELECT *, count(earlier) OVER upto / count(earlier) OVER whole
+        - count(later) OVER upto / count(later) OVER whole AS gap
     FROM cells WINDOW whole AS (PARTITION BY smaller, feature), upto AS (PARTITION BY smaller, feature ORDER BY value))
 SELECT smaller AS from_snapshot, larger AS to_snapshot, feature,
     avg(earlier) AS from_mean, avg(later) AS to_mean, max(abs(gap)) AS max_gap

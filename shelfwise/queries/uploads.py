@@ -25,6 +25,11 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.drop("file_name")
 
 
+def upload_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files and records that publishing sets aside, with the reason, so that their senders can fix them."""
+    return uploads.set_aside(uploads.split_uploads(_files(spark, data_dir)))
+
+
 def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer on the uploads, and return the messages as they were published."""
     folder = work_folder(spark, "producer")

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import batch_limit
 
-# The largest file that a batch job leaves to a single task.
-WHOLE_FILE_BYTES = 32 << 20
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_BITS = 20
 
@@ -31,17 +28,17 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
 
 
-def read_small_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or under a path that have up to ``WHOLE_FILE_BYTES``, one row each."""
-    return _as_uploads(_files(spark, path).where(F.col("length") <= WHOLE_FILE_BYTES))
+def read_small_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """The files at or under a path that have up to ``max_bytes``, one row each."""
+    return _as_uploads(_files(spark, path).where(F.col("length") <= max_bytes))
 
 
-def read_large_files(spark: SparkSession, path: str) -> DataFrame | None:
+def read_large_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame | None:
     """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files."""
-    if _files(spark, path).where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+    if _files(spark, path).where(F.col("length") > max_bytes).isEmpty():
         return None
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+    return lines.where(F.col("_metadata.file_size") > max_bytes).select(
         *_identity(),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),

@@ -3,12 +3,11 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from typing import Any
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from shelfwise.clustering.model import Model, Scaler
-from shelfwise.sources.storage import Version, VersionedFolder
+from shelfwise.sources.storage import Version, VersionedFolder, folder_name
 
 _MODEL_FILE = "model.json"
 _STATISTICS_FILE = "cluster_stats.json"
@@ -32,8 +31,7 @@ class ModelStore:
         self.folder = str(folder)
 
     def _versions(self, name: str) -> VersionedFolder:
-        # Names come from data. Quoting and the prefix keep any name, even "..", inside the store.
-        return VersionedFolder(self.spark, f"{self.folder}/model={quote(name, safe='')}")
+        return VersionedFolder(self.spark, f"{self.folder}/model={folder_name(name)}")
 
     def save(self, name: str, model: Model, clusters: Iterable[Mapping[str, Any]] | None = None) -> None:
         """Store a model and, if given, one record of statistics per ``cluster_id``."""

@@ -1,21 +1,20 @@
 """Snapshots as CSV: the hand-over from the consumer to training."""
 
 import csv
-from collections.abc import Iterator, Mapping, Sequence
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
-from shelfwise.sources.storage import Location, Version, VersionedFolder
+from shelfwise.sources.storage import Location, VersionedFolder, folder_name
 
 _SCHEMA = f"record_no bigint, {SOURCE_SCHEMA}, timestamp string, snapshot_name string"
-_FOLDER_PREFIX = "snapshot_name="
-_EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _HEADER_BYTES = 64 << 10
 
 # File names that number the three snapshots, and the snapshots that they stand for.
@@ -26,7 +25,8 @@ _RECORDS_PER_FILE = 250_000
 
 # Spark's defaults escape with a backslash and trim cells, which shifts columns and changes text.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_STRICT_READING = {"multiLine": True, "mode": "FAILFAST", **_RFC_4180}
+_WRITING = {"quoteAll": True, "lineSep": "\n", "maxRecordsPerFile": _RECORDS_PER_FILE, **_RFC_4180}
+_READING = {"multiLine": True, "mode": "FAILFAST", **_RFC_4180}
 
 
 class Snapshots(Protocol):
@@ -46,52 +46,36 @@ class SnapshotStore:
         self.spark = spark
         self._versions = VersionedFolder(spark, folder)
 
-    def replace_all(self, snapshots: DataFrame) -> None:
-        """Replace the whole set by rows that name their snapshot in ``snapshot_name``."""
-        self._write(snapshots, None)
-
-    def replace_some(self, names: Sequence[str], snapshots: DataFrame) -> None:
-        """Replace the named snapshots, to which all the rows belong, and keep the others."""
-        self._write(snapshots, list(names))
-
-    def _write(self, snapshots: DataFrame, only: list[str] | None) -> None:
+    def replace(self, names: Iterable[str], snapshots: DataFrame, keep_others: bool = False) -> None:
+        """Store the named snapshots from rows that say in ``snapshot_name`` which of them they belong to."""
+        names = list(names)
         columns = snapshots.selectExpr("snapshot_name", "record_no", *SOURCE_COLUMNS, "timestamp")
-        writer = columns.write.options(quoteAll=True, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE, **_RFC_4180)
+        writer = _renamed(columns, {name: folder_name(name) for name in names}).write.partitionBy("snapshot_name")
+        kept = self._written_in() if keep_others else {}
         with self._versions.publish() as version:
-            writer.partitionBy("snapshot_name").csv(version.path("csv"))
-            version.notes["only"] = only
-
-    def _current_versions(self) -> Iterator[tuple[Version, list[str]]]:
-        """The versions in force, newest first, each with the names that newer ones have replaced."""
-        replaced: list[str] = []
-        for version in self._versions.history():
-            yield version, list(replaced)
-            if version.notes["only"] is None:
-                return
-            replaced += version.notes["only"]
+            writer.options(**_WRITING).csv(version.path("csv"))
+            version.notes["written_in"] = kept | dict.fromkeys(names, version.number)
+
+    def _written_in(self) -> dict[str, int]:
+        """The number of the version that holds each current snapshot."""
+        return next((version.notes["written_in"] for version in self._versions.history()), {})
 
     def folders(self) -> dict[str, Location]:
         """The current folder of each snapshot."""
-        found: dict[str, Location] = {}
-        for version, _ in self._current_versions():
-            for child in (version.location / "csv").children():
-                if child.startswith(_FOLDER_PREFIX):
-                    name = unquote(child.removeprefix(_FOLDER_PREFIX))
-                    found.setdefault("" if name == _EMPTY_NAME_FOLDER else name, version.location / "csv" / child)
-        return found
+        return {
+            name: self._versions.folder(number) / f"csv/snapshot_name={folder_name(name)}"
+            for name, number in self._written_in().items()
+        }
 
     def headers(self) -> dict[str, list[str]]:
         return {name: _first_header(folder) for name, folder in self.folders().items()}
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMA).options(lineSep="\n", **_STRICT_READING)
-        # A folder name cannot hold the empty string, which Spark stores and reads back as null.
-        name = F.coalesce("snapshot_name", F.lit(""))
-        parts = [
-            reader.csv(version.path("csv")).where(~name.isin(replaced)).withColumn("snapshot_name", name)
-            for version, replaced in self._current_versions()
-        ]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], _SCHEMA)
+        folders = self.folders()
+        reader = self.spark.read.schema(_SCHEMA).options(lineSep="\n", **_READING)
+        paths = sorted(folder.path for folder in folders.values())
+        parts = [reader.option("basePath", base).csv(list(group)) for base, group in groupby(paths, posixpath.dirname)]
+        return _renamed(_union(self.spark, parts), {folder_name(name): name for name in folders})
 
 
 class SnapshotFiles:
@@ -105,12 +89,11 @@ class SnapshotFiles:
         return {name: _first_header(location) for name, location in self.locations.items()}
 
     def read(self) -> DataFrame:
-        parts = [self._read_one(name, header) for name, header in self.headers().items() if header]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], _SCHEMA)
+        return _union(self.spark, [self._read_one(name, header) for name, header in self.headers().items() if header])
 
     def _read_one(self, name: str, header: list[str]) -> DataFrame:
         schema = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(header))])
-        rows = self.spark.read.schema(schema).options(**_STRICT_READING).csv(self.locations[name].path)
+        rows = self.spark.read.schema(schema).options(**_READING).csv(self.locations[name].path)
         cells = (
             f"{f'cell_{header.index(column)}' if column in header else 'string(NULL)'} AS `{column}`"
             for column in (*SOURCE_COLUMNS, "timestamp")
@@ -128,6 +111,15 @@ def open_snapshots(spark: SparkSession, folder: str) -> Snapshots:
     return SnapshotFiles(spark, files) if files else SnapshotStore(spark, folder)
 
 
+def _union(spark: SparkSession, parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _SCHEMA)
+
+
+def _renamed(snapshots: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
+    changes = {old: new for old, new in new_names.items() if old != new}
+    return snapshots.replace(changes, subset="snapshot_name") if changes else snapshots
+
+
 def _first_header(location: Location) -> list[str]:
     if location.is_folder():
         files = [child for child in location.children() if not child.startswith(("_", "."))]

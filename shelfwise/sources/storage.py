@@ -4,6 +4,7 @@ A job writes each output into a new numbered folder and then publishes it with a
 newest marker, so they never see a half-written result and a failed run leaves the previous one in place.
 """
 
+import hashlib
 import json
 import re
 import tempfile
@@ -20,6 +21,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MARKER = "_published.json"
 
 
+def folder_name(name: str) -> str:
+    """A folder name that stands for a name from the data: a plain word as it is, and anything else as a digest.
+
+    It is valid and distinct on every file system, whether the name is empty, very long, ``..`` or in another script.
+    """
+    return name if re.fullmatch(r"[a-z][a-z0-9_-]{0,63}", name) else f"0x{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 class Location:
     """A file or folder, with the few metadata operations that Spark's readers and writers do not offer."""
 

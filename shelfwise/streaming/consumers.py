@@ -61,7 +61,7 @@ class SnapshotConsumer(DeduplicatingJob):
             }
             for name, size in sizes.items()
         }
-        self.snapshots.replace_all(self.snapshot_rows(sizes))
+        self.snapshots.replace(sizes, self.snapshot_rows(sizes))
         with self.transaction():
             self.state.update(flushed=self.state["accepted"], summary=summary)
         for name, figures in summary.items():
@@ -133,7 +133,7 @@ class BoundedConsumer(MilestoneJob, SnapshotConsumer):
 
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
         if sizes := {name: self.milestones[name] for name in last_offsets if name != "full"}:
-            self.snapshots.replace_some(list(sizes), self.snapshot_rows(sizes))
+            self.snapshots.replace(sizes, self.snapshot_rows(sizes), keep_others=True)
 
     def messages_to_keep(self) -> int:
         return min(self.expected_total, self.state["accepted"])

@@ -23,8 +23,8 @@ NUMBER_TEXTS = [
 ]
 FREE_TEXTS = [
     *(None, "", " padded ", "nan", "null", 'Cable 10" long, black', '"', '""', '"quoted"', "a\nb", "a\r\nb", "a\rb"),
-    *("ends\r", "\n", "back\\slash", "last\\", '\\"', "tab\t", "#hash", "कप", "😀", "\ufeffmark", "x\u2028y", "nul\x00l"),
-    'long "review", ' * 8_000,
+    *("ends\r", "\n", "back\\slash", "last\\", '\\"', "tab\t", "#hash", "कप", "😀", "\ufeffmark", "x\u2028y"),
+    *("nul\x00l", 'long "review", ' * 8_000),
 ]
 
 _ARROW_TYPES = {
@@ -152,6 +152,8 @@ def snapshot_rows(rng):
         "Full": [row | {"actual_price": "n/a", "rating": None} for row in full[:3]],
         "../up and = out%": [row | {"discount_percentage": text} for row, text in zip(full, ["101", None, "120"])],
         "": [constant | {"record_no": n} for n in range(3)] + [dict.fromkeys(SOURCE_COLUMNS) | {"record_no": 9}],
+        "कप}" * 100: full[:2],
+        "__HIVE_DEFAULT_PARTITION__": full[2:3],
         "007": [constant | {"record_no": n, "rating": str(n % 2)} for n in range(5)],
     }
     return [row | {"snapshot_name": name} for name, rows in snapshots.items() for row in rows]

@@ -17,10 +17,10 @@ def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
-def plan_of(result):
+def plan_of(result, mode="simple"):
     """The physical plan of a DataFrame, as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue()
 
 

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from shelfwise import cli
 from shelfwise.plans.training import cluster_table
@@ -33,6 +34,8 @@ def test_publish_consume_train_and_score(spark, run, awkward_dir, tmp_path):
     consumed = run("consume", topic, consumer, "--expected-total", 19)
     assert [snapshot["row_count"] for snapshot in consumed["snapshots"].values()] == [7, 14, 19]
     assert sorted(run("train", consumer / "snapshots", models)["trained"]) == ["full", "medium", "small"]
+    exported = run("export", consumer / "snapshots", tmp_path / "spark-ml")
+    assert len(PipelineModel.load(exported["model"]).stages[-1].clusterCenters()) == len(exported["clusters"]) == 3
     assert run("stream", "score", topic, tmp_path / "live", models, "--model", "small")["accepted"] == 20
 
     scores = run("score", table_path(awkward_dir, "raw_listings"), tmp_path / "scores", models)["scores"]

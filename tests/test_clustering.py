@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfwise.clustering import given_centers, kmeans, small_sets
+from shelfwise.clustering import given_centers, kmeans, scaling, small_sets
 from shelfwise.clustering.given_centers import STARTING_CENTERS
 from shelfwise.functions.segments import DISCOUNT, PRICE_RATING, RATING_COUNT
 from shelfwise.operators import lookup
@@ -81,7 +81,8 @@ def hard_shapes():
 
 
 def test_hard_shapes_are_fitted_side_by_side(spark):
-    shapes = pd.concat(pd.DataFrame(points, columns=["x", "y"]).assign(shape=name) for name, points in hard_shapes().items())
+    frames = (pd.DataFrame(points, columns=["x", "y"]).assign(shape=name) for name, points in hard_shapes().items())
+    shapes = pd.concat(frames)
     rows = spark.createDataFrame(shapes.assign(id=range(len(shapes))))
     clustered = kmeans.cluster(rows, ["x", "y"], "id", keys=["shape"]).toArrow().to_pandas()
     assert len(clustered) == len(shapes)
@@ -95,6 +96,18 @@ def test_a_fit_does_not_depend_on_partitioning(spark, shop_dir):
     assert_same_rows(one, many)
 
 
+def test_groups_may_have_keys_of_any_type(spark):
+    rows = spark.range(40).selectExpr("id", "date_add(date'2025-03-03', int(id % 2)) AS day", "double(id) AS x")
+    for group in group_by(rows_of(kmeans.cluster(rows, ["x"], "id", keys=["day"])), "day").values():
+        assert_good_clustering(scores(matrix(group, ["x"])), take_labels(group))
+
+
+def test_incomplete_rows_are_counted(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "feature_rows")
+    for some, rejected in [(rows, 20), (rows.where("isnan(rating)"), 1)]:
+        assert scaling.report_incomplete_rows(some, scaling.standardize(some, FEATURES)) == rejected
+
+
 def test_missing_feature_columns_and_misshapen_centers_are_refused(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "feature_rows")
     with pytest.raises(MissingColumnsError, match="weight, colour"):
@@ -200,6 +213,14 @@ def test_small_sets_are_fitted_well_and_independently(point_sets):
         assert labels.tolist() == label_sets([points])[0].tolist()
 
 
+def test_small_sets_get_the_same_labels_in_whichever_run_they_fall(monkeypatch):
+    rng = np.random.default_rng(3)
+    point_sets = [rng.lognormal(size=(size, 2)) for size in (1, 300, 2, 7, 40, 1_000, 3)]
+    together = [labels.tolist() for labels in label_sets(point_sets)]
+    monkeypatch.setattr(small_sets, "_RUN_POINTS", 50)
+    assert [labels.tolist() for labels in label_sets(point_sets)] == together
+
+
 def test_small_sets_survive_extreme_values_and_absent_rows(spark):
     sets = [None, [], [[1e308], [-1e308], [0.0], [1e308]], [[5e-324], [0.0]]]
     rows = spark.createDataFrame([(points,) for points in sets], "points array<array<double>>").coalesce(1)

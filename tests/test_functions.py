@@ -133,7 +133,8 @@ def test_csv_is_split_like_a_character_parser_does(spark):
 
     def parsed(text):
         records = F.transform(csv_text.split_records(text), csv_text.split_cells)
-        return F.when(csv_text.is_well_quoted(text), F.transform(records, lambda r: F.transform(r, csv_text.cell_value)))
+        values = F.transform(records, lambda cells: F.transform(cells, csv_text.cell_value))
+        return F.when(csv_text.is_well_quoted(text), values)
 
     for text, records in zip(texts, evaluate(spark, texts, parsed)):
         try:

@@ -13,7 +13,6 @@ from shelfwise.plans import publishing
 from shelfwise.queries import listings, listings_sql
 from shelfwise.queries import uploads as upload_queries
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA, MissingColumnsError
-from shelfwise.sources import csv_files
 from shelfwise.sources.storage import read_published
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FolderTopic
@@ -78,6 +77,19 @@ def test_bad_files_and_long_records_are_set_aside_with_a_reason(spark, awkward_d
     }
     details = {row["file_name"]: row["detail"] for row in aside}
     assert (details["misspelt.csv"], details["overlong.csv"]) == ("category,rating", "," * 30)
+    assert_same_rows(upload_queries.upload_problems(spark, awkward_dir), aside)
+
+
+def test_every_record_and_file_that_is_not_loaded_is_listed(spark, data_dir):
+    expected = []
+    for upload in table(data_dir, "listing_files"):
+        if brute_force.upload_records(upload["csv_text"]) is None:
+            expected.append({"file_id": upload["file_id"], "record_no": None})
+            continue
+        header, *records = brute_force.csv_records(upload["csv_text"])
+        too_long = (number for number, cells in enumerate(records, start=1) if len(cells) > len(header))
+        expected += [{"file_id": upload["file_id"], "record_no": number} for number in too_long]
+    assert_same_rows(upload_queries.upload_problems(spark, data_dir).select("file_id", "record_no"), expected)
 
 
 def test_published_uploads_decode_to_their_cleaned_records(spark, data_dir):
@@ -111,27 +123,25 @@ def test_csv_files_are_published_in_upload_order_after_what_the_topic_holds(spar
     assert "".join(json.loads(message.msg_value)["product_id"] for message in log) == "ABCDEFABCDEF"
 
 
-def test_large_files_are_split_in_blocks_exactly_like_small_ones(spark, awkward_dir, tmp_path, monkeypatch):
+def test_large_files_are_split_in_blocks_exactly_like_small_ones(spark, awkward_dir, tmp_path):
     for number, upload in enumerate(table(awkward_dir, "listing_files")):
         (tmp_path / f"{number} + {upload['file_name']}").write_bytes((upload["csv_text"] or "").encode())
     whole = rows_of(publishing.split_exports(spark, tmp_path))
     assert {"0 + all.csv", "4 + ragged.csv"} <= {row["file_name"] for row in whole}
 
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    assert_same_rows(publishing.split_exports(session, tmp_path), whole)
+    assert_same_rows(publishing.split_exports(session, tmp_path, whole_file_bytes=3), whole)
 
 
-def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path, monkeypatch):
+def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path):
     # Made-up reviews whose lines look like records of their own.
     rows = [{"product_id": f"P{n}", "review_content": 'P0,"a",b\r\n\n' * (n * n % 150)} for n in range(60)]
     text = csv_text(rows)
     (tmp_path / "export.csv").write_bytes(text.encode())
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 997)
-    records = uploads.loaded_records(publishing.split_exports(session, tmp_path))
+    records = uploads.loaded_records(publishing.split_exports(session, tmp_path, whole_file_bytes=0))
     assert_same_rows(records.drop("file_id", "file_name"), brute_force.upload_records(text))
 
 

@@ -93,8 +93,9 @@ def check_responses(responses, data_dir):
             assert item.keys() == {"features", "cluster", "description"}
             assert item["features"].keys() == {*FEATURES_OF[endpoint], "prediction"}
             assert item["features"]["prediction"] == item["cluster"]
-        features, clusters, descriptions = ([item[name] for item in body] for name in ("features", "cluster", "description"))
-        check_answer(endpoint, posted, matrix(features, FEATURES_OF[endpoint]), clusters, descriptions)
+        values = matrix([item["features"] for item in body], FEATURES_OF[endpoint])
+        clusters, descriptions = ([item[name] for item in body] for name in ("cluster", "description"))
+        check_answer(endpoint, posted, values, clusters, descriptions)
 
 
 def test_the_stream_answers_every_request(spark, shop_dir):

@@ -95,6 +95,17 @@ def rough_deliveries(data_dir):
     return [prompt[:cut], prompt[cut - 5 :], [], late + log[:3]]
 
 
+@pytest.fixture
+def rough_run(spark, awkward_dir, inbox, tmp_path):
+    """Runs a type of job roughly over rough deliveries of the awkward topic."""
+
+    def run(job_type, *settings):
+        deliveries = rough_deliveries(awkward_dir)
+        return run_roughly(lambda: job_type(spark, inbox.topic, tmp_path / "job", *settings), inbox, deliveries)
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def model(spark, awkward_dir):
     return Model(snapshot_scaler(read_table(spark, awkward_dir, "snapshot_rows"), "full"), STARTING_CENTERS)
@@ -118,14 +129,12 @@ def typed_snapshots(consumer):
     ],
     ids=lambda value: value.__name__ if isinstance(value, type) else "",
 )
-def test_results_survive_disorder_and_crashes(spark, awkward_dir, inbox, tmp_path, job_type, settings, result, statement):
-    job = run_roughly(lambda: job_type(spark, inbox.topic, tmp_path / "job", *settings), inbox, rough_deliveries(awkward_dir))
-    assert_same_rows(result(job), duckdb_rows(awkward_dir, statement))
+def test_results_survive_disorder_and_crashes(rough_run, awkward_dir, job_type, settings, result, statement):
+    assert_same_rows(result(rough_run(job_type, *settings)), duckdb_rows(awkward_dir, statement))
 
 
-def test_scores_survive_disorder_and_crashes(spark, awkward_dir, inbox, tmp_path, model):
-    job = run_roughly(lambda: MessageScorer(spark, inbox.topic, tmp_path / "job", model), inbox, rough_deliveries(awkward_dir))
-    assert_same_rows(job.scores(), duckdb_rows(awkward_dir, streams_sql.MESSAGE_SCORES))
+def test_scores_survive_disorder_and_crashes(rough_run, awkward_dir, model):
+    assert_same_rows(rough_run(MessageScorer, model).scores(), duckdb_rows(awkward_dir, streams_sql.MESSAGE_SCORES))
 
 
 def test_every_delivery_and_every_run_is_accounted_for(spark, awkward_dir, inbox, tmp_path):
@@ -164,9 +173,8 @@ def test_online_centers_move_day_by_day(spark, shop_dir):
     assert_same_rows(streams.stream_online_centers(spark, shop_dir), expected_online_centers(shop_dir))
 
 
-def test_online_centers_go_back_for_late_messages(spark, awkward_dir, inbox, tmp_path, model):
-    job = run_roughly(lambda: OnlineCenters(spark, inbox.topic, tmp_path / "job", model), inbox, rough_deliveries(awkward_dir))
-    assert_same_rows(job.centers(), expected_online_centers(awkward_dir))
+def test_online_centers_go_back_for_late_messages(rough_run, awkward_dir, model):
+    assert_same_rows(rough_run(OnlineCenters, model).centers(), expected_online_centers(awkward_dir))
 
 
 def check_milestone_models(result, data_dir):
@@ -253,6 +261,23 @@ def test_ctrl_c_flushes_snapshots_and_the_next_run_resumes(spark, inbox, tmp_pat
     assert [(run["outcome"], run["accepted"]) for run in job.runs()] == [("interrupted", 2), ("completed", 3)]
 
 
+def test_batches_of_only_copies_or_of_new_late_and_repeated_offsets(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(2, 5), sound_messages(5, 5, 2), sound_messages(9, 1, 5, 1), sound_messages(1, 3))
+    job = RunReport(spark, inbox.topic, tmp_path / "job").run()
+    counts = job.batches().orderBy("batch_id").select("delivered", "redelivered", "accepted").collect()
+    assert counts == [(2, 0, 2), (3, 3, 0), (4, 2, 2), (2, 1, 1)]
+    assert sorted(row.msg_offset for row in job.accepted().collect()) == [1, 2, 3, 5, 9]
+
+
+def test_a_folder_is_refused_to_another_job_or_other_settings(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(1))
+    CountBatcher(spark, inbox.topic, tmp_path / "job", batch_size=5).run()
+    with pytest.raises(ChangedSettingsError, match="'batch_size': 5"):
+        CountBatcher(spark, inbox.topic, tmp_path / "job", batch_size=6)
+    with pytest.raises(ChangedSettingsError, match="CountBatcher"):
+        RunReport(spark, inbox.topic, tmp_path / "job")
+
+
 def test_nothing_accepted_writes_no_snapshot(spark, inbox, tmp_path):
     inbox.deliver([{"msg_offset": 1, "msg_time": START, "msg_value": b"[]"}])
     job = SnapshotConsumer(spark, inbox.topic, tmp_path / "job").run()
@@ -292,14 +317,16 @@ def test_an_open_batch_is_filled_up_by_later_messages(spark, inbox, tmp_path):
 
 
 def test_count_or_clock_batches_hold_the_whole_topic(spark, shop_dir):
-    expected = f"SELECT * EXCLUDE (first_product_id, last_product_id), row_count = 1000 AS is_full FROM ({streams_sql.COUNT_BATCHES})"
+    columns = "* EXCLUDE (first_product_id, last_product_id), row_count = 1000 AS is_full"
+    expected = f"SELECT {columns} FROM ({streams_sql.COUNT_BATCHES})"
     assert_same_rows(streams.stream_count_or_clock_batches(spark, shop_dir), duckdb_rows(shop_dir, expected))
 
 
 def test_the_newest_loadable_upload_wins_in_any_order_of_arrival(spark, data_dir, tmp_path):
     files, inbox = table(data_dir, "listing_files"), Inbox(spark, tmp_path / "inbox", "listing_files")
     arriving = stream_parquet(spark, inbox.folder, UPLOAD_SCHEMA, files_per_batch=1)
-    job = run_roughly(lambda: UploadIngest(spark, arriving, tmp_path / "job"), inbox, [files[2::2], files[1::2], files[:1]])
+    deliveries = [files[2::2], files[1::2], files[:1]]
+    job = run_roughly(lambda: UploadIngest(spark, arriving, tmp_path / "job"), inbox, deliveries)
     schema = f"file_id bigint, file_name string, record_no bigint, {SOURCE_SCHEMA}"
     assert_same_rows(job.listings(), listings.clean(local_table(spark, brute_force.current_records(files), schema)))
     unloadable = {upload["file_id"] for upload in files if brute_force.upload_records(upload["csv_text"]) is None}

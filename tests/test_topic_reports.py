@@ -1,13 +1,15 @@
-"""The quarantine table and the approximate reports on a stored topic."""
+"""The quarantine table and the reports on a stored topic."""
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import ranking
 from shelfwise.plans.quarantine import extend_quarantine
 from shelfwise.queries import messages
 from shelfwise.queries.common_sql import segment_rows
-from shelfwise.queries.messages_sql import DECODED_TOPIC
+from shelfwise.queries.messages_sql import DECODED_TOPIC, SEGMENT_CHANGES
 from shelfwise.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
@@ -21,6 +23,12 @@ def test_quarantine_keeps_the_bytes_and_a_rerun_adds_no_offset_twice(spark, awkw
     assert_same_rows(extend_quarantine(topic, tmp_path), expected)
 
 
+@pytest.mark.parametrize("range_rows", [3, 20])
+def test_segment_changes_are_found_across_the_cuts_in_a_hot_key(spark, awkward_dir, monkeypatch, range_rows):
+    monkeypatch.setattr(ranking, "TARGET_RANGE_ROWS", range_rows)
+    assert_same_rows(messages.segment_changes(spark, awkward_dir), duckdb_rows(awkward_dir, SEGMENT_CHANGES))
+
+
 def test_approximate_cutoffs_are_within_a_thousandth(spark, data_dir):
     offsets = [row["msg_offset"] for row in duckdb_rows(data_dir, f"{DECODED_TOPIC} FROM accepted ORDER BY msg_offset")]
     cutoffs = {row["snapshot_name"]: row for row in rows_of(messages.approx_thirds_cutoffs(spark, data_dir))}

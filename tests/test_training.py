@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.clustering.given_centers import STARTING_CENTERS
-from shelfwise.operators.snapshot_reports import MissingSnapshotsError, inventory, require_snapshots
+from shelfwise.operators.snapshot_reports import MissingSnapshotsError, inventory, measure_drift, require_snapshots
 from shelfwise.plans import end_to_end, training
 from shelfwise.queries import listings, listings_sql, models, snapshots_sql
 from shelfwise.schema import FEATURES, SNAPSHOT_NAMES, MissingColumnsError
@@ -103,7 +103,7 @@ def test_values_too_large_to_scale_fail_only_their_own_snapshot(spark, snapshots
 
 def test_damaged_csv_snapshots_are_reported_and_the_sound_one_is_trained(spark, snapshots, tmp_path):
     stored = SnapshotStore(spark, tmp_path / "snapshots")
-    stored.replace_all(snapshots.withColumnRenamed("sent_at", "timestamp"))
+    stored.replace(SNAPSHOT_NAMES, snapshots.withColumnRenamed("sent_at", "timestamp"))
     # Two files of made-up damage: a header without most features, and a record that is cut short.
     Path(stored.folders()["small"].path, "a.csv").write_text("record_no,rating,actual_price\n1,4,5\n")
     Path(stored.folders()["medium"].path, "z.csv").write_text("header\nnot a number,cut\n")
@@ -127,6 +127,14 @@ def test_absent_snapshots_are_listed_and_stop_the_start_up(snapshots):
         require_snapshots(only_medium)
 
 
+def test_equal_snapshots_do_not_drift_although_their_means_are_summed_in_another_order(spark):
+    cells = ["0.1", "0.2", "0.3", None]
+    orders = {"small": cells, "medium": cells[::-1]}
+    rows = [(name, *[cell] * len(FEATURES)) for name, order in orders.items() for cell in order]
+    drift = measure_drift(spark.createDataFrame(rows, ["snapshot_name", *FEATURES]).coalesce(1))
+    assert [row.max_gap for row in drift.collect()] == [0] * len(FEATURES)
+
+
 def test_warm_starts_follow_each_other(spark, data_dir):
     expected, centroids, rows = [], None, prepared(data_dir)
     for name in SNAPSHOT_NAMES:
