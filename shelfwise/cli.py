@@ -76,8 +76,7 @@ def _run(job: StreamJob, follow_every: float | None) -> Summary:
 def _publish(spark: SparkSession, args: Arguments) -> Summary:
     """Clean CSV exports and publish every record as a JSON message."""
     staging = args.staging or work_folder(spark, "uploads")
-    split = publishing.split_exports(spark, args.source)
-    report = publishing.publish_uploads(split, open_topic(spark, args.topic), staging)
+    report = publishing.publish_exports(spark, args.source, open_topic(spark, args.topic), staging)
     return {**vars(report), "staged_in": published_path(spark, staging)}
 
 

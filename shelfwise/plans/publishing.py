@@ -85,3 +85,10 @@ def publish_uploads(split: DataFrame, topic: Topic, staging_folder: str) -> Publ
     records, counts = load_uploads(split, staging_folder)
     report = _send(Ranking(records, origin, counts["records"]), origin, topic, started)
     return replace(report, files_set_aside=counts["files_set_aside"], records_set_aside=counts["records_set_aside"])
+
+
+def publish_exports(spark: SparkSession, path: str, topic: Topic, staging_folder: str) -> PublishReport:
+    """``publish_uploads`` for a CSV file of any size, or for all files under a folder."""
+    started = time.monotonic()
+    report = publish_uploads(split_exports(spark, path), topic, staging_folder)
+    return replace(report, seconds=time.monotonic() - started)

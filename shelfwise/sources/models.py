@@ -14,7 +14,8 @@ _STATISTICS_FILE = "cluster_stats.json"
 
 
 def _write_statistics(version: Version, clusters: Iterable[Mapping[str, Any]]) -> None:
-    (version.location / _STATISTICS_FILE).write_json({str(cluster["cluster_id"]): cluster for cluster in clusters})
+    in_order = sorted(clusters, key=lambda cluster: cluster["cluster_id"])
+    (version.location / _STATISTICS_FILE).write_json({str(cluster["cluster_id"]): cluster for cluster in in_order})
 
 
 def publish_statistics(spark: SparkSession, clusters: Iterable[Mapping[str, Any]], folder: str) -> None:
