@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.clustering import spark_ml
@@ -25,9 +26,9 @@ from shelfwise.session import build_session
 from shelfwise.sources.csv_files import watch_csv_files
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.snapshots import open_snapshots
-from shelfwise.sources.storage import publish_table, published_path, work_folder
+from shelfwise.sources.storage import Location, publish_table, published_path, work_folder
 from shelfwise.sources.tables import stream_parquet
-from shelfwise.sources.topics import EARLIEST, LATEST, Position, open_topic
+from shelfwise.sources.topics import EARLIEST, LATEST, FolderTopic, Position, Topic, open_topic
 from shelfwise.streaming.batches import BATCH_SIZE, CountBatcher, CountOrClockBatcher, HourlyBatcher
 from shelfwise.streaming.consumers import BoundedConsumer, MilestoneTrainer, SnapshotConsumer
 from shelfwise.streaming.job import ChangedSettingsError, StreamJob
@@ -73,6 +74,20 @@ def _run(job: StreamJob, follow_every: float | None) -> Summary:
         return job.run(follow_every, interrupt_when=stop.is_set).runs()[-1]
 
 
+def _stream_input(spark: SparkSession, path: str, args: Arguments) -> str:
+    """A stream waits for a path that does not exist yet. For a run that does not wait, that is a mistake."""
+    if args.follow is None and not Location(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
+def _input_topic(spark: SparkSession, args: Arguments) -> Topic:
+    topic = open_topic(spark, args.topic)
+    if isinstance(topic, FolderTopic):
+        _stream_input(spark, topic.path, args)
+    return topic
+
+
 def _publish(spark: SparkSession, args: Arguments) -> Summary:
     """Clean CSV exports and publish every record as a JSON message."""
     staging = args.staging or work_folder(spark, "uploads")
@@ -87,12 +102,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> Summary:
 
 def _ingest(spark: SparkSession, args: Arguments) -> Summary:
     """Keep a cleaned table of the CSV files that appear in a folder."""
-    return _run(UploadIngest(spark, watch_csv_files(spark, args.source), args.folder), args.follow)
+    files = watch_csv_files(spark, _stream_input(spark, args.source, args))
+    return _run(UploadIngest(spark, files, args.folder), args.follow)
 
 
 def _consume(spark: SparkSession, args: Arguments) -> Summary:
     """Read the topic and write the three cumulative snapshots to FOLDER/snapshots."""
-    topic = open_topic(spark, args.topic)
+    topic = _input_topic(spark, args)
     if args.expected_total is None:
         consumer = SnapshotConsumer(spark, topic, args.folder, args.start)
     else:
@@ -107,7 +123,7 @@ def _stream(spark: SparkSession, args: Arguments) -> Summary:
     settings = {name: getattr(args, name) for name in names}
     if "model" in settings:
         settings["model"] = ModelStore(spark, args.models).load(args.model)
-    return _run(job_type(spark, open_topic(spark, args.topic), args.folder, start=args.start, **settings), args.follow)
+    return _run(job_type(spark, _input_topic(spark, args), args.folder, start=args.start, **settings), args.follow)
 
 
 def _train(spark: SparkSession, args: Arguments) -> Summary:
@@ -146,8 +162,9 @@ def _cluster(spark: SparkSession, args: Arguments) -> Summary:
 
 def _answer(spark: SparkSession, args: Arguments) -> Summary:
     """Answer the clustering requests that arrive in a Parquet folder, each exactly once."""
+    posted = stream_parquet(spark, _stream_input(spark, args.requests, args), REQUEST_SCHEMA)
     with _stop_signal() as stop:
-        query = start_answering(stream_parquet(spark, args.requests, REQUEST_SCHEMA), args.folder, args.follow)
+        query = start_answering(posted, args.folder, args.follow)
         while not query.awaitTermination(1):
             if stop.is_set():
                 query.stop()
@@ -255,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         summary = args.run(build_session(), args)
-    except (FileNotFoundError, MissingColumnsError, ChangedSettingsError) as error:
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, ChangedSettingsError) as error:
         log.error("%s", error)
         return 1
     print(json.dumps(summary, indent=2))

@@ -23,7 +23,7 @@ class Ranges:
 
     The cuts come from a sample of fixed size and become constants of the plan. Unlike with
     ``repartitionByRange``, every later job and every retried task then puts a row in the same range again.
-    ``total`` is the number of rows, or an estimate of it.
+    ``total`` is the number of rows, or a bound on it.
     """
 
     def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int):

@@ -1,7 +1,7 @@
 """Clustering requests: each posts a JSON array of items and gets a cluster and a segment for every item.
 
-A request stays one row from parsing to response, so nothing is shuffled and the same code serves a table or a
-stream. The work on a request is linear in the size of its body, which is one cell.
+A request stays one row while it is parsed and clustered, so nothing is shuffled and the same code serves a table or
+a stream. Only ``answer_large`` spreads the items of a request over many tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.clustering import small_sets
-from shelfwise.clustering.kmeans import CLUSTER_COUNT, MAX_ITERATIONS, SEED
+from shelfwise.clustering import kmeans, small_sets
 from shelfwise.functions import json_text
 from shelfwise.functions.columns import evaluated_once
 from shelfwise.functions.numbers import is_finite
 from shelfwise.functions.segments import RULES, Rule
+from shelfwise.sources.storage import materialize
 
 _STATUS = "CASE reason WHEN 'ok' THEN 200 WHEN 'unknown_endpoint' THEN 404 ELSE 400 END"
 _ERROR = """CASE reason
@@ -30,6 +30,11 @@ def by_endpoint(value: Callable[[Rule], Column], rules: Sequence[Rule] = RULES)
     return F.coalesce(*(F.when(F.col("endpoint") == rule.name, value(rule)) for rule in rules))
 
 
+def to_endpoint(requests: DataFrame, rule: Rule) -> DataFrame:
+    """The requests that name the rule's endpoint."""
+    return requests.where(F.col("endpoint") == rule.name)
+
+
 def _parse_one_by_one(tagged_elements: Column, features: Sequence[str]) -> Column:
     """The features of every element. Booleans count as 1 and 0; any other value but a number gives null."""
     members = {name: json_text.STRING_TAG + name for name in features}
@@ -87,46 +92,56 @@ def validate(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def _clustered(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     answerable = F.when(F.col("status") == 200, F.col("points"))
-    cluster_ids = small_sets.cluster_ids(answerable, CLUSTER_COUNT, SEED, MAX_ITERATIONS)
+    cluster_ids = small_sets.cluster_ids(answerable, kmeans.CLUSTER_COUNT, kmeans.SEED, kmeans.MAX_ITERATIONS)
     return validate(requests, rules).withColumns({"error": F.expr(_ERROR), "cluster_ids": cluster_ids})
 
 
-def _map_items(rule: Rule, shape: Callable[[list[Column], Column, Column], Column]) -> Column:
-    """Apply ``shape(features, cluster, description)`` to every item of an answered request."""
+def _item_rows(requests: DataFrame, rule: Rule, items: Column, *fields: str) -> DataFrame:
+    """One row per element of ``items``, a struct with ``points`` and other ``fields``; one for a request without."""
+    exploded = requests.select("request_id", "status", "error", F.posexplode_outer(items).alias("place", "item"))
+    features = (f"item.points[{index}] AS {name}" for index, name in enumerate(rule.features))
+    return exploded.selectExpr("request_id", "status", "error", "place + 1 AS item_no", *features, *fields)
 
-    def item(point: Column, cluster: Column) -> Column:
-        values = [point[index] for index in range(len(rule.features))]
-        features = [value.alias(name) for value, name in zip(values, rule.features)]
-        return shape(features, cluster, rule.segment(*values).alias("description"))
 
-    return F.zip_with("points", "cluster_ids", item)
+def answer(requests: DataFrame, rule: Rule) -> DataFrame:
+    """Answer the requests to the rule's endpoint, each inside its own row.
 
+    There is one row per item, numbered from 1 in posted order, with its features, ``cluster_id`` and
+    ``description``. A request that cannot be answered is one row with its ``status`` and an ``error``.
+    """
+    clustered = _clustered(to_endpoint(requests, rule), [rule])
+    rows = _item_rows(clustered, rule, F.arrays_zip("points", "cluster_ids"), "item.cluster_ids AS cluster_id")
+    return rows.withColumn("description", rule.label())
 
-def answer(requests: DataFrame, rule: Rule) -> DataFrame:
-    """One row per request to an endpoint, with its ``status`` and either an ``error`` or the answered ``items``."""
-    items = _map_items(rule, lambda features, cluster, label: F.struct(*features, cluster.alias("cluster_id"), label))
-    own = requests.where(F.col("endpoint") == rule.name)
-    return _clustered(own, [rule]).select("request_id", "status", "error", items.alias("items"))
 
+def answer_large(requests: DataFrame, rule: Rule) -> DataFrame:
+    """``answer`` for requests with too many items for one task: they are spread out and fitted like tables."""
+    judged = validate(to_endpoint(requests, rule), [rule]).withColumn("error", F.expr(_ERROR))
+    items = _item_rows(judged, rule, F.when(F.col("status") == 200, F.arrays_zip("points")))
+    rows = materialize(items.repartition("request_id", "item_no"))
+    answered = kmeans.cluster(rows, rule.features, "item_no", ["request_id"]).withColumn("description", rule.label())
+    return answered.unionByName(rows.where("status != 200"), allowMissingColumns=True)
 
-def answered_items(answers: DataFrame) -> DataFrame:
-    """The result of ``answer`` with one row per item, numbered from 1 in posted order."""
-    items = answers.select("request_id", F.posexplode("items").alias("place", "item"))
-    return items.selectExpr("request_id", "place + 1 AS item_no", "item.*")
 
+def _response_body(rule: Rule) -> Column:
+    def item(point: Column, cluster: Column) -> Column:
+        values = [point[index] for index in range(len(rule.features))]
+        features = (value.alias(name) for value, name in zip(values, rule.features))
+        return F.struct(
+            F.struct(*features, cluster.alias("prediction")).alias("features"),
+            cluster.alias("cluster"),
+            rule.segment(*values).alias("description"),
+        )
 
-def respond(requests: DataFrame) -> DataFrame:
-    """The JSON ``response_body`` of every request, whichever endpoint it names: its answer or an error."""
+    return F.to_json(F.zip_with("points", "cluster_ids", item))
 
-    def shape(features: list[Column], cluster: Column, label: Column) -> Column:
-        echoed = F.struct(*features, cluster.alias("prediction"))
-        return F.struct(echoed.alias("features"), cluster.alias("cluster"), label)
 
+def respond(requests: DataFrame) -> DataFrame:
+    """The JSON ``response_body`` of every request, whichever endpoint it names: its answer or an error."""
     answered = F.col("status") == 200
-    body = by_endpoint(lambda rule: F.to_json(_map_items(rule, shape)))
     return _clustered(requests, RULES).select(
         "request_id",
         "status",
         F.when(answered, F.col("item_count")).otherwise(0).alias("item_count"),
-        F.when(answered, body).otherwise(F.to_json(F.struct("error"))).alias("response_body"),
+        F.when(answered, by_endpoint(_response_body)).otherwise(F.to_json(F.struct("error"))).alias("response_body"),
     )

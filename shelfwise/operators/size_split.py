@@ -1,0 +1,18 @@
+"""Telling the rows that one task can handle from the rare ones that many tasks have to share."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class SizeSplit:
+    """Parts rows by the length of a text. The large ones are counted on the side while ``small`` is processed."""
+
+    def __init__(self, rows: DataFrame, column: str, max_bytes: int):
+        is_large = F.coalesce(F.octet_length(column), F.lit(0)) > max_bytes
+        self._observation = Observation()
+        self.small = rows.observe(self._observation, F.count_if(is_large).alias("large")).where(~is_large)
+        self.large = rows.where(is_large)
+
+    def has_large(self) -> bool:
+        """Whether there are large rows. This waits for an action on ``small``, so it has to come after one."""
+        return bool(self._observation.get.get("large"))

@@ -7,13 +7,16 @@ from shelfwise.functions import csv_text
 from shelfwise.functions.columns import array_literal, evaluated_once
 from shelfwise.operators.csv_lines import FILE, assemble_records
 from shelfwise.operators.lookup import Lookup
-from shelfwise.schema import FEATURES, SOURCE_COLUMNS
+from shelfwise.schema import FEATURES, SOURCE_COLUMNS, SOURCE_SCHEMA
 from shelfwise.sources.storage import materialize
 
-# Conditions on the rows of split_uploads.
+# The rows of split_uploads, and conditions on them.
+SPLIT_SCHEMA = f"file_id bigint, file_name string, record_no bigint, problem string, detail string, {SOURCE_SCHEMA}"
 LOADED_RECORD = "problem IS NULL AND record_no IS NOT NULL"
 FIRST_ROW_OF_LOADABLE_FILE = "record_no = 1 OR (record_no IS NULL AND problem IS NULL)"
 
+LINES_PER_BLOCK = 10_000
+
 
 def _header_names(record: Column) -> Column:
     return F.coalesce(F.transform(csv_text.split_cells(record), csv_text.cell_value), F.array())
@@ -88,6 +91,14 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     return _split_cells(records.withColumn("record_no", F.expr("place + 1L")))
 
 
+def as_lines(uploads: DataFrame) -> DataFrame:
+    """Uploads cut into blocks of lines, as ``split_upload_lines`` takes them, and stored for many tasks to read."""
+    lines = F.split(csv_text.without_byte_order_mark(F.col("csv_text")), "\n")
+    numbered = uploads.select(*FILE, F.posexplode(lines).alias("line_id", "line"))
+    blocks = numbered.withColumn("block_start", F.col("line_id") - F.col("line_id") % LINES_PER_BLOCK)
+    return materialize(blocks.repartition(*FILE, "block_start"))
+
+
 def split_upload_lines(lines: DataFrame) -> DataFrame:
     """The rows of ``split_uploads`` for files that are read line by line, so that many tasks share each of them."""
     files, records = assemble_records(lines)

@@ -1,25 +1,20 @@
-"""The producing side: source exports are checked, cleaned and published as keyed JSON messages."""
+"""The producing side: source listings are cleaned, numbered and published as keyed JSON messages."""
 
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import listings, messages, uploads
+from shelfwise.operators import listings, messages
 from shelfwise.operators.ranking import Ranking
+from shelfwise.plans.loading import Loaded, load_exports, load_uploads
 from shelfwise.schema import FEATURES, SOURCE_COLUMNS, require_columns
-from shelfwise.sources import csv_files
-from shelfwise.sources.storage import VersionedFolder, write_and_read
 from shelfwise.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# The largest CSV file that is left to a single task.
-WHOLE_FILE_BYTES = 32 << 20
-
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -31,64 +26,36 @@ class PublishReport:
     records_set_aside: int = 0
 
 
-def stage_uploads(split: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Store the rows of ``uploads.split_uploads``, and count and log what was loaded and what was set aside."""
-    observation = Observation()
-    counted = split.observe(
-        observation,
-        F.expr(f"count_if({uploads.FIRST_ROW_OF_LOADABLE_FILE}) AS files"),
-        F.expr(f"count_if({uploads.LOADED_RECORD}) AS records"),
-        F.expr("count_if(problem IS NOT NULL AND record_no IS NULL) AS files_set_aside"),
-        F.expr("count_if(problem IS NOT NULL AND record_no IS NOT NULL) AS records_set_aside"),
-    )
-    staged = write_and_read(counted, path)
-    log.info("uploads staged in %s: %s", path, observation.get)
-    return staged, observation.get
-
-
-def split_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The rows of ``uploads.split_uploads`` for a CSV file of any size, or for all files under a folder."""
-    split = uploads.split_uploads(csv_files.read_small_files(spark, path, whole_file_bytes))
-    lines = csv_files.read_large_files(spark, path, whole_file_bytes)
-    return split if lines is None else split.unionByName(uploads.split_upload_lines(lines))
+def _send(rows: DataFrame, total: int, order_by: Sequence[str], topic: Topic, started: float) -> float:
+    """Publish rows with their number and their ordering columns as headers, and return the seconds of the run."""
+    numbered = Ranking(rows, order_by, total).numbered("send_no")
+    topic.publish(messages.encode(listings.clean(numbered)), ("send_no", *order_by, *FEATURES))
+    seconds = time.monotonic() - started
+    log.info("sent %d records in %.1f s", total, seconds)
+    return seconds
 
 
-def load_uploads(split: DataFrame, folder: str) -> tuple[DataFrame, dict[str, int]]:
-    """Replace the table in ``folder`` by split uploads, and return their usable records and their counts."""
-    with VersionedFolder(split.sparkSession, folder).publish() as version:
-        staged, counts = stage_uploads(split, version.path("table"))
-        version.notes.update(counts)
-    return uploads.loaded_records(staged), counts
-
-
-def _send(ranking: Ranking, origin: Sequence[str], topic: Topic, started: float) -> PublishReport:
-    topic.publish(messages.encode(listings.clean(ranking.numbered("send_no"))), ("send_no", *origin, *FEATURES))
-    report = PublishReport(ranking.total, time.monotonic() - started)
-    log.info("sent %d records in %.1f s", report.records_sent, report.seconds)
-    return report
+def _send_loaded(loaded: Loaded, topic: Topic, started: float) -> PublishReport:
+    counts = loaded.counts
+    seconds = _send(loaded.records, counts["records"], ("file_id", "file_name", "record_no"), topic, started)
+    return PublishReport(counts["records"], seconds, counts["files_set_aside"], counts["records_set_aside"])
 
 
 def publish_listings(source: DataFrame, topic: Topic) -> PublishReport:
-    """Publish a stored source table in the order of ``row_no``, which every message carries as a header."""
+    """Publish a stored source table in the order of ``row_no``."""
     require_columns(source.columns, ("row_no", *SOURCE_COLUMNS), "the source table")
     started = time.monotonic()
-    return _send(Ranking(source, ["row_no"]), ["row_no"], topic, started)
-
+    total = source.count()
+    return PublishReport(total, _send(source, total, ["row_no"], topic, started))
 
-def publish_uploads(split: DataFrame, topic: Topic, staging_folder: str) -> PublishReport:
-    """Publish the records of split uploads in file and record order, which every message carries as headers.
 
-    The table in ``staging_folder`` also keeps what was not sent, for ``uploads.set_aside``.
-    """
+def publish_uploads(files: DataFrame, topic: Topic, staging_folder: str) -> PublishReport:
+    """Publish uploads in file and record order. The table in ``staging_folder`` also keeps what was not sent."""
     started = time.monotonic()
-    origin = ("file_id", "file_name", "record_no")
-    records, counts = load_uploads(split, staging_folder)
-    report = _send(Ranking(records, origin, counts["records"]), origin, topic, started)
-    return replace(report, files_set_aside=counts["files_set_aside"], records_set_aside=counts["records_set_aside"])
+    return _send_loaded(load_uploads(files, staging_folder), topic, started)
 
 
 def publish_exports(spark: SparkSession, path: str, topic: Topic, staging_folder: str) -> PublishReport:
     """``publish_uploads`` for a CSV file of any size, or for all files under a folder."""
     started = time.monotonic()
-    report = publish_uploads(split_exports(spark, path), topic, staging_folder)
-    return replace(report, seconds=time.monotonic() - started)
+    return _send_loaded(load_exports(spark, path, staging_folder), topic, started)

@@ -13,10 +13,14 @@ from shelfwise.functions.geometry import score_columns
 from shelfwise.functions.segments import RULES, Rule
 from shelfwise.operators import listings, requests
 from shelfwise.operators.lookup import Lookup, local_table
+from shelfwise.operators.size_split import SizeSplit
 from shelfwise.plans.training import training_set
 from shelfwise.schema import feature_fields
 from shelfwise.sources.models import ModelStore
-from shelfwise.sources.storage import publish_table
+from shelfwise.sources.storage import VersionedFolder, publish_table
+
+# The largest request body, about 100,000 items, that is left to a single task.
+WHOLE_REQUEST_BYTES = 4 << 20
 
 SCORED_LISTING_SCHEMA = (
     f"row_no bigint, product_id string, {feature_fields('z')}, cluster_id int, {feature_fields('center')}"
@@ -35,7 +39,14 @@ def _padded(values: Sequence, filler: object = 0.0) -> list:
 
 def serve_endpoint(posted: DataFrame, rule: Rule, folder: str) -> DataFrame:
     """Answer all requests to one endpoint into the table in ``folder``, invalid ones with status 400 and an error."""
-    return publish_table(requests.answer(posted, rule), folder)
+    spark = posted.sparkSession
+    by_size = SizeSplit(requests.to_endpoint(posted, rule), "request_body", WHOLE_REQUEST_BYTES)
+    answers = requests.answer(by_size.small, rule)
+    with VersionedFolder(spark, folder).publish() as version:
+        answers.write.parquet(version.path("table"))
+        if by_size.has_large():
+            requests.answer_large(by_size.large, rule).write.parquet(version.path("table"), mode="append")
+    return spark.read.schema(answers.schema).parquet(version.path("table"))
 
 
 def score_listings(source: DataFrame, model: Model, folder: str) -> DataFrame:

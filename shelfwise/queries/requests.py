@@ -13,7 +13,7 @@ from shelfwise.streaming.scoring import start_answering, stored_responses
 
 def _serve(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     answers = serve_endpoint(read_table(spark, data_dir, "segment_requests"), rule, work_folder(spark, "answers"))
-    return requests.answered_items(answers)
+    return answers.where("status = 200").drop("status", "error")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import uploads
-from shelfwise.plans import publishing
+from shelfwise.plans import loading, publishing
 from shelfwise.schema import FEATURES
 from shelfwise.sources.storage import work_folder
 from shelfwise.sources.tables import read_table
@@ -21,8 +21,7 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into raw listing records, setting aside bad files and over-long records."""
-    records, _ = publishing.load_uploads(uploads.split_uploads(_files(spark, data_dir)), work_folder(spark, "uploads"))
-    return records.drop("file_name")
+    return loading.load_uploads(_files(spark, data_dir), work_folder(spark, "uploads")).records.drop("file_name")
 
 
 def upload_problems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer on the uploads, and return the messages as they were published."""
     folder = work_folder(spark, "producer")
     topic = FolderTopic(spark, f"{folder}/topic")
-    publishing.publish_uploads(uploads.split_uploads(_files(spark, data_dir)), topic, f"{folder}/uploads")
+    publishing.publish_uploads(_files(spark, data_dir), topic, f"{folder}/uploads")
     return topic.read_with_headers().selectExpr(
         "file_id", "record_no", "msg_key", "string(msg_value) AS msg_value", *FEATURES
     )

@@ -1,12 +1,14 @@
 """Tables in which a newer row replaces the older one of the same key."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import listings, messages, uploads
-from shelfwise.plans.publishing import stage_uploads
+from shelfwise.operators.lookup import local_table
+from shelfwise.plans.loading import store_uploads
 from shelfwise.schema import FEATURES
 from shelfwise.sources.storage import Version, read_parquet_parts
 from shelfwise.streaming.job import StreamJob
@@ -91,20 +93,21 @@ class UploadIngest(StreamJob):
         self._current = KeyedTable(self, "current_files", "file_name string, file_id bigint", "file_name", "file_id")
 
     def source(self) -> DataFrame:
-        return listings.clean(uploads.split_uploads(self._files))
+        return self._files
 
     def process(self, batch: DataFrame, version: Version) -> None:
-        staged, version.notes["staged"] = stage_uploads(batch, version.path("records"))
-        self._current.upsert(uploads.loadable_files(staged), version)
+        version.notes["loaded"] = store_uploads(batch, version.path("records"), listings.clean)
+        self._current.upsert(uploads.loadable_files(self._stored([version])), version)
 
-    def _staged(self) -> DataFrame:
-        paths = [version.path("records") for version in self.history()]
-        return read_parquet_parts(self.spark, paths, self.stream.schema)
+    def _stored(self, versions: Iterable[Version]) -> DataFrame:
+        schema = listings.clean(local_table(self.spark, [], uploads.SPLIT_SCHEMA)).schema
+        return read_parquet_parts(self.spark, [version.path("records") for version in versions], schema)
 
     def listings(self) -> DataFrame:
         """The cleaned records of the current upload of every file name."""
-        return uploads.loaded_records(self._staged()).join(self._current.read(), ["file_name", "file_id"], "left_semi")
+        records = uploads.loaded_records(self._stored(self.history()))
+        return records.join(self._current.read(), ["file_name", "file_id"], "left_semi")
 
     def set_aside(self) -> DataFrame:
         """The files and records that could not be loaded, with the reason."""
-        return uploads.set_aside(self._staged())
+        return uploads.set_aside(self._stored(self.history()))

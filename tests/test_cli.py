@@ -83,5 +83,11 @@ def test_serving_can_insist_on_the_snapshots(run, awkward_dir, tmp_path, caplog)
     assert "small, medium, full" in caplog.text
 
 
+@pytest.mark.parametrize("command", ["publish", "backfill", "ingest", "consume", "serve", "answer"])
+def test_a_missing_input_is_named(run, tmp_path, caplog, command):
+    run(command, tmp_path / "mistyped", tmp_path / "output", status=1)
+    assert "mistyped" in caplog.text
+
+
 def test_a_named_query_is_stored(run, awkward_dir, tmp_path):
     assert run("query", "cleaning_default_audit", awkward_dir, "--output", tmp_path)["rows"] == 5

@@ -9,7 +9,7 @@ import pytest
 from shelfwise.operators import listings as cleaning
 from shelfwise.operators import uploads
 from shelfwise.operators.lookup import local_table
-from shelfwise.plans import publishing
+from shelfwise.plans import loading, publishing
 from shelfwise.queries import listings, listings_sql
 from shelfwise.queries import uploads as upload_queries
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA, MissingColumnsError
@@ -62,7 +62,7 @@ def test_headers_are_checked_whatever_the_records_hold(spark, data_dir):
 
 
 def test_bad_files_and_long_records_are_set_aside_with_a_reason(spark, awkward_dir, tmp_path):
-    publishing.load_uploads(uploads.split_uploads(read_table(spark, awkward_dir, "listing_files")), tmp_path)
+    loading.load_uploads(read_table(spark, awkward_dir, "listing_files"), tmp_path)
     aside = rows_of(uploads.set_aside(read_published(spark, tmp_path)))
     assert {(row["file_name"], row["record_no"], row["problem"]) for row in aside} == {
         ("ragged.csv", 1, "too_many_cells"),
@@ -116,7 +116,7 @@ def test_csv_files_are_published_in_upload_order_after_what_the_topic_holds(spar
         os.utime(inbox / name, (modified, modified))
     topic = FolderTopic(spark, tmp_path / "topic")
     for _ in range(2):
-        report = publishing.publish_uploads(publishing.split_exports(spark, inbox), topic, tmp_path / "staging")
+        report = publishing.publish_exports(spark, inbox, topic, tmp_path / "staging")
         assert report.records_sent == 6
     log = topic.read().orderBy("msg_offset").collect()
     assert [message.msg_offset for message in log] == list(range(12))
@@ -126,12 +126,21 @@ def test_csv_files_are_published_in_upload_order_after_what_the_topic_holds(spar
 def test_large_files_are_split_in_blocks_exactly_like_small_ones(spark, awkward_dir, tmp_path):
     for number, upload in enumerate(table(awkward_dir, "listing_files")):
         (tmp_path / f"{number} + {upload['file_name']}").write_bytes((upload["csv_text"] or "").encode())
-    whole = rows_of(publishing.split_exports(spark, tmp_path))
+    whole = rows_of(loading.split_exports(spark, tmp_path))
     assert {"0 + all.csv", "4 + ragged.csv"} <= {row["file_name"] for row in whole}
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    assert_same_rows(publishing.split_exports(session, tmp_path, whole_file_bytes=3), whole)
+    assert_same_rows(loading.split_exports(session, tmp_path, whole_file_bytes=3), whole)
+
+
+def test_large_uploads_in_a_table_are_split_in_blocks_exactly_like_small_ones(spark, data_dir, tmp_path, monkeypatch):
+    files = read_table(spark, data_dir, "listing_files")
+    whole = loading.load_uploads(files, tmp_path / "whole")
+    monkeypatch.setattr(loading, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(uploads, "LINES_PER_BLOCK", 2)
+    assert loading.load_uploads(files, tmp_path / "blocks").counts == whole.counts
+    assert_same_rows(read_published(spark, tmp_path / "blocks"), read_published(spark, tmp_path / "whole"))
 
 
 def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path):
@@ -141,7 +150,7 @@ def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(text.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 997)
-    records = uploads.loaded_records(publishing.split_exports(session, tmp_path, whole_file_bytes=0))
+    records = uploads.loaded_records(loading.split_exports(session, tmp_path, whole_file_bytes=0))
     assert_same_rows(records.drop("file_id", "file_name"), brute_force.upload_records(text))
 
 

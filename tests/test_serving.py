@@ -52,6 +52,16 @@ def check_answer(endpoint, posted, values, clusters, descriptions):
     assert_good_clustering(scores(posted), clusters)
 
 
+def check_items(result, data_dir, rule):
+    answers = group_by(rows_of(result.orderBy("item_no")), "request_id")
+    expected = {key: posted for key, (endpoint, posted) in valid_requests(data_dir).items() if endpoint == rule.name}
+    assert answers.keys() == expected.keys()
+    for key, items in answers.items():
+        assert [item["item_no"] for item in items] == list(range(1, len(items) + 1))
+        clusters, descriptions = ([item[name] for item in items] for name in ("cluster_id", "description"))
+        check_answer(rule.name, expected[key], matrix(items, rule.features), clusters, descriptions)
+
+
 @pytest.mark.parametrize(
     ("query", "rule"),
     [
@@ -62,13 +72,16 @@ def check_answer(endpoint, posted, values, clusters, descriptions):
     ids=lambda value: getattr(value, "name", ""),
 )
 def test_each_request_is_clustered_on_its_own(spark, data_dir, query, rule):
-    answers = group_by(rows_of(query(spark, data_dir).orderBy("item_no")), "request_id")
-    expected = {key: posted for key, (endpoint, posted) in valid_requests(data_dir).items() if endpoint == rule.name}
-    assert answers.keys() == expected.keys()
-    for key, items in answers.items():
-        assert [item["item_no"] for item in items] == list(range(1, len(items) + 1))
-        clusters, descriptions = ([item[name] for item in items] for name in ("cluster_id", "description"))
-        check_answer(rule.name, expected[key], matrix(items, rule.features), clusters, descriptions)
+    check_items(query(spark, data_dir), data_dir, rule)
+
+
+def test_large_requests_are_spread_over_tasks_and_answered_like_the_others(spark, awkward_dir, tmp_path, monkeypatch):
+    posted = read_table(spark, awkward_dir, "segment_requests")
+    errors = serving.serve_endpoint(posted, PRICE_RATING, tmp_path).where("status != 200")
+    monkeypatch.setattr(serving, "WHOLE_REQUEST_BYTES", 100)
+    stored = serving.serve_endpoint(posted, PRICE_RATING, tmp_path)
+    check_items(stored.where("status = 200"), awkward_dir, PRICE_RATING)
+    assert_same_rows(stored.where("status != 200"), errors)
 
 
 def test_invalid_requests_are_stored_with_an_error(spark, awkward_dir, tmp_path):
@@ -76,7 +89,7 @@ def test_invalid_requests_are_stored_with_an_error(spark, awkward_dir, tmp_path)
     own = [row["request_id"] for row in table(awkward_dir, "segment_requests") if row["endpoint"] == "discount"]
     status = statuses(awkward_dir)
     assert {row["request_id"]: row["status"] for row in stored} == {key: status[key] for key in own}
-    assert all(bool(row["error"]) == (row["status"] == 400) == (row["items"] is None) for row in stored)
+    assert all(bool(row["error"]) == (row["status"] == 400) == (row["item_no"] is None) for row in stored)
 
 
 def check_responses(responses, data_dir):

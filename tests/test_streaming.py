@@ -13,6 +13,7 @@ from shelfwise.clustering.given_centers import STARTING_CENTERS
 from shelfwise.clustering.model import Model
 from shelfwise.operators import listings, training_rows
 from shelfwise.operators.lookup import local_table
+from shelfwise.plans import loading
 from shelfwise.plans.training import snapshot_scaler
 from shelfwise.queries import messages_sql, snapshots_sql, streams, streams_sql
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_SCHEMA, UPLOAD_SCHEMA
@@ -333,7 +334,9 @@ def test_the_newest_loadable_upload_wins_in_any_order_of_arrival(spark, data_dir
     assert {row["file_id"] for row in rows_of(job.set_aside()) if row["record_no"] is None} == unloadable
 
 
-def test_a_folder_of_csv_files_is_watched(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [loading.WHOLE_FILE_BYTES, 0])
+def test_a_folder_of_csv_files_is_watched(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(loading, "WHOLE_FILE_BYTES", whole_file_bytes)
     for second, (day, products) in enumerate([("monday", "AB"), ("tuesday", "C")], start=1):
         path = tmp_path / "inbox" / day / "export.csv"
         path.parent.mkdir(parents=True)
