@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.clustering.given_centers import STARTING_CENTERS
 from shelfwise.operators.snapshot_reports import MissingSnapshotsError, inventory, measure_drift, require_snapshots
-from shelfwise.plans import end_to_end, training
+from shelfwise.plans import end_to_end, export, training
 from shelfwise.queries import listings, listings_sql, models, snapshots_sql
 from shelfwise.schema import FEATURES, SNAPSHOT_NAMES, MissingColumnsError
 from shelfwise.sources.models import ModelStore
@@ -47,6 +47,12 @@ def test_the_spark_ml_model_reloads_and_is_no_better_than_the_own_fit(spark, lar
     assert nearest(points, fitted_centers(spark, large_dir)["full"])[1].sum() <= 1.005 * distances.sum()
 
 
+def test_a_snapshot_of_one_row_is_exported_with_one_cluster(spark, tmp_path):
+    snapshot = spark.createDataFrame([("full", 1, *["5"] * len(FEATURES))], ["snapshot_name", "record_no", *FEATURES])
+    (cluster,) = export.export_snapshot_model(snapshot, "full", tmp_path).collect()
+    assert (cluster.row_count, cluster.center) == (1, [0] * len(FEATURES))
+
+
 def check_whole_system(result, data_dir):
     source = duckdb_rows(data_dir, f"{listings_sql.CLEANED_LISTINGS} ORDER BY row_no")
     clusters = group_by(rows_of(result), "snapshot_name")
