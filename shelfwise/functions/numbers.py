@@ -61,3 +61,10 @@ def parse_source_feature(feature: str) -> Column:
 def clean_feature(feature: str, default: float = 0) -> Column:
     """The value of a source cell, or ``default`` if it is missing or unparsable."""
     return F.coalesce(parse_source_feature(feature), F.lit(default))
+
+
+def clean_numeric_feature(feature: str, default: float = 0) -> Column:
+    """``clean_feature`` for a column that already holds numbers. A count loses its fraction."""
+    number = F.col(feature)
+    typed = number.try_cast("bigint") if feature == "rating_count" else finite_or_null(number.cast("double"))
+    return F.coalesce(typed, F.lit(default))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import clean_feature, parse_source_feature
+from shelfwise.functions.numbers import clean_feature, clean_numeric_feature, parse_source_feature
 from shelfwise.functions.segments import LABEL_COLUMNS, label_rows, labels
 from shelfwise.schema import FEATURES, require_columns
 
@@ -11,7 +11,10 @@ from shelfwise.schema import FEATURES, require_columns
 def clean(listings: DataFrame) -> DataFrame:
     """Type the five features of source rows. A cell that holds no number becomes 0; other columns stay."""
     require_columns(listings.columns, FEATURES)
-    return listings.withColumns({feature: clean_feature(feature) for feature in FEATURES})
+    types = dict(listings.dtypes)
+    return listings.withColumns(
+        {name: clean_feature(name) if types[name] == "string" else clean_numeric_feature(name) for name in FEATURES}
+    )
 
 
 def feature_averages() -> list[Column]:

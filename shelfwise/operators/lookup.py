@@ -91,6 +91,7 @@ class Lookup:
             in_group = _all(F.equal_null(key, F.lit(record.pop(key))) for key in self.keys)
             values = F.when(in_group, array_literal([record], ArrayType(fields))).otherwise(values)
         if self.keys or not self._local.num_rows:
+            # The generator drops rows without a group, and keeps later filters from repeating the search.
             return rows.select("*", F.inline(values))
         return rows.withColumn("_values", values[0]).selectExpr("* EXCEPT (_values)", "_values.*")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.storage import materialize
 from shelfwise.sources.tables import batch_limit
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -38,12 +39,14 @@ def read_large_files(spark: SparkSession, path: str, max_bytes: int) -> DataFram
     if _files(spark, path).where(F.col("length") > max_bytes).isEmpty():
         return None
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > max_bytes).select(
+    blocks = lines.where(F.col("_metadata.file_size") > max_bytes).select(
         *_identity(),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.make_valid_utf8("value").alias("line"),
     )
+    # Another scan would cut other blocks if the cluster has grown or shrunk in between.
+    return materialize(blocks)
 
 
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -8,11 +8,13 @@ import pytest
 
 from shelfwise.operators import listings as cleaning
 from shelfwise.operators import uploads
+from shelfwise.operators.csv_lines import assemble_records
 from shelfwise.operators.lookup import local_table
 from shelfwise.plans import loading, publishing
 from shelfwise.queries import listings, listings_sql
 from shelfwise.queries import uploads as upload_queries
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA, MissingColumnsError
+from shelfwise.sources.csv_files import read_large_files
 from shelfwise.sources.storage import read_published
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FolderTopic
@@ -154,6 +156,25 @@ def test_records_are_joined_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert_same_rows(records.drop("file_id", "file_name"), brute_force.upload_records(text))
 
 
+def test_blocks_stay_the_same_when_the_cluster_changes_size_between_passes(spark, tmp_path):
+    text = csv_text([{"product_id": f"P{n}", "review_content": "two\nlines"} for n in range(300)])
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    _, records = assemble_records(read_large_files(session, tmp_path, 0))
+    # Spark derives the size of a block from the number of cores, so it changes when an executor comes or goes.
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_700)
+    assert sorted(row.record_no for row in records.collect()) == list(range(301))
+
+
+def test_cleaning_takes_features_that_are_already_numbers(spark):
+    values = [12.5, None, float("nan"), 1e30]
+    source = spark.createDataFrame([(value,) * len(FEATURES) for value in values], list(FEATURES))
+    cleaned = cleaning.clean(source)
+    assert cleaned.collect() == [(*[12.5] * 4, 12), (0,) * 5, (0,) * 5, (*[1e30] * 4, 0)]
+    assert cleaning.clean(cleaned).collect() == cleaned.collect()
+
+
 def test_a_source_without_its_columns_is_refused_by_name(spark, awkward_dir, tmp_path):
     source = read_table(spark, awkward_dir, "raw_listings").drop("rating", "img_link")
     with pytest.raises(MissingColumnsError, match="rating, img_link"):
