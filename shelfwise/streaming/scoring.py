@@ -1,6 +1,5 @@
 """Models on the stream: scoring messages, updating centres day by day, and answering requests."""
 
-from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date, timedelta
 from typing import Any
@@ -50,7 +49,11 @@ class OnlineCenters(DeduplicatingJob):
     """Updates a model's centres one UTC date at a time: each becomes the mean of all messages it ever attracted.
 
     A date is taken up once messages ``lateness`` after it have arrived, or when the run ends. The centres after
-    every date are stored, so a message that is later still only repeats the dates from its own on.
+    every date are stored, so a message that is later still only repeats the dates from its own on. That waits for
+    the next date to close, so a steady trickle of such messages does not repeat them for every batch.
+
+    The state holds the version in which each date was first ``logged_in``, the ``centers_after`` each date, the
+    latest date taken up and the earliest one that is stale.
     """
 
     fields = FEATURES
@@ -74,7 +77,7 @@ class OnlineCenters(DeduplicatingJob):
         return {"model": asdict(self.model)}
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"logged_in": {}, "stale_from": None, "centers_after": {}}
+        return super().initial_state() | {"logged_in": {}, "centers_after": {}, "taken_up_to": "", "stale_from": None}
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         return decoded.withColumn("msg_date", utc_date("msg_time"))
@@ -87,19 +90,20 @@ class OnlineCenters(DeduplicatingJob):
         self.state["stale_from"] = extreme(min, self.state["stale_from"], *days)
 
     def after_batch(self) -> None:
-        if self.state["logged_in"]:
-            newest = date.fromisoformat(max(self.state["logged_in"]))
-            self._advance(lambda day: newest - date.fromisoformat(day) > self.lateness)
+        days = sorted(map(date.fromisoformat, self.state["logged_in"]))
+        closed = [day.isoformat() for day in days if days[-1] - day > self.lateness]
+        if closed and closed[-1] > self.state["taken_up_to"]:
+            self._advance_to(closed[-1])
 
     def finish(self) -> None:
-        self._advance(lambda day: True)
+        self._advance_to(date.max.isoformat())
 
-    def _advance(self, is_closed: Callable[[str], bool]) -> None:
-        while (day := self.state["stale_from"]) and is_closed(day):
+    def _advance_to(self, last_day: str) -> None:
+        while (day := self.state["stale_from"]) and day <= last_day:
             with self.transaction():
                 self._take_up(day)
-                later_days = (later for later in self.state["logged_in"] if later > day)
-                self.state["stale_from"] = min(later_days, default=None)
+                next_day = min((later for later in self.state["logged_in"] if later > day), default=None)
+                self.state.update(stale_from=next_day, taken_up_to=max(self.state["taken_up_to"], day))
 
     def _messages_of(self, day: str) -> DataFrame:
         paths = []

@@ -174,13 +174,15 @@ def test_cluster_counts_are_compared_by_cost_and_silhouette(spark, data_dir):
         assert all((row["training_rows"], row["silhouette"], row["is_best"]) == expected for row in clusters)
 
 
-def test_a_fit_on_a_sample_is_measured_on_all_rows(spark, large_dir):
-    points = scores(matrix(complete_rows(large_dir, columns=", ".join(FEATURES))))
-    clusters = rows_of(catalog.fit_on_sample(spark, large_dir))
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "large_dir"], indirect=True)
+def test_a_fit_on_a_sample_is_measured_on_all_rows(spark, data_dir):
+    points = scores(matrix(complete_rows(data_dir, columns=", ".join(FEATURES))))
+    clusters = rows_of(catalog.fit_on_sample(spark, data_dir))
     assert {cluster["total_rows"] for cluster in clusters} == {len(points)}
     assert_good_clustering(points, check_measured_clusters(clusters, points))
 
 
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "shop_dir", "large_dir"], indirect=True)
 def test_cluster_quantiles_are_within_a_thousandth(spark, data_dir):
     values = matrix(complete_rows(data_dir))
     labels, _ = nearest(scores(values), STARTING_CENTERS)

@@ -1,9 +1,10 @@
 """Stream jobs give the same result however the topic is delivered, and whenever they crash or are stopped."""
 
+import json
 import math
 import os
 import time
-from datetime import UTC
+from datetime import UTC, timedelta
 
 import numpy as np
 import pytest
@@ -178,6 +179,20 @@ def test_online_centers_go_back_for_late_messages(rough_run, awkward_dir, model)
     assert_same_rows(rough_run(OnlineCenters, model).centers(), expected_online_centers(awkward_dir))
 
 
+def test_a_trickle_of_late_messages_does_not_repeat_old_dates_for_every_batch(spark, inbox, tmp_path, model):
+    def message(offset, day):
+        payload = json.dumps(dict.fromkeys(FEATURES, offset)).encode()
+        return {"msg_offset": offset, "msg_time": START + timedelta(days=day), "msg_value": payload}
+
+    inbox.deliver([message(1, 0), message(2, 5)], *([message(offset, 0)] for offset in (3, 4, 5)))
+    job, taken_up = OnlineCenters(spark, inbox.topic, tmp_path / "job", model), []
+    take_up = job._take_up
+    job._take_up = lambda day: (taken_up.append(day), take_up(day))
+    counts = job.run().centers().groupBy("msg_date").sum("day_count").orderBy("msg_date").collect()
+    assert [count for _, count in counts] == [4, 1]
+    assert taken_up == ["2025-03-03", "2025-03-03", "2025-03-08"]
+
+
 def check_milestone_models(result, data_dir):
     log, clusters = decoded_topic(data_dir), group_by(rows_of(result), "model_name")
     for step, name in enumerate(["small", "medium", "full"], start=1):
