@@ -93,7 +93,8 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
 
 def as_lines(uploads: DataFrame) -> DataFrame:
     """Uploads cut into blocks of lines, as ``split_upload_lines`` takes them, and stored for many tasks to read."""
-    lines = F.split(csv_text.without_byte_order_mark(F.col("csv_text")), "\n")
+    # The added line end keeps a lone CR at the end of the text from passing for one.
+    lines = F.split(F.concat(csv_text.without_byte_order_mark(F.col("csv_text")), F.lit("\r\n")), "\n")
     numbered = uploads.select(*FILE, F.posexplode(lines).alias("line_id", "line"))
     blocks = numbered.withColumn("block_start", F.col("line_id") - F.col("line_id") % LINES_PER_BLOCK)
     return materialize(blocks.repartition(*FILE, "block_start"))

@@ -35,7 +35,10 @@ def read_small_files(spark: SparkSession, path: str, max_bytes: int) -> DataFram
 
 
 def read_large_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame | None:
-    """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files."""
+    """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files.
+
+    A CR at the very end of such a file counts as a line end, since the reader does not tell whether an LF followed.
+    """
     if _files(spark, path).where(F.col("length") > max_bytes).isEmpty():
         return None
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)

@@ -42,6 +42,17 @@ def write_table(name, rows, path):
     pq.write_table(pa.Table.from_pylist(rows, pa.schema((field, _ARROW_TYPES[kind]) for field, kind in fields)), path)
 
 
+def mutations(seeds, pieces, count):
+    """Texts made from ``seeds`` by putting up to two of the ``pieces`` in place of a few characters."""
+    rng = random.Random(7)
+    for _ in range(count):
+        text = rng.choice(seeds)
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(pieces) + text[at + rng.randrange(3) :]
+        yield text
+
+
 def features(rng):
     price = rng.choice([199.0, 499.0, 500.0, 1299.0, 45000.0]) + rng.choice([0, 0, rng.randrange(50)])
     return {

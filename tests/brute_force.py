@@ -26,7 +26,7 @@ def strict_json(text):
 
 def csv_records(text):
     """Yield the records of an RFC 4180 text, read character by character. Bad quoting raises ``ValueError``."""
-    text = (text or "").removeprefix("﻿")
+    text = (text or "").removeprefix("\ufeff")
     record, cell, state, position = [], [], "start", 0
     while position <= len(text):
         char = "\r\n" if text.startswith("\r\n", position) else text[position : position + 1]
@@ -114,7 +114,7 @@ def silhouettes(points, labels):
     """Every point's silhouette by squared Euclidean distance, from all pairs."""
     sizes, result = np.bincount(labels), []
     for point, own in zip(points, labels):
-        totals = np.bincount(labels, ((points - point) ** 2).sum(axis=1))
+        totals = np.bincount(labels, sum((axis - value) ** 2 for axis, value in zip(points.T, point)))
         others = [totals[i] / sizes[i] for i in np.flatnonzero(sizes) if i != own]
         inside = totals[own] / max(sizes[own] - 1, 1)
         result.append((min(others) - inside) / max(min(others), inside) if others and sizes[own] > 1 else 0.0)

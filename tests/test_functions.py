@@ -12,6 +12,7 @@ from shelfwise.functions.segments import DISCOUNT, PRICE_RATING, RATING_COUNT
 from shelfwise.operators import messages
 from shelfwise.schema import FEATURES
 from tests import brute_force
+from tests.awkward_tables import mutations
 
 # A cell, and what it gives as a price, a percentage, a rating and a count.
 CLEANED = [
@@ -91,16 +92,6 @@ def test_segment_boundaries(spark, rule, cases):
     assert [row[0] for row in rows.select(rule.label()).collect()] == list(cases.values())
 
 
-def mutations(seeds, pieces, count):
-    rng = random.Random(7)
-    for _ in range(count):
-        text = rng.choice(seeds)
-        for _ in range(rng.randrange(3)):
-            at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(pieces) + text[at + rng.randrange(3) :]
-        yield text
-
-
 def json_kind(text):
     try:
         return type(brute_force.strict_json(text))
