@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfwise.session import SETTINGS
 from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
@@ -14,14 +15,15 @@ pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:MetaspaceSize=512m")
         .config("spark.driver.host", "127.0.0.1")
         .config("spark.driver.bindAddress", "127.0.0.1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone half an hour off UTC shows any result that depends on the session's clock.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()
