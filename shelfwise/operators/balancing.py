@@ -1,9 +1,19 @@
-"""Telling the rows that one task can handle from the rare ones that many tasks have to share."""
+"""Sharing the parsing of long texts evenly among tasks."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that would leave half of them idle. Larger scans and streams stay as they are.
+
+    Text compresses so well that the few megabytes which Spark gives one task can take it many seconds to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not scan.isStreaming and 0 < scan.rdd.getNumPartitions() <= cores // 2
+    return scan.repartition(cores) if is_narrow else scan
+
+
 class SizeSplit:
     """Parts rows by the length of a text. The large ones are counted on the side while ``small`` is processed."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import json_text
 from shelfwise.functions.numbers import parse_decimal
 from shelfwise.functions.times import parse_local_time
+from shelfwise.operators.balancing import spread
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_COLUMNS
 
 # Conditions on the rows of inspect.
@@ -95,6 +96,11 @@ def decode(messages: DataFrame) -> DataFrame:
     return listings.withColumn("sent_at", parse_local_time(F.col("timestamp"))).drop("timestamp")
 
 
+def accepted_offsets(messages: DataFrame) -> DataFrame:
+    """The distinct offsets of the accepted messages."""
+    return accepted(spread(messages)).select("msg_offset").distinct()
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """One row per rejected offset, with its original bytes and the ``reason``."""
-    return once_per_offset(inspect(messages).where(REJECTED))
+    return once_per_offset(inspect(spread(messages)).where(REJECTED))

@@ -7,6 +7,7 @@ from shelfwise.functions import json_text
 from shelfwise.functions.columns import array_literal
 from shelfwise.functions.segments import RULE_FEATURES, labels
 from shelfwise.operators import messages as payloads
+from shelfwise.operators.balancing import spread
 from shelfwise.operators.listings import by_segment
 from shelfwise.operators.lookup import local_table
 from shelfwise.operators.ranking import Ranges, Ranking
@@ -21,9 +22,9 @@ _SKETCH_BITS = 14
 def _member_shapes(messages: DataFrame) -> DataFrame:
     """The distinct lists of top-level ``members``, each a name and a JSON type, and the messages that have them."""
     tagged = json_text.tag_strings(payloads.payload_text())
-    parsed = json_text.with_parsed(messages, "payload", tagged, "map<string, string>").where("payload IS NOT NULL")
-    types = F.transform(F.map_values("payload"), json_text.tagged_type)
-    shaped = parsed.select("msg_offset", F.map_keys("payload").alias("names"), types.alias("types"))
+    parsed = json_text.with_parsed(spread(messages), "payload", tagged, "map<string, string>")
+    types = F.transform(F.map_values("payload"), json_text.tagged_type).alias("types")
+    shaped = parsed.where("payload IS NOT NULL").select("msg_offset", F.map_keys("payload").alias("names"), types)
     return (
         payloads.once_per_offset(shaped)
         .groupBy("names", "types")
@@ -55,7 +56,7 @@ def audit_fields(messages: DataFrame) -> DataFrame:
 def reconcile(listings: DataFrame, messages: DataFrame) -> DataFrame:
     """Per product: rows in the source against accepted, rejected and resent messages on the topic."""
     # A digest stands in for the payload, which is never shuffled.
-    offsets = payloads.inspect(messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))).selectExpr(
+    offsets = payloads.inspect(spread(messages).withColumn("digest", F.unhex(F.sha2("msg_value", 256)))).selectExpr(
         "msg_offset", "msg_key AS product_id", f"IF({payloads.ACCEPTED}, digest, NULL) AS digest"
     )
     from_topic = (
@@ -91,7 +92,7 @@ def find_segment_changes(messages: DataFrame) -> DataFrame:
     order = ["msg_key", "msg_offset"]
     keyed = messages.where("msg_key IS NOT NULL")
     ranges = Ranges(keyed.select(*order).distinct(), order, messages.count())
-    labelled = payloads.accepted(keyed, RULE_FEATURES).select(*order, *labels()).distinct()
+    labelled = payloads.accepted(spread(keyed), RULE_FEATURES).select(*order, *labels()).distinct()
     ranged = labelled.withColumn("key_range", ranges.index()).repartitionById(ranges.count, "key_range")
 
     history = Window.partitionBy("key_range", "msg_key", "rule_name").orderBy("msg_offset")
@@ -115,7 +116,7 @@ def find_cutoffs(messages: DataFrame) -> DataFrame:
     Offsets are only counted per range, and just the ranges that hold a cut are sorted. That is about as cheap as a
     quantile sketch, and has no error.
     """
-    ranking = Ranking(materialize(payloads.accepted(messages).select("msg_offset").distinct()), ["msg_offset"])
+    ranking = Ranking(materialize(payloads.accepted_offsets(messages)), ["msg_offset"])
     sizes = snapshot_sizes(ranking.total)
     last = ranking.rows_at(sizes.values(), ["msg_offset"])
     records = (
@@ -137,7 +138,7 @@ def estimate_segment_reach(messages: DataFrame) -> DataFrame:
     """Per segment: the exact number of messages and a HyperLogLog estimate of the products behind them."""
     # Hashing first keeps the shuffle narrow and lets the sketch count the empty key, which it would skip.
     product = F.when(F.isnotnull("msg_key"), F.xxhash64("msg_key")).alias("product")
-    narrow = payloads.accepted(messages, RULE_FEATURES).select("msg_offset", product, *RULE_FEATURES)
+    narrow = payloads.accepted(spread(messages), RULE_FEATURES).select("msg_offset", product, *RULE_FEATURES)
     return (
         by_segment(payloads.once_per_offset(narrow).select("product", *labels()), "product")
         .groupBy("rule_name", "description")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import uploads
-from shelfwise.operators.size_split import SizeSplit
+from shelfwise.operators.balancing import SizeSplit, spread
 from shelfwise.sources import csv_files
 from shelfwise.sources.storage import Version, VersionedFolder, read_parquet_parts
 
@@ -47,7 +47,7 @@ def store_uploads(
 
     Returns the numbers of ``files`` and ``records`` loaded, and of ``files_set_aside`` and ``records_set_aside``.
     """
-    by_size = SizeSplit(files, "csv_text", WHOLE_FILE_BYTES)
+    by_size = SizeSplit(spread(files), "csv_text", WHOLE_FILE_BYTES)
     counts = _append(prepare(uploads.split_uploads(by_size.small)), path)
     if by_size.has_large():
         counts.update(_append(prepare(uploads.split_upload_lines(uploads.as_lines(by_size.large))), path))

@@ -12,8 +12,8 @@ from shelfwise.functions.columns import unpack
 from shelfwise.functions.geometry import score_columns
 from shelfwise.functions.segments import RULES, Rule
 from shelfwise.operators import listings, requests
+from shelfwise.operators.balancing import SizeSplit, spread
 from shelfwise.operators.lookup import Lookup, local_table
-from shelfwise.operators.size_split import SizeSplit
 from shelfwise.plans.training import training_set
 from shelfwise.schema import feature_fields
 from shelfwise.sources.models import ModelStore
@@ -40,7 +40,7 @@ def _padded(values: Sequence, filler: object = 0.0) -> list:
 def serve_endpoint(posted: DataFrame, rule: Rule, folder: str) -> DataFrame:
     """Answer all requests to one endpoint into the table in ``folder``, invalid ones with status 400 and an error."""
     spark = posted.sparkSession
-    by_size = SizeSplit(requests.to_endpoint(posted, rule), "request_body", WHOLE_REQUEST_BYTES)
+    by_size = SizeSplit(spread(requests.to_endpoint(posted, rule)), "request_body", WHOLE_REQUEST_BYTES)
     answers = requests.answer(by_size.small, rule)
     with VersionedFolder(spark, folder).publish() as version:
         answers.write.parquet(version.path("table"))

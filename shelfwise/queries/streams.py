@@ -52,7 +52,7 @@ def consume_until_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_train_on_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model as soon as a third, two thirds and all of the topic have arrived."""
-    expected = messages.accepted(read_table(spark, data_dir, "topic_messages")).select("msg_offset").distinct().count()
+    expected = messages.accepted_offsets(read_table(spark, data_dir, "topic_messages")).count()
     trainer = MilestoneTrainer(spark, _topic(spark, data_dir), work_folder(spark, "trainer"), expected).run()
     return trainer.clusters().selectExpr(
         "snapshot_name AS model_name",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators import messages
+from shelfwise.operators.balancing import spread
 from shelfwise.operators.messages import ACCEPTED, REJECTED
 from shelfwise.operators.ranking import Ranking
 from shelfwise.schema import MESSAGE_FIELDS
@@ -97,7 +98,7 @@ class DeduplicatingJob(TopicJob):
         # Whole payloads are shuffled first, so that no copy is parsed. A few fields are cheaper to shuffle.
         if self.fields == MESSAGE_FIELDS:
             return self.prepare(messages.inspect(messages.count_deliveries(batch), self.fields))
-        return self.prepare(messages.count_deliveries(messages.inspect(batch, self.fields)))
+        return self.prepare(messages.count_deliveries(messages.inspect(spread(batch), self.fields)))
 
     @cached_property
     def _log_schema(self) -> StructType:

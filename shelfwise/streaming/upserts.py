@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import listings, messages, uploads
+from shelfwise.operators.balancing import spread
 from shelfwise.operators.lookup import local_table
 from shelfwise.plans.loading import store_uploads
 from shelfwise.schema import FEATURES
@@ -74,10 +75,10 @@ class LatestListings(TopicJob):
         return KeyedTable(self, "listings", self._SCHEMA, key="msg_key", order="msg_offset")
 
     def source(self) -> DataFrame:
-        return messages.accepted(super().source().where("msg_key IS NOT NULL"), self._FIELDS)
+        return super().source().where("msg_key IS NOT NULL")
 
     def process(self, batch: DataFrame, version: Version) -> None:
-        self.table.upsert(batch, version)
+        self.table.upsert(messages.accepted(spread(batch), self._FIELDS), version)
 
 
 class UploadIngest(StreamJob):

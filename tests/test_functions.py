@@ -1,7 +1,6 @@
 """Column expressions at their edges. All damaged text here is made up for the tests."""
 
 import json
-import random
 
 import pytest
 from pyspark.sql import functions as F

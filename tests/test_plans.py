@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise.functions.segments import DISCOUNT
 from shelfwise.operators import requests as request_operators
+from shelfwise.operators.balancing import spread
 from shelfwise.queries import catalog, listings, messages, requests, snapshots, uploads
 from shelfwise.sources.tables import read_table
 from tests.compare import plan_of
@@ -80,6 +81,12 @@ def test_requests_are_filtered_in_the_scan_and_fitted_in_arrow_batches_without_a
     assert not re.search("Exchange|BatchEvalPython", plan)
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_shuffled_before_parsing(session):
+    cores = session.sparkContext.defaultParallelism
+    assert spread(session.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(session.range(100, numPartitions=cores)))
+
+
 def test_top_products_are_cut_down_before_they_are_shuffled(session, shop_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(catalog.cluster_extreme_products(session, shop_dir)))
 
