@@ -7,11 +7,13 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from shelfwise import cli
+from shelfwise.clustering.given_centers import STARTING_CENTERS
+from shelfwise.clustering.model import Model, Scaler
 from shelfwise.plans.training import cluster_table
 from shelfwise.schema import FEATURES, SOURCE_COLUMNS
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.tables import table_path
-from tests.awkward_tables import csv_text, listing
+from tests.awkward_tables import START, csv_text, listing, write_table
 from tests.brute_force import assert_clusters_describe, fill_and_filter
 from tests.compare import rows_of, table
 
@@ -42,6 +44,39 @@ def test_publish_consume_train_and_score(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(scores).count() == len(table(awkward_dir, "raw_listings"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "count-batches --batch-size 5",
+        "clock-batches --batch-size 5 --interval-seconds 0.5",
+        "hourly-batches",
+        "progress --start 0",
+        "run-report",
+        "segment-counts",
+        "running-scaler",
+        "latest-listings",
+        "train 100",
+        "online-centers MODELS",
+    ],
+)
+def test_every_stream_job_starts_from_the_command_line(spark, run, tmp_path, job):
+    topic, models = tmp_path / "topic.parquet", tmp_path / "models"
+    write_table("topic_messages", [{"msg_offset": 1, "msg_key": "P1", "msg_time": START, "msg_value": b"{}"}], topic)
+    ModelStore(spark, models).save("full", Model(Scaler(FEATURES, *[[1.0] * len(FEATURES)] * 3), STARTING_CENTERS))
+    name, *settings = (models if word == "MODELS" else word for word in job.split())
+    summary = run("stream", name, topic, tmp_path / "job", *settings)
+    assert (summary["outcome"], summary["batches"]) == ("completed", 1)
+
+
+def test_backfill_ingest_and_the_whole_run(run, awkward_dir, tmp_path):
+    source = table_path(awkward_dir, "raw_listings")
+    assert run("backfill", source, tmp_path / "topic")["records_sent"] == len(table(awkward_dir, "raw_listings"))
+    assert len(run("run-all", source, tmp_path / "system")["clusters"]) == 9
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "export.csv").write_text(csv_text([{"product_id": "P1"}]))
+    assert run("ingest", tmp_path / "inbox", tmp_path / "listings")["batches"] == 1
+
+
 def test_training_reads_plain_csv_files_by_their_header(spark, run, tmp_path):
     rng = random.Random(2)
     rows = [listing(rng, number) | {"product_name": 'Cable 10" long,\nblack'} for number in range(30)]

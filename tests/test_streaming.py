@@ -294,6 +294,18 @@ def test_a_folder_is_refused_to_another_job_or_other_settings(spark, inbox, tmp_
         RunReport(spark, inbox.topic, tmp_path / "job")
 
 
+def test_a_consumer_can_start_before_its_topic_exists(spark, tmp_path):
+    folder, started = tmp_path / "topic", time.monotonic()
+
+    def publish_later():
+        if time.monotonic() > started + 2 and not folder.exists():
+            Inbox(spark, folder).deliver(sound_messages(1))
+        return time.monotonic() > started + 120
+
+    job = BoundedConsumer(spark, FolderTopic(spark, folder), tmp_path / "job", expected_total=1)
+    assert snapshot_contents(job.run(follow_every=0.5, interrupt_when=publish_later))["full"] == ["P1"]
+
+
 def test_nothing_accepted_writes_no_snapshot(spark, inbox, tmp_path):
     inbox.deliver([{"msg_offset": 1, "msg_time": START, "msg_value": b"[]"}])
     job = SnapshotConsumer(spark, inbox.topic, tmp_path / "job").run()
