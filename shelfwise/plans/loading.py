@@ -15,7 +15,7 @@ from shelfwise.sources.storage import Version, VersionedFolder, read_parquet_par
 
 log = logging.getLogger(__name__)
 
-# The largest CSV file that is left to a single task.
+# The largest CSV file that is left to a single task, which holds several copies of its text in memory.
 WHOLE_FILE_BYTES = 32 << 20
 
 
