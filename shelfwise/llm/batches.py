@@ -12,14 +12,19 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
+Rows = pa.Array | pa.RecordBatch
+
+
+def cut_by_size(rows: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
+    """Consecutive slices whose sizes, without that of their last row, add up to less than ``limit``."""
+    cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
+    return (rows.slice(start, end - start) for start, end in pairwise([*cuts, len(rows)]))
+
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a chunk holds at most ``chunk_bytes`` of ``text`` before its last row."""
+    """Cut batches between rows, into chunks with about ``chunk_bytes`` of ``text``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // chunk_bytes))
-        for start, end in pairwise([*cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from cut_by_size(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes)
 
 
 def measure_texts(rows: DataFrame, measure: Callable[[pa.Array], dict[str, pa.Array]], schema: str) -> DataFrame:
@@ -52,15 +57,20 @@ def lists_by_owner(owners: np.ndarray, values: pa.Array, count: int) -> pa.Array
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
 
 
+def concatenated(pieces: pa.LargeBinaryArray) -> tuple[pa.Buffer, np.ndarray]:
+    """Non-null byte strings end to end, without a copy, and their offsets."""
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1, 8 * pieces.offset)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts end to end, and their offsets. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+    data, offsets = concatenated(texts.cast(pa.large_binary()).fill_null(b""))
+    return data.to_pybytes(), offsets
 
 
-def cut_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+def cut_bytes(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     """The pieces of ``data`` between consecutive int64 offsets, without a copy."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
@@ -87,14 +97,14 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, pattern: str):
-        self._data, bounds = text_bytes(texts)
+        self._data, self._bounds = text_bytes(texts)
         inside = bytes_matching(self._data, pattern)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
-        continues[bounds] = False
+        continues[self._bounds] = False
         self.starts = np.flatnonzero(inside & ~continues[:-1])
         self.ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        self.firsts = np.searchsorted(self.starts, bounds)
+        self.firsts = np.searchsorted(self.starts, self._bounds)
         self.counts = np.diff(self.firsts)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
 
@@ -106,3 +116,12 @@ class Words:
         edges = np.zeros(2 * len(self) + 1, np.int64)
         edges[1::2], edges[2::2] = self.starts, self.ends
         return cut_bytes(self._data, edges).take(np.arange(1, len(edges), 2))
+
+    def texts_without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts without some sorted, disjoint spans of words, each taken out with the separator after it."""
+        edges = np.full(2 * len(starts) + 2, len(self._data))
+        edges[0], edges[1:-1:2] = 0, self.starts[starts]
+        edges[2::2] = np.minimum(self.ends[ends - 1] + 1, self._bounds[self.owners[starts] + 1])
+        kept, _ = concatenated(cut_bytes(self._data, edges).take(np.arange(0, len(edges), 2)))
+        removed = offsets_of(np.diff(edges)[1::2])[np.searchsorted(starts, self.firsts)]
+        return cut_bytes(kept, self._bounds - removed).cast(pa.binary()).view(pa.string())

@@ -6,7 +6,7 @@ its documents, in a new permutation of blocks in every epoch, and stopping where
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,9 +39,9 @@ class Mixture:
     sources: DataFrame
     draws: DataFrame
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """Every document once per draw, with ``epoch`` and ``position`` added or replaced."""
-        return join_on(docs, self.draws.select("doc_id", "source", "epoch", "position"), ["doc_id", "source"])
+    def apply(self, docs: DataFrame, columns: Sequence[str] = ("epoch", "position")) -> DataFrame:
+        """Every document once per draw, with some columns of the draws added or replaced."""
+        return join_on(docs, self.draws.select("doc_id", "source", *columns), ["doc_id", "source"])
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,31 @@
 """Every corpus operator with its production settings, as a function of a session and a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, licenses, mixing, repetition, sharding, url_rules
+from shelfwise.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    repetition,
+    sharding,
+    simhash,
+    substrings,
+    token_shards,
+    toxicity,
+    url_rules,
+)
 from shelfwise.llm.tables import read_corpus_table
+from shelfwise.llm.text import SPACED_WORD, words
 from shelfwise.llm.url_rules import ALLOW, BLOCK, site_rule
 from shelfwise.operators.balancing import spread
 from shelfwise.sources.storage import work_folder
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
 # The crawl policy by host and path.
 SITE_RULES = (
     site_rule(ALLOW, "org", "/"),
@@ -29,6 +46,13 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.draws.withColumn("exponent", F.lit(mixture.exponent))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words that it keeps."""
+    kept = F.array_join(words("text", SPACED_WORD), " ")
+    cleaned = substrings.remove_duplicate_spans(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are copied from benchmark items, and a digest of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -57,11 +81,28 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
+    grouped = simhash.group_near_duplicates(_documents(spark, data_dir))
+    return grouped.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is good enough to keep."""
     return repetition.judge_repetition(_documents(spark, data_dir)).drop("repeat_spans")
 
 
+def grammar_token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token ids, and give each document's place and checksum as read back.
+
+    The tokenizer is taken from ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    stored = token_shards.write_token_shards(docs, work_folder(spark, "tokens"), tokenizer_file, END_ID)
+    return stored.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def lookup_table_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with their slots and shards, as read back from a folder per shard."""
     return sharding.write_shards(read_corpus_table(spark, data_dir, "documents"), work_folder(spark, "shards"))
@@ -71,3 +112,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used: by the crawl policy, and where that is silent by the marks of unwanted pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return url_rules.judge_urls(pages, SITE_RULES + url_rules.UNWANTED_PAGES)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that the data folder's labels give for some documents, without the held-out labels."""
+    return toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~toxicity.is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    model = toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
