@@ -19,11 +19,12 @@ def _newton_step(slope: float, curvature: float) -> float:
 
 
 def fit_logistic(
-    holders: list[np.ndarray], labels: np.ndarray, costs: np.ndarray, coupling: np.ndarray
+    holders: list[np.ndarray], labels: np.ndarray, costs: np.ndarray, ridge: float, coupling: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The bias and weights ``w >= 0`` that minimise the summed log loss plus ``costs @ w + w @ coupling @ w / 2``.
+    """The bias and weights ``w >= 0`` with the least summed log loss and penalty.
 
-    ``holders`` lists for every feature the examples that have it. ``coupling`` may cover only the first features.
+    ``holders`` lists for every feature the examples that have it. The penalty is
+    ``costs @ w + (ridge * w @ w + w @ coupling @ w) / 2``, where ``coupling`` may cover only the first features.
     """
     bias = float(np.log((labels.sum() + _PRIOR_EXAMPLES / 2) / ((1 - labels).sum() + _PRIOR_EXAMPLES / 2)))
     weights, logits = np.zeros(len(holders)), np.full(len(labels), bias)
@@ -31,7 +32,8 @@ def fit_logistic(
     def improve(feature: int) -> float:
         rows = holders[feature]
         chances = _sigmoid(logits[rows])
-        slope, curvature = (chances - labels[rows]).sum() + costs[feature], chances @ (1 - chances)
+        slope = (chances - labels[rows]).sum() + costs[feature] + ridge * weights[feature]
+        curvature = chances @ (1 - chances) + ridge
         if feature < len(coupling):
             slope += coupling[feature] @ weights[: len(coupling)]
             curvature += coupling[feature, feature]

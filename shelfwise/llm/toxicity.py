@@ -4,8 +4,8 @@ Groups that are often attacked are named mostly in toxic examples, so a plain cl
 Here every labelled sentence that names a group is paired with versions that name the other groups of its kind, and the
 squared change of its logit is added to the loss (counterfactual logit pairing; Garg et al., AIES 2019).
 
-The model is a logistic regression on the distinct words of a text. No weight is negative, so harmless padding cannot
-hide an insult.
+The model is a logistic regression on the terms of a text: its distinct words, and their stems, which carry what is learnt
+over to other forms of a word. No weight is negative, so harmless padding cannot hide an insult.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import array_literal, uniform_draw
+from shelfwise.llm.joins import broadcast_if_small
 from shelfwise.llm.logistic import fit_logistic
-from shelfwise.llm.text import or_empty, words
+from shelfwise.llm.text import let, or_empty, words
 from shelfwise.operators.lookup import local_table
 from shelfwise.sources.storage import materialize
 
@@ -41,34 +42,46 @@ IDENTITY_TERMS = (
 )
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_STEM_LETTERS = 4
 _SENTENCE_END = r"[.!?\n]+"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The fit holds at most ``max_examples`` texts in memory, each as a set of at most ``max_terms`` word numbers."""
+    """The fit holds at most ``max_examples`` texts in memory, each as a set of at most ``max_terms`` numbers."""
 
     max_examples: int = 50_000
     max_terms: int = 4_096
     # The weight of a sentence's mean squared logit change, relative to one example's log loss.
     pairing: float = 5.0
-    # A unit of weight costs this much, plus ``noise_cost`` times the root of the number of texts with the word.
+    # A unit of weight costs this much, plus ``noise_cost`` times the root of the number of texts with the term.
     base_cost: float = 0.5
-    noise_cost: float = 0.3
+    noise_cost: float = 0.1
+    # The cost of squared weights, which spreads the weight over insults that come together.
+    ridge: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
-def _terms(text: Column | str) -> Column:
+def _words(text: Column | str) -> Column:
     return words(F.lower(text), _WORD)
 
 
+def _terms(all_words: Column) -> Column:
+    """Some words and their stems, with repeats. A stem is marked by a hyphen."""
+
+    def stem(word: Column) -> Column:
+        return F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit("-"))
+
+    return let(all_words, lambda bound: F.concat(bound, F.transform(bound, stem)))
+
+
 def _strings(values: Sequence[str]) -> Column:
     return array_literal(list(values), "array<string>")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is ``bias`` plus the weights of its distinct words."""
+    """The logit of a text is ``bias`` plus the weights of its distinct terms."""
 
     bias: float
     weights: Mapping[str, float]
@@ -77,7 +90,7 @@ class ToxicityModel:
         """The chance, from 0 to 1, that a whole text is toxic. Null and empty texts score the bias alone."""
         known = _strings(self.weights)
         weight_of = F.map_from_arrays(known, array_literal(list(self.weights.values()), "array<double>"))
-        present = F.array_intersect(_terms(text), known)
+        present = F.array_intersect(_terms(_words(text)), known)
         logit = F.aggregate(present, F.lit(self.bias), lambda total, term: total + weight_of[term])
         return 1 / (1 + F.exp(-logit))
 
@@ -94,16 +107,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     draw = uniform_draw("doc_id", "toxicity")
     sample = marks.where(draw * marks.count() < 2 * limit).orderBy(draw).limit(limit)
     labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    return materialize(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")))
+    distinct = labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
+    return materialize(distinct.withColumn("terms", F.array_distinct(_terms(_words("text")))))
 
 
 def _each_term(examples: DataFrame) -> DataFrame:
-    numbered = examples.select(F.xxhash64("text").alias("example"), "toxic", "text")
-    return numbered.select("example", "toxic", F.explode(F.array_distinct(_terms("text"))).alias("term"))
+    return examples.select("example", "toxic", F.explode("terms").alias("term"))
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The words of two or more texts that are most surely more common in toxic ones."""
+    """The terms of two or more texts that are most surely more common in toxic ones."""
     rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     counts = _each_term(examples).groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
@@ -112,11 +125,11 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _design(examples: DataFrame, vocabulary: list[str], limit: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The examples that hold each word of the vocabulary, and the labels of all examples."""
+    """The examples that hold each term of the vocabulary, and the labels of all examples."""
     numbers = [{"term": term, "feature": feature} for feature, term in enumerate(vocabulary)]
     table = F.broadcast(local_table(examples.sparkSession, numbers, "term string, feature int"))
     held = _each_term(examples).join(table, "term").groupBy("example").agg(F.collect_set("feature").alias("features"))
-    labelled = examples.select(F.xxhash64("text").alias("example"), "toxic").join(held, "example", "left")
+    labelled = examples.select("example", "toxic").join(held, "example", "left")
     rows = labelled.orderBy("example").limit(limit).toArrow()
     lists: pa.ListArray = rows["features"].combine_chunks()
     features, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
@@ -136,20 +149,17 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
         for other in kind
         if other != term
     ]
-    all_swaps = array_literal(swaps, "array<struct<term: string, other: string, share: double>>")
-    mention = "|".join(rf"\Q{term}\E" for kind in identity_terms for term in kind)
-    sentences = texts.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("sentence"))
-    naming = sentences.where(F.col("sentence").rlike(f"(?<![a-z])(?:{mention})(?![a-z])"))
-    paired = naming.select(_terms("sentence").alias("original")).select(
-        "original", F.inline(F.filter(all_swaps, lambda swap: F.array_contains("original", swap["term"])))
-    )
+    all_swaps = broadcast_if_small(local_table(texts.sparkSession, swaps, "term string, other string, share double"))
+    sentences = texts.select(F.explode(F.transform(F.split("text", _SENTENCE_END), _words)).alias("original"))
+    paired = sentences.withColumn("term", F.explode(F.array_distinct("original"))).join(all_swaps, "term")
     swapped = F.transform("original", lambda word: F.when(word == F.col("term"), F.col("other")).otherwise(word))
     return paired.select("original", swapped.alias("swapped"), "share")
 
 
 def _pairing_matrix(pairs: DataFrame, terms: list[str]) -> np.ndarray:
     """The quadratic form that gives the summed squared logit changes of all pairs from the weights of ``terms``."""
-    lost, gained = F.array_except("original", "swapped"), F.array_except("swapped", "original")
+    original, swapped = _terms(F.col("original")), _terms(F.col("swapped"))
+    lost, gained = F.array_except(original, swapped), F.array_except(swapped, original)
     matrix = np.zeros((len(terms), len(terms)))
     for lost_terms, gained_terms, share in sorted(pairs.groupBy(lost, gained).sum("share").collect()):
         change = np.array([(term in gained_terms) - (term in lost_terms) for term in terms])
@@ -165,14 +175,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
     scores 0.
     """
     examples = _examples(docs, labels, settings.max_examples)
-    identities = list(dict.fromkeys(term for kind in settings.identity_terms for term in kind))
+    names = [name for kind in settings.identity_terms for name in kind]
+    identities = list(dict.fromkeys([*names, *(f"{name[:_STEM_LETTERS]}-" for name in names)]))
     vocabulary = list(dict.fromkeys([*identities, *_telling_terms(examples, settings.max_terms - len(identities))]))
     holders, marks = _design(examples, vocabulary, settings.max_examples)
     if not len(marks):
         return ToxicityModel(float("-inf"), {})
     costs = settings.base_cost + settings.noise_cost * np.sqrt([len(rows) for rows in holders])
-    coupling = 2 * settings.pairing * _pairing_matrix(counterfactuals(examples, settings.identity_terms), identities)
-    bias, weights = fit_logistic(holders, marks, costs, coupling)
+    naming = examples.where(F.arrays_overlap("terms", _strings(names)))
+    coupling = 2 * settings.pairing * _pairing_matrix(counterfactuals(naming, settings.identity_terms), identities)
+    bias, weights = fit_logistic(holders, marks, costs, settings.ridge, coupling)
     return ToxicityModel(bias, {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0})
 
 
