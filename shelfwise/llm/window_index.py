@@ -1,8 +1,8 @@
 """The index of reference blocks: for every block of a document, the earlier blocks that hold its windows.
 
 Every window of the corpus becomes an entry with a fingerprint and its block. Wherever entries with one fingerprint
-meet, the later ones turn into links to the earliest, and only that one travels on. They meet first in the task that
-read them, so a passage that fills a third of the corpus sends one entry per chunk to its bucket.
+meet, those of later documents turn into links to the earliest, and only its entries travel on. They meet first in the
+task that read them, so a passage that fills a third of the corpus reaches its bucket once per chunk.
 
 Entries are shuffled in packs, at about seven bytes each. A task deals them into at most ``fan_out`` packs, so that packs
 stay large, and a corpus that needs more buckets is dealt in several rounds. The bucket is a part of the fingerprint that
@@ -89,7 +89,7 @@ def _unpack(keys: bytes, places: bytes) -> np.ndarray:
 
 
 def _meet(entries: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """The distinct links among some entries, and which entries are not the earliest with their key."""
+    """The distinct links among some entries, and which entries need not travel on."""
     by_key = np.argsort(entries[_KEY])
     opens = run_starts(entries[_KEY, by_key])
     shared = by_key[~(opens & np.roll(opens, -1))]
@@ -98,38 +98,45 @@ def _meet(entries: np.ndarray) -> tuple[pa.Table, np.ndarray]:
     earliest = shared[is_earliest][np.cumsum(is_earliest) - 1]
     crosses = entries[_DOC, shared] != entries[_DOC, earliest]
     links = pa.table([*entries[_DOC:, shared[crosses]], *entries[_DOC:, earliest[crosses]]], names=LINK_COLUMNS)
-    return links.group_by(LINK_COLUMNS, use_threads=False).aggregate([]), shared[~is_earliest]
+    # Every block of the earliest document goes on, since a still earlier document may turn up.
+    repeats_block = ~is_earliest & ~run_starts(entries[_BLOCK, shared])
+    return links.group_by(LINK_COLUMNS, use_threads=False).aggregate([]), shared[crosses | repeats_block]
 
 
-def _deal(entries: np.ndarray, stride: int) -> pa.Table:
-    """Pack entries by the leading digit of their route. Each digit owns ``stride`` buckets, and a pack takes any."""
+def _deal(entries: np.ndarray, buckets: range, fan_out: int) -> pa.Table:
+    """Pack entries by the leading digit of their route. Each digit owns a part of the buckets, and a pack takes any."""
+    stride = len(buckets) // fan_out
     digits = (entries[_ROUTE] // stride).astype(np.uint16)
     entries[_ROUTE] %= stride
     order = np.argsort(digits, kind="stable")
     packs = []
     for start, end in pairwise([*np.flatnonzero(run_starts(digits[order])), len(order)]):
         dealt = entries[:, order[start:end]]
-        bucket = int(digits[order[start]]) * stride + int(np.bitwise_xor.reduce(dealt, axis=None)) % stride
-        packs.append({"bucket": bucket} | _pack(dealt))
+        lot = int(np.bitwise_xor.reduce(dealt, axis=None)) % stride
+        packs.append({"bucket": buckets[int(digits[order[start]]) * stride + lot]} | _pack(dealt))
     return pa.Table.from_pylist(packs, _TRAFFIC)
 
 
-def _pass_on(entries: np.ndarray, stride: int, buckets: int) -> pa.Table:
-    """Let entries meet, and send on their links and, unless this is the last round, the earliest entries."""
-    links, later = _meet(entries)
-    scattered = (links["doc_id"].to_numpy().view(np.uint64) * _KEY_BASE >> np.uint64(32)) % np.uint64(buckets)
-    links = links.append_column("bucket", [scattered.astype(np.int32)])
-    packs = _deal(np.delete(entries, later, axis=1), stride) if stride else _TRAFFIC.empty_table()
+def _pass_on(entries: np.ndarray, buckets: range, fan_out: int) -> pa.Table:
+    """Let entries meet, and send their links and what is left of them to the buckets that their routes can lead to."""
+    links, settled = _meet(entries)
+    lots = (links["doc_id"].to_numpy().view(np.uint64) * _KEY_BASE >> np.uint64(32)) % np.uint64(len(buckets))
+    links = links.append_column("bucket", [buckets.start + lots.astype(np.int32)])
+    has_arrived = len(buckets) == 1
+    packs = _TRAFFIC.empty_table() if has_arrived else _deal(np.delete(entries, settled, axis=1), buckets, fan_out)
     return pa.concat_tables([packs, links], promote_options="default")
 
 
-def _round(traffic: DataFrame, stride: int, buckets: int, tasks: int) -> DataFrame:
+def _round(traffic: DataFrame, reach: int, fan_out: int, tasks: int) -> DataFrame:
+    """Gather each bucket, when the routes of its entries still lead to ``reach`` neighbouring ones."""
+
     def merge(bucket: pa.Table) -> pa.Table:
         packs, links = bucket.filter(bucket["keys"].is_valid()), bucket.filter(bucket["keys"].is_null())
         if not len(packs):
             return links
         entries = np.hstack(list(map(_unpack, packs["keys"].to_pylist(), packs["places"].to_pylist())))
-        return pa.concat_tables([links.cast(_TRAFFIC), _pass_on(entries, stride, buckets)])
+        first = bucket["bucket"][0].as_py() // reach * reach
+        return pa.concat_tables([links.cast(_TRAFFIC), _pass_on(entries, range(first, first + reach), fan_out)])
 
     return traffic.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(merge, traffic.schema)
 
@@ -147,10 +154,10 @@ def reference_links(docs: DataFrame, window_words: int, layout: IndexLayout = In
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             entries = _entries(chunk, window_words, block_words, buckets)
-            yield from _pass_on(entries, buckets // fan_out, buckets).to_batches()
+            yield from _pass_on(entries, range(buckets), fan_out).to_batches()
 
     # In a fixed order a retried task cuts the same chunks, and so sends every bucket the same entries and links.
     traffic = named.sortWithinPartitions("doc_id", "text").mapInArrow(index, from_arrow_schema(_TRAFFIC))
     for done in range(1, rounds + 1):
-        traffic = _round(traffic, buckets // fan_out ** (done + 1), buckets, min(buckets, layout.max_tasks))
+        traffic = _round(traffic, buckets // fan_out**done, fan_out, min(buckets, layout.max_tasks))
     return traffic.select(*LINK_COLUMNS).distinct()
