@@ -1,10 +1,14 @@
 """CSV exports on a file system: whole, as rows of ``UPLOAD_SCHEMA``, or line by line if they are large."""
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.csv_lines import FILE
+from shelfwise.operators.lookup import Lookup
 from shelfwise.sources.storage import materialize
-from shelfwise.sources.tables import batch_limit
+from shelfwise.sources.tables import file_stream_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_BITS = 20
@@ -34,22 +38,32 @@ def read_small_files(spark: SparkSession, path: str, max_bytes: int) -> DataFram
     return _as_uploads(_files(spark, path).where(F.col("length") <= max_bytes))
 
 
-def read_large_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame | None:
-    """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files.
+def _with_last_line_ended(lines: DataFrame) -> DataFrame:
+    """Give a last line without an LF a CR of its own, so that a CR in its text does not pass for half a line end."""
+    # The reader drops every LF and a byte order mark, so the sizes tell whether the last line had an LF.
+    surplus = F.sum(F.col("line_bytes") + 1) - F.max("file_size")
+    place = F.struct("block_start", "line_id")
+    open_end = F.when(surplus.isin(1, 1 - len(codecs.BOM_UTF8)), F.max(place)).alias("open_end")
+    files = Lookup(lines.groupBy(*FILE).agg(open_end, F.count("*").alias("lines")), FILE, size_column="lines")
+    line = F.when(place == F.col("open_end"), F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
+    return files.attach(lines).select(*FILE, "block_start", "line_id", line.alias("line"))
 
-    A CR at the very end of such a file counts as a line end, since the reader does not tell whether an LF followed.
-    """
+
+def read_large_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame | None:
+    """The lines of the other files, as ``csv_lines.assemble_records`` takes them; none if there are no such files."""
     if _files(spark, path).where(F.col("length") > max_bytes).isEmpty():
         return None
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     blocks = lines.where(F.col("_metadata.file_size") > max_bytes).select(
         *_identity(),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
+        F.octet_length("value").alias("line_bytes"),
         F.make_valid_utf8("value").alias("line"),
     )
     # Another scan would cut other blocks if the cluster has grown or shrunk in between.
-    return materialize(blocks)
+    return _with_last_line_ended(materialize(blocks))
 
 
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,5 +71,5 @@ def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int | Non
 
     Spark reads each path once, so a new version of a file has to arrive in another subfolder under the same name.
     """
-    options = {"recursiveFileLookup": True, **batch_limit(spark, files_per_batch)}
+    options = {"recursiveFileLookup": True, **file_stream_options(spark, files_per_batch)}
     return _as_uploads(spark.readStream.load(str(folder), "binaryFile", _BINARY_FILE_SCHEMA, **options))

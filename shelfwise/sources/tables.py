@@ -16,6 +16,8 @@ TABLE_SCHEMAS = {
 
 # A micro-batch takes about two scan tasks' worth of files for every core of the cluster.
 _BATCH_BYTES_PER_CORE = 256 << 20
+# By default the file source silently skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,16 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """File source options that bound a micro-batch by a file count or, without one, by the cluster's size."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """File source options that take files of any age, in batches bounded by a file count or by the cluster's size."""
+    by_size = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return {"maxFileAge": _ANY_FILE_AGE} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_size)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving them, as a stream."""
     # The file source refuses the path of a single file, but takes a glob that matches a file or a folder.
     parent, separator, name = str(path).rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(schema).options(**file_stream_options(spark, files_per_batch))
     return reader.parquet(f"{parent}{separator}{{{name}}}")

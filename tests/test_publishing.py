@@ -1,5 +1,6 @@
 """Reading uploads and publishing listings."""
 
+import itertools
 import json
 import os
 from datetime import datetime
@@ -19,7 +20,7 @@ from shelfwise.sources.storage import read_published
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.topics import FolderTopic
 from tests import brute_force
-from tests.awkward_tables import csv_text
+from tests.awkward_tables import HEADER, csv_text
 from tests.compare import assert_same_rows, duckdb_rows, rows_of, table
 
 
@@ -136,6 +137,13 @@ def test_large_files_are_split_in_blocks_exactly_like_small_ones(spark, awkward_
     assert_same_rows(loading.split_exports(session, tmp_path, whole_file_bytes=3), whole)
 
 
+def test_the_end_of_a_file_is_read_alike_on_both_routes(spark, tmp_path):
+    endings = itertools.product(["", "\ufeff"], ["A,x", '"B","y"', '"C', ""], ["", "\r", "\n", "\r\n", "\r\r"])
+    for number, (mark, record, end) in enumerate(endings):
+        (tmp_path / f"{number}.csv").write_bytes(f"{mark}{HEADER}\r\nP\xe9,1\n{record}{end}".encode())
+    assert_same_rows(loading.split_exports(spark, tmp_path, whole_file_bytes=0), loading.split_exports(spark, tmp_path))
+
+
 def test_large_uploads_in_a_table_are_split_in_blocks_exactly_like_small_ones(spark, data_dir, tmp_path, monkeypatch):
     files = read_table(spark, data_dir, "listing_files")
     whole = loading.load_uploads(files, tmp_path / "whole")
