@@ -1,9 +1,11 @@
 """Snapshots as CSV: the hand-over from the consumer to training."""
 
 import csv
+import io
 import posixpath
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property, reduce
 from itertools import groupby
 from typing import Protocol
 
@@ -15,25 +17,29 @@ from shelfwise.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from shelfwise.sources.storage import Location, VersionedFolder, folder_name
 
 _SCHEMA = f"record_no bigint, {SOURCE_SCHEMA}, timestamp string, snapshot_name string"
-_HEADER_BYTES = 64 << 10
+_FIRST_READ_BYTES = 4 << 10
+_ENDED_RECORD = re.compile(r'[\r\n]*+(?:[^"\r\n]++|"[^"]*+")++[\r\n]')
 
 # File names that number the three snapshots, and the snapshots that they stand for.
 _NUMBERED_NAMES = {"model_1": "small", "model_2": "medium", "model_3": "full"}
 
 # Files with quoted line breaks cannot be split between readers, so each one is kept to about a scan task's size.
-_RECORDS_PER_FILE = 250_000
+_FILE_BYTES = 256 << 20
+# What a record takes besides its text: its number, the features, quotes and commas.
+_RECORD_FRAME_BYTES = 100
 
 # Spark's defaults escape with a backslash and trim cells, which shifts columns and changes text.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITING = {"quoteAll": True, "lineSep": "\n", "maxRecordsPerFile": _RECORDS_PER_FILE, **_RFC_4180}
-_READING = {"multiLine": True, "mode": "FAILFAST", **_RFC_4180}
+_WRITING = {"quoteAll": True, "lineSep": "\n", **_RFC_4180}
+# Unless told otherwise, the reader takes a NUL in a quoted cell for an escape character.
+_READING = {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"', **_RFC_4180}
 
 
 class Snapshots(Protocol):
     """A set of named CSV snapshots."""
 
     def headers(self) -> dict[str, list[str]]:
-        """The column names in the first file of each snapshot."""
+        """The column names that each snapshot can be read with."""
 
     def read(self) -> DataFrame:
         """All rows with ``snapshot_name`` and ``record_no``, cells as text. A damaged record fails the read."""
@@ -46,14 +52,20 @@ class SnapshotStore:
         self.spark = spark
         self._versions = VersionedFolder(spark, folder)
 
-    def replace(self, names: Iterable[str], snapshots: DataFrame, keep_others: bool = False) -> None:
-        """Store the named snapshots from rows that say in ``snapshot_name`` which of them they belong to."""
+    def replace(
+        self, names: Iterable[str], snapshots: DataFrame, keep_others: bool = False, text_bytes: int = 1_000
+    ) -> None:
+        """Store the named snapshots from rows that say in ``snapshot_name`` which of them they belong to.
+
+        ``text_bytes``, the average size of a record's text, decides how many records go into a file.
+        """
         names = list(names)
         columns = snapshots.selectExpr("snapshot_name", "record_no", *SOURCE_COLUMNS, "timestamp")
         writer = _renamed(columns, {name: folder_name(name) for name in names}).write.partitionBy("snapshot_name")
         kept = self._written_in() if keep_others else {}
         with self._versions.publish() as version:
-            writer.options(**_WRITING).csv(version.path("csv"))
+            records_per_file = max(_FILE_BYTES // (text_bytes + _RECORD_FRAME_BYTES), 1)
+            writer.options(maxRecordsPerFile=records_per_file, **_WRITING).csv(version.path("csv"))
             version.notes["written_in"] = kept | dict.fromkeys(names, version.number)
 
     def _written_in(self) -> dict[str, int]:
@@ -68,39 +80,54 @@ class SnapshotStore:
         }
 
     def headers(self) -> dict[str, list[str]]:
-        return {name: _first_header(folder) for name, folder in self.folders().items()}
+        return {name: next(map(_header, _files(folder)), []) for name, folder in self.folders().items()}
 
     def read(self) -> DataFrame:
         folders = self.folders()
-        reader = self.spark.read.schema(_SCHEMA).options(lineSep="\n", **_READING)
+        reader = self.spark.read.schema(_SCHEMA).options(lineSep="\n", enforceSchema=False, **_READING)
         paths = sorted(folder.path for folder in folders.values())
         parts = [reader.option("basePath", base).csv(list(group)) for base, group in groupby(paths, posixpath.dirname)]
         return _renamed(_union(self.spark, parts), {folder_name(name): name for name in folders})
 
 
 class SnapshotFiles:
-    """Snapshots that another program wrote, each a CSV file or a folder of them. Columns are matched by name."""
+    """Snapshots from another program, each a CSV file or a folder of them. Each file has its own column order."""
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, Location]):
         self.spark = spark
         self.locations = dict(locations)
 
+    @cached_property
+    def _layouts(self) -> dict[str, dict[tuple[str, ...], list[str]]]:
+        """For each snapshot, the paths of its non-empty files by their header."""
+        layouts = {name: {} for name in self.locations}
+        for name, location in self.locations.items():
+            for file in _files(location):
+                if header := tuple(_header(file)):
+                    layouts[name].setdefault(header, []).append(file.path)
+        return layouts
+
     def headers(self) -> dict[str, list[str]]:
-        return {name: _first_header(location) for name, location in self.locations.items()}
+        return {
+            name: [column for column in next(iter(headers), ()) if all(column in header for header in headers)]
+            for name, headers in self._layouts.items()
+        }
 
     def read(self) -> DataFrame:
-        return _union(self.spark, [self._read_one(name, header) for name, header in self.headers().items() if header])
+        return _union(self.spark, [self._read_snapshot(name) for name, layouts in self._layouts.items() if layouts])
 
-    def _read_one(self, name: str, header: list[str]) -> DataFrame:
+    def _read_snapshot(self, name: str) -> DataFrame:
+        rows = _union(self.spark, [self._read_files(*layout) for layout in self._layouts[name].items()])
+        # These files carry no record numbers. This one has gaps, but it tells rows apart as training requires.
+        return rows.select(F.monotonically_increasing_id().alias("record_no"), "*", F.lit(name).alias("snapshot_name"))
+
+    def _read_files(self, header: Sequence[str], paths: list[str]) -> DataFrame:
         schema = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(header))])
-        rows = self.spark.read.schema(schema).options(**_READING).csv(self.locations[name].path)
         cells = (
             f"{f'cell_{header.index(column)}' if column in header else 'string(NULL)'} AS `{column}`"
             for column in (*SOURCE_COLUMNS, "timestamp")
         )
-        # These files carry no record numbers. This one has gaps, but it tells rows apart as training requires.
-        numbered = rows.selectExpr("monotonically_increasing_id() AS record_no", *cells)
-        return numbered.withColumn("snapshot_name", F.lit(name))
+        return self.spark.read.schema(schema).options(**_READING).csv(paths).selectExpr(*cells)
 
 
 def open_snapshots(spark: SparkSession, folder: str) -> Snapshots:
@@ -120,9 +147,19 @@ def _renamed(snapshots: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return snapshots.replace(changes, subset="snapshot_name") if changes else snapshots
 
 
-def _first_header(location: Location) -> list[str]:
+def _files(location: Location) -> Iterator[Location]:
     if location.is_folder():
-        files = [child for child in location.children() if not child.startswith(("_", "."))]
-        return _first_header(location / files[0]) if files else []
-    lines = location.read_bytes(_HEADER_BYTES).decode("utf-8-sig", "replace").splitlines()
-    return next(csv.reader(lines), [])
+        for child in location.children():
+            if not child.startswith(("_", ".")):
+                yield from _files(location / child)
+    elif location.exists():
+        yield location
+
+
+def _header(file: Location, limit: int = _FIRST_READ_BYTES) -> list[str]:
+    """The first record of a file, however long it is."""
+    start = file.read_bytes(limit)
+    text = start.decode("utf-8-sig", "replace")
+    if len(start) == limit and not _ENDED_RECORD.match(text):
+        return _header(file, 4 * limit)
+    return next(filter(None, csv.reader(io.StringIO(text, newline=""))), [])
