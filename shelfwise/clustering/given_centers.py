@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.clustering.kmeans import MAX_ITERATIONS, with_nearest
+from shelfwise.clustering.small_sets import TOLERANCE
 from shelfwise.functions.columns import array_literal
 from shelfwise.functions.geometry import mean_point, score_columns
 
@@ -16,9 +17,6 @@ Centers = Sequence[Sequence[float]]
 # Three kinds of listing in standard scores and feature order: much reviewed, marked down and disliked, and dear.
 STARTING_CENTERS: Centers = ((0.0, 0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 1.0, -2.0, 0.0), (3.0, 3.0, -1.0, 0.0, 0.0))
 
-# Iterating stops once no centre moves farther than this.
-TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Move:

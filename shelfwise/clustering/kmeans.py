@@ -4,32 +4,26 @@ Spark ML fits one model at a time and its result depends on how the rows are par
 candidate cluster counts each need many models, and a rerun should give the same ones.
 
 Starting centres come from a lightweight coreset of each group (Bachem, Lucic and Krause, KDD 2018): a weighted
-sample of bounded size that favours outlying points. They are close to final, so Lloyd's iterations over all rows
-then converge in one or two scans instead of twenty. Only coresets and partial sums are shuffled, whatever the size
-of a group.
+sample of bounded size that favours outlying points. Lloyd's iterations then run over all rows of a group of any size
+until no centre moves farther than ``TOLERANCE``. Only coresets and partial sums are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.clustering import small_sets
 from shelfwise.clustering.scaling import standardize
+from shelfwise.clustering.small_sets import CORESET_SIZE, TOLERANCE
 from shelfwise.functions import geometry
 from shelfwise.functions.columns import uniform_draw
+from shelfwise.operators.caching import cached
 from shelfwise.operators.lookup import Lookup
 
 CLUSTER_COUNT = 3
 SEED = 42
 MAX_ITERATIONS = 20
-CORESET_SIZE = 4_096
-
-# A group's fit is finished once moving its centres lowers its cost by no more than this share.
-MIN_GAIN = 1e-3
-
-# A gain per row below this is rounding error.
-_NOISE = 1e-12
 
 
 def with_nearest(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
@@ -79,65 +73,64 @@ class KMeans:
         self._wanted = k_column or str(k)
         self._scores = geometry.score_columns(features)
 
-    def fit(self, points: DataFrame) -> Lookup:
-        """The ``centers`` of every group that has points."""
-        models = self._evaluate(self._fit_coresets(points))
-        for _ in range(self.max_iterations):
-            if models.any("too_few"):
-                split = self._split_widest_cluster(self._nearest(points, models, "too_few"))
-                models = self._evaluate(split.unionByName(models.table.where("NOT too_few")))
-            if not models.any("moving"):
-                break
-            moved = self._move_centers(self._nearest(points, models, "moving"))
-            models = self._evaluate(moved.unionByName(models.table.where("NOT moving")))
+    def fit(self, points: DataFrame, many_groups: bool = False) -> Lookup:
+        """The ``centers`` of every group that has points. ``many_groups`` says that they may not fit a broadcast."""
+        with cached(points.select(*self.keys, self.id_column, "training_rows", *self._scores)) as narrow:
+            models = Lookup(self._fit_coresets(narrow), self.keys, "group_rows", many_groups)
+            for _ in range(self.max_iterations):
+                if models.any("too_few"):
+                    models = self._step(self._split_widest_cluster, narrow, models, "too_few")
+                if not models.any("moving"):
+                    break
+                models = self._step(self._move_centers, narrow, models, "moving")
         return models
 
     def assign(self, points: DataFrame, models: Lookup) -> DataFrame:
         """The points with their group's ``centers``, the ``cluster_id`` and the ``squared_distance``."""
         return self._nearest(points, models).drop("group_rows", "moving", "too_few")
 
-    def _evaluate(self, models: DataFrame) -> Lookup:
-        return Lookup(models, self.keys, size_column="group_rows")
+    def _step(self, step: Callable[[DataFrame], DataFrame], points: DataFrame, models: Lookup, flag: str) -> Lookup:
+        """The models after one more scan over the points of the flagged groups."""
+        stepped = step(self._nearest(points, models, flag)).unionByName(models.table.where(f"NOT {flag}"))
+        return Lookup(stepped, self.keys, "group_rows", may_be_large=not models.is_small)
 
     def _nearest(self, points: DataFrame, models: Lookup, only: str | None = None) -> DataFrame:
         return with_nearest(models.attach(points, only), self.features, self.k)
 
     def _fit_coresets(self, points: DataFrame) -> DataFrame:
-        """Starting centres. A group no larger than a coreset is taken whole, and its centres are already final."""
-        # In standard scores the squared norms of a group add up to at most its rows times the dimensions, so the
-        # chances add up to at most CORESET_SIZE.
-        importance = f"(1 + ({geometry.squared_norm(self.features)}) / {len(self.features)}) / (2 * training_rows)"
-        chance = f"IF(training_rows <= {CORESET_SIZE}, 1D, least(1D, {CORESET_SIZE} * nanvl({importance}, 0D)))"
-        drawn = points.withColumns({"_chance": F.expr(chance), "_draw": uniform_draw(self.id_column, self.seed)})
-        entry = f"struct(_draw, array(1 / _chance, {', '.join(f'nanvl({z}, 0D)' for z in self._scores)}) AS point)"
+        """Starting centres, from the same coreset that ``small_sets`` draws from a set with these ids."""
+        importance = f"nanvl((1 + {geometry.squared_norm(self.features)}) / (2 * training_rows), 0D)"
+        chance = f"IF(training_rows <= {CORESET_SIZE}, 1D, least(1D, {CORESET_SIZE} * {importance}))"
+        point = f"array(1 / _chance, {', '.join(f'nanvl({z}, 0D)' for z in self._scores)})"
         coresets = (
-            drawn.where("_draw < _chance")
+            points.withColumn("_chance", F.expr(chance))
+            .where(uniform_draw(self.id_column, self.seed) < F.col("_chance"))
             .groupBy(*self.keys)
             .agg(
-                F.expr(f"sort_array(collect_list({entry})).point AS coreset"),
+                F.expr(f"sort_array(collect_list(struct({self.id_column}, {point} AS point))).point AS coreset"),
                 F.expr("max(training_rows) AS group_rows"),
             )
             .where("group_rows > 0")
         )
         centers = small_sets.weighted_centers(F.col("coreset"), F.expr(self._wanted), self.seed, self.max_iterations)
         return coresets.select(*self.keys, "group_rows", centers.alias("centers")).selectExpr(
-            "*", f"group_rows > {CORESET_SIZE} AS moving", f"moving AND size(centers) < {self._wanted} AS too_few"
+            "*", "true AS moving", f"size(centers) < {self._wanted} AS too_few"
         )
 
     def _move_centers(self, assigned: DataFrame) -> DataFrame:
         """One of Lloyd's iterations: every centre moves to the mean of its rows. One without rows is given up."""
-        clusters = assigned.groupBy(*self.keys, "cluster_id").agg(
+        # Grouping by the old coordinates carries them along without leaving the hash aggregate.
+        old = {f"old_{score}": F.expr(f"centers[cluster_id][{index}]") for index, score in enumerate(self._scores)}
+        by_cluster = assigned.withColumns(old).groupBy(*self.keys, "cluster_id", *old)
+        clusters = by_cluster.agg(
             F.expr(f"{geometry.mean_point(self.features)} AS center"),
             F.expr("count(*) AS row_count"),
-            F.expr("sum(squared_distance) AS cost_before"),
-            F.expr(f"sum({geometry.squared_norm(self.features)}) AS squares"),
+            F.expr(f"sqrt({' + '.join(f'pow(avg({score}) - old_{score}, 2D)' for score in self._scores)}) AS shift"),
         )
-        cost_after = "squares - row_count * aggregate(center, 0D, (total, z) -> total + z * z)"
-        enough = f"greatest({MIN_GAIN}D * sum(cost_before), {_NOISE}D * sum(row_count))"
         groups = clusters.groupBy(*self.keys).agg(
             F.expr("sum(row_count) AS group_rows"),
             F.expr("sort_array(collect_list(center)) AS centers"),
-            F.expr(f"sum(cost_before) - sum({cost_after}) > {enough} AS moving"),
+            F.expr(f"max(shift) > {TOLERANCE}D AS moving"),
             F.expr(f"count(*) < {self._wanted} AS too_few"),
         )
         return groups.where("group_rows > 0")
@@ -178,4 +171,9 @@ def cluster(
     """Standardise the complete rows, fit k-means to each group of ``keys`` and add every row's ``cluster_id``."""
     points = standardize(rows, features, keys)
     estimator = KMeans(features, id_column, keys, k, seed)
-    return estimator.assign(points, estimator.fit(points)).select(*rows.columns, "cluster_id")
+    return estimator.assign(points, estimator.fit(points, many_groups=bool(keys))).select(*rows.columns, "cluster_id")
+
+
+def cluster_ids(points: Column, k: int = CLUSTER_COUNT, seed: int = SEED) -> Column:
+    """What ``cluster`` gives rows with the int ids 1, 2, ..., for points that one ``array<array<double>>`` holds."""
+    return small_sets.cluster_ids(points, k, seed, MAX_ITERATIONS, CORESET_SIZE)

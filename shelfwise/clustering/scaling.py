@@ -4,6 +4,7 @@ import logging
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def complete_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.where(is_complete(features))
 
 
-def fit_scalers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> Lookup:
+def fit_scalers(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), many_groups: bool = False
+) -> Lookup:
     """Per group of complete rows: ``training_rows`` and the arrays ``scale_mean`` and ``scale_deviation``.
 
     The deviation is the sample deviation, and exactly 0 for a constant feature or a single row.
@@ -38,22 +41,25 @@ def fit_scalers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
         F.expr(f"array({', '.join(map(exact_mean, features))}) AS scale_mean"),
         F.expr(f"array({', '.join(map(exact_deviation, features))}) AS scale_deviation"),
     )
-    return Lookup(parameters, keys, size_column="training_rows")
+    return Lookup(parameters, keys, size_column="training_rows", may_be_large=many_groups)
 
 
 def with_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the ``scale_mean`` and ``scale_deviation`` columns of the rows into ``z_<feature>`` columns."""
-    scores = (
-        f"coalesce(try_divide({name} - get(scale_mean, {index}), get(scale_deviation, {index})), 0D) AS z_{name}"
-        for index, name in enumerate(features)
-    )
-    return rows.selectExpr("* EXCEPT (scale_mean, scale_deviation)", *scores)
+
+    def score(index: int, name: str) -> str:
+        mean, deviation = f"get(scale_mean, {index})", f"get(scale_deviation, {index})"
+        # The difference of two huge values of opposite signs is finite only in halves.
+        unit = f"IF({deviation} > 1D, 0.5D, 1D)"
+        return f"coalesce(try_divide({name} * {unit} - {mean} * {unit}, {deviation} * {unit}), 0D) AS z_{name}"
+
+    return rows.selectExpr("* EXCEPT (scale_mean, scale_deviation)", *starmap(score, enumerate(features)))
 
 
 def standardize(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The complete rows with their standard scores, and the size of their group as ``training_rows``."""
     complete = complete_rows(rows, features)
-    scalers = fit_scalers(complete, features, keys)
+    scalers = fit_scalers(complete, features, keys, many_groups=bool(keys))
     points = with_scores(scalers.attach(complete), features)
     # Points are scanned many times, so a shuffle that went into them is not left in their lineage.
     return points if scalers.is_small else materialize(points)

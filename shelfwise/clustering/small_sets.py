@@ -1,11 +1,14 @@
 """K-means for many small point sets at once, each held in one array cell.
 
 A Spark job per set would spend all its time on scheduling. Here an Arrow batch of sets is laid end to end and
-fitted by the same few numpy operations. No set's result depends on the others in its batch.
+fitted by the same few numpy operations. No set's result depends on the others in its batch, and each goes through the
+steps of ``kmeans.KMeans``, so it gets the same clusters as it would as a table.
 """
 
+import math
 import sys
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +17,18 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import uniform_draw
+
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Iterating over all points stops once no centre moves farther than this.
+TOLERANCE = 1e-4
+
+# A set of up to this size is its own coreset. In standard scores the squared norms of a larger one add up to at most
+# its size times the dimensions, so its coreset has at most about CORESET_SIZE * (1 + dimensions) / 2 points.
+CORESET_SIZE = 4_096
+
 # Several seedings each get a few iterations, and only the cheapest gets the rest.
 _SEEDINGS = 4
 _TRIAL_ITERATIONS = 3
@@ -24,6 +36,8 @@ _TRIAL_ITERATIONS = 3
 # Sets are fitted in runs of about this many points, which stay in the processor's cache.
 _RUN_POINTS = 16_384
 
+_ROUNDING = 1e-9
+
 
 class PointSets:
     """Non-empty sets of weighted points: ``coordinates`` has one row per dimension and one column per point."""
@@ -146,26 +160,87 @@ def fit_sets(sets: PointSets, k: np.ndarray, seed: int, max_iterations: int) ->
     return np.take_along_axis(centers, order[:, None], axis=0)
 
 
+def _coresets(sets: PointSets, draws: np.ndarray, coreset_size: int) -> PointSets:
+    """``draws`` holds a uniform number for every point of the sets that are larger than ``coreset_size``."""
+    sizes = sets.spread(sets.sizes)
+    sampled = sizes > coreset_size
+    importance = (1 + np.square(sets.coordinates).sum(axis=0)) / (2 * sizes)
+    chances = np.where(sampled, np.minimum(1, coreset_size * importance), 1)
+    taken = ~sampled
+    taken[sampled] = draws < chances[sampled]
+    return PointSets(sets.coordinates[:, taken], 1 / chances[taken], sets.total(taken.astype(np.intp)))
+
+
+def _labels(points: np.ndarray, centers: list[list[float]]) -> np.ndarray:
+    return np.argmin([np.square(points - center).sum(axis=1) for center in centers], axis=0)
+
+
+def _clusters(points: np.ndarray, centers: list[list[float]]) -> list[tuple[list[float], np.ndarray]]:
+    """The centres that attract any of one set's points, each with those points."""
+    labels = _labels(points, centers)
+    return [(centers[label], points[labels == label]) for label in np.unique(labels)]
+
+
+def _split_widest_cluster(points: np.ndarray, centers: list[list[float]]) -> tuple[list[list[float]], bool]:
+    clusters, divisible = _clusters(points, centers), []
+    for center, members in clusters:
+        lowest, highest = members[np.lexsort(members.T[::-1])[[0, -1]]].tolist()
+        if lowest != highest:
+            divisible.append((np.square(members - center).sum(), center, [lowest, highest]))
+    _, widest, ends = max(divisible, default=(0, None, []))
+    return sorted([center for center, _ in clusters if center != widest] + ends), bool(divisible)
+
+
+def _converge(points: np.ndarray, centers: list[list[float]], k: int, max_iterations: int) -> list[list[float]]:
+    """Lloyd's iterations over all points of one set."""
+    moving = True
+    for _ in range(max_iterations):
+        if len(centers) < k:
+            centers, moving = _split_widest_cluster(points, centers)
+        if not moving:
+            break
+        moves = [(old, members.mean(axis=0).tolist()) for old, members in _clusters(points, centers)]
+        centers, moving = sorted(new for _, new in moves), max(starmap(math.dist, moves)) > TOLERANCE
+    return centers
+
+
+def label_points(
+    sets: PointSets, draws: np.ndarray, k: int, seed: int, max_iterations: int, coreset_size: int = CORESET_SIZE
+) -> np.ndarray:
+    """Fit standardised sets from the centres of their coresets, and give every point's cluster."""
+    centers = fit_sets(_coresets(sets, draws, coreset_size), np.full(len(sets.sizes), k), seed, max_iterations)
+    labels, _ = sets.nearest(centers)
+    # The starting centres of nearly every small set are the means of their points, and iterating would change nothing.
+    gaps = sets.coordinates - centers[labels, :, sets.owner].T
+    drift = sum(np.abs(sets.cluster_sums(labels, gap, k)) for gap in gaps).max(axis=0)
+    for place in np.flatnonzero((drift > _ROUNDING) | (sets.sizes > coreset_size)):
+        own = slice(sets.starts[place], sets.starts[place] + sets.sizes[place])
+        points, start = sets.coordinates[:, own].T, centers[:, :, place]
+        labels[own] = _labels(points, _converge(points, start[np.isfinite(start[:, 0])].tolist(), k, max_iterations))
+    return labels
+
+
 def _matrix(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = pc.list_value_length(sets).to_numpy().astype(np.intp)
     return sets.flatten().flatten().to_numpy(zero_copy_only=False).reshape(sizes.sum(), -1).T, sizes
 
 
-def cluster_ids(points: Column, k: int, seed: int, max_iterations: int) -> Column:
+def cluster_ids(points: Column, k: int, seed: int, max_iterations: int, coreset_size: int = CORESET_SIZE) -> Column:
     """Standardise and cluster the ``array<array<double>>`` of each row; null for a null or empty array."""
 
     @F.arrow_udf("array<int>")
-    def cluster_each_set(batch: pa.Array) -> pa.Array:
+    def cluster_each_set(batch: pa.Array, draws: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
         labels = np.zeros(0, dtype=np.int32)
         if lengths.any():
             coordinates, sizes = _matrix(batch.filter(lengths > 0))
             sets = PointSets(coordinates, np.ones(sizes.sum()), sizes).standardized()
-            labels, _ = sets.nearest(fit_sets(sets, np.full(len(sizes), k), seed, max_iterations))
+            labels = label_points(sets, draws.flatten().to_numpy(), k, seed, max_iterations, coreset_size)
         offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(labels, pa.int32()), mask=pa.array(lengths == 0))
 
-    return cluster_each_set(points)
+    draws = F.transform(points, lambda _, place: uniform_draw(place + 1, seed))
+    return cluster_each_set(points, F.when(F.size(points) > coreset_size, draws))
 
 
 def weighted_centers(weighted_points: Column, k: Column, seed: int, max_iterations: int) -> Column:

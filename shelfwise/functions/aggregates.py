@@ -1,15 +1,32 @@
-"""Means and deviations, as SQL text, that are exact for a constant column.
+"""Means and deviations, as SQL text, that hold for all finite values and are exact for a constant column.
 
 Summing leaves a rounding error. A constant feature that is filled with a mean that is off by one bit starts to
 vary, and scaling then magnifies that bit to a whole standard deviation.
+
+Squares overflow beyond 1e154 and vanish below 1e-162. So the same pass also takes the moments in a far larger and a
+far smaller unit, and the column's largest magnitude picks one. The units are powers of two, which rounds nothing.
 """
 
+import sys
+
+_UNIT = f"{2.0**600}D"
+_LARGE, _SMALL = "1e120D", "1e-120D"
+
+
+def _magnitude(column: str) -> str:
+    return f"greatest(max({column}), -min({column}))"
+
 
 def exact_mean(column: str) -> str:
     """SQL for the mean of a column."""
-    return f"IF(min({column}) = max({column}), min({column}), avg({column}))"
+    return f"""CASE WHEN min({column}) = max({column}) THEN min({column})
+        WHEN {_magnitude(column)} > {_LARGE} THEN avg({column} / {_UNIT}) * {_UNIT}
+        ELSE avg({column}) END"""
 
 
-def exact_deviation(column: str) -> str:
-    """SQL for the sample standard deviation of a column, which is 0 for a single value."""
-    return f"IF(min({column}) = max({column}), 0D, stddev_samp({column}))"
+def exact_deviation(column: str, function: str = "stddev_samp") -> str:
+    """SQL for the standard deviation of a column, which is 0 for a single value and never infinite."""
+    return f"""CASE WHEN min({column}) = max({column}) THEN 0D
+        WHEN {_magnitude(column)} > {_LARGE} THEN least({function}({column} / {_UNIT}) * {_UNIT}, {sys.float_info.max}D)
+        WHEN {_magnitude(column)} < {_SMALL} THEN {function}({column} * {_UNIT}) / {_UNIT}
+        ELSE {function}({column}) END"""

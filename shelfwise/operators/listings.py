@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.aggregates import exact_mean
 from shelfwise.functions.numbers import clean_feature, clean_numeric_feature, parse_source_feature
 from shelfwise.functions.segments import LABEL_COLUMNS, label_rows, labels
 from shelfwise.schema import FEATURES, require_columns
@@ -19,7 +20,7 @@ def clean(listings: DataFrame) -> DataFrame:
 
 def feature_averages() -> list[Column]:
     """The aggregates ``avg_<feature>``."""
-    return [F.avg(feature).alias(f"avg_{feature}") for feature in FEATURES]
+    return [F.expr(exact_mean(feature)).alias(f"avg_{feature}") for feature in FEATURES]
 
 
 def audit_defaults(listings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Per-group figures, such as means or centres, that are computed once and then attached to the rows of their group."""
 
+import copy
 import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
@@ -32,6 +33,10 @@ def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def _fits_broadcast(rows: int, size: int) -> bool:
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 class Lookup:
     """A table with one row per combination of ``keys``, evaluated when the lookup is built.
 
@@ -41,18 +46,29 @@ class Lookup:
     * up to ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` it is broadcast;
     * beyond that it is stored in the shared folder and joined by a shuffle. If ``size_column`` says how many rows
       each group has, the heavy groups are still broadcast, so that none of them lands in a single task.
+
+    A table is first tried as a small one. One that ``may_be_large`` is written instead, so that its plan runs once, and
+    is read back only if what was written is small.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str] = (), size_column: str | None = None):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str] = (), size_column: str | None = None, may_be_large: bool = False
+    ):
         self.keys = tuple(keys)
         self.size_column = size_column
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            self._local: pa.Table | None = head
-            self.table = table.sparkSession.createDataFrame(head, table.schema)
+        head = None if may_be_large else table.limit(BROADCAST_ROWS + 1).toArrow()
+        if head is not None and _fits_broadcast(head.num_rows, head.nbytes):
+            self._hold(table, head)
         else:
-            self._local = None
-            self.table = materialize(table)
+            self._hold_stored(materialize(table))
+
+    def _hold(self, table: DataFrame, local: pa.Table | None) -> None:
+        self._local = local
+        self.table = table if local is None else table.sparkSession.createDataFrame(local, table.schema)
+
+    def _hold_stored(self, stored: DataFrame) -> None:
+        size = stored.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+        self._hold(stored, stored.toArrow() if _fits_broadcast(*size) else None)
 
     @property
     def is_small(self) -> bool:
@@ -77,7 +93,9 @@ class Lookup:
         if only and self.is_small:
             return self.attach(rows).where(only)
         if only:
-            return Lookup(self.table.where(only), self.keys, self.size_column).attach(rows)
+            chosen = copy.copy(self)
+            chosen._hold_stored(self.table.where(only))
+            return chosen.attach(rows)
         if not self.is_small:
             return self._attach_stored(rows)
         if self._local.num_rows <= CONSTANT_ROWS or not self.keys:

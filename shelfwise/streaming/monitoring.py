@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.aggregates import exact_mean
+from shelfwise.functions.aggregates import exact_deviation, exact_mean
 from shelfwise.functions.segments import RULE_FEATURES, labels
 from shelfwise.functions.times import utc_date
 from shelfwise.operators.listings import count_segments
@@ -108,7 +108,7 @@ class DailySegmentCounts(DeduplicatingJob):
 
 
 class RunningScaler(DeduplicatingJob):
-    """Keeps each feature's count, mean and sum of squared deviations, merged batch by batch (Chan et al., 1979)."""
+    """Keeps each feature's count, mean and population deviation, merged batch by batch (Chan et al., 1979)."""
 
     fields = FEATURES
 
@@ -116,13 +116,18 @@ class RunningScaler(DeduplicatingJob):
         return super().initial_state() | {"moments": {name: [0, 0.0, 0.0] for name in FEATURES}}
 
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        moments = (f"struct(count({name}), {exact_mean(name)}, var_pop({name}) * count({name}))" for name in FEATURES)
-        for name, (added, added_mean, added_squares) in zip(FEATURES, fresh.selectExpr(*moments).first()):
+        moments = (
+            f"struct(count({name}), {exact_mean(name)}, {exact_deviation(name, 'stddev_pop')})" for name in FEATURES
+        )
+        for name, (added, added_mean, added_deviation) in zip(FEATURES, fresh.selectExpr(*moments).first()):
             if added:
-                count, mean, squares = self.state["moments"][name]
-                shift, share = added_mean - mean, added / (count + added)
-                merged_squares = squares + added_squares + count * share * shift * shift
-                self.state["moments"][name] = [count + added, mean + shift * share, merged_squares]
+                count, mean, deviation = self.state["moments"][name]
+                old, new = count / (count + added), added / (count + added)
+                # Nothing is squared, and values are weighted before they are subtracted, so no step can overflow.
+                between = math.sqrt(old * new) * added_mean - math.sqrt(old * new) * mean
+                merged = math.hypot(math.sqrt(old) * deviation, math.sqrt(new) * added_deviation, between)
+                merged_mean = mean if mean == added_mean else old * mean + new * added_mean
+                self.state["moments"][name] = [count + added, merged_mean, merged]
 
     def figures(self) -> DataFrame:
         """Per feature: present and missing values, and the mean and sample deviation of the present ones."""
@@ -132,9 +137,9 @@ class RunningScaler(DeduplicatingJob):
                 "present_count": count,
                 "missing_count": self.state["accepted"] - count,
                 "scale_mean": mean if count else None,
-                "scale_deviation": math.sqrt(squares / max(count - 1, 1)) if count else None,
+                "scale_deviation": deviation * math.sqrt(count / max(count - 1, 1)) if count else None,
             }
-            for name, (count, mean, squares) in self.state["moments"].items()
+            for name, (count, mean, deviation) in self.state["moments"].items()
         )
         schema = "feature string, present_count bigint, missing_count bigint, scale_mean double, scale_deviation double"
         return local_table(self.spark, records, schema)

@@ -1,5 +1,7 @@
 """K-means fits against brute force, on ordinary data and on shapes that defeat a careless fit."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.clustering import given_centers, kmeans, scaling, small_sets
 from shelfwise.clustering.given_centers import STARTING_CENTERS
+from shelfwise.functions import geometry
 from shelfwise.functions.segments import DISCOUNT, PRICE_RATING, RATING_COUNT
 from shelfwise.operators import lookup
 from shelfwise.queries import catalog
@@ -90,6 +93,55 @@ def test_hard_shapes_are_fitted_side_by_side(spark):
         assert_good_clustering(scores(group[["x", "y"]].to_numpy()), group["cluster_id"])
 
 
+def check_convergence(rows, features, keys, monkeypatch):
+    """Every centre is the mean of its rows, unless its group was still moving after the last round."""
+    rounds, move = [], kmeans.KMeans._move_centers
+    monkeypatch.setattr(kmeans.KMeans, "_move_centers", lambda *arguments: rounds.append(1) or move(*arguments))
+    points, estimator = scaling.standardize(rows, features, keys), kmeans.KMeans(features, "row_id", keys)
+    models = estimator.fit(points)
+    assert len(rounds) == kmeans.MAX_ITERATIONS or not models.any("moving")
+    settled = kmeans.with_nearest(models.attach(points, only="NOT moving"), features, 3)
+    means = settled.groupBy(*keys, F.expr("centers[cluster_id]")).agg(F.expr(geometry.mean_point(features))).collect()
+    assert means and all(math.dist(center, mean) < 1e-3 for *_, center, mean in means)
+
+
+@pytest.mark.parametrize("features", [FEATURES, DISCOUNT.features], ids=len)
+def test_a_fit_of_the_catalog_converges_over_all_rows(spark, large_dir, features, monkeypatch):
+    check_convergence(read_table(spark, large_dir, "feature_rows"), features, [], monkeypatch)
+
+
+def test_groups_on_both_sides_of_the_coreset_size_converge_alike(spark, monkeypatch):
+    points = pd.DataFrame(np.random.default_rng(6).lognormal(size=(kmeans.CORESET_SIZE + 1, 2)), columns=["x", "y"])
+    groups = pd.concat(points[:size].assign(size=size) for size in (len(points) - 1, len(points)))
+    check_convergence(spark.createDataFrame(groups.reset_index(names="row_id")), ["x", "y"], ["size"], monkeypatch)
+
+
+def test_a_set_in_one_cell_gets_the_clusters_that_it_gets_as_a_table(spark):
+    rng = np.random.default_rng(8)
+    shapes = [points[:: 1 + len(points) // 9_000] for points in hard_shapes().values()]
+    shapes += [rng.lognormal(size=(size, 2)) for size in (2, 5, 200, 200, 4_096, 4_097)]
+    shapes.append(np.vstack([np.repeat([[1.0, 1.0], [9.0, 2.0]], 30_000, axis=0), [[1.001, 1.0]]]))
+    records = ({"shape": number, "points": points.tolist()} for number, points in enumerate(shapes))
+    cells = lookup.local_table(spark, records, "shape int, points array<array<double>>")
+    rows = cells.select("shape", F.posexplode("points")).selectExpr("shape", "pos + 1 AS id", "col[0] x", "col[1] y")
+    as_table = kmeans.cluster(rows, ["x", "y"], "id", ["shape"]).orderBy("shape", "id").toArrow()["cluster_id"]
+    in_cells = cells.orderBy("shape").select(kmeans.cluster_ids(F.col("points"))).collect()
+    assert as_table.to_pylist() == [label for (labels,) in in_cells for label in labels]
+
+
+def test_the_unit_of_a_feature_does_not_change_its_scores(spark):
+    values, units = np.array([-17.0, -16.0, -15.0, 0.0, 3.0, 17.0]), {"a": 1, "b": 1e160, "c": 1e-170, "d": 1e307}
+    rows = spark.createDataFrame(pd.DataFrame({name: values * unit for name, unit in units.items()}))
+    found = matrix(rows_of(scaling.standardize(rows, list(units)).orderBy("a")), list(units), prefix="z_")
+    np.testing.assert_allclose(found, np.tile(scores(values[:, None]), len(units)))
+
+
+def test_one_huge_value_leaves_three_clusters(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "feature_rows")
+    huge = rows.withColumn("actual_price", F.expr("IF(row_id = -39, 1e200D, actual_price)"))
+    assert kmeans.cluster(huge, FEATURES, "row_id").select("cluster_id").distinct().count() == 3
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark, shop_dir):
     rows = read_table(spark, shop_dir, "feature_rows")
     one, many = (kmeans.cluster(rows.repartition(parts), FEATURES, "row_id") for parts in (1, 7))
@@ -200,8 +252,7 @@ def test_cluster_quantiles_are_within_a_thousandth(spark, data_dir):
 def label_sets(point_sets):
     sizes = np.array([len(points) for points in point_sets])
     sets = small_sets.PointSets(np.vstack(point_sets).T.astype(float), np.ones(sizes.sum()), sizes).standardized()
-    labels, _ = sets.nearest(small_sets.fit_sets(sets, np.full(len(sizes), 3), 42, 20))
-    return np.split(labels, np.cumsum(sizes)[:-1])
+    return np.split(small_sets.label_points(sets, np.zeros(0), 3, 42, 20), np.cumsum(sizes)[:-1])
 
 
 coordinates = st.integers(0, 3) | st.integers(-(10**6), 10**6)
