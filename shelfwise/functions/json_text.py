@@ -3,6 +3,9 @@
 ``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``. Here the text is set into an envelope,
 ``{"<opening>": <text>, "<closing>": null}``, which has exactly those two keys only if the text is exactly one
 value. The keys are random, so that no text can close the envelope early and bring its own.
+
+The parser has limits that no option lifts. It refuses member names of over 50,000 characters, skips but cannot copy
+values that nest over 1,000 deep, and rewrites the numbers that it copies. The few texts concerned are read again.
 """
 
 import secrets
@@ -15,7 +18,7 @@ from shelfwise.functions.columns import evaluated_once
 
 STRING_TAG = "s"
 
-_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+_OPENING, _CLOSING, _NUMBER_MARK, _LONG_NAME = (secrets.token_hex(8) for _ in range(4))
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -26,24 +29,97 @@ _OPTIONS = {
     "maxNestingDepth": _UNLIMITED,
 }
 
+# A shorter text cannot exceed any limit of the parser.
+_ALWAYS_READABLE_BYTES = 2_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,20000}+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_ALL_BUT_NAMES = rf'[^"]++|{_STRING}(?!\s*+:)'
+_REWRITTEN_NUMBER = r'^(?:0|"-?Infinity"|-?\d+\.\d+(?:E-?\d+)?)$'
+
 
 def object_type(names: Sequence[str], member_type: str = "string") -> str:
     """The type that reads the named members of an object, null if absent, and skips the others."""
     return f"struct<{', '.join(f'`{name}`: {member_type}' for name in names)}>"
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add column ``name``: the value of ``text``, or null unless it is exactly one JSON value of the given type.
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _enveloped(text: str, data_type: str) -> str:
+    envelope = f"""concat('{{"members":{{"{_OPENING}":', {text}, ',"{_CLOSING}":null}}}}')"""
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _OPTIONS.items())
+    return f"from_json({envelope}, 'members map<string, {data_type}>, corrupt string', map({options}))"
+
+
+def _content(envelope: str) -> str:
+    intact = f"{envelope}.corrupt IS NULL AND map_keys({envelope}.members) = array('{_OPENING}', '{_CLOSING}')"
+    return f"IF({intact}, {envelope}.members['{_OPENING}'], NULL)"
+
+
+def parsed(text: str, data_type: str) -> str:
+    """SQL for the value of the SQL expression ``text``, null unless that is exactly one JSON value of the given type.
 
     Wherever the type has a string, a JSON string gives its content and any other value its compact JSON text. A
     map keeps all members in written order, repeated names included.
     """
-    envelope = F.concat(F.lit(f'{{"members":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
-    parsed = F.from_json(envelope, f"members map<string, {data_type}>, corrupt string", _OPTIONS)
-    intact = f"_envelope.corrupt IS NULL AND map_keys(_envelope.members) = array('{_OPENING}', '{_CLOSING}')"
-    return rows.select("*", evaluated_once(parsed).alias("_envelope")).selectExpr(
-        "* EXCEPT (_envelope)", f"IF({intact}, _envelope.members['{_OPENING}'], NULL) AS {name}"
-    )
+    return _let("envelope", _enveloped(text, data_type), _content("envelope"))
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add the ``parsed`` value of a text as column ``name``, computed once however often it is used."""
+    envelope = evaluated_once(F.expr(_enveloped("_text", data_type))).alias("_envelope")
+    enveloped = rows.withColumn("_text", text).select("*", envelope)
+    return enveloped.selectExpr("* EXCEPT (_text, _envelope)", f"{_content('_envelope')} AS {name}")
+
+
+def is_one_value(text: str) -> str:
+    """SQL for whether a text is exactly one JSON value, at any depth. Nothing else is valid in both these places."""
+    as_member, as_element = (f"""concat('{{"":{left}', {text}, '{right}}}')""" for left, right in (("", ""), "[]"))
+    return f"{parsed(as_member, object_type(()))} IS NOT NULL AND {parsed(as_element, object_type(()))} IS NOT NULL"
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """Whether a text that could not be parsed may be valid all the same."""
+    return F.octet_length(text) > _ALWAYS_READABLE_BYTES
+
+
+def with_short_names(text: Column) -> Column:
+    """The text, no more and no less valid, with a short stand-in for every very long member name."""
+    return F.regexp_replace(text, rf"\G((?:{_ALL_BUT_NAMES}|{_SHORT_STRING})*+){_VALID_STRING}", f'$1"{_LONG_NAME}"')
+
+
+def _members_as_written(text: str, members: Sequence[str]) -> str:
+    """SQL for the members of a valid object: read at once or, if one is too deep to copy, each on its own."""
+    # Numbers pass through the parser inside marked strings.
+    number = rf'\G((?:[^"\d-]++|{_STRING})*+)([-+.\deE]++)'
+    marked = f"""regexp_replace({text}, r'{number}', '$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')"""
+    unmarked = f"""IF(contains(value, '{_LONG_NAME}'), NULL, regexp_replace(value, '"?{_NUMBER_MARK}"?', ''))"""
+
+    def read(member: str) -> str:
+        value = f"IF(at_once IS NULL, {parsed('marked', object_type([member]))}.`{member}`, at_once.`{member}`)"
+        return f"{_let('value', value, unmarked)} AS `{member}`"
+
+    fields = f"struct({', '.join(map(read, members))})"
+    return _let("marked", marked, _let("at_once", parsed("marked", object_type(members)), fields))
+
+
+def with_members(rows: DataFrame, name: str, text: Column, members: Sequence[str], exact: Sequence[str]) -> DataFrame:
+    """Add column ``name``: some members, as strings, of a text that is exactly one JSON object, and else null.
+
+    Which members are wanted does not change which texts count. The ``exact`` ones keep their numbers as they were
+    written. A member that holds something beyond the parser's limits is null and spoils no other.
+    """
+    looks_rewritten = "left({0}, 1) IN ('[', '{{') OR octet_length({0}) < 30 AND {0} RLIKE r'{1}'"
+    rewritten = " OR ".join(looks_rewritten.format(f"_first.`{member}`", _REWRITTEN_NUMBER) for member in exact)
+    in_doubt = F.when(F.isnull("_first"), may_exceed_limits(text)).otherwise(F.expr(rewritten or "false"))
+    reread = f"IF({parsed('again', object_type(()))} IS NULL, NULL, {_members_as_written('again', members)})"
+    settled = F.expr(_let("again", "_again", f"IF(again IS NULL, _first, {reread})"))
+    first = with_parsed(rows, "_first", text, object_type(members))
+    doubted = first.withColumn("_again", F.when(in_doubt, with_short_names(text)))
+    return doubted.select("*", evaluated_once(settled).alias(name)).drop("_first", "_again")
 
 
 def trimmed(text: Column) -> Column:
@@ -59,13 +135,18 @@ def tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_TAG}$1')
 
 
+def initials(tagged: Column) -> Column:
+    """A tagged text in which every member holds just the first character of its value. The value follows unnamed."""
+    return F.regexp_replace(tagged, rf'\G((?:{_ALL_BUT_NAMES})*+{_STRING}\s*+:)(?=\s*+"?+(.))', '$1"$2","":')
+
+
 def tagged_type(value: Column) -> Column:
-    """The JSON type of a value that was parsed from tagged text."""
+    """The JSON type of a value that was parsed from tagged text, or of its first character."""
     return (
-        F.when(value.isNull(), "null")
+        F.when(value.isNull() | (value == "n"), "null")
         .when(value.startswith(STRING_TAG), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
+        .when(value.isin("true", "false", "t", "f"), "boolean")
         .otherwise("number")
     )

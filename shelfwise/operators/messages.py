@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json_text
+from shelfwise.functions.columns import evaluated_once
 from shelfwise.functions.numbers import parse_decimal
 from shelfwise.functions.times import parse_local_time
 from shelfwise.operators.balancing import spread
@@ -33,7 +34,8 @@ def payload_text() -> Column:
 
 
 def _with_payload(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return json_text.with_parsed(messages, "payload", payload_text(), json_text.object_type(fields))
+    texts = [name for name in fields if name not in FEATURES]
+    return json_text.with_members(messages, "payload", payload_text(), fields, exact=texts)
 
 
 def _with_reason(parsed: DataFrame) -> DataFrame:
@@ -44,11 +46,11 @@ def _with_reason(parsed: DataFrame) -> DataFrame:
         F.when(F.isnotnull("payload"), None)
         .when(F.expr("coalesce(length(msg_value), 0) = 0"), "empty")
         .when(text.isNull(), "bad_utf8")
-        .when(F.isnotnull("other") | (text == "null"), "not_object")
+        .when(F.expr(f"other IS NOT NULL AND {json_text.is_one_value('other')}"), "not_object")
         .otherwise("bad_json")
     )
-    judged = json_text.with_parsed(parsed, "other", F.when(may_be_other_json, text), "string")
-    return judged.withColumn("reason", reason).drop("other")
+    other = evaluated_once(F.when(may_be_other_json, json_text.with_short_names(text))).alias("other")
+    return parsed.select("*", other).select("*", evaluated_once(reason).alias("reason")).drop("other")
 
 
 def _unpack_payload(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:

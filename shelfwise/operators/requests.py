@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.clustering import kmeans, small_sets
+from shelfwise.clustering import kmeans
 from shelfwise.functions import json_text
 from shelfwise.functions.columns import evaluated_once
 from shelfwise.functions.numbers import is_finite
@@ -35,7 +35,7 @@ def to_endpoint(requests: DataFrame, rule: Rule) -> DataFrame:
     return requests.where(F.col("endpoint") == rule.name)
 
 
-def _parse_one_by_one(tagged_elements: Column, features: Sequence[str]) -> Column:
+def _parse_mixed_items(tagged_body: str, features: Sequence[str]) -> Column:
     """The features of every element. Booleans count as 1 and 0; any other value but a number gives null."""
     members = {name: json_text.STRING_TAG + name for name in features}
     item_type = json_text.object_type(list(members.values()))
@@ -43,7 +43,9 @@ def _parse_one_by_one(tagged_elements: Column, features: Sequence[str]) -> Colum
     def number(tagged: Column) -> Column:
         return F.when(tagged == "true", 1.0).when(tagged == "false", 0.0).otherwise(tagged.try_cast("double"))
 
-    items = F.transform(tagged_elements, lambda text: F.from_json(F.when(text.startswith("{"), text), item_type))
+    objects, elements = (F.expr(json_text.parsed(tagged_body, f"array<{kind}>")) for kind in (item_type, "string"))
+    one_by_one = F.transform(elements, lambda text: F.from_json(F.when(text.startswith("{"), text), item_type))
+    items = F.coalesce(objects, one_by_one)
     return F.transform(items, lambda item: F.struct(*(number(item[tag]).alias(name) for name, tag in members.items())))
 
 
@@ -53,9 +55,9 @@ def _with_items(requests: DataFrame, body: Column, features: Sequence[str]) -> D
     Most bodies hold nothing but objects with numbers and are read in one go. The others are read a second time.
     """
     plain = json_text.with_parsed(requests, "items", body, f"array<{json_text.object_type(features, 'double')}>")
-    other_body = F.when(F.isnull("items"), json_text.tag_strings(body))
-    mixed = json_text.with_parsed(plain, "elements", other_body, "array<string>")
-    return mixed.withColumn("items", F.coalesce("items", _parse_one_by_one(F.col("elements"), features)))
+    other_body = F.when(F.isnull("items"), json_text.tag_strings(json_text.with_short_names(body)))
+    mixed = plain.select("*", evaluated_once(other_body).alias("other_body"))
+    return mixed.withColumn("items", F.coalesce("items", _parse_mixed_items("other_body", features)))
 
 
 def validate(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -92,7 +94,7 @@ def validate(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def _clustered(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     answerable = F.when(F.col("status") == 200, F.col("points"))
-    cluster_ids = small_sets.cluster_ids(answerable, kmeans.CLUSTER_COUNT, kmeans.SEED, kmeans.MAX_ITERATIONS)
+    cluster_ids = kmeans.cluster_ids(answerable)
     return validate(requests, rules).withColumns({"error": F.expr(_ERROR), "cluster_ids": cluster_ids})
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json_text
-from shelfwise.functions.columns import array_literal
+from shelfwise.functions.columns import array_literal, evaluated_once
 from shelfwise.functions.segments import RULE_FEATURES, labels
 from shelfwise.operators import messages as payloads
 from shelfwise.operators.balancing import spread
@@ -22,7 +22,14 @@ _SKETCH_BITS = 14
 def _member_shapes(messages: DataFrame) -> DataFrame:
     """The distinct lists of top-level ``members``, each a name and a JSON type, and the messages that have them."""
     tagged = json_text.tag_strings(payloads.payload_text())
-    parsed = json_text.with_parsed(spread(messages), "payload", tagged, "map<string, string>")
+    first = json_text.with_parsed(spread(messages), "first", tagged, "map<string, string>")
+    # Of a message beyond the parser's limits, only the expected members can be told.
+    in_doubt = F.isnull("first") & json_text.may_exceed_limits(F.col("msg_value"))
+    again = F.when(in_doubt, json_text.initials(json_text.with_short_names(tagged)))
+    expected = json_text.object_type([json_text.STRING_TAG + name for name in MESSAGE_FIELDS])
+    outline = F.to_variant_object(F.expr(json_text.parsed("again", expected))).cast("map<string, string>")
+    members = F.coalesce("first", F.map_filter(outline, lambda _, initial: initial.isNotNull()))
+    parsed = first.withColumn("again", again).withColumn("payload", evaluated_once(members))
     types = F.transform(F.map_values("payload"), json_text.tagged_type).alias("types")
     shaped = parsed.where("payload IS NOT NULL").select("msg_offset", F.map_keys("payload").alias("names"), types)
     return (

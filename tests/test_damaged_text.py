@@ -8,6 +8,7 @@ from shelfwise.functions.numbers import parse_decimal
 from shelfwise.functions.segments import RULES
 from shelfwise.operators import messages, requests, uploads
 from shelfwise.operators.lookup import local_table
+from shelfwise.operators.topic_reports import audit_fields
 from shelfwise.schema import REQUEST_SCHEMA, TOPIC_SCHEMA, UPLOAD_SCHEMA
 from tests import brute_force
 from tests.awkward_tables import HEADER, mutations
@@ -88,3 +89,48 @@ def test_uploads_whole_and_line_by_line(spark, monkeypatch):
     table = local_table(spark, files, UPLOAD_SCHEMA)
     for split in (uploads.split_uploads(table), uploads.split_upload_lines(uploads.as_lines(table))):
         assert_same_rows(uploads.loaded_records(split).drop("file_name"), expected)
+
+
+DEEP = "[" * 1_500 + "]" * 1_500
+LONG_NAME = json.dumps('é\\"' * 30_000)
+
+
+def topic_of(spark, texts):
+    return local_table(spark, ({"msg_offset": n, "msg_value": t.encode()} for n, t in enumerate(texts)), TOPIC_SCHEMA)
+
+
+def test_valid_json_beyond_the_limits_of_the_parser_is_judged_in_one_way(spark):
+    members = [f'"category": {DEEP}', f"{LONG_NAME}: 1", f'"category": {{{LONG_NAME} : 1}}, "x": {DEEP}']
+    objects = [f'{{"rating": 4, {member}, "user_id": "u"}}' for member in members]
+    invalid = [DEEP[1:], objects[0] + "{}", f'{{{LONG_NAME[:-1]}\\q": 1}}', '1, "a": 2', "1, 2", "1], [2"]
+    reasons = {DEEP: "not_object", f"[{{{LONG_NAME}: 1}}]": "not_object"} | dict.fromkeys(invalid, "bad_json")
+    topic = topic_of(spark, [*objects, *reasons])
+
+    decoded = messages.decode(topic).select("msg_offset", "category", "rating", "user_id").collect()
+    assert sorted(decoded) == [(offset, None, 4, "u") for offset in range(3)]
+    assert sorted(row.msg_offset for row in messages.accepted_offsets(topic).collect()) == [0, 1, 2]
+    assert [row.reason for row in messages.rejected(topic).orderBy("msg_offset").collect()] == list(reasons.values())
+    audit = audit_fields(topic).where("field_name IN ('category', 'user_id')").collect()
+    assert sorted((row.json_type, row.message_count) for row in audit) == [
+        ("absent", 1),
+        ("array", 1),
+        ("object", 1),
+        ("string", 3),
+    ]
+
+
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    values = ["1e400", "-1E+400", "12345678901234567890.123", "1.50", "-0", '[1.0e0,{"2 \\"3":"4.0","5":-0.10},true]']
+    strings = ["1.50", '"Infinity"', "[2 pack] 1.50", "{"]
+    written = [value.replace(",", " ,\n") for value in values] + list(map(json.dumps, strings))
+    topic = topic_of(spark, [f'{{"rating": 45e-1, "category": {value}, "user_id": "7.0"}}' for value in written])
+    decoded = messages.decode(topic).orderBy("msg_offset").select("category", "rating", "user_id").collect()
+    assert decoded == [(text, 4.5, "7.0") for text in values + strings]
+
+
+def test_other_members_of_an_item_do_not_matter_however_deep_or_long_named(spark):
+    extras = [f'"x": {DEEP}', f"{LONG_NAME}: 1"]
+    bodies = [f'[{{{extra}, "discount_percentage": {value}}}]' for value in ("5", "true", '"5"') for extra in extras]
+    posted = ({"request_id": n, "endpoint": "discount", "request_body": body} for n, body in enumerate(bodies))
+    judged = requests.validate(local_table(spark, posted, REQUEST_SCHEMA)).orderBy("request_id")
+    assert [row.reason for row in judged.collect()] == ["ok"] * 4 + ["bad_item"] * 2
