@@ -1,6 +1,6 @@
 """Sharing the parsing of long texts evenly among tasks."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 class SizeSplit:
-    """Parts rows by the length of a text. The large ones are counted on the side while ``small`` is processed."""
+    """Parts rows by a measure of their size. The large ones are counted on the side while ``small`` is processed."""
 
-    def __init__(self, rows: DataFrame, column: str, max_bytes: int):
-        is_large = F.coalesce(F.octet_length(column), F.lit(0)) > max_bytes
+    def __init__(self, rows: DataFrame, size: Column, limit: int):
+        is_large = F.coalesce(size, F.lit(0)) > limit
         self._observation = Observation()
         self.small = rows.observe(self._observation, F.count_if(is_large).alias("large")).where(~is_large)
         self.large = rows.where(is_large)

@@ -21,9 +21,10 @@ WHOLE_FILE_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Loaded:
-    """The usable ``records`` of some exports, and the ``counts`` that ``store_uploads`` returns."""
+    """The usable ``records`` of some exports, what was ``set_aside``, and the ``counts`` of ``store_uploads``."""
 
     records: DataFrame
+    set_aside: DataFrame
     counts: dict[str, int]
 
 
@@ -47,7 +48,7 @@ def store_uploads(
 
     Returns the numbers of ``files`` and ``records`` loaded, and of ``files_set_aside`` and ``records_set_aside``.
     """
-    by_size = SizeSplit(spread(files), "csv_text", WHOLE_FILE_BYTES)
+    by_size = SizeSplit(spread(files), F.octet_length("csv_text"), WHOLE_FILE_BYTES)
     counts = _append(prepare(uploads.split_uploads(by_size.small)), path)
     if by_size.has_large():
         counts.update(_append(prepare(uploads.split_upload_lines(uploads.as_lines(by_size.large))), path))
@@ -63,7 +64,7 @@ def split_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
 
 def _loaded(spark: SparkSession, version: Version) -> Loaded:
     stored = read_parquet_parts(spark, [version.path("table")], uploads.SPLIT_SCHEMA)
-    return Loaded(uploads.loaded_records(stored), version.notes)
+    return Loaded(uploads.loaded_records(stored), uploads.set_aside(stored), version.notes)
 
 
 def load_uploads(files: DataFrame, folder: str) -> Loaded:

@@ -19,8 +19,8 @@ from shelfwise.schema import feature_fields
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.storage import VersionedFolder, publish_table
 
-# The largest request body, about 100,000 items, that is left to a single task.
-WHOLE_REQUEST_BYTES = 4 << 20
+# The largest request that is fitted in a single task. A larger one gets the same fit from many.
+WHOLE_REQUEST_ITEMS = 100_000
 
 SCORED_LISTING_SCHEMA = (
     f"row_no bigint, product_id string, {feature_fields('z')}, cluster_id int, {feature_fields('center')}"
@@ -40,7 +40,8 @@ def _padded(values: Sequence, filler: object = 0.0) -> list:
 def serve_endpoint(posted: DataFrame, rule: Rule, folder: str) -> DataFrame:
     """Answer all requests to one endpoint into the table in ``folder``, invalid ones with status 400 and an error."""
     spark = posted.sparkSession
-    by_size = SizeSplit(spread(requests.to_endpoint(posted, rule)), "request_body", WHOLE_REQUEST_BYTES)
+    opening_braces = F.expr("octet_length(request_body) - octet_length(replace(request_body, '{'))")
+    by_size = SizeSplit(spread(requests.to_endpoint(posted, rule)), opening_braces, WHOLE_REQUEST_ITEMS)
     answers = requests.answer(by_size.small, rule)
     with VersionedFolder(spark, folder).publish() as version:
         answers.write.parquet(version.path("table"))

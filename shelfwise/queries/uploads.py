@@ -26,7 +26,7 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files and records that publishing sets aside, with the reason, so that their senders can fix them."""
-    return uploads.set_aside(uploads.split_uploads(_files(spark, data_dir)))
+    return loading.load_uploads(_files(spark, data_dir), work_folder(spark, "uploads")).set_aside
 
 
 def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,11 +77,20 @@ def test_each_request_is_clustered_on_its_own(spark, data_dir, query, rule):
 
 def test_large_requests_are_spread_over_tasks_and_answered_like_the_others(spark, awkward_dir, tmp_path, monkeypatch):
     posted = read_table(spark, awkward_dir, "segment_requests")
-    errors = serving.serve_endpoint(posted, PRICE_RATING, tmp_path).where("status != 200")
-    monkeypatch.setattr(serving, "WHOLE_REQUEST_BYTES", 100)
+    whole = serving.serve_endpoint(posted, PRICE_RATING, tmp_path)
+    monkeypatch.setattr(serving, "WHOLE_REQUEST_ITEMS", 1)
     stored = serving.serve_endpoint(posted, PRICE_RATING, tmp_path)
     check_items(stored.where("status = 200"), awkward_dir, PRICE_RATING)
-    assert_same_rows(stored.where("status != 200"), errors)
+    assert_same_rows(stored, whole)
+
+
+def test_the_stream_gives_the_clusters_of_the_route_for_large_requests(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "WHOLE_REQUEST_ITEMS", 1)
+    served = serving.serve_endpoint(read_table(spark, awkward_dir, "segment_requests"), DISCOUNT, tmp_path)
+    responses = {row["request_id"]: row for row in rows_of(requests.stream_answer_requests(spark, awkward_dir))}
+    for key, items in group_by(rows_of(served.where("status = 200").orderBy("item_no")), "request_id").items():
+        streamed = json.loads(responses[key]["response_body"])
+        assert [item["cluster_id"] for item in items] == [item["cluster"] for item in streamed]
 
 
 def test_invalid_requests_are_stored_with_an_error(spark, awkward_dir, tmp_path):
