@@ -1,13 +1,15 @@
 """Saved models and their cluster statistics, as small JSON documents."""
 
+import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from shelfwise.clustering.model import Model, Scaler
-from shelfwise.sources.storage import Version, VersionedFolder, folder_name
+from shelfwise.sources.storage import Location, Version, VersionedFolder, folder_name
+
+log = logging.getLogger(__name__)
 
 _MODEL_FILE = "model.json"
 _STATISTICS_FILE = "cluster_stats.json"
@@ -34,18 +36,56 @@ class ModelStore:
     def _versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/model={folder_name(name)}")
 
-    def save(self, name: str, model: Model, clusters: Iterable[Mapping[str, Any]] | None = None) -> None:
-        """Store a model and, if given, one record of statistics per ``cluster_id``."""
+    def _latest(self, name: str) -> tuple[Location, dict[str, Any]]:
+        """The folder with a model's files, and what is known about it. A later version may hold only new notes."""
+        versions = self._versions(name)
+        latest = versions.latest()
+        return versions.folder(latest.notes.get("files_in", latest.number)), latest.notes
+
+    def begin_run(self) -> int:
+        """The number, from 1, of a new training run in this folder."""
+        with VersionedFolder(self.spark, f"{self.folder}/runs").publish() as version:
+            return version.number
+
+    def save(
+        self,
+        name: str,
+        model: Model,
+        clusters: Iterable[Mapping[str, Any]] | None = None,
+        source_digest: str | None = None,
+    ) -> None:
+        """Store a model and, if given, one record of statistics per ``cluster_id`` and a digest of its rows."""
         with self._versions(name).publish() as version:
-            (version.location / _MODEL_FILE).write_json(asdict(model))
+            (version.location / _MODEL_FILE).write_json(model.parameters())
             if clusters is not None:
                 _write_statistics(version, clusters)
+            version.notes.update(name=name, run=model.run, source_digest=source_digest)
+
+    def set_stale(self, name: str, is_stale: bool) -> None:
+        """Note whether the model saved under ``name``, if there is one, is out of date. Its files stay as they are."""
+        versions = self._versions(name)
+        latest = next(versions.history(), None)
+        if latest and latest.notes.get("is_stale", False) != is_stale:
+            with versions.publish() as version:
+                version.notes.update({"files_in": latest.number} | latest.notes, is_stale=is_stale)
+
+    def source_digests(self) -> dict[str, str | None]:
+        """The names of all saved models, each with the digest that it was saved with."""
+        folders = (child for child in Location(self.spark, self.folder).children() if child.startswith("model="))
+        latest = (next(VersionedFolder(self.spark, f"{self.folder}/{child}").history(), None) for child in folders)
+        named = (version.notes for version in latest if version and "name" in version.notes)
+        return {notes["name"]: notes["source_digest"] for notes in named}
 
     def load(self, name: str) -> Model:
         """The model last saved under ``name``. Raises ``FileNotFoundError`` if there is none."""
-        document = (self._versions(name).latest().location / _MODEL_FILE).read_json()
-        return Model(Scaler(**document["scaler"]), document["centers"])
+        folder, notes = self._latest(name)
+        document = (folder / _MODEL_FILE).read_json()
+        model = Model(Scaler(**document["scaler"]), document["centers"], notes.get("run"), notes.get("is_stale", False))
+        if model.is_stale:
+            log.warning("model %r is stale: no run since run %s could train its snapshot", name, model.run)
+        return model
 
     def statistics(self, name: str) -> dict[str, dict[str, Any]]:
         """The statistics saved with a model, keyed by cluster."""
-        return (self._versions(name).latest().location / _STATISTICS_FILE).read_json()
+        folder, _ = self._latest(name)
+        return (folder / _STATISTICS_FILE).read_json()

@@ -104,7 +104,6 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
-        self._published: dict[int, Version] = {}
         self._last_number: int | None = None
 
     def folder(self, number: int) -> Location:
@@ -120,14 +119,11 @@ class VersionedFolder:
         return self._last_number
 
     def history(self) -> Iterator[Version]:
-        """The published versions, newest first. Markers are read as the iteration reaches them."""
+        """The published versions, newest first. Markers are read as the iteration reaches them, and not kept."""
         for number in range(self._highest_number(), 0, -1):
-            if number not in self._published:
-                marker = self.folder(number) / _MARKER
-                if not marker.exists():
-                    continue
-                self._published[number] = Version(number, self.folder(number), marker.read_json())
-            yield self._published[number]
+            marker = self.folder(number) / _MARKER
+            if marker.exists():
+                yield Version(number, self.folder(number), marker.read_json())
 
     def latest(self) -> Version:
         """The newest published version."""
@@ -142,7 +138,6 @@ class VersionedFolder:
         version = Version(number, self.folder(number))
         yield version
         (version.location / _MARKER).write_json(version.notes)
-        self._published[number] = version
 
 
 def read_parquet_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:

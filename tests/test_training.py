@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.clustering.given_centers import STARTING_CENTERS
 from shelfwise.operators.snapshot_reports import MissingSnapshotsError, inventory, measure_drift, require_snapshots
-from shelfwise.plans import end_to_end, export, training
+from shelfwise.plans import end_to_end, export, refresh, training
 from shelfwise.queries import listings, listings_sql, models, snapshots_sql
 from shelfwise.schema import FEATURES, SNAPSHOT_NAMES, MissingColumnsError
 from shelfwise.sources.models import ModelStore
@@ -101,10 +101,39 @@ def test_a_failed_save_leaves_no_half_written_model_and_spares_the_others(spark,
         store.load("medium")
 
 
-def test_values_too_large_to_scale_fail_only_their_own_snapshot(spark, snapshots, tmp_path):
-    huge = F.when(F.expr("snapshot_name = 'small' AND record_no % 2 = 0"), "1e308").otherwise(F.col("actual_price"))
-    outcomes = training.train_snapshots(snapshots.withColumn("actual_price", huge), ModelStore(spark, tmp_path))
-    assert {o.snapshot_name: o.status for o in outcomes} == {"small": "failed", "medium": "trained", "full": "trained"}
+@pytest.mark.parametrize("value", ["1e200", "1e308"])
+def test_snapshots_with_huge_values_are_trained(spark, snapshots, tmp_path, value):
+    huge = F.when(F.expr("snapshot_name = 'small' AND record_no % 2 = 0"), value).otherwise(F.col("actual_price"))
+    store = ModelStore(spark, tmp_path)
+    outcomes = training.train_snapshots(snapshots.withColumn("actual_price", huge), store)
+    assert [outcome.status for outcome in outcomes] == ["trained"] * 3
+    model, averages = store.load("small"), matrix(store.statistics("small").values(), prefix="avg_")
+    assert len(model.centers) == 3 and np.isfinite([model.scaler.mean, model.scaler.deviation, *averages]).all()
+
+
+def test_a_model_that_a_rerun_cannot_replace_is_marked_as_stale(spark, snapshots, tmp_path):
+    store = ModelStore(spark, tmp_path)
+    (first,) = training.train_snapshots(snapshots, store, ["full"])
+    statistics = store.statistics("full")
+    training.train_snapshots(snapshots.withColumn("rating", F.lit("none")), store, ["full"])
+    model = store.load("full")
+    assert (model, model.run, model.is_stale, store.statistics("full")) == (first.model, 1, True, statistics)
+
+
+def test_a_refresh_refits_only_what_changed(spark, snapshots, tmp_path):
+    store = ModelStore(spark, tmp_path)
+
+    def refreshed(rows):
+        report = {row.snapshot_name: row for row in refresh.refresh_models(rows, store).collect()}
+        assert all(store.load(name).is_stale == (report[name].outcome == "stale") for name in store.source_digests())
+        return [(report[name].outcome, report[name].model_run) for name in SNAPSHOT_NAMES]
+
+    assert refreshed(snapshots.where("snapshot_name != 'full'")) == [("trained", 1), ("trained", 1), ("no_model", None)]
+    assert refreshed(snapshots.where("snapshot_name != 'medium'")) == [("kept", 1), ("stale", 1), ("trained", 2)]
+    one_text = F.expr("IF(snapshot_name = 'full' AND record_no % 7 = 0, 'edited', img_link)")
+    edited = snapshots.withColumn("img_link", one_text).repartition(3)
+    assert refreshed(edited) == [("kept", 1), ("kept", 1), ("trained", 3)]
+    assert len(list(tmp_path.glob("model=medium/*/model.json"))) == 1
 
 
 def test_damaged_csv_snapshots_are_reported_and_the_sound_one_is_trained(spark, snapshots, tmp_path):
