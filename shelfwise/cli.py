@@ -19,7 +19,7 @@ from shelfwise.clustering.kmeans import CLUSTER_COUNT
 from shelfwise.functions.segments import RULES
 from shelfwise.operators.requests import respond
 from shelfwise.operators.snapshot_reports import require_snapshot_names
-from shelfwise.plans import end_to_end, export, publishing, serving, training
+from shelfwise.plans import end_to_end, export, publishing, refresh, serving, training
 from shelfwise.queries.by_name import QUERIES
 from shelfwise.schema import REQUEST_SCHEMA, MissingColumnsError
 from shelfwise.session import build_session
@@ -28,9 +28,9 @@ from shelfwise.sources.models import ModelStore
 from shelfwise.sources.snapshots import open_snapshots
 from shelfwise.sources.storage import Location, publish_table, published_path, work_folder
 from shelfwise.sources.tables import stream_parquet
-from shelfwise.sources.topics import EARLIEST, LATEST, FolderTopic, Position, Topic, open_topic
+from shelfwise.sources.topics import EARLIEST, LATEST, FolderTopic, InSourceOrder, Position, Topic, open_topic
 from shelfwise.streaming.batches import BATCH_SIZE, CountBatcher, CountOrClockBatcher, HourlyBatcher
-from shelfwise.streaming.consumers import BoundedConsumer, MilestoneTrainer, SnapshotConsumer
+from shelfwise.streaming.consumers import BoundedConsumer, MilestoneError, MilestoneTrainer, SnapshotConsumer
 from shelfwise.streaming.job import ChangedSettingsError, StreamJob
 from shelfwise.streaming.monitoring import DailySegmentCounts, ProgressLog, RunningScaler, RunReport
 from shelfwise.streaming.scoring import MessageScorer, OnlineCenters, start_answering
@@ -85,19 +85,20 @@ def _input_topic(spark: SparkSession, args: Arguments) -> Topic:
     topic = open_topic(spark, args.topic)
     if isinstance(topic, FolderTopic):
         _stream_input(spark, topic.path, args)
-    return topic
+    return InSourceOrder(topic) if args.source_order else topic
 
 
 def _publish(spark: SparkSession, args: Arguments) -> Summary:
     """Clean CSV exports and publish every record as a JSON message."""
     staging = args.staging or work_folder(spark, "uploads")
-    report = publishing.publish_exports(spark, args.source, open_topic(spark, args.topic), staging)
+    report = publishing.publish_exports(spark, args.source, open_topic(spark, args.topic), staging, args.after)
     return {**vars(report), "staged_in": published_path(spark, staging)}
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> Summary:
     """Publish a Parquet table of source rows."""
-    return vars(publishing.publish_listings(spark.read.parquet(args.source), open_topic(spark, args.topic)))
+    source = spark.read.parquet(args.source)
+    return vars(publishing.publish_listings(source, open_topic(spark, args.topic), args.after))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> Summary:
@@ -136,6 +137,15 @@ def _train(spark: SparkSession, args: Arguments) -> Summary:
     return {"trained": training.saved_names(outcomes), "filled_cells": filled, "failures": failures}
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> Summary:
+    """Refit the models whose snapshots have changed, and mark as stale those that cannot be refitted."""
+    snapshots, store = open_snapshots(spark, args.snapshots).read(), ModelStore(spark, args.models)
+    report = refresh.refresh_models(snapshots, store, args.clusters)
+    outcomes = dict(report.select("snapshot_name", "outcome").collect())
+    failures = {name: outcome for name, outcome in outcomes.items() if outcome in (refresh.STALE, refresh.NO_MODEL)}
+    return {"outcomes": outcomes, "failures": failures}
+
+
 def _export(spark: SparkSession, args: Arguments) -> Summary:
     """Fit one snapshot with Spark ML and save it as a PipelineModel."""
     snapshots = open_snapshots(spark, args.snapshots).read()
@@ -175,7 +185,7 @@ def _score(spark: SparkSession, args: Arguments) -> Summary:
     """Place a Parquet table of source rows in the clusters of a saved model."""
     model = ModelStore(spark, args.models).load(args.model)
     serving.score_listings(spark.read.parquet(args.source), model, args.folder)
-    return {"scores": published_path(spark, args.folder)}
+    return {"scores": published_path(spark, args.folder), "model_run": model.run, "model_is_stale": model.is_stale}
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> Summary:
@@ -215,6 +225,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "help": "keep looking for input until interrupted, by default every %(const)s seconds",
     },
     "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest or an offset"},
+    "--source-order": {"action": "store_true", "help": "order messages as they were sent instead of by offset"},
+    "--after": {"type": int, "default": 0, "help": "number of records sent before, if this source continues them"},
     "--staging": {"help": "folder for the parsed uploads and what was set aside"},
     "--clusters": {"type": int, "default": CLUSTER_COUNT, "help": "default: %(default)s"},
     "--snapshot": {"default": "full", "help": "name of the snapshot (default: %(default)s)"},
@@ -225,6 +237,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--output": {"help": "result folder (default: a new one under spark.checkpoint.dir)"},
 }
 
+_TOPIC_ARGUMENTS = ("topic", "folder", "--start", "--follow", "--source-order")
 _SETTING_ARGUMENTS = {
     "batch_size": ["--batch-size"],
     "interval_seconds": ["--interval-seconds"],
@@ -245,11 +258,12 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="shelfwise", description="Segment product listings with Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    _add_command(commands, "publish", _publish, ["source", "topic", "--staging"])
-    _add_command(commands, "backfill", _backfill, ["source", "topic"])
+    _add_command(commands, "publish", _publish, ["source", "topic", "--staging", "--after"])
+    _add_command(commands, "backfill", _backfill, ["source", "topic", "--after"])
     _add_command(commands, "ingest", _ingest, ["source", "folder", "--follow"])
-    _add_command(commands, "consume", _consume, ["topic", "folder", "--start", "--follow", "--expected-total"])
+    _add_command(commands, "consume", _consume, [*_TOPIC_ARGUMENTS, "--expected-total"])
     _add_command(commands, "train", _train, ["snapshots", "models", "--clusters"])
+    _add_command(commands, "refresh", _refresh, ["snapshots", "models", "--clusters"])
     _add_command(commands, "export", _export, ["snapshots", "folder", "--snapshot"])
     _add_command(commands, "serve", _serve, ["requests", "folder", "--require-snapshots"])
     _add_command(commands, "cluster", _cluster, ["endpoint", "body"])
@@ -261,7 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = stream.add_subparsers(required=True, dest="job", metavar="job")
     for name, (job_type, settings) in _TOPIC_JOBS.items():
         own = [argument for setting in settings for argument in _SETTING_ARGUMENTS[setting]]
-        _add_command(jobs, name, _stream, ["topic", "folder", "--start", "--follow", *own], about=job_type)
+        _add_command(jobs, name, _stream, [*_TOPIC_ARGUMENTS, *own], about=job_type)
     return parser
 
 
@@ -272,7 +286,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         summary = args.run(build_session(), args)
-    except (AnalysisException, FileNotFoundError, MissingColumnsError, ChangedSettingsError) as error:
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, ChangedSettingsError, MilestoneError) as error:
         log.error("%s", error)
         return 1
     print(json.dumps(summary, indent=2))

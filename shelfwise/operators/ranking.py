@@ -100,6 +100,25 @@ class Ranking:
         return {row["_rank"]: row for row in found.collect()}
 
 
+class GaplessRanking:
+    """A ``Ranking`` by an integer column that counts up from ``lowest`` without gaps, which needs no shuffle."""
+
+    def __init__(self, rows: DataFrame, order_by: str, lowest: int, total: int):
+        self.total = total
+        self._rows, self._key, self._lowest = rows, F.col(order_by), lowest
+
+    def first(self, count: int, name: str) -> DataFrame:
+        """The first ``count`` rows, numbered in column ``name``."""
+        rows = self._rows.where(self._key <= self._lowest + min(count, self.total) - 1)
+        return rows.withColumn(name, self._key - self._lowest + 1).sortWithinPartitions(name)
+
+    def rows_at(self, ranks: Iterable[int], columns: Sequence[str]) -> dict[int, Row]:
+        """Some columns of the rows with the given numbers. Numbers that no row has are left out."""
+        wanted = self._key.isin([self._lowest + rank - 1 for rank in ranks if 1 <= rank <= self.total])
+        found = self._rows.where(wanted).select((self._key - self._lowest + 1).alias("_rank"), *columns)
+        return {row["_rank"]: row for row in found.collect()}
+
+
 def with_running_total(rows: DataFrame, amount: str, position: Column, name: str) -> DataFrame:
     """Add the sum of an integer column over a row and all rows before it. ``position`` is a number of its own."""
     placed = rows.withColumn("_position", position)

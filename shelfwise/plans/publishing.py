@@ -26,36 +26,40 @@ class PublishReport:
     records_set_aside: int = 0
 
 
-def _send(rows: DataFrame, total: int, order_by: Sequence[str], topic: Topic, started: float) -> float:
+def _send(rows: DataFrame, total: int, order_by: Sequence[str], topic: Topic, after: int, started: float) -> float:
     """Publish rows with their number and their ordering columns as headers, and return the seconds of the run."""
-    numbered = Ranking(rows, order_by, total).numbered("send_no")
+    numbered = Ranking(rows, order_by, total).numbered("send_no", after)
     topic.publish(messages.encode(listings.clean(numbered)), ("send_no", *order_by, *FEATURES))
     seconds = time.monotonic() - started
     log.info("sent %d records in %.1f s", total, seconds)
     return seconds
 
 
-def _send_loaded(loaded: Loaded, topic: Topic, started: float) -> PublishReport:
+def _send_loaded(loaded: Loaded, topic: Topic, after: int, started: float) -> PublishReport:
     counts = loaded.counts
-    seconds = _send(loaded.records, counts["records"], ("file_id", "file_name", "record_no"), topic, started)
+    seconds = _send(loaded.records, counts["records"], ("file_id", "file_name", "record_no"), topic, after, started)
     return PublishReport(counts["records"], seconds, counts["files_set_aside"], counts["records_set_aside"])
 
 
-def publish_listings(source: DataFrame, topic: Topic) -> PublishReport:
-    """Publish a stored source table in the order of ``row_no``."""
+def publish_listings(source: DataFrame, topic: Topic, after: int = 0) -> PublishReport:
+    """Publish a stored source table in the order of ``row_no``.
+
+    ``send_no`` counts on from ``after``. A consumer in source order takes a number that it knows for a repeat, so a
+    source that continues an earlier one passes the number of records sent before.
+    """
     require_columns(source.columns, ("row_no", *SOURCE_COLUMNS), "the source table")
     started = time.monotonic()
     total = source.count()
-    return PublishReport(total, _send(source, total, ["row_no"], topic, started))
+    return PublishReport(total, _send(source, total, ["row_no"], topic, after, started))
 
 
-def publish_uploads(files: DataFrame, topic: Topic, staging_folder: str) -> PublishReport:
+def publish_uploads(files: DataFrame, topic: Topic, staging_folder: str, after: int = 0) -> PublishReport:
     """Publish uploads in file and record order. The table in ``staging_folder`` also keeps what was not sent."""
     started = time.monotonic()
-    return _send_loaded(load_uploads(files, staging_folder), topic, started)
+    return _send_loaded(load_uploads(files, staging_folder), topic, after, started)
 
 
-def publish_exports(spark: SparkSession, path: str, topic: Topic, staging_folder: str) -> PublishReport:
+def publish_exports(spark: SparkSession, path: str, topic: Topic, staging_folder: str, after: int = 0) -> PublishReport:
     """``publish_uploads`` for a CSV file of any size, or for all files under a folder."""
     started = time.monotonic()
-    return _send_loaded(load_exports(spark, path, staging_folder), topic, started)
+    return _send_loaded(load_exports(spark, path, staging_folder), topic, after, started)

@@ -8,6 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.lookup import local_table
 from shelfwise.schema import TOPIC_SCHEMA
 from shelfwise.sources.storage import Location
 from shelfwise.sources.tables import stream_parquet
@@ -19,6 +20,8 @@ LATEST = "latest"
 Position = str | int
 
 _BATCH_MESSAGES_PER_CORE = 500_000
+# In source order, messages without a number follow all others.
+_UNNUMBERED = 1 << 62
 
 
 class Topic(Protocol):
@@ -30,11 +33,11 @@ class Topic(Protocol):
     def pin(self, start: Position) -> Position:
         """A starting position that still means the same after more messages have arrived."""
 
-    def read_stream(self, start: Position) -> DataFrame:
-        """The messages from a pinned position on."""
+    def read_stream(self, start: Position, with_send_no: bool = False) -> DataFrame:
+        """The messages from a pinned position on, if wanted with their ``send_no`` header, null where there is none."""
 
-    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
-        """The lowest offset between two positions that is not among the ``delivered`` and may still arrive."""
+    def first_undelivered(self, start: Position, since: int | None, below: int, delivered: DataFrame) -> int | None:
+        """The lowest offset from ``since`` up to ``below`` that is not among the ``delivered`` and may still arrive."""
 
 
 class FolderTopic:
@@ -72,12 +75,12 @@ class FolderTopic:
     def pin(self, start: Position) -> Position:
         return self.next_offset() if start == LATEST else start
 
-    def read_stream(self, start: Position) -> DataFrame:
-        return _from_position(stream_parquet(self.spark, self.path, TOPIC_SCHEMA, self.files_per_batch), start)
+    def read_stream(self, start: Position, with_send_no: bool = False) -> DataFrame:
+        schema = f"{TOPIC_SCHEMA}, send_no bigint" if with_send_no else TOPIC_SCHEMA
+        return _from_position(stream_parquet(self.spark, self.path, schema, self.files_per_batch), start)
 
-    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
-        stored = _from_position(self.read(), start).where(F.col("msg_offset") < below).select("msg_offset").distinct()
-        return stored.join(delivered, "msg_offset", "left_anti").agg(F.min("msg_offset")).first()[0]
+    def first_undelivered(self, start: Position, since: int | None, below: int, delivered: DataFrame) -> int | None:
+        return _first_missing(_from_position(self.read(), start if since is None else since), below, delivered)
 
 
 class KafkaTopic:
@@ -101,7 +104,8 @@ class KafkaTopic:
         )
 
     def from_records(self, records: DataFrame) -> DataFrame:
-        """Records of the Kafka source as messages."""
+        """Records of the Kafka source as messages, with a ``send_no`` if the records come with their headers."""
+        send_no = "try_cast(string(get(filter(headers, h -> h.key = 'send_no'), 0).value) AS bigint) AS send_no"
         unknown_partition = F.raise_error(F.lit(f"topic {self.name} has more than {self.partitions} partitions"))
         partition = F.when(F.col("partition") < self.partitions, F.col("partition")).otherwise(unknown_partition)
         return records.select(
@@ -109,6 +113,7 @@ class KafkaTopic:
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("msg_time"),
+            *([F.expr(send_no)] if "headers" in records.columns else []),
         )
 
     def starting_offsets(self, start: Position) -> str:
@@ -131,14 +136,49 @@ class KafkaTopic:
         # The source stores its initial offsets in the stream's checkpoint.
         return start
 
-    def read_stream(self, start: Position) -> DataFrame:
-        return self.from_records(self.spark.readStream.format("kafka").options(**self.source_options(start)).load())
+    def read_stream(self, start: Position, with_send_no: bool = False) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.source_options(start))
+        return self.from_records(reader.option("includeHeaders", with_send_no).load())
 
-    def first_undelivered(self, start: Position, below: int, delivered: DataFrame) -> int | None:
+    def first_undelivered(self, start: Position, since: int | None, below: int, delivered: DataFrame) -> int | None:
         # Each partition arrives in order, and there is no order between partitions that is worth waiting for.
         return None
 
 
+class InSourceOrder:
+    """Another topic, read in the order in which its messages were sent, whatever their partitions and offsets.
+
+    A message's ``send_no`` takes the place of its offset, so one that was sent twice counts once.
+    """
+
+    def __init__(self, topic: Topic):
+        self.topic = topic
+
+    def publish(self, messages: DataFrame, headers: Sequence[str]) -> None:
+        self.topic.publish(messages, headers)
+
+    def pin(self, start: Position) -> Position:
+        return self.topic.pin(start)
+
+    def read_stream(self, start: Position, with_send_no: bool = False) -> DataFrame:
+        messages = self.topic.read_stream(start, with_send_no=True)
+        ordered = messages.withColumn("msg_offset", F.coalesce("send_no", F.col("msg_offset") + _UNNUMBERED))
+        return ordered if with_send_no else ordered.drop("send_no")
+
+    def first_undelivered(self, start: Position, since: int | None, below: int, delivered: DataFrame) -> int | None:
+        # Numbers run from 1 without gaps, but a consumer that starts later cannot tell which of them it has skipped.
+        if start != EARLIEST:
+            return None
+        first = local_table(delivered.sparkSession, [{"msg_offset": since or 1}], "msg_offset bigint")
+        successors = delivered.select((F.col("msg_offset") + 1).alias("msg_offset"))
+        return _first_missing(first.union(successors), below, delivered)
+
+
+def _first_missing(expected: DataFrame, below: int, delivered: DataFrame) -> int | None:
+    offsets = expected.where(F.col("msg_offset") < below).select("msg_offset").distinct()
+    return offsets.join(delivered, "msg_offset", "left_anti").agg(F.min("msg_offset")).first()[0]
+
+
 def _from_position(messages: DataFrame, start: Position) -> DataFrame:
     return messages if start == EARLIEST else messages.where(F.col("msg_offset") >= int(start))
 

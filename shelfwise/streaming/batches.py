@@ -56,7 +56,7 @@ class NumberingJob(DeduplicatingJob):
                 self._renumber(version)
 
     def _most_to_renumber(self) -> int:
-        return sum(batch.notes["logged"]["accepted"] for batch in self.batches_reaching(self.state["renumber_from"]))
+        return sum(part.accepted for part in self.parts_reaching(self.state["renumber_from"]))
 
     def _renumber(self, version: Version) -> None:
         ranking = Ranking(self.accepted(since=self.state["renumber_from"]), ["msg_offset"], self._most_to_renumber())
@@ -180,7 +180,7 @@ class CountOrClockBatcher(DeduplicatingJob):
 
     def table(self) -> DataFrame:
         """The messages of all closed batches."""
-        paths = [v.path("batched") for v in self.batches_reaching(None) if v.notes["logged"]["accepted"]]
+        paths = [batch.path("batched") for batch in self.history() if batch.notes.get("logged", {}).get("accepted")]
         schema = self.accepted().withColumn("batch_no", F.lit(0).cast("bigint")).schema
         return read_parquet_parts(self.spark, paths, schema).where(F.col("batch_no") < self.state["open_batch"])
 

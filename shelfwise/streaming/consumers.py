@@ -18,6 +18,10 @@ from shelfwise.streaming.topic_job import DeduplicatingJob
 log = logging.getLogger(__name__)
 
 
+class MilestoneError(RuntimeError):
+    """A run ended with milestones whose work had failed. The next run tries them again."""
+
+
 class SnapshotConsumer(DeduplicatingJob):
     """Logs the topic and, whenever a run ends, writes its first third, first two thirds and all of it as CSV."""
 
@@ -40,10 +44,11 @@ class SnapshotConsumer(DeduplicatingJob):
         """How many accepted messages, from the lowest offset, make up the full snapshot."""
         return self.state["accepted"]
 
-    def snapshot_rows(self, sizes: dict[str, int]) -> DataFrame:
-        """The rows of snapshots of the given sizes. A message is numbered once and then copied into each of them."""
+    def write_snapshots(self, sizes: dict[str, int], keep_others: bool = False) -> None:
+        """Write snapshots of the given sizes. A message is numbered once and then copied into each of them."""
         numbered = self.ranking().first(max(sizes.values()), "record_no")
-        return numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
+        rows = numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
+        self.snapshots.replace(sizes, rows, keep_others, self.state["text_bytes"] // self.state["accepted"])
 
     def finish(self) -> None:
         super().finish()
@@ -61,7 +66,7 @@ class SnapshotConsumer(DeduplicatingJob):
             }
             for name, size in sizes.items()
         }
-        self.snapshots.replace(sizes, self.snapshot_rows(sizes))
+        self.write_snapshots(sizes)
         with self.transaction():
             self.state.update(flushed=self.state["accepted"], summary=summary)
         for name, figures in summary.items():
@@ -71,7 +76,8 @@ class SnapshotConsumer(DeduplicatingJob):
 class MilestoneJob(DeduplicatingJob):
     """Acts once when a third, two thirds and all of an expected number of messages have been accepted.
 
-    A milestone waits while the topic still holds a lower offset, which would belong among its messages.
+    A milestone waits while the topic still holds a lower offset, which would belong among its messages. One whose
+    work fails stays open and is tried again after every batch.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, folder: str, expected_total: int, start: Position = EARLIEST):
@@ -85,47 +91,62 @@ class MilestoneJob(DeduplicatingJob):
         """The offset of the message that completed each milestone so far."""
         return self.state["reached"]
 
+    @property
+    def failures(self) -> dict[str, str]:
+        """The error of each milestone that is still open because its work failed."""
+        return self.state["failures"]
+
     def settings(self) -> dict[str, Any]:
         return {"expected_total": self.expected_total}
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"reached": {}}
+        return super().initial_state() | {"reached": {}, "failures": {}}
 
     @abstractmethod
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
-        """Handle newly reached milestones. They count as done only once this has returned."""
+        """Handle newly reached milestones. Once this has returned they count as done, but for the ``failures``."""
 
     def after_batch(self) -> None:
-        due = {
-            name: count
-            for name, count in self.milestones.items()
-            if name not in self.reached and 0 < count <= self.state["accepted"]
-        }
-        if not due or self._is_still_waiting():
+        if not self._due(self.state["accepted"]) or self._is_still_waiting():
+            return
+        # Searching on from the last gap is enough to find the next. The whole log is searched only before acting.
+        if self._waiting_for is not None and not self._due(self._count_before_gap(self._waiting_for)):
             return
-        rows = self.ranking().rows_at(due.values(), ["msg_offset"])
-        offsets = {name: rows[count]["msg_offset"] for name, count in due.items()}
-        gap = self._waiting_for = self.first_undelivered(max(offsets.values()))
-        if settled := {name: offset for name, offset in offsets.items() if gap is None or offset < gap}:
+        if due := self._due(self._count_before_gap(None)):
+            rows = self.ranking().rows_at(due.values(), ["msg_offset"])
+            offsets = {name: rows[count]["msg_offset"] for name, count in due.items()}
             with self.transaction():
-                self.on_milestones(settled)
-                self.reached.update(settled)
-            log.info("milestones reached at offsets: %s", settled)
+                self.state["failures"] = {name: error for name, error in self.failures.items() if name not in due}
+                self.on_milestones(offsets)
+                self.reached.update({name: offset for name, offset in offsets.items() if name not in self.failures})
+            log.info("milestones reached at offsets: %s", self.reached)
 
-    def first_undelivered(self, below: int) -> int | None:
-        """The lowest offset below a given one that the topic holds and the log does not."""
-        return self.topic.first_undelivered(self.state["start"], below, self.logged())
+    def _due(self, accepted: int) -> dict[str, int]:
+        open_milestones = ((name, count) for name, count in self.milestones.items() if name not in self.reached)
+        return {name: count for name, count in open_milestones if 0 < count <= accepted}
+
+    def _count_before_gap(self, since: int | None) -> int:
+        """Find the offset to wait for, and count the accepted messages below it."""
+        gap = self._waiting_for = self.first_undelivered(since)
+        return self.state["accepted"] - (0 if gap is None else self.accepted(since=gap).count())
+
+    def first_undelivered(self, since: int | None) -> int | None:
+        """The lowest offset, from ``since`` on, that the topic holds and the log has passed over."""
+        below = self.state["highest_offset"]
+        return self.topic.first_undelivered(self.state["start"], since, below, self.logged(since))
 
     def _is_still_waiting(self) -> bool:
         offset = self._waiting_for
         return offset is not None and self.logged(since=offset).where(F.col("msg_offset") == offset).isEmpty()
 
     def is_done(self) -> bool:
-        return "full" in self.reached
+        return "full" in self.reached or "full" in self.failures
 
     def finish(self) -> None:
         self.after_batch()
         super().finish()
+        if self.failures:
+            raise MilestoneError(f"milestones that failed and stay open: {self.failures}")
 
 
 class BoundedConsumer(MilestoneJob, SnapshotConsumer):
@@ -133,7 +154,7 @@ class BoundedConsumer(MilestoneJob, SnapshotConsumer):
 
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
         if sizes := {name: self.milestones[name] for name in last_offsets if name != "full"}:
-            self.snapshots.replace(sizes, self.snapshot_rows(sizes), keep_others=True)
+            self.write_snapshots(sizes, keep_others=True)
 
     def messages_to_keep(self) -> int:
         return min(self.expected_total, self.state["accepted"])
@@ -149,19 +170,28 @@ class MilestoneTrainer(MilestoneJob):
         """Where the models are saved."""
         return ModelStore(self.spark, f"{self.folder}/models")
 
+    @property
+    def outcomes(self) -> dict[str, str]:
+        """The status of the latest training of each milestone, as ``training.Outcome`` gives it."""
+        return self.state["outcomes"]
+
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"trained": []}
+        return super().initial_state() | {"outcomes": {}}
 
     def on_milestones(self, last_offsets: dict[str, int]) -> None:
         names = F.explode(snapshots_holding(F.col("msg_offset"), last_offsets)).alias("snapshot_name")
         snapshots = self.accepted().select(names, F.col("msg_offset").alias("record_no"), *FEATURES)
-        for outcome in training.fit_snapshots(snapshots):
-            if outcome.status == training.TRAINED:
-                self.models.save(outcome.snapshot_name, outcome.model, outcome.clusters)
-                self.state["trained"].append(outcome.snapshot_name)
+        for outcome in training.train_snapshots(snapshots, self.models, list(last_offsets)):
+            self.outcomes[outcome.snapshot_name] = outcome.status
+            if outcome.status == training.FAILED:
+                self.failures[outcome.snapshot_name] = outcome.error
+
+    def run_totals(self) -> dict[str, Any]:
+        return super().run_totals() | {"milestones": self.outcomes}
 
     def clusters(self) -> DataFrame:
         """The clusters of the models trained so far, with the ``message_count`` of their milestone."""
         counts = F.create_map(*(F.lit(value) for pair in self.milestones.items() for value in pair))
-        clusters = training.cluster_table(self.models, self.state["trained"])
+        trained = (name for name, status in self.outcomes.items() if status == training.TRAINED)
+        clusters = training.cluster_table(self.models, trained)
         return clusters.withColumn("message_count", counts[F.col("snapshot_name")].cast("bigint"))

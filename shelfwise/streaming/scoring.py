@@ -1,24 +1,29 @@
 """Models on the stream: scoring messages, updating centres day by day, and answering requests."""
 
-from dataclasses import asdict
+import logging
 from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.clustering.given_centers import move_centers
 from shelfwise.clustering.model import Model
 from shelfwise.clustering.scaling import complete_rows
+from shelfwise.functions.columns import unpack
 from shelfwise.functions.times import utc_date
 from shelfwise.operators import requests
 from shelfwise.operators.lookup import local_table
 from shelfwise.operators.messages import ACCEPTED
-from shelfwise.schema import FEATURES, feature_fields, feature_values
-from shelfwise.sources.storage import Version
+from shelfwise.schema import FEATURES, feature_fields
+from shelfwise.sources.storage import Location, Version
 from shelfwise.sources.topics import EARLIEST, Position, Topic
 from shelfwise.streaming.job import start_query
 from shelfwise.streaming.topic_job import LOG, DeduplicatingJob, extreme
+from shelfwise.streaming.upserts import KeyedTable
+
+log = logging.getLogger(__name__)
 
 _RESPONSE_SCHEMA = "request_id bigint, status int, item_count int, response_body string"
 
@@ -35,7 +40,7 @@ class MessageScorer(DeduplicatingJob):
         super().__init__(spark, topic, folder, start)
 
     def settings(self) -> dict[str, Any]:
-        return {"model": asdict(self.model)}
+        return {"model": self.model.parameters()}
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         return self.model.transform(decoded).select(*decoded.drop(*FEATURES).columns, *self._SCORE)
@@ -52,13 +57,17 @@ class OnlineCenters(DeduplicatingJob):
     every date are stored, so a message that is later still only repeats the dates from its own on. That waits for
     the next date to close, so a steady trickle of such messages does not repeat them for every batch.
 
-    The state holds the version in which each date was first ``logged_in``, the ``centers_after`` each date, the
-    latest date taken up and the earliest one that is stale.
+    The state holds only the latest date seen, the latest taken up with the ``clusters`` after it, and the earliest one
+    that is stale.
     """
 
     fields = FEATURES
     partition_by = ("msg_date",)
     SCHEMA = f"msg_date date, cluster_id int, day_count bigint, total_count bigint, {feature_fields('center')}"
+    _STORED = (
+        "msg_date string, version int, "
+        "clusters array<struct<cluster_id: int, day_count: bigint, total_count: bigint, center: array<double>>>"
+    )
 
     def __init__(
         self,
@@ -74,69 +83,82 @@ class OnlineCenters(DeduplicatingJob):
         super().__init__(spark, topic, folder, start)
 
     def settings(self) -> dict[str, Any]:
-        return {"model": asdict(self.model)}
+        return {"model": self.model.parameters()}
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"logged_in": {}, "centers_after": {}, "taken_up_to": "", "stale_from": None}
+        return super().initial_state() | {"latest_day": None, "taken_up_to": "", "stale_from": None, "clusters": None}
+
+    @property
+    def _after_each_date(self) -> KeyedTable:
+        return KeyedTable(self, "centers", self._STORED, key="msg_date", order="version")
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         return decoded.withColumn("msg_date", utc_date("msg_time"))
 
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
-        folders = (version.location / LOG).children()
-        version.notes["dates"] = days = [name.removeprefix("msg_date=") for name in folders if "=" in name]
-        for day in days:
-            self.state["logged_in"].setdefault(day, version.number)
+        days = self._folders_by_date([version.path(LOG)])
+        self.state["latest_day"] = extreme(max, self.state["latest_day"], *days)
         self.state["stale_from"] = extreme(min, self.state["stale_from"], *days)
 
     def after_batch(self) -> None:
-        days = sorted(map(date.fromisoformat, self.state["logged_in"]))
-        closed = [day.isoformat() for day in days if days[-1] - day > self.lateness]
-        if closed and closed[-1] > self.state["taken_up_to"]:
-            self._advance_to(closed[-1])
+        due = self._stale_dates()
+        latest = date.fromisoformat(self.state["latest_day"]) if due else None
+        closed = {day: folders for day, folders in due.items() if latest - date.fromisoformat(day) > self.lateness}
+        if max(closed, default="") > self.state["taken_up_to"]:
+            self._advance(closed, stale_from=min(due.keys() - closed.keys(), default=None))
 
     def finish(self) -> None:
-        self._advance_to(date.max.isoformat())
-
-    def _advance_to(self, last_day: str) -> None:
-        while (day := self.state["stale_from"]) and day <= last_day:
-            with self.transaction():
-                self._take_up(day)
-                next_day = min((later for later in self.state["logged_in"] if later > day), default=None)
-                self.state.update(stale_from=next_day, taken_up_to=max(self.state["taken_up_to"], day))
-
-    def _messages_of(self, day: str) -> DataFrame:
-        paths = []
-        for version in self.history():
-            if version.number < self.state["logged_in"][day]:
-                break
-            if day in version.notes.get("dates", ()):
-                paths.append(version.path(f"{LOG}/msg_date={day}"))
-        return complete_rows(self.read_parts(paths).where(ACCEPTED), FEATURES)
-
-    def _take_up(self, day: str) -> None:
-        stored = {earlier: clusters for earlier, clusters in self.state["centers_after"].items() if earlier < day}
-        before = stored[max(stored)] if stored else [{"total_count": 0, "center": c} for c in self.model.centers]
-        points = self.model.scaler.transform(self._messages_of(day))
-        moves = move_centers(points, FEATURES, [cluster["center"] for cluster in before])
-        if any(move.row_count for move in moves):
-            stored[day] = []
-            for cluster, move in zip(before, moves):
-                total = cluster["total_count"] + move.row_count
-                share = move.row_count / max(total, 1)
-                center = [old + share * (new - old) for old, new in zip(cluster["center"], move.center)]
-                stored[day].append({"day_count": move.row_count, "total_count": total, "center": center})
-        self.state["centers_after"] = stored
+        if due := self._stale_dates():
+            self._advance(due, stale_from=None)
+
+    def _folders_by_date(self, parts: list[str]) -> dict[str, list[str]]:
+        folders: dict[str, list[str]] = {}
+        for part in parts:
+            for name in Location(self.spark, part).children():
+                if name.startswith("msg_date="):
+                    folders.setdefault(name.removeprefix("msg_date="), []).append(f"{part}/{name}")
+        return folders
+
+    def _stale_dates(self) -> dict[str, list[str]]:
+        """The dates that have to be taken up, in order, each with its folders in the log."""
+        stale_from = self.state["stale_from"]
+        logged = self._folders_by_date(self.paths_of(self.parts)) if stale_from else {}
+        return {day: logged[day] for day in sorted(logged) if day >= stale_from}
+
+    def _advance(self, dates: dict[str, list[str]], stale_from: str | None) -> None:
+        with self.transaction() as version:
+            clusters, records = self._clusters_before(min(dates)), []
+            for day, folders in dates.items():
+                if moved := self._take_up(day, folders, clusters):
+                    clusters = moved
+                    records.append({"msg_date": day, "version": version.number, "clusters": clusters})
+            self._after_each_date.upsert(local_table(self.spark, records, self._STORED), version)
+            self.state.update(clusters=clusters, stale_from=stale_from, taken_up_to=max(dates))
+
+    def _clusters_before(self, day: str) -> list[dict[str, Any]]:
+        clusters = self.state["clusters"]
+        if day <= self.state["taken_up_to"]:
+            earlier = self._after_each_date.read().where(F.col("msg_date") < day)
+            (clusters,) = earlier.agg(F.max_by("clusters", "msg_date")).toArrow()[0].to_pylist()
+        return clusters or [{"total_count": 0, "center": center} for center in self.model.centers]
+
+    def _take_up(self, day: str, folders: list[str], before: list[dict[str, Any]]) -> list[dict[str, Any]]:
+        """The clusters after a date; none if it has no message with all features."""
+        points = self.model.scaler.transform(complete_rows(self.read_parts(folders).where(ACCEPTED), FEATURES))
+        moves, after = move_centers(points, FEATURES, [cluster["center"] for cluster in before]), []
+        log.info("%s: %s messages per centre", day, [move.row_count for move in moves])
+        for cluster, move in zip(before, moves):
+            total = cluster["total_count"] + move.row_count
+            share = move.row_count / max(total, 1)
+            center = [old + share * (new - old) for old, new in zip(cluster["center"], move.center)]
+            counts = {"day_count": move.row_count, "total_count": total}
+            after.append({"cluster_id": move.cluster_id, **counts, "center": center})
+        return after if any(move.row_count for move in moves) else []
 
     def centers(self) -> DataFrame:
         """Every centre after every date that had messages with all features."""
-        records = (
-            {"msg_date": date.fromisoformat(day), "cluster_id": index, **cluster}
-            | feature_values("center", cluster["center"])
-            for day, clusters in self.state["centers_after"].items()
-            for index, cluster in enumerate(clusters)
-        )
-        return local_table(self.spark, records, self.SCHEMA)
+        clusters = self._after_each_date.read().select(F.col("msg_date").cast("date"), F.inline("clusters"))
+        return clusters.select("*", *unpack("center", "center", FEATURES)).drop("center")
 
 
 def start_answering(posted: DataFrame, folder: str, follow_every: float | None = None) -> StreamingQuery:

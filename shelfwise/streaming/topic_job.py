@@ -1,21 +1,24 @@
 """The bases of all topic consumers: a starting position that lasts, and a log that holds every offset once."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.functions.columns import array_literal
 from shelfwise.operators import messages
 from shelfwise.operators.balancing import spread
 from shelfwise.operators.messages import ACCEPTED, REJECTED
-from shelfwise.operators.ranking import Ranking
-from shelfwise.schema import MESSAGE_FIELDS
+from shelfwise.operators.ranking import GaplessRanking, Ranking
+from shelfwise.schema import FEATURES, MESSAGE_FIELDS
 from shelfwise.sources.storage import Version, read_parquet_parts
-from shelfwise.sources.topics import EARLIEST, Position, Topic
+from shelfwise.sources.topics import EARLIEST, InSourceOrder, Position, Topic
 from shelfwise.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,15 @@ log = logging.getLogger(__name__)
 _BATCH = "messages"
 _STRAGGLERS = f"{_BATCH}/behind=true"
 LOG = f"{_BATCH}/behind=false"
+_MERGED = "merged"
+
+# As soon as the log has this many small parts of about the same size, they are merged into one.
+PARTS_PER_MERGE = 8
+SMALL_PART_ROWS = 2_000_000
+
+# The figures that are kept of every batch and of the whole log.
+_COUNTS = ("accepted", "rejected", "text_bytes")
+_EXTREMES = {"lowest_offset": min, "highest_offset": max, "first_accepted": min, "last_accepted": max}
 
 
 def extreme(pick: Callable, *values: Any) -> Any:
@@ -31,18 +43,52 @@ def extreme(pick: Callable, *values: Any) -> Any:
     return pick((value for value in values if value is not None), default=None)
 
 
+def _add_figures(totals: dict[str, Any], added: dict[str, Any]) -> None:
+    totals.update({name: totals[name] + added[name] for name in _COUNTS})
+    totals.update({name: extreme(pick, totals[name], added[name]) for name, pick in _EXTREMES.items()})
+
+
+@dataclass(frozen=True)
+class LogPart:
+    """A table of some version that is a part of the log: its range of offsets, and how many of them it holds."""
+
+    version: int
+    table: str
+    lowest: int
+    highest: int
+    rows: int
+    accepted: int
+
+    @property
+    def size_class(self) -> int:
+        """Parts of one class differ in size by less than a merge multiplies it."""
+        return int(math.log2(self.rows) / math.log2(PARTS_PER_MERGE))
+
+
+def _holding_any(parts: list[LogPart], offsets: DataFrame) -> list[LogPart]:
+    """The parts whose range includes the ``msg_offset`` of any row."""
+    if len(parts) < 2:
+        return parts
+    ranges = [asdict(part) | {"place": place} for place, part in enumerate(parts)]
+    candidates = array_literal(ranges, "array<struct<place: int, lowest: bigint, highest: bigint>>")
+    holding = F.filter(candidates, lambda part: F.col("msg_offset").between(part["lowest"], part["highest"]))
+    return [parts[place] for (place,) in offsets.select(F.explode(holding["place"])).distinct().collect()]
+
+
 class TopicJob(StreamJob):
     """Reads a topic. ``start`` is where the first run begins; later runs go on where the last one stopped."""
 
     def __init__(self, spark: SparkSession, topic: Topic, folder: str, start: Position = EARLIEST):
-        super().__init__(spark, folder)
         self.topic = topic
+        super().__init__(spark, folder)
         if start != EARLIEST and not any(self.history()):
             with self.transaction():
                 self.state["start"] = topic.pin(start)
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"start": EARLIEST}
+        state = super().initial_state()
+        state["settings"]["source_order"] = isinstance(self.topic, InSourceOrder)
+        return state | {"start": EARLIEST}
 
     def source(self) -> DataFrame:
         return self.topic.read_stream(self.state["start"])
@@ -54,10 +100,10 @@ class DeduplicatingJob(TopicJob):
     Spark's streaming ``dropDuplicates`` does not fit here. A redelivery can come at any distance, so a watermark
     would lose messages and a state store without one would grow for ever, and all copies of an offset would go to
     one task. The log itself is the memory instead: only offsets behind the highest one seen are looked up, and only
-    in the batches that reach that far. A topic that arrives in order is never looked up at all.
+    in the parts whose range can hold them. A topic that arrives in order is never looked up at all.
 
-    The notes of each batch say under ``logged`` how many rows were ``delivered``, how many new offsets were
-    ``accepted`` and ``rejected``, and which were the ``first_accepted`` and the ``highest_offset`` among them.
+    The state lists the ``parts`` of the log. The notes of each batch say under ``logged`` how many rows were
+    ``delivered``, how many new offsets were ``accepted`` and ``rejected``, and which were the extremes among them.
     """
 
     #: The payload fields to decode and log.
@@ -68,7 +114,12 @@ class DeduplicatingJob(TopicJob):
     _ranking: Ranking | None = None
 
     def initial_state(self) -> dict[str, Any]:
-        return super().initial_state() | {"accepted": 0, "rejected": 0, "highest_offset": None}
+        return super().initial_state() | dict.fromkeys(_COUNTS, 0) | dict.fromkeys(_EXTREMES) | {"parts": []}
+
+    @property
+    def parts(self) -> list[LogPart]:
+        """The tables that make up the log."""
+        return [LogPart(**part) for part in self.state["parts"]]
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
         """Turn decoded messages into the rows to log, one for one."""
@@ -78,22 +129,38 @@ class DeduplicatingJob(TopicJob):
         """Take in the accepted messages that a batch has added to the log."""
 
     def process(self, batch: DataFrame, version: Version) -> None:
+        self._merge_small_parts(version)
         logged = self._store(self._decode(batch), version, behind=self.state["highest_offset"])
         if (lowest := logged.pop("lowest_straggler")) is not None:
-            late = self._store(self._unseen_stragglers(version, lowest), version)
-            logged["accepted"] += late["accepted"]
-            logged["rejected"] += late["rejected"]
-            logged["first_accepted"] = extreme(min, logged["first_accepted"], late["first_accepted"])
-            logged["highest_offset"] = extreme(max, logged["highest_offset"], late["highest_offset"])
+            _add_figures(logged, self._store(self._unseen_stragglers(version, lowest), version))
 
         version.notes["logged"] = logged
-        self.state["accepted"] += logged["accepted"]
-        self.state["rejected"] += logged["rejected"]
-        self.state["highest_offset"] = extreme(max, self.state["highest_offset"], logged["highest_offset"])
+        _add_figures(self.state, logged)
+        if rows := logged["accepted"] + logged["rejected"]:
+            offsets = logged["lowest_offset"], logged["highest_offset"]
+            self.state["parts"].append(asdict(LogPart(version.number, LOG, *offsets, rows, logged["accepted"])))
         log.info("batch %(batch_id)d: %(accepted)d messages accepted and %(rejected)d rejected so far", self.state)
         if logged["accepted"]:
             self.on_accepted(messages.only_accepted(self.read_parts([version.path(LOG)])), version)
 
+    def _merge_small_parts(self, version: Version) -> None:
+        """Keep the number of small parts logarithmic in the number of batches."""
+        classes: dict[int, list[LogPart]] = {}
+        for part in self.parts:
+            if part.rows < SMALL_PART_ROWS:
+                classes.setdefault(part.size_class, []).append(part)
+        alike = max(classes.values(), key=len, default=[])
+        if len(alike) < PARTS_PER_MERGE:
+            return
+        reader = self.spark.read.schema(self._log_schema)
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, self.paths_of(alike)))
+        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, "msg_offset")
+        arranged.write.parquet(version.path(_MERGED), partitionBy=list(self.partition_by) or None)
+        offsets = min(part.lowest for part in alike), max(part.highest for part in alike)
+        counts = sum(part.rows for part in alike), sum(part.accepted for part in alike)
+        others = [part for part in self.parts if part not in alike]
+        self.state["parts"] = list(map(asdict, [*others, LogPart(version.number, _MERGED, *offsets, *counts)]))
+
     def _decode(self, batch: DataFrame) -> DataFrame:
         # Whole payloads are shuffled first, so that no copy is parsed. A few fields are cheaper to shuffle.
         if self.fields == MESSAGE_FIELDS:
@@ -107,6 +174,7 @@ class DeduplicatingJob(TopicJob):
     def _store(self, rows: DataFrame, version: Version, behind: int | None = None) -> dict[str, Any]:
         """Add rows to the log, but set those at or below the offset ``behind`` aside as stragglers."""
         is_straggler = "false" if behind is None else f"msg_offset <= {behind}"
+        text_sizes = (f"coalesce(octet_length(`{name}`), 0)" for name in self.fields if name not in FEATURES)
         if self.partition_by:
             # Rebalancing gives each partition few files, and still splits one that holds much of the batch.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -118,6 +186,9 @@ class DeduplicatingJob(TopicJob):
             F.expr(f"count_if({ACCEPTED} AND NOT {is_straggler}) AS accepted"),
             F.expr(f"count_if({REJECTED} AND NOT {is_straggler}) AS rejected"),
             F.expr(f"min(IF({ACCEPTED} AND NOT {is_straggler}, msg_offset, NULL)) AS first_accepted"),
+            F.expr(f"max(IF({ACCEPTED} AND NOT {is_straggler}, msg_offset, NULL)) AS last_accepted"),
+            F.expr(f"coalesce(sum(IF({is_straggler}, 0L, {' + '.join(['0L', *text_sizes])})), 0) AS text_bytes"),
+            F.expr(f"min(IF({is_straggler}, NULL, msg_offset)) AS lowest_offset"),
             F.expr(f"max(IF({is_straggler}, NULL, msg_offset)) AS highest_offset"),
             F.expr(f"min(IF({is_straggler}, msg_offset, NULL)) AS lowest_straggler"),
         )
@@ -130,39 +201,41 @@ class DeduplicatingJob(TopicJob):
 
     def _unseen_stragglers(self, version: Version, lowest: int) -> DataFrame:
         stragglers = self.spark.read.schema(self._log_schema).parquet(version.path(_STRAGGLERS))
+        holders = self.read_parts(self.paths_of(_holding_any(self.parts_reaching(lowest), stragglers)))
         # The semi-join lets Spark broadcast the stragglers when they are few, instead of shuffling the log.
-        known = self.logged(since=lowest).join(stragglers, "msg_offset", "left_semi")
+        known = holders.where(F.col("msg_offset") >= lowest).join(stragglers, "msg_offset", "left_semi")
         return stragglers.join(known, "msg_offset", "left_anti")
 
+    def paths_of(self, parts: Iterable[LogPart]) -> list[str]:
+        """The folders of some parts of the log."""
+        return [self.path_in(part.version, part.table) for part in parts]
+
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """Some folders of the log, without the columns that it is stored by."""
         left_out = {"deliveries", *self.partition_by}
         schema = StructType([field for field in self._log_schema if field.name not in left_out])
         return read_parquet_parts(self.spark, paths, schema)
 
-    def batches_reaching(self, offset: int | None) -> Iterator[Version]:
-        """The batches that logged ``offset`` or a higher one, newest first; all that logged anything if it is none."""
-        for version in self.history():
-            highest_so_far = version.notes["state"]["highest_offset"]
-            if highest_so_far is None or (offset is not None and highest_so_far < offset):
-                return
-            highest = version.notes.get("logged", {}).get("highest_offset")
-            if highest is not None and (offset is None or highest >= offset):
-                yield version
+    def parts_reaching(self, offset: int | None) -> list[LogPart]:
+        """The parts that hold ``offset`` or a higher one; all if it is none."""
+        return [part for part in self.parts if offset is None or part.highest >= offset]
 
     def logged(self, since: int | None = None) -> DataFrame:
         """The whole log, or its offsets from ``since`` on."""
-        rows = self.read_parts([version.path(LOG) for version in self.batches_reaching(since)])
+        rows = self.read_parts(self.paths_of(self.parts_reaching(since)))
         return rows if since is None else rows.where(F.col("msg_offset") >= since)
 
     def accepted(self, since: int | None = None) -> DataFrame:
         """The accepted messages in the log."""
         return messages.only_accepted(self.logged(since))
 
-    def ranking(self) -> Ranking:
+    def ranking(self) -> Ranking | GaplessRanking:
         """The accepted messages in offset order. It is measured again only after the log has grown."""
-        if self._ranking is None or self._ranking.total != self.state["accepted"]:
-            self._ranking = Ranking(self.accepted(), ["msg_offset"], self.state["accepted"])
+        total, first = self.state["accepted"], self.state["first_accepted"]
+        if total and self.state["last_accepted"] - first + 1 == total:
+            return GaplessRanking(self.accepted(), "msg_offset", first, total)
+        if self._ranking is None or self._ranking.total != total:
+            self._ranking = Ranking(self.accepted(), ["msg_offset"], total)
         return self._ranking
 
     def quarantine(self) -> DataFrame:

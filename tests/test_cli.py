@@ -33,9 +33,11 @@ def test_publish_consume_train_and_score(spark, run, awkward_dir, tmp_path):
     topic, consumer, models = tmp_path / "topic", tmp_path / "consumer", tmp_path / "models"
 
     assert run("publish", tmp_path / "export.csv", topic)["records_sent"] == 20
-    consumed = run("consume", topic, consumer, "--expected-total", 19)
+    consumed = run("consume", topic, consumer, "--expected-total", 19, "--source-order")
     assert [snapshot["row_count"] for snapshot in consumed["snapshots"].values()] == [7, 14, 19]
     assert sorted(run("train", consumer / "snapshots", models)["trained"]) == ["full", "medium", "small"]
+    assert set(run("refresh", consumer / "snapshots", models)["outcomes"].values()) == {"trained"}
+    assert set(run("refresh", consumer / "snapshots", models)["outcomes"].values()) == {"kept"}
     exported = run("export", consumer / "snapshots", tmp_path / "spark-ml")
     assert len(PipelineModel.load(exported["model"]).stages[-1].clusterCenters()) == len(exported["clusters"]) == 3
     assert run("stream", "score", topic, tmp_path / "live", models, "--model", "small")["accepted"] == 20

@@ -3,6 +3,8 @@
 import json
 import math
 import os
+import random
+import statistics
 import time
 from datetime import UTC, timedelta
 
@@ -17,21 +19,27 @@ from shelfwise.operators.lookup import local_table
 from shelfwise.plans import loading
 from shelfwise.plans.training import snapshot_scaler
 from shelfwise.queries import messages_sql, snapshots_sql, streams, streams_sql
-from shelfwise.schema import FEATURES, MESSAGE_FIELDS, SOURCE_SCHEMA, UPLOAD_SCHEMA
+from shelfwise.schema import FEATURES, MESSAGE_FIELDS, REQUEST_SCHEMA, SOURCE_SCHEMA, UPLOAD_SCHEMA
 from shelfwise.sources.csv_files import watch_csv_files
 from shelfwise.sources.models import ModelStore
 from shelfwise.sources.tables import read_table, stream_parquet
-from shelfwise.sources.topics import LATEST, FolderTopic
+from shelfwise.sources.topics import LATEST, FolderTopic, InSourceOrder, KafkaTopic
+from shelfwise.streaming import topic_job
 from shelfwise.streaming.batches import CountBatcher, CountOrClockBatcher, HourlyBatcher
-from shelfwise.streaming.consumers import BoundedConsumer, MilestoneTrainer, SnapshotConsumer
+from shelfwise.streaming.consumers import BoundedConsumer, MilestoneError, MilestoneTrainer, SnapshotConsumer
 from shelfwise.streaming.job import ChangedSettingsError
 from shelfwise.streaming.monitoring import DailySegmentCounts, ProgressLog, RunningScaler, RunReport
-from shelfwise.streaming.scoring import MessageScorer, OnlineCenters
+from shelfwise.streaming.scoring import MessageScorer, OnlineCenters, start_answering, stored_responses
 from shelfwise.streaming.upserts import LatestListings, UploadIngest
 from tests import brute_force
 from tests.awkward_tables import START, csv_text, write_table
 from tests.brute_force import group_by, matrix, nearest, scores
-from tests.compare import assert_same_rows, duckdb_rows, rows_of, table
+from tests.compare import assert_same_rows, duckdb_rows, plan_of, rows_of, table
+
+
+def backdate(path, days, second=0):
+    modified = (START - timedelta(days=days)).timestamp() + second
+    os.utime(path, (modified, modified))
 
 
 class Inbox:
@@ -42,12 +50,12 @@ class Inbox:
         self.folder, self.table_name, self.deliveries = folder, table_name, 0
         self.topic = FolderTopic(spark, folder, files_per_batch=1)
 
-    def deliver(self, *deliveries):
+    def deliver(self, *deliveries, days_old=0):
         for rows in deliveries:
             self.deliveries += 1
             draft = self.folder / ".draft"
             write_table(self.table_name, rows, draft)
-            os.utime(draft, (self.deliveries, self.deliveries))
+            backdate(draft, days_old, self.deliveries)
             draft.rename(self.folder / f"{self.deliveries}.parquet")
 
 
@@ -187,7 +195,7 @@ def test_a_trickle_of_late_messages_does_not_repeat_old_dates_for_every_batch(sp
     inbox.deliver([message(1, 0), message(2, 5)], *([message(offset, 0)] for offset in (3, 4, 5)))
     job, taken_up = OnlineCenters(spark, inbox.topic, tmp_path / "job", model), []
     take_up = job._take_up
-    job._take_up = lambda day: (taken_up.append(day), take_up(day))
+    job._take_up = lambda day, *rest: taken_up.append(day) or take_up(day, *rest)
     counts = job.run().centers().groupBy("msg_date").sum("day_count").orderBy("msg_date").collect()
     assert [count for _, count in counts] == [4, 1]
     assert taken_up == ["2025-03-03", "2025-03-03", "2025-03-08"]
@@ -270,7 +278,7 @@ def test_ctrl_c_flushes_snapshots_and_the_next_run_resumes(spark, inbox, tmp_pat
     assert snapshot_contents(job)["full"] == ["P1", "P2"]
     # Deliberately ruined, so that reading from the start again would fail.
     (inbox.folder / "1.parquet").write_bytes(b"ruined")
-    os.utime(inbox.folder / "1.parquet", (1, 1))
+    backdate(inbox.folder / "1.parquet", 0, 1)
     inbox.deliver(sound_messages(3))
     job = SnapshotConsumer(spark, inbox.topic, tmp_path / "job").run()
     assert snapshot_contents(job) == {"small": ["P1"], "medium": ["P1", "P2"], "full": ["P1", "P2", "P3"]}
@@ -371,3 +379,133 @@ def test_a_folder_of_csv_files_is_watched(spark, tmp_path, monkeypatch, whole_fi
         os.utime(path, (second, second))
         job = UploadIngest(spark, watch_csv_files(spark, tmp_path / "inbox"), tmp_path / "job").run()
         assert sorted(row.product_id for row in job.listings().collect()) == list(products)
+
+
+def test_a_topic_file_a_month_older_than_the_others_is_read(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(1, 2, 3))
+    RunReport(spark, inbox.topic, tmp_path / "job").run()
+    inbox.deliver(sound_messages(4, 5), days_old=30)
+    inbox.deliver(sound_messages(6))
+    job = RunReport(spark, inbox.topic, tmp_path / "job").run()
+    assert job.totals().select("delivered", "accepted").first() == (6, 6)
+
+
+def test_an_upload_a_month_older_than_the_others_is_loaded(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for product, days_old in [("new", 0), ("old", 30)]:
+        (tmp_path / "inbox" / f"{product}.csv").write_text(csv_text([{"product_id": product}]))
+        backdate(tmp_path / "inbox" / f"{product}.csv", days_old)
+        job = UploadIngest(spark, watch_csv_files(spark, tmp_path / "inbox"), tmp_path / "job").run()
+    assert sorted(row.product_id for row in job.listings().collect()) == ["new", "old"]
+
+
+def test_a_request_file_a_month_older_than_the_others_is_answered(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "segment_requests")
+    for days_old in (0, 30):
+        inbox.deliver([{"request_id": days_old, "received_at": START}], days_old=days_old)
+        start_answering(stream_parquet(spark, inbox.folder, REQUEST_SCHEMA), tmp_path / "job").awaitTermination()
+    assert sorted(row.request_id for row in stored_responses(spark, tmp_path / "job").collect()) == [0, 30]
+
+
+def feature_messages(values, first_offset=0, day=0):
+    sent = START + timedelta(days=day)
+    return [
+        {"msg_offset": offset, "msg_time": sent, "msg_value": json.dumps(dict.fromkeys(FEATURES, value)).encode()}
+        for offset, value in enumerate(values, first_offset)
+    ]
+
+
+@pytest.mark.parametrize("unit", [1e-170, 1e307])
+def test_running_moments_hold_at_any_magnitude(spark, inbox, tmp_path, unit):
+    values = [9, 10, 12, -11, -9]
+    inbox.deliver(*(feature_messages([unit * value for value in values[at : at + 3]], at) for at in (0, 3)))
+    row = RunningScaler(spark, inbox.topic, tmp_path / "job").run().figures().first()
+    expected = statistics.mean(values), statistics.stdev(values)
+    assert (row.scale_mean / unit, row.scale_deviation / unit) == pytest.approx(expected)
+
+
+def test_a_failed_milestone_is_reported_and_stays_open(spark, inbox, tmp_path, monkeypatch):
+    saved, refused, save = [], {"medium"}, ModelStore.save
+
+    def fragile_save(store, name, *rest):
+        if name in refused:
+            raise OSError("disk full")
+        saved.append(name)
+        save(store, name, *rest)
+
+    monkeypatch.setattr(ModelStore, "save", fragile_save)
+    inbox.deliver(feature_messages(range(6)))
+    job = MilestoneTrainer(spark, inbox.topic, tmp_path / "job", 6)
+    with pytest.raises(MilestoneError, match="medium.*disk full"):
+        job.run()
+    assert sorted(job.reached) == ["full", "small"]
+
+    refused.clear()
+    job = MilestoneTrainer(spark, inbox.topic, tmp_path / "job", 6).run()
+    assert sorted(saved) == sorted(job.reached) == ["full", "medium", "small"]
+    reported = [(run["outcome"], run["milestones"]["medium"]) for run in job.runs()]
+    assert reported == [("failed", "failed"), ("completed", "trained")]
+
+
+def test_files_out_of_order_cause_one_ranking_per_milestone(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(*range(20, 30)), *(sound_messages(offset) for offset in (2, 4, 6, 8)))
+    job, rankings, searches = BoundedConsumer(spark, inbox.topic, tmp_path / "job", expected_total=30), [], []
+    ranking, search = job.ranking, job.first_undelivered
+    job.on_milestones = job.finish = lambda *_: None
+    job.ranking = lambda: rankings.append(job.state["accepted"]) or ranking()
+    job.first_undelivered = lambda since: searches.append(since) or search(since)
+    assert job.run().reached == {"small": 25}
+    assert (rankings, searches) == ([14], [None, 2, 4, 6, 8, None])
+
+
+def test_a_redelivery_opens_only_the_parts_that_can_hold_it(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(1, 3), sound_messages(4, 5), sound_messages(6, 7))
+    job = RunReport(spark, inbox.topic, tmp_path / "job").run()
+    # Deliberately ruined, so that opening the middle part would fail.
+    for path in (tmp_path / job.paths_of(job.parts)[1]).glob("*.parquet"):
+        path.write_bytes(b"ruined")
+    inbox.deliver(sound_messages(1, 2, 7, 8))
+    assert RunReport(spark, inbox.topic, tmp_path / "job").run().state["accepted"] == 8
+
+
+def test_markers_do_not_grow_with_dates_or_batches(spark, inbox, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(topic_job, "PARTS_PER_MERGE", 2)
+    days = [feature_messages([day], day, day) for day in range(18)]
+    inbox.deliver(*(first + second for first, second in zip(days[::2], days[1::2])), days[0])
+    job = OnlineCenters(spark, inbox.topic, tmp_path / "job", model).run()
+    assert len(job.parts) <= 4 and sum(part.rows for part in job.parts) == job.accepted().count() == 18
+    totals = job.centers().groupBy("msg_date").sum("total_count").orderBy("msg_date").collect()
+    assert [total for _, total in totals] == list(range(1, 19))
+    states = [version.notes["state"] for version in job.history() if version.notes["state"]["clusters"]]
+    assert all(max(len(state.pop("parts")), len(state.pop("centers"))) <= 1 + math.log2(18) for state in states)
+    sizes = [len(json.dumps(state)) for state in states]
+    assert len(sizes) > 10 and max(sizes) < 1.2 * min(sizes)
+
+
+def test_offsets_without_gaps_are_numbered_without_a_shuffle(spark, inbox, tmp_path):
+    inbox.deliver(sound_messages(7, 5, 6, 5))
+    numbered = RunReport(spark, inbox.topic, tmp_path / "job").run().ranking().first(2, "record_no")
+    assert "Exchange" not in plan_of(numbered)
+    assert sorted(numbered.select("record_no", "msg_offset").collect()) == [(1, 5), (2, 6)]
+
+
+def test_shuffled_and_repeated_kafka_records_give_the_thirds_of_the_source(spark, tmp_path):
+    schema = "partition int, offset bigint, key binary, value binary, timestamp timestamp, "
+    schema += "headers array<struct<key: string, value: binary>>"
+    sent = random.Random(4).sample([*range(1, 11), 3, 7, None], 13)
+    records = [
+        (place % 3, place // 3, None, f'{{"product_id": "P{number}"}}'.encode(), START)
+        + (number and [("row_no", b"0"), ("send_no", str(number).encode())],)
+        for place, number in enumerate(sent)
+    ]
+    # The broker name is made up; the records come from files instead.
+    topic = KafkaTopic(spark, "broker.invalid:9092", "listings", partitions=3)
+    topic.read_stream = lambda *_, **__: topic.from_records(stream_parquet(spark, tmp_path / "records", schema))
+    for delivery in (records[:6], records[6:]):
+        spark.createDataFrame(delivery, schema).write.parquet(str(tmp_path / "records"), mode="append")
+        job = SnapshotConsumer(spark, InSourceOrder(topic), tmp_path / "job").run()
+        bounded = BoundedConsumer(spark, InSourceOrder(topic), tmp_path / "bounded", expected_total=10).run()
+    assert snapshot_contents(job) == brute_force.thirds([f"P{number}" for number in [*range(1, 11), None]])
+    assert bounded.reached == {"small": 4, "medium": 7, "full": 10}
+    with pytest.raises(ChangedSettingsError, match="'source_order': True"):
+        SnapshotConsumer(spark, topic, tmp_path / "job")
