@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import evaluated_once
 from shelfwise.llm.joins import DOCUMENT_KEY, broadcast_if_small, join_on, text_hash, without
-from shelfwise.llm.text import PLAIN_WORD, let, lower_ascii, positions, word_count, words
+from shelfwise.llm.text import PLAIN_WORD, let, lower_plain_words, positions, word_count
 from shelfwise.sources.storage import materialize
 
 WINDOW_WORDS = 10
@@ -24,10 +24,6 @@ SEGMENT_WORDS = 1024
 _PLACE_MASK = 2 * SEGMENT_WORDS - 1
 
 
-def _plain_words() -> Column:
-    return words(lower_ascii("text"), PLAIN_WORD)
-
-
 def _winnow(segment: Column, length: int, gram: int) -> Column:
     """The distinct minima of the gram hashes in every window of ``length`` words."""
 
@@ -57,7 +53,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], lengths: Sequence[int],
         return F.struct(F.lit(length).alias("length"), kept.alias("kept"))
 
     winnowed = (
-        texts.select(*keys, F.posexplode(let(_plain_words(), cut)).alias("segment_no", "segment"))
+        texts.select(*keys, F.posexplode(let(lower_plain_words("text"), cut)).alias("segment_no", "segment"))
         .select("*", F.inline(F.array(*map(for_length, lengths))))
         .withColumn("minimum", F.explode("kept"))
     )
@@ -91,7 +87,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
     """The contaminated documents. Both joins are with distinct keys, so wording that many items share adds no rows."""
     if not 1 <= gram_words <= window_words <= SEGMENT_WORDS:
         raise ValueError(f"expected 1 <= gram_words <= window_words <= {SEGMENT_WORDS}")
-    own_length = F.least(F.size(_plain_words()), F.lit(window_words))
+    own_length = F.least(F.size(lower_plain_words("text")), F.lit(window_words))
     items = benchmark.select("item_id", "text", own_length.alias("own_length")).where(F.col("own_length") > 0)
     lengths = sorted(length for (length,) in items.select("own_length").distinct().collect()) or [window_words]
     tested = materialize(

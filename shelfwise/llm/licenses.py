@@ -36,11 +36,11 @@ _SCAN_SCHEMA = "n_words bigint, phrases array<struct<start: bigint, label: strin
 _PREFIX_SCHEMA = "rank int, label string, template array<int>, template_place int, needed int"
 
 
-def _code(wordings: Wordings, vocabulary: dict[bytes, int]) -> _Coded:
+def _code(wordings: Wordings, vocabulary: dict[str, int]) -> _Coded:
     """Turn each wording into word numbers, adding new words to the vocabulary."""
     coded = []
     for label, wording in wordings:
-        found = re.findall(PLAIN_WORD.encode(), wording.encode().lower())
+        found = re.findall(PLAIN_WORD, wording.encode().lower().decode())
         if not found:
             raise ValueError(f"a wording of {label!r} has no words")
         coded.append((label, [vocabulary.setdefault(word, len(vocabulary)) for word in found]))
@@ -144,7 +144,7 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1 or stride < 1:
         raise ValueError("the threshold must lie in (0, 1] and the stride be positive")
-    vocabulary: dict[bytes, int] = {}
+    vocabulary: dict[str, int] = {}
     coded_templates, coded_phrases = _code(templates, vocabulary), _code(phrases, vocabulary)
     known_words = pa.array(list(vocabulary), pa.large_binary())
     scan = partial(_scan, vocabulary=known_words, phrases=coded_phrases, stride=stride)

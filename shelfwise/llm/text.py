@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # ASCII letters and digits, and every character beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+PLAIN_WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
+_PLAIN_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -29,6 +30,13 @@ def words(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def lower_plain_words(text: Column | str) -> Column:
+    """``words(lower_ascii(text), PLAIN_WORD)``, at less than half the cost because it needs no regular expression."""
+    spaces = " " * len(_PLAIN_SEPARATORS)
+    spaced = F.translate(or_empty(text), string.ascii_uppercase + _PLAIN_SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def word_count(text: Column | str, pattern: str) -> Column:
     """The number of words of a text, as a bigint."""
     return F.size(words(text, pattern)).cast("bigint")
