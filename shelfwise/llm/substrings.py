@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already has, by relative Lempel-Ziv parsing.
 
-Documents are cut into overlapping blocks, and an index names the earlier blocks with which each shares a window. A block
-is factored greedily against every one of them (Kuruppu, Puglisi and Zobel, SPIRE 2010). Long factors are duplicates.
-Greedy parsing can also cut a duplicate window in two, so the windows across each factor boundary are checked as well.
+Documents are cut into overlapping blocks, and an index names the earlier blocks with which each shares a window. A
+block is factored greedily against every one of them (Kuruppu, Puglisi and Zobel, SPIRE 2010), and long factors are
+duplicates. Greedy parsing can cut a duplicate window in two, so the windows across each boundary are checked as well.
 """
 
 import re
@@ -49,7 +49,8 @@ def duplicate_spans(block: bytes, reference_block: bytes, window_words: int) ->
             boundary = start + length
             if length >= window_words:
                 yield start, boundary
-            for first in range(max(boundary - window_words, start) + 1, min(boundary, stretch.end() - window_words + 1)):
+            last = min(boundary - 1, stretch.end() - window_words)
+            for first in range(max(boundary - window_words, start) + 1, last + 1):
                 if target[first : first + window_words] in reference:
                     yield first, first + window_words
             start = boundary
@@ -93,9 +94,8 @@ def _blocks(texts: DataFrame, wanted: DataFrame, window_words: int, block_words:
         return F.struct(block_no.alias("block_no"), F.array_join(own, " ").cast("binary").alias("text"))
 
     numbers = wanted.groupBy("doc_id").agg(F.collect_set("block_no").alias("block_nos"))
-    cut = let(words("whole", SPACED_WORD), lambda all_words: F.transform("block_nos", partial(block, all_words)))
-    holders = join_on(texts, numbers, ["doc_id"]).select("doc_id", text_hash(), "block_nos", F.col("text").alias("whole"))
-    return holders.select("doc_id", "text_hash", F.inline(cut))
+    cut = let(words("text", SPACED_WORD), lambda all_words: F.transform("block_nos", partial(block, all_words)))
+    return join_on(texts, numbers, ["doc_id"]).select("doc_id", text_hash(), F.inline(cut))
 
 
 def remove_duplicate_spans(

@@ -4,15 +4,18 @@ Every window of the corpus becomes an entry with a fingerprint and its block. Wh
 meet, those of later documents turn into links to the earliest, and only its entries travel on. They meet first in the
 task that read them, so a passage that fills a third of the corpus reaches its bucket once per chunk.
 
-Entries are shuffled in packs, at about seven bytes each. A task deals them into at most ``fan_out`` packs, so that packs
-stay large, and a corpus that needs more buckets is dealt in several rounds. The bucket is a part of the fingerprint that
-is not stored, which keeps the chance that a window collides with another below one in a hundred million at any size.
+Entries are shuffled in packs, at about seven bytes each. A task deals them into at most ``fan_out`` packs, so that
+packs stay large, and a corpus that needs more buckets is dealt in several rounds. Since the windows of a copied block
+find the same link in many buckets, a last round gathers the links by document.
+
+The bucket is a part of the fingerprint that is not stored. That keeps the chance that a window collides with another,
+and so may lose its link, at about one in a hundred million for a corpus of any size.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwise.llm.batches import Words, chunks, run_starts
+from shelfwise.llm.batches import Words, chunks, offsets_of, run_starts
 from shelfwise.llm.text import SPACED_WORD
 
 LINK_COLUMNS = ("doc_id", "block_no", "reference_doc_id", "reference_block_no")
 
-# Entries are the columns of an int64 matrix with these rows.
+# Links are the columns of an int64 matrix with a row for each of LINK_COLUMNS, and entries of one with these rows.
 _KEY, _ROUTE, _DOC, _BLOCK = range(4)
 _KEY_BYTES = 6
 # Odd multipliers of the two rolling hashes.
 _KEY_BASE, _ROUTE_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _CHUNK_BYTES = 4 << 20
+_LINKS_PER_MERGE = 1 << 20
 
-# A shuffled row is either a pack of entries or one link.
-_TRAFFIC = pa.schema(
-    [("bucket", pa.int32()), ("keys", pa.binary()), ("places", pa.binary())]
-    + [(name, pa.int64()) for name in LINK_COLUMNS]
-)
+# A shuffled row is a pack of entries or, if it has no keys, of links.
+_TRAFFIC = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("places", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -71,25 +72,36 @@ def _entries(chunk: pa.RecordBatch, window_words: int, block_words: int, buckets
     return np.stack([window_hashes(_KEY_BASE), window_hashes(_ROUTE_BASE) % buckets, doc_ids, block_nos])
 
 
+def _compress(places: np.ndarray) -> bytes:
+    """The columns of places mostly repeat the one before, so their changes compress well."""
+    changes = np.array(places, "<i8", order="C")
+    changes[:, 1:] ^= places[:, :-1]
+    return zstandard.compress(changes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _decompress(packed: bytes, rows: int) -> np.ndarray:
+    changes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy()
+    return np.bitwise_xor.accumulate(changes.view("<i8").reshape(rows, -1), axis=1)
+
+
 def _pack(entries: np.ndarray) -> dict[str, bytes]:
-    """Keys are random and go as they are. Places mostly repeat the one before, so their changes compress well."""
     keys = np.ascontiguousarray(entries[_KEY], "<i8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    changes = np.array(entries[_ROUTE:], "<i8", order="C")
-    changes[:, 1:] ^= entries[_ROUTE:, :-1]
-    return {"keys": keys.tobytes(), "places": zstandard.compress(changes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)}
+    return {"keys": keys.tobytes(), "places": _compress(entries[_ROUTE:])}
+
 
+def _unpack(pack: dict[str, bytes]) -> np.ndarray:
+    keys = np.zeros((len(pack["keys"]) // _KEY_BYTES, 8), np.uint8)
+    keys[:, :_KEY_BYTES] = np.frombuffer(pack["keys"], np.uint8).reshape(-1, _KEY_BYTES)
+    return np.vstack([keys.view("<i8").T, _decompress(pack["places"], 3)])
 
-def _unpack(keys: bytes, places: bytes) -> np.ndarray:
-    raw = np.zeros((4, len(keys) // _KEY_BYTES, 8), np.uint8)
-    raw[_KEY, :, :_KEY_BYTES] = np.frombuffer(keys, np.uint8).reshape(-1, _KEY_BYTES)
-    raw[_ROUTE:] = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(8, 3, -1).transpose(1, 2, 0)
-    entries = raw.view("<i8")[..., 0]
-    entries[_ROUTE:] = np.bitwise_xor.accumulate(entries[_ROUTE:], axis=1)
-    return entries
 
+def _distinct(links: list[np.ndarray]) -> np.ndarray:
+    table = pa.table(list(np.hstack(links)), names=LINK_COLUMNS).group_by(LINK_COLUMNS, use_threads=False).aggregate([])
+    return np.stack(table.sort_by([(name, "ascending") for name in LINK_COLUMNS]).columns)
 
-def _meet(entries: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """The distinct links among some entries, and which entries need not travel on."""
+
+def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links among some entries, and which entries need not travel on."""
     by_key = np.argsort(entries[_KEY])
     opens = run_starts(entries[_KEY, by_key])
     shared = by_key[~(opens & np.roll(opens, -1))]
@@ -97,50 +109,70 @@ def _meet(entries: np.ndarray) -> tuple[pa.Table, np.ndarray]:
     is_earliest = run_starts(entries[_KEY, shared])
     earliest = shared[is_earliest][np.cumsum(is_earliest) - 1]
     crosses = entries[_DOC, shared] != entries[_DOC, earliest]
-    links = pa.table([*entries[_DOC:, shared[crosses]], *entries[_DOC:, earliest[crosses]]], names=LINK_COLUMNS)
+    links = np.vstack([entries[_DOC:, shared[crosses]], entries[_DOC:, earliest[crosses]]])
     # Every block of the earliest document goes on, since a still earlier document may turn up.
     repeats_block = ~is_earliest & ~run_starts(entries[_BLOCK, shared])
-    return links.group_by(LINK_COLUMNS, use_threads=False).aggregate([]), shared[crosses | repeats_block]
-
-
-def _deal(entries: np.ndarray, buckets: range, fan_out: int) -> pa.Table:
-    """Pack entries by the leading digit of their route. Each digit owns a part of the buckets, and a pack takes any."""
-    stride = len(buckets) // fan_out
-    digits = (entries[_ROUTE] // stride).astype(np.uint16)
-    entries[_ROUTE] %= stride
-    order = np.argsort(digits, kind="stable")
-    packs = []
-    for start, end in pairwise([*np.flatnonzero(run_starts(digits[order])), len(order)]):
-        dealt = entries[:, order[start:end]]
-        lot = int(np.bitwise_xor.reduce(dealt, axis=None)) % stride
-        packs.append({"bucket": buckets[int(digits[order[start]]) * stride + lot]} | _pack(dealt))
+    return links, shared[crosses | repeats_block]
+
+
+def _by_digit(matrix: np.ndarray, digits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The columns that have each digit, in their order."""
+    order = np.argsort(digits.astype(np.uint16), kind="stable")
+    for digit, (start, end) in enumerate(pairwise(offsets_of(np.bincount(digits)))):
+        if start < end:
+            yield digit, matrix.take(order[start:end], axis=1)
+
+
+def _any_of(buckets: range, matrix: np.ndarray) -> int:
+    """A bucket that depends only on what a pack holds, and not on the order in which that arrived."""
+    return buckets[int(np.bitwise_xor.reduce(matrix, axis=None)) % len(buckets)]
+
+
+def _pass_on(entries: np.ndarray, earlier_links: list[np.ndarray], buckets: range, fan_out: int) -> pa.Table:
+    """Let entries meet, and pack the links and the remaining entries for the buckets that their routes can lead to."""
+    found, settled = _meet(entries)
+    links = _distinct([found, *earlier_links])
+    if len(buckets) == 1:
+        homes = (links[0].view(np.uint64) * _KEY_BASE >> np.uint64(32)).view(np.int64) % fan_out
+        packs = [{"bucket": home, "places": _compress(own)} for home, own in _by_digit(links, homes)]
+    else:
+        # Each leading digit of a route owns a part of the buckets, and a pack may go to any of those.
+        entries, stride = np.delete(entries, settled, axis=1), len(buckets) // fan_out
+        digits, entries[_ROUTE] = np.divmod(entries[_ROUTE], stride)
+        packs = [{"bucket": _any_of(buckets, links), "places": _compress(links)}] if links.size else []
+        for digit, dealt in _by_digit(entries, digits):
+            packs.append({"bucket": _any_of(buckets[digit * stride :][:stride], dealt)} | _pack(dealt))
     return pa.Table.from_pylist(packs, _TRAFFIC)
 
 
-def _pass_on(entries: np.ndarray, buckets: range, fan_out: int) -> pa.Table:
-    """Let entries meet, and send their links and what is left of them to the buckets that their routes can lead to."""
-    links, settled = _meet(entries)
-    lots = (links["doc_id"].to_numpy().view(np.uint64) * _KEY_BASE >> np.uint64(32)) % np.uint64(len(buckets))
-    links = links.append_column("bucket", [buckets.start + lots.astype(np.int32)])
-    has_arrived = len(buckets) == 1
-    packs = _TRAFFIC.empty_table() if has_arrived else _deal(np.delete(entries, settled, axis=1), buckets, fan_out)
-    return pa.concat_tables([packs, links], promote_options="default")
-
-
 def _round(traffic: DataFrame, reach: int, fan_out: int, tasks: int) -> DataFrame:
     """Gather each bucket, when the routes of its entries still lead to ``reach`` neighbouring ones."""
 
     def merge(bucket: pa.Table) -> pa.Table:
-        packs, links = bucket.filter(bucket["keys"].is_valid()), bucket.filter(bucket["keys"].is_null())
-        if not len(packs):
-            return links
-        entries = np.hstack(list(map(_unpack, packs["keys"].to_pylist(), packs["places"].to_pylist())))
-        first = bucket["bucket"][0].as_py() // reach * reach
-        return pa.concat_tables([links.cast(_TRAFFIC), _pass_on(entries, range(first, first + reach), fan_out)])
+        packs = bucket.to_pylist()
+        links = [_decompress(pack["places"], len(LINK_COLUMNS)) for pack in packs if not pack["keys"]]
+        entries = np.hstack([np.empty((4, 0), np.int64), *(_unpack(pack) for pack in packs if pack["keys"])])
+        first = packs[0]["bucket"] // reach * reach
+        return _pass_on(entries, links, range(first, first + reach), fan_out)
 
     return traffic.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(merge, traffic.schema)
 
 
+def _unpack_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links as rows, without repeats as far as bounded memory allows."""
+    held, count = [], 0
+    for pack in chain.from_iterable(batch["places"] for batch in batches):
+        held.append(_decompress(pack.as_py(), len(LINK_COLUMNS)))
+        count += held[-1].shape[1]
+        if count > 2 * _LINKS_PER_MERGE:
+            held = [_distinct(held)]
+            if (count := held[0].shape[1]) > _LINKS_PER_MERGE:
+                yield pa.record_batch(list(held.pop()), names=LINK_COLUMNS)
+                count = 0
+    if held:
+        yield pa.record_batch(list(_distinct(held)), names=LINK_COLUMNS)
+
+
 def reference_links(docs: DataFrame, window_words: int, layout: IndexLayout = IndexLayout()) -> DataFrame:
     """Distinct rows of ``LINK_COLUMNS``, at most one for every window that a document with a smaller id has too."""
     named = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
@@ -154,10 +186,11 @@ def reference_links(docs: DataFrame, window_words: int, layout: IndexLayout = In
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             entries = _entries(chunk, window_words, block_words, buckets)
-            yield from _pass_on(entries, range(buckets), fan_out).to_batches()
+            yield from _pass_on(entries, [], range(buckets), fan_out).to_batches()
 
     # In a fixed order a retried task cuts the same chunks, and so sends every bucket the same entries and links.
     traffic = named.sortWithinPartitions("doc_id", "text").mapInArrow(index, from_arrow_schema(_TRAFFIC))
     for done in range(1, rounds + 1):
         traffic = _round(traffic, buckets // fan_out**done, fan_out, min(buckets, layout.max_tasks))
-    return traffic.select(*LINK_COLUMNS).distinct()
+    schema = ", ".join(f"{name} bigint" for name in LINK_COLUMNS)
+    return traffic.repartitionById(fan_out, "bucket").mapInArrow(_unpack_links, schema).distinct()

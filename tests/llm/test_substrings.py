@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfwise.llm import window_index
 from shelfwise.llm.substrings import duplicate_spans, factor_lengths, remove_duplicate_spans
 from shelfwise.llm.window_index import IndexLayout, reference_links
 from tests.compare import rows_of
@@ -44,7 +45,8 @@ def test_factors_and_boundaries_cover_exactly_the_shared_windows(block, other, l
     [(13, IndexLayout()), (6, IndexLayout(block_words=7, bucket_text_bytes=4_000, fan_out=3, max_tasks=4))],
     ids=["one round", "several rounds"],
 )
-def test_removal_matches_brute_force(spark, length, layout):
+def test_removal_matches_brute_force(spark, monkeypatch, length, layout):
+    monkeypatch.setattr(window_index, "_LINKS_PER_MERGE", 20)
     rng = random.Random(5)
     long = corpus.prose(rng, 3_000)
     texts = [corpus.prose(rng, rng.randrange(20, 150), rng.choice([2, 4])) for _ in range(25)]
