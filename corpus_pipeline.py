@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder with the tables ``labels``
-and ``benchmark``. All but the last return the columns they were given, whatever their names, and no documents give none.
+and ``benchmark``. All but the last return the columns they were given, whatever their names. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark passage anywhere. Null and empty texts stay."""
-    return decontamination.drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

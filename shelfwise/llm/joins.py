@@ -17,14 +17,14 @@ def text_hash() -> Column:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a table, and mark it for broadcast if it fits ``BROADCAST_BYTES``. A larger one is joined by a shuffle."""
+    """Measure a table, and mark it for broadcast if it fits ``BROADCAST_BYTES``. A larger one is shuffled."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the other columns of ``table`` to the rows with equal keys. Null equals null, and added columns win a clash."""
+    """Add the other columns of ``table`` to the rows with equal keys. Null equals null; added columns win a clash."""
     added = [name for name in table.columns if name not in keys]
     same = [F.equal_null(f"_rows.{key}", f"_table.{key}") for key in keys]
     joined = rows.drop(*added).alias("_rows").join(table.alias("_table"), same, how)

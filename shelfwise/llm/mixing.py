@@ -130,7 +130,8 @@ def plan_mixture(
 
     Null is a source like any other. Every document counts as one token at least, also with a null or empty text. Rows
     of a source that share an id, null included, are drawn together. Ties in a permutation go by id, so the plan does
-    not depend on partitioning. Other columns are ignored, and no rows give no draws.
+    not depend on partitioning. A long text is counted and drawn whole. Other columns are ignored, and no rows give no
+    draws.
     """
     if not 0 <= target_entropy <= 1 or block_tokens < 1 or (budget is not None and budget < 1):
         raise ValueError("the target entropy must lie in [0, 1], and the budget and block size be positive")

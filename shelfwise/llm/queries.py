@@ -55,9 +55,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are copied from benchmark items, and a digest of which items."""
-    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.find_contamination(_documents(spark, data_dir), benchmark).select(
+    return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -124,3 +124,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
     scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
     return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+CORPUS_QUERIES = (
+    temperature_mix,
+    substring_dedup,
+    benchmark_contamination,
+    license_scan,
+    simhash_groups,
+    repetition_quality,
+    grammar_token_shards,
+    lookup_table_shards,
+    url_verdicts,
+    toxicity_scores,
+)

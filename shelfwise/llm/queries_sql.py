@@ -68,7 +68,8 @@ covered AS (
     SELECT doc_id, count(DISTINCT place) AS n_covered
     FROM (SELECT doc_id, unnest(range(place, place + length)) AS place FROM repeated) GROUP BY doc_id),
 lined AS (
-    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '{SPACED_WORD}')] AS lines FROM split)
+    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '{SPACED_WORD}')] AS lines
+    FROM split)
 SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n_covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
@@ -78,7 +79,8 @@ FROM lined LEFT JOIN covered USING (doc_id)
 LONGEST_SITE_RULES = f"""
 WITH rules (site, prefix) AS (
     VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'), ('com', '/de/')),
-parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
 addresses AS (SELECT page_id, {_LOWER.format("part.host")} AS host, part.path AS path FROM parts)
 SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
 FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix) GROUP BY ALL

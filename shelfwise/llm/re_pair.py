@@ -1,7 +1,7 @@
 """Re-Pair grammar compression of token ids (Larsson and Moffat, DCC 1999).
 
-Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A round replaces many pairs at once,
-and where two occurrences overlap the more frequent pair wins, as it would if they were replaced one by one.
+Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A round replaces many pairs at
+once, and where two occurrences overlap the more frequent pair wins, as it would if they were replaced one by one.
 """
 
 from collections.abc import Mapping
@@ -53,7 +53,7 @@ class Grammar:
         )
 
     def expand(self, start: int, end: int) -> np.ndarray:
-        """The ids from ``start`` up to ``end``. The lengths lead to the symbols that hold them; no other is expanded."""
+        """The ids from ``start`` up to ``end``. The lengths lead to their symbols, and no other is expanded."""
         offsets = offsets_of(self.lengths.take(self.sequence))
         first = np.searchsorted(offsets, start, "right") - 1
         symbols = self.sequence[first : np.searchsorted(offsets, end)]

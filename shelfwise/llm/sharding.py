@@ -50,7 +50,7 @@ def assign_shards(
     """Add ``slot`` and ``shard`` to every row, without a shuffle. ``shards`` is a count, or the numbers in service.
 
     Only the key matters: rows with equal keys, null included, all stay and share a shard. Other columns pass through,
-    but for a ``slot`` or ``shard``, which is replaced. No rows give no rows.
+    null, empty or long, but for a ``slot`` or ``shard``, which is replaced. No rows give no rows.
     """
     owners = fill_table(range(shards) if isinstance(shards, int) else shards, table_size)
     slots = pa.table({"slot": np.arange(table_size, dtype=np.int32), "shard": pa.array(owners, pa.int32())})

@@ -67,7 +67,7 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each component of ``group_near_duplicates``: one with the smallest id."""
+    """Exactly one whole row of each component of ``group_near_duplicates``: one with the smallest id."""
     placed = _components(docs, shingle_words, max_distance)
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
     keepers = placed.groupBy("root").agg(F.min(precedence).alias("keeper"))

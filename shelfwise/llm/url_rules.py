@@ -58,8 +58,8 @@ def site_rule(verdict: str, host: str, path: str = "") -> Rule:
 def pattern_rule(verdict: str, pattern: str) -> Rule:
     """A rule for URLs that contain ``pattern`` after their scheme, whatever the case of A to Z.
 
-    ``*`` stands for any text, and ``^`` for an end of the URL or a character that is no ASCII letter or digit. A leading
-    ``||`` ties the pattern to the start of the host or of one of its labels, and a final ``|`` to the end of the URL.
+    ``*`` stands for any text, and ``^`` for an end of the URL or a character that is no ASCII letter or digit.
+    A leading ``||`` ties the pattern to the start of any label of the host, and a final ``|`` to the end of the URL.
     """
     at_host, at_end = pattern.startswith("||"), pattern.endswith("|")
     body = pattern.removeprefix("||").removesuffix("|")
@@ -73,9 +73,9 @@ def pattern_rule(verdict: str, pattern: str) -> Rule:
 UNWANTED_PAGES = tuple(
     pattern_rule(BLOCK, pattern)
     for pattern in """
-        ||casino^ ^online-casino^ ^free-bets^ ^sportsbook^
-        ||adult-x^ ^porn^ ^xxx^
-        ^cheap-pills^ ^buy-viagra^
+        ||casino^ ^online-casino^ ^bets. ^sportsbook^
+        ||adult^ ^porn^ ^xxx^
+        ^pills. ^buy-viagra^
         ||ads^ ||adserver^ ^banner*/click^
         ||spam^ ^link-farm^
         /wp-login.php /wp-admin/ ^add-to-cart= ^replytocom= .exe| .apk|

@@ -24,9 +24,10 @@ def source_of(doc_id):
 
 @pytest.fixture(scope="module")
 def planted_dir(tmp_path_factory):
+    rows = CLEAN + TOXIC + COPIES + LEAKS
     return corpus.write_tables(
         tmp_path_factory.mktemp("planted"),
-        documents=[(doc_id, text, "en", source_of(doc_id), len(text)) for doc_id, text in CLEAN + TOXIC + COPIES + LEAKS],
+        documents=[(doc_id, text, "en", source_of(doc_id), len(text)) for doc_id, text in rows],
         labels=[(doc_id, 1, int(doc_id >= 1_000)) for doc_id, _ in CLEAN[:200] + TOXIC[:40]],
         benchmark=[(1, ITEM)],
     )
