@@ -4,8 +4,8 @@ Groups that are often attacked are named mostly in toxic examples, so a plain cl
 Here every labelled sentence that names a group is paired with versions that name the other groups of its kind, and the
 squared change of its logit is added to the loss (counterfactual logit pairing; Garg et al., AIES 2019).
 
-The model is a logistic regression on the terms of a text: its distinct words, and their stems, which carry what is learnt
-over to other forms of a word. No weight is negative, so harmless padding cannot hide an insult.
+The model is a logistic regression on the terms of a text: its distinct words, and their stems, which carry what is
+learnt over to other forms of a word. No weight is negative, so harmless padding cannot hide an insult.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,6 +43,8 @@ IDENTITY_TERMS = (
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LETTERS = 4
+# A longer word counts only by its stem, which bounds the size of a model.
+_MAX_TERM_LETTERS = 100
 _SENTENCE_END = r"[.!?\n]+"
 
 
@@ -116,11 +118,13 @@ def _each_term(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms of two or more texts that are most surely more common in toxic ones."""
+    """The surest signs of toxicity among the terms that two or more texts have and that at least double its odds."""
     rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     counts = _each_term(examples).groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
-    best = counts.where((F.col("texts") > 1) & (excess > 0)).orderBy(excess.desc(), "term").limit(limit)
+    texts, toxic = F.col("texts"), F.col("toxic")
+    doubles_odds = toxic * (1 - rate) > 2 * rate * (texts - toxic)
+    telling = counts.where((texts > 1) & doubles_odds & (F.length("term") <= _MAX_TERM_LETTERS))
+    best = telling.orderBy(((toxic - rate * texts) / F.sqrt(texts)).desc(), "term").limit(limit)
     return [row["term"] for row in best.collect()]
 
 
@@ -170,9 +174,9 @@ def _pairing_matrix(pairs: DataFrame, terms: list[str]) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` from 0 to 1) marks.
 
-    Null labels and those without a document are ignored, and several for one id or text count as their mean. A null text
-    is an example without words. Other columns are ignored. Without examples nothing is known to be toxic, and every text
-    scores 0.
+    Null labels and those without a document are ignored, and several for one id or text count as their mean. A null
+    text is an example without words. Other columns are ignored. Without examples nothing is known to be toxic, and
+    every text scores 0.
     """
     examples = _examples(docs, labels, settings.max_examples)
     names = [name for kind in settings.identity_terms for name in kind]
