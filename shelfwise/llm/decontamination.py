@@ -6,6 +6,7 @@ extended to the windows around it, and those are compared word for word, so a ch
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,54 +19,77 @@ from shelfwise.sources.storage import materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# Texts are winnowed in overlapping segments, which bounds the size of a row. A fingerprint holds its place in the
-# segment in its lowest bits.
+# Texts are winnowed in overlapping segments, which bounds the size of a row. A gram's hash holds its place in the
+# segment in its lowest bits, so the minimum says where it is.
 SEGMENT_WORDS = 1024
 _PLACE_MASK = 2 * SEGMENT_WORDS - 1
+_WINDOWS_PER_ROW = 6
 
 
-def _winnow(segment: Column, length: int, gram: int) -> Column:
-    """The distinct minima of the gram hashes in every window of ``length`` words."""
+def _segments(texts: DataFrame, keys: Sequence[str], overlap: int) -> DataFrame:
+    def cut(all_words: Column) -> Column:
+        starts = positions(F.size(all_words), SEGMENT_WORDS)
+        return F.transform(starts, lambda start: F.slice(all_words, start + 1, SEGMENT_WORDS + overlap))
 
-    def gram_hash(place: Column) -> Column:
-        hashed = F.xxhash64(*(F.get(segment, place + ahead) for ahead in range(gram)))
-        return hashed.bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+    return texts.select(*keys, F.posexplode(let(lower_plain_words("text"), cut)).alias("segment_no", "segment"))
 
-    def minima(hashes: Column) -> Column:
-        starts = positions(F.size(hashes) - (length - gram))
-        return F.transform(starts, lambda start: F.array_min(F.slice(hashes, start + 1, length - gram + 1)))
 
-    return F.array_distinct(let(F.transform(positions(F.size(segment) - gram + 1), gram_hash), minima))
+def _with_context(grams: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Add the words of all windows that start up to ``reach`` words before the gram at ``place``."""
+    first = F.greatest(F.col("place") - reach, F.lit(0))
+    return grams.select(
+        *keys,
+        "length",
+        "fingerprint",
+        (F.col("segment_no").cast("bigint") * SEGMENT_WORDS + first).alias("context_start"),
+        F.slice("segment", first + 1, F.col("place") + F.col("length") - first).alias("context"),
+    )
 
 
-def fingerprints(texts: DataFrame, keys: Sequence[str], lengths: Sequence[int], gram_words: int) -> DataFrame:
-    """The winnowed fingerprints of ``text`` for each window length.
+def winnow(texts: DataFrame, keys: Sequence[str], window_words: int, gram_words: int) -> DataFrame:
+    """A ``fingerprint`` for each gram whose hash is the smallest in a window of ``text``.
 
-    ``context`` holds the words of all windows around a fingerprint's gram, and begins at word ``context_start``.
+    ``context`` holds the words of all windows around the gram, and begins at word ``context_start``.
     """
+    # A row covers a few windows and the one before them. Written out column by column, that stays in generated code,
+    # which is several times faster than array functions with lambdas.
+    windows, width = range(_WINDOWS_PER_ROW + 1), window_words - gram_words + 1
+    word_hashes = {
+        f"word_{at}": f"xxhash64(get(segment, first + {at - 1}))" for at in range(_WINDOWS_PER_ROW + window_words)
+    }
+    gram_hashes = {
+        f"gram_{at}": f"xxhash64({_series('word', at, gram_words)}) & {~_PLACE_MASK} | (first + {at})"
+        for at in range(_WINDOWS_PER_ROW + width)
+    }
+    minima = {f"least_{at}": f"least({_series('gram', at, width)}, NULL)" for at in windows}
+    minima["least_0"] = f"IF(first > 0, {minima['least_0']}, NULL)"
+    changes = ", ".join(f"nullif(least_{at}, least_{before})" for before, at in pairwise(windows))
+
+    window_count = F.size("segment") - window_words + 1
+    rows = _segments(texts, keys, window_words - 1)
+    rows = rows.withColumn("first", F.explode(positions(window_count, _WINDOWS_PER_ROW)))
+    for columns in (word_hashes, gram_hashes, minima):
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+    kept = rows.selectExpr("*", f"posexplode(array({changes})) AS (ahead, minimum)").where(
+        F.isnotnull("minimum") & (F.col("first") + F.col("ahead") < window_count)
+    )
+    parts = f"minimum & {~_PLACE_MASK} AS fingerprint", f"int(minimum & {_PLACE_MASK}) - 1 AS place"
+    return _with_context(kept.selectExpr("*", f"{window_words} AS length", *parts), keys, width - 1)
 
-    def cut(all_words: Column) -> Column:
-        starts = positions(F.size(all_words), SEGMENT_WORDS)
-        return F.transform(starts, lambda start: F.slice(all_words, start + 1, SEGMENT_WORDS + max(lengths) - 1))
 
-    def for_length(length: int) -> Column:
-        kept = _winnow(F.col("segment"), length, min(gram_words, length))
-        return F.struct(F.lit(length).alias("length"), kept.alias("kept"))
+def _series(name: str, first: int, count: int) -> str:
+    return ", ".join(f"{name}_{number}" for number in range(first, first + count))
 
-    winnowed = (
-        texts.select(*keys, F.posexplode(let(lower_plain_words("text"), cut)).alias("segment_no", "segment"))
-        .select("*", F.inline(F.array(*map(for_length, lengths))))
-        .withColumn("minimum", F.explode("kept"))
-    )
-    length, place = F.col("length"), F.col("minimum").bitwiseAND(_PLACE_MASK).cast("int")
-    first = F.greatest(place - F.greatest(length - gram_words, F.lit(0)), F.lit(0))
-    return winnowed.select(
-        *keys,
-        "length",
-        (F.col("minimum") - place + length).alias("fingerprint"),
-        (F.col("segment_no").cast("bigint") * SEGMENT_WORDS + first).alias("context_start"),
-        F.slice("segment", first + 1, place + length - first).alias("context"),
+
+def _whole_grams(texts: DataFrame, keys: Sequence[str], lengths: list[int]) -> DataFrame:
+    """The rows of ``winnow`` for windows of several lengths that are a single gram each."""
+    grams = (
+        _segments(texts, keys, max(lengths) - 1)
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("place", F.explode(positions(F.size("segment") - F.col("length") + 1)))
+        .withColumn("fingerprint", F.xxhash64(F.slice("segment", F.col("place") + 1, F.col("length"))))
     )
+    return _with_context(grams, keys, 0)
 
 
 def _extend(hits: DataFrame) -> DataFrame:
@@ -89,14 +113,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
         raise ValueError(f"expected 1 <= gram_words <= window_words <= {SEGMENT_WORDS}")
     own_length = F.least(F.size(lower_plain_words("text")), F.lit(window_words))
     items = benchmark.select("item_id", "text", own_length.alias("own_length")).where(F.col("own_length") > 0)
-    lengths = sorted(length for (length,) in items.select("own_length").distinct().collect()) or [window_words]
-    tested = materialize(
-        fingerprints(items, ["item_id", "own_length"], lengths, gram_words).where("length = own_length")
-    )
+    short = [length for (length,) in items.select("own_length").distinct().collect() if length < window_words]
+
+    def fingerprints(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        winnowed = winnow(texts, keys, window_words, gram_words)
+        return winnowed.union(_whole_grams(texts, keys, short)) if short else winnowed
+
+    tested = materialize(fingerprints(items, ["item_id", "own_length"]).where("length = own_length"))
     known_fingerprints = broadcast_if_small(tested.select("fingerprint").distinct())
     known_windows = broadcast_if_small(_extend(tested).groupBy("window").agg(F.collect_set("item_id").alias("items")))
 
-    trained = fingerprints(docs.select("doc_id", text_hash(), "text"), DOCUMENT_KEY, lengths, gram_words)
+    trained = fingerprints(docs.select("doc_id", text_hash(), "text"), DOCUMENT_KEY)
     shared = _extend(trained.join(known_fingerprints, "fingerprint")).join(known_windows, "window")
 
     def union(arrays: Column | str) -> Column:

@@ -39,14 +39,15 @@ def test_a_window_is_found_across_segments_and_one_word_less_is_not(spark):
     item = corpus.prose(rng, 40).split()
     lead = {shift: "pad " * (SEGMENT_WORDS - shift) for shift in range(-1, 12)}
     leaking = [(shift, text + " ".join(item[shift + 1 : shift + 11])) for shift, text in lead.items()]
-    clean = [(shift, text + " ".join(item[shift + 1 : shift + 10])) for shift, text in lead.items()] + [(None, None)] * 2
+    clean = [(shift, text + " ".join(item[shift + 1 : shift + 10])) for shift, text in lead.items()]
+    clean += [(None, None)] * 2
     benchmark = corpus.frame(spark, [(1, " ".join(item))], ITEM_SCHEMA)
     assert_same_rows(drop_contaminated(corpus.frame(spark, leaking + clean), benchmark), corpus.frame(spark, clean))
 
 
 def test_winnowing_keeps_about_two_in_seven_grams(spark):
     texts = corpus.frame(spark, [(1, corpus.prose(random.Random(9), 7_000))]).select("text")
-    assert decontamination.fingerprints(texts, [], [10], 5).count() == pytest.approx(2_000, rel=0.05)
+    assert decontamination.winnow(texts, [], 10, 5).count() == pytest.approx(2_000, rel=0.05)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

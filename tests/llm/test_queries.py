@@ -1,5 +1,6 @@
 """The corpus queries against DuckDB or a brute-force version, and on empty tables."""
 
+import json
 import os
 import re
 import zlib
@@ -9,10 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfwise.llm import queries, queries_sql
+from shelfwise.llm.__main__ import main
 from shelfwise.llm.tables import CORPUS_SCHEMAS
 from shelfwise.sources.tables import table_path
 from tests.compare import assert_same_rows, plan_of, rows_of, table
-from tests.llm import brute_force
+from tests.llm import brute_force, corpus
+from tests.test_plans import LARGEST_COMPILED_METHOD
 
 STATEMENTS = {
     queries.substring_dedup: queries_sql.WORDS_LEFT_AFTER_DEDUP,
@@ -21,13 +24,6 @@ STATEMENTS = {
     queries.repetition_quality: queries_sql.REPETITION_MEASURES,
     queries.url_verdicts: queries_sql.LONGEST_SITE_RULES,
 }
-WITHOUT_STATEMENT = [
-    queries.temperature_mix,
-    queries.simhash_groups,
-    queries.grammar_token_shards,
-    queries.lookup_table_shards,
-    queries.toxicity_scores,
-]
 
 
 def by_name(query):
@@ -45,7 +41,7 @@ def test_query_matches_its_statement(spark, corpus_dir, query):
     assert_same_rows(result.select(*expected.column_names), expected.to_pylist())
 
 
-@pytest.mark.parametrize("query", [*STATEMENTS, *WITHOUT_STATEMENT], ids=by_name)
+@pytest.mark.parametrize("query", queries.CORPUS_QUERIES, ids=by_name)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
 
@@ -57,6 +53,13 @@ def test_decontamination_runs_no_python_and_shuffles_no_text(spark, shop_dir):
     assert re.search(r"BroadcastHashJoin \[fingerprint", plan) and re.search(r"BroadcastHashJoin \[window", plan)
 
 
+def test_winnowing_stays_small_enough_to_be_compiled(spark, shop_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    code = plan_of(queries.benchmark_contamination(session, shop_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
 def test_simhash_groups_match_a_comparison_of_all_pairs(spark, corpus_dir):
     prints = {row["doc_id"]: brute_force.simhash(row["text"]) for row in table(corpus_dir, "documents")}
     roots = brute_force.hamming_roots(prints.values(), 4)
@@ -89,6 +92,12 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
     rows = rows_of(queries.toxicity_scores(spark, large_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
-    outcomes = [(labels[row["doc_id"]], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    outcomes = [(labels.get(row["doc_id"]), row["predicted"]) for row in rows if row["held_out"]]
     caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.8 and caught / (caught + wronged) > 0.9
+
+
+def test_a_query_runs_from_the_command_line(spark, awkward_corpus_dir, tmp_path, capsys):
+    main(["repetition_quality", awkward_corpus_dir, str(tmp_path)])
+    summary = json.loads(capsys.readouterr().out)
+    assert summary["rows"] == spark.read.parquet(summary["result"]).count() == len(corpus.awkward_tables()["documents"])
