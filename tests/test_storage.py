@@ -79,6 +79,22 @@ def test_a_lookup_is_broadcast_only_within_its_limits(spark, monkeypatch, limits
     assert counts.attach(rows, only="count = 1").collect() == [(None, 1)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, 1_000])
+def test_the_plan_of_a_large_lookup_runs_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100, numPartitions=2)
+    doubles = Lookup(rows.mapInArrow(count, rows.schema).selectExpr("id", "2 * id AS twice"), ["id"], may_be_large=True)
+    assert [doubles.attach(rows, only).count() for only in (None, "twice < 100", "twice < 4")] == [100, 50, 2]
+    assert (computed.value, doubles.is_small) == (100, broadcast_rows > 100)
+
+
 def test_a_heavy_group_is_never_shuffled_into_one_task(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 100)
     session = spark.newSession()
