@@ -1,12 +1,13 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library, once for every distinct word.
 
 A byte-level tokenizer first splits a text by a fixed pattern and encodes the parts on their own. Texts can therefore be
-cut wherever that pattern is sure to split, and a piece that was seen before need not be encoded again. Any other kind of
-tokenizer gets whole texts. Either way the ids are exactly those of ``Tokenizer.encode`` without added special tokens.
+cut wherever that pattern is sure to split, and a piece that was seen before need not be encoded again. Any other kind
+of tokenizer gets whole texts. Either way the ids are those of ``Tokenizer.encode`` without added special tokens.
 """
 
+import codecs
 import re
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,17 @@ from shelfwise.llm.batches import bytes_matching, concatenated, cut_by_size, cut
 from shelfwise.llm.re_pair import TOKEN_ID
 
 CACHE_BYTES = 64 << 20
-_CALL_BYTES = 32 << 10
+_STEP_BYTES = 32 << 10
 
 # The pattern splits before the last white space ahead of a word, and between a word and its closing punctuation.
 _SPACE, _LETTER, _CLOSING = "[ \n]", "[A-Za-z0-9]", "[.,;:!?]"
 # First bytes of a character that cannot be white space, whose other characters start with C2, E1, E2 or E3.
 _WORD_START = r"[A-Za-z0-9\xC3-\xE0\xE4-\xF4]"
+# A word of Latin-1 letters, which the pattern leaves whole.
+_ONE_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
+# A byte-level model spells the bytes without a visible Latin-1 character as U+0100 and onwards.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
+_SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
@@ -42,6 +48,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._may_cut = _splits_by_pattern(self._tokenizer)
         self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
@@ -70,14 +77,18 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_ids) + np.arange(len(new))
         new_pieces = pieces.take(new)
-        calls = cut_by_size(new_pieces, pc.binary_length(new_pieces).to_numpy(), _CALL_BYTES)
-        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
+        steps = cut_by_size(new_pieces, pc.binary_length(new_pieces).to_numpy(), _STEP_BYTES)
+        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, steps)])
         if ids.nbytes + self._known_pieces.nbytes + new_pieces.nbytes <= CACHE_BYTES:
             self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new_pieces]), ids
         return ids.take(places)
 
+    def _ids(self, piece: bytes) -> list[int]:
+        if self._may_cut and _ONE_WORD.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", _SPELLING)[0])]
+        return self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        strings = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        ids = list(map(self._ids, pieces.to_numpy(zero_copy_only=False)))
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
         return cut_bytes(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets * TOKEN_ID.itemsize)
