@@ -62,10 +62,11 @@ class Encoder:
 
     def _cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
         if self._may_cut:
-            is_cut[:-2] = bytes_matching(data, _SPACE)[:-1] & bytes_matching(data, _WORD_START)[1:]
+            word_follows = bytes_matching(data, _WORD_START)[1:] & ~is_cut[1:-1]
+            is_cut[:-2] |= bytes_matching(data, _SPACE)[:-1] & word_follows
             is_cut[1:-1] |= bytes_matching(data, _LETTER)[:-1] & bytes_matching(data, _CLOSING)[1:]
-        is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from shelfwise.llm.token_shards import TokenShards, write_token_shards
 from tests.compare import rows_of
 from tests.llm import corpus
 
-PIECES = [*"  \n\n\t\r.,!'a1éж漢😀\xa0 \x85\x1c\0<", "the", "'s", "'ll", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\r.,!'a1é×ßж漢😀\xa0 \x85\x1c\0<", "the", "'s", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=5)
 
 
@@ -41,6 +41,7 @@ def test_cached_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
 
     @settings(max_examples=400, deadline=None)
     @given(TEXTS)
+    @example(["ends in blank lines\n\n", "Next text"])
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [encode(tokenizer, text) for text in texts]
