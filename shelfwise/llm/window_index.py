@@ -57,7 +57,8 @@ class IndexLayout:
 def _entries(chunk: pa.RecordBatch, window_words: int, block_words: int, buckets: int) -> np.ndarray:
     words = Words(chunk["text"], SPACED_WORD)
     coded = words.values().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices]
+    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64).take(coded.indices.to_numpy())
     starts = np.flatnonzero(np.arange(len(words)) + window_words <= words.firsts[words.owners + 1])
     owners = words.owners[starts]
 
@@ -76,7 +77,7 @@ def _compress(places: np.ndarray) -> bytes:
     """The columns of places mostly repeat the one before, so their changes compress well."""
     changes = np.array(places, "<i8", order="C")
     changes[:, 1:] ^= places[:, :-1]
-    return zstandard.compress(changes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(changes.view(np.uint8).reshape(-1, 8).T.copy().tobytes(), 1)
 
 
 def _decompress(packed: bytes, rows: int) -> np.ndarray:
@@ -86,12 +87,12 @@ def _decompress(packed: bytes, rows: int) -> np.ndarray:
 
 def _pack(entries: np.ndarray) -> dict[str, bytes]:
     keys = np.ascontiguousarray(entries[_KEY], "<i8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    return {"keys": keys.tobytes(), "places": _compress(entries[_ROUTE:])}
+    return {"keys": keys.T.copy().tobytes(), "places": _compress(entries[_ROUTE:])}
 
 
 def _unpack(pack: dict[str, bytes]) -> np.ndarray:
     keys = np.zeros((len(pack["keys"]) // _KEY_BYTES, 8), np.uint8)
-    keys[:, :_KEY_BYTES] = np.frombuffer(pack["keys"], np.uint8).reshape(-1, _KEY_BYTES)
+    keys[:, :_KEY_BYTES] = np.frombuffer(pack["keys"], np.uint8).reshape(_KEY_BYTES, -1).T
     return np.vstack([keys.view("<i8").T, _decompress(pack["places"], 3)])
 
 
@@ -117,10 +118,10 @@ def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_digit(matrix: np.ndarray, digits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The columns that have each digit, in their order."""
-    order = np.argsort(digits.astype(np.uint16), kind="stable")
+    ordered = matrix.take(np.argsort(digits.astype(np.uint16), kind="stable"), axis=1)
     for digit, (start, end) in enumerate(pairwise(offsets_of(np.bincount(digits)))):
         if start < end:
-            yield digit, matrix.take(order[start:end], axis=1)
+            yield digit, ordered[:, start:end]
 
 
 def _any_of(buckets: range, matrix: np.ndarray) -> int:
