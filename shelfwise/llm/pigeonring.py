@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import array_literal
 from shelfwise.llm.batches import cut_by_size, offsets_of
 from shelfwise.llm.joins import join_on
 from shelfwise.sources.storage import materialize
@@ -33,20 +34,22 @@ _RUN_FINGERPRINTS = 1 << 15
 
 
 def _deal_bits(bits: str, parts: int) -> Column:
-    """Masks that share out the set bits of the SQL expression ``bits`` in turn."""
-    return F.expr(f"""
-        transform(sequence(0, {parts - 1}), part -> aggregate(
-            filter(filter(sequence(0, {BITS - 1}), bit -> getbit({bits}, bit) = 1), (bit, turn) -> turn % {parts} = part),
-            0L,
-            (dealt, bit) -> dealt | shiftleft(1L, bit)))
-    """)
+    """Masks that share out the set bits of the column ``bits`` in turn."""
+    set_bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit({bits}, bit) = 1)"
+    own_bits = f"filter({set_bits}, (bit, turn) -> turn % {parts} = part)"
+    mask = f"aggregate({own_bits}, 0L, (dealt, bit) -> dealt | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {parts - 1}), part -> {mask})")
+
+
+def _segments(count: int) -> list[int]:
+    return [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
 
 
 def chain_budgets(start: int, max_distance: int) -> list[tuple[int, int]]:
     """The mask and budget of every chain from segment ``start``, shortest first. The last is the whole ring."""
-    count = max_distance + 1
-    segments = [sum(1 << bit for bit in range((start + step) % count, BITS, count)) for step in range(count)]
-    return [(mask, size * max_distance // count) for size, mask in enumerate(accumulate(segments, operator.or_), 1)]
+    ring = _segments(max_distance + 1)
+    masks = accumulate(ring[start:] + ring[:start], operator.or_)
+    return [(mask, size * max_distance // len(ring)) for size, mask in enumerate(masks, 1)]
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -92,7 +95,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = B
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must lie in [0, {BITS}), not {max_distance}")
     parts, value = max_distance + 1, F.col("fingerprint").bitwiseAND(F.col("mask"))
-    segments = F.posexplode(_deal_bits("-1L", parts)).alias("chain_start", "mask")
+    masks = array_literal(np.array(_segments(parts), np.uint64).view(np.int64).tolist(), "array<bigint>")
+    segments = F.posexplode(masks).alias("chain_start", "mask")
     pending, settled = fingerprints.select("fingerprint", segments).withColumn("value", value), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
