@@ -7,7 +7,7 @@ of tokenizer gets whole texts. Either way the ids are those of ``Tokenizer.encod
 
 import codecs
 import re
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,15 @@ from shelfwise.llm.re_pair import TOKEN_ID
 CACHE_BYTES = 64 << 20
 _STEP_BYTES = 32 << 10
 
-# The pattern splits before the last white space ahead of a word, and between a word and its closing punctuation.
-_SPACE, _LETTER, _CLOSING = "[ \n]", "[A-Za-z0-9]", "[.,;:!?]"
+# The pattern splits before the last space ahead of a word, around the last line break, and between a word and its
+# closing punctuation.
+_CLOSING = "[.,;:!?]"
+# A Latin-1 letter is C3 and one of these.
+_ACCENTED = r"[\x80-\x96\x98-\xB6\xB8-\xBF]"
 # First bytes of a character that cannot be white space, whose other characters start with C2, E1, E2 or E3.
 _WORD_START = r"[A-Za-z0-9\xC3-\xE0\xE4-\xF4]"
 # A word of Latin-1 letters, which the pattern leaves whole.
-_ONE_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
+_ONE_WORD = rf"^ ?(?:[A-Za-z]|\xC3{_ACCENTED})+$"
 # A byte-level model spells the bytes without a visible Latin-1 character as U+0100 and onwards.
 _STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
 _SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
@@ -48,7 +51,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._may_cut = _splits_by_pattern(self._tokenizer)
         self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
@@ -64,9 +66,12 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._may_cut:
+            values = np.frombuffer(data, np.uint8)
             word_follows = bytes_matching(data, _WORD_START)[1:] & ~is_cut[1:-1]
-            is_cut[:-2] |= bytes_matching(data, _SPACE)[:-1] & word_follows
-            is_cut[1:-1] |= bytes_matching(data, _LETTER)[:-1] & bytes_matching(data, _CLOSING)[1:]
+            breaks_line, ends_word = values[:-1] == ord("\n"), bytes_matching(data, "[A-Za-z0-9]").copy()
+            ends_word[1:] |= (values[:-1] == 0xC3) & bytes_matching(data, _ACCENTED)[1:]
+            is_cut[:-2] |= (breaks_line | (values[:-1] == ord(" "))) & word_follows
+            is_cut[1:-1] |= (breaks_line & word_follows) | (ends_word[:-1] & bytes_matching(data, _CLOSING)[1:])
         return np.flatnonzero(is_cut)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
@@ -84,12 +89,16 @@ class Encoder:
             self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new_pieces]), ids
         return ids.take(places)
 
-    def _ids(self, piece: bytes) -> list[int]:
-        if self._may_cut and _ONE_WORD.fullmatch(piece):
-            return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", _SPELLING)[0])]
-        return self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        ids = list(map(self._ids, pieces.to_numpy(zero_copy_only=False)))
+        data, bounds = text_bytes(pieces)
+        spelled, _ = codecs.charmap_decode(data, "strict", _SPELLING)
+        are_words = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in tokenize(spelled[start:end])]
+            if is_word
+            else encode(data[start:end].decode(errors="replace"), add_special_tokens=False).ids
+            for is_word, (start, end) in zip(are_words.tolist(), pairwise(bounds.tolist()))
+        ]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
         return cut_bytes(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets * TOKEN_ID.itemsize)
