@@ -4,12 +4,12 @@ Every window of the corpus becomes an entry with a fingerprint and its block. Wh
 meet, those of later documents turn into links to the earliest, and only its entries travel on. They meet first in the
 task that read them, so a passage that fills a third of the corpus reaches its bucket once per chunk.
 
-Entries are shuffled in packs, at about seven bytes each. A task deals them into at most ``fan_out`` packs, so that
+Entries are shuffled in packs, at about nine bytes each. A task deals them into at most ``fan_out`` packs, so that
 packs stay large, and a corpus that needs more buckets is dealt in several rounds. Since the windows of a copied block
 find the same link in many buckets, a last round gathers the links by document.
 
-The bucket is a part of the fingerprint that is not stored. That keeps the chance that a window collides with another,
-and so may lose its link, at about one in a hundred million for a corpus of any size.
+A fingerprint is 64 stored bits and the bucket. That keeps the chance that a window collides with another, and so may
+lose its link, at about one in 10^13 for a corpus of any size.
 """
 
 import math
@@ -32,7 +32,6 @@ LINK_COLUMNS = ("doc_id", "block_no", "reference_doc_id", "reference_block_no")
 
 # Links are the columns of an int64 matrix with a row for each of LINK_COLUMNS, and entries of one with these rows.
 _KEY, _ROUTE, _DOC, _BLOCK = range(4)
-_KEY_BYTES = 6
 # Odd multipliers of the two rolling hashes.
 _KEY_BASE, _ROUTE_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _CHUNK_BYTES = 4 << 20
@@ -67,10 +66,12 @@ def _entries(chunk: pa.RecordBatch, window_words: int, block_words: int, buckets
         for ahead in range(window_words):
             rolled += hashes[ahead : ahead + len(rolled)]
             rolled *= base
-        return (rolled[starts] >> np.uint64(64 - 8 * _KEY_BYTES)).view(np.int64)
+        return rolled[starts].view(np.int64)
 
+    # The lowest bits of the two hashes depend on each other.
+    routes = (window_hashes(_ROUTE_BASE) >> 16) % buckets
     doc_ids, block_nos = chunk["doc_id"].to_numpy()[owners], (starts - words.firsts[owners]) // block_words
-    return np.stack([window_hashes(_KEY_BASE), window_hashes(_ROUTE_BASE) % buckets, doc_ids, block_nos])
+    return np.stack([window_hashes(_KEY_BASE), routes, doc_ids, block_nos])
 
 
 def _compress(places: np.ndarray) -> bytes:
@@ -86,14 +87,11 @@ def _decompress(packed: bytes, rows: int) -> np.ndarray:
 
 
 def _pack(entries: np.ndarray) -> dict[str, bytes]:
-    keys = np.ascontiguousarray(entries[_KEY], "<i8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    return {"keys": keys.T.copy().tobytes(), "places": _compress(entries[_ROUTE:])}
+    return {"keys": entries[_KEY].astype("<i8").tobytes(), "places": _compress(entries[_ROUTE:])}
 
 
 def _unpack(pack: dict[str, bytes]) -> np.ndarray:
-    keys = np.zeros((len(pack["keys"]) // _KEY_BYTES, 8), np.uint8)
-    keys[:, :_KEY_BYTES] = np.frombuffer(pack["keys"], np.uint8).reshape(_KEY_BYTES, -1).T
-    return np.vstack([keys.view("<i8").T, _decompress(pack["places"], 3)])
+    return np.vstack([np.frombuffer(pack["keys"], "<i8"), _decompress(pack["places"], 3)])
 
 
 def _distinct(links: list[np.ndarray]) -> np.ndarray:
