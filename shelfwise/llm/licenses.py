@@ -27,13 +27,13 @@ from shelfwise.sources.storage import materialize
 
 THRESHOLD = 0.9
 # A block starts every so many words and is twice as long, so a notice of up to this length lies inside one.
-STRIDE = 32
+MIN_STRIDE = 32
 
 Wordings = Sequence[tuple[str, str]]
 _Coded = list[tuple[str, list[int]]]
 
-_SCAN_SCHEMA = "n_words bigint, phrases array<struct<start: bigint, label: string>>, blocks array<array<int>>"
-_PREFIX_SCHEMA = "rank int, label string, template array<int>, template_place int, needed int"
+_SCAN_SCHEMA = "n_words bigint, phrases array<struct<start: bigint, label: string>>"
+_PREFIX_SCHEMA = "stride int, rank int, label string, template array<int>, template_place int, needed int"
 
 
 def _code(wordings: Wordings, vocabulary: dict[str, int]) -> _Coded:
@@ -76,45 +76,46 @@ def _block_sets(words: Words, tokens: np.ndarray, vocabulary_size: int, stride:
     return pa.ListArray.from_arrays(firsts.astype(np.int32), sets)
 
 
-def _scan(texts: pa.Array, vocabulary: pa.Array, phrases: _Coded, stride: int) -> dict[str, pa.Array]:
+def _scan(texts: pa.Array, vocabulary: pa.Array, phrases: _Coded, strides: list[int]) -> dict[str, pa.Array]:
     words = Words(pc.ascii_lower(texts), PLAIN_WORD)
     tokens = pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy()
-    return {
-        "n_words": words.counts,
-        "phrases": _find_phrases(words, tokens, phrases),
-        "blocks": _block_sets(words, tokens, len(vocabulary), stride),
-    }
+    blocks = {f"blocks_{stride}": _block_sets(words, tokens, len(vocabulary), stride) for stride in strides}
+    return {"n_words": words.counts, "phrases": _find_phrases(words, tokens, phrases)} | blocks
 
 
-def _rarity_ranks(scanned: DataFrame, vocabulary_size: int) -> list[int]:
+def _each_block(scanned: DataFrame, strides: list[int]) -> DataFrame:
+    cuts = (F.struct(F.lit(stride).alias("stride"), F.col(f"blocks_{stride}").alias("blocks")) for stride in strides)
+    by_stride = scanned.select(*DOCUMENT_KEY, "n_words", F.inline(F.array(*cuts)))
+    return by_stride.select(*DOCUMENT_KEY, "n_words", "stride", F.posexplode("blocks").alias("block_no", "tokens"))
+
+
+def _rarity_ranks(blocks: DataFrame, vocabulary_size: int) -> list[int]:
     """Every word's place in the order from the fewest blocks to the most."""
-    counts = dict(scanned.select(F.explode(F.flatten("blocks")).alias("token")).groupBy("token").count().collect())
+    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     order = np.argsort([counts.get(token, 0) for token in range(vocabulary_size)], kind="stable")
     return np.argsort(order).tolist()
 
 
-def _template_prefixes(templates: _Coded, ranks: list[int], threshold: float) -> list[dict]:
+def _template_prefixes(templates: _Coded, strides: list[int], ranks: list[int], threshold: float) -> list[dict]:
     """A row for each of a template's rarest words, so many that a matching block cannot lack them all."""
     rows = []
-    for label, tokens in templates:
+    for (label, tokens), stride in zip(templates, strides):
         template = sorted({ranks[token] for token in tokens})
         needed = math.ceil(Fraction(str(threshold)) * len(template))
+        common = {"stride": stride, "label": label, "template": template, "needed": needed}
         for place, rank in enumerate(template[: len(template) - needed + 1]):
-            rows.append({"rank": rank, "label": label, "template": template, "template_place": place, "needed": needed})
+            rows.append(common | {"rank": rank, "template_place": place})
     return rows
 
 
-def _matching_blocks(scanned: DataFrame, prefixes: DataFrame, ranks: list[int]) -> DataFrame:
+def _matching_blocks(blocks: DataFrame, prefixes: DataFrame, ranks: list[int]) -> DataFrame:
     rank_of = array_literal(ranks, "array<int>")
     in_rarity_order = F.sort_array(F.transform("tokens", lambda token: F.get(rank_of, token)))
-    probes = (
-        scanned.select(*DOCUMENT_KEY, "n_words", F.posexplode("blocks").alias("block_no", "tokens"))
-        .withColumn("block", evaluated_once(in_rarity_order))
-        .select("*", F.posexplode("block").alias("block_place", "rank"))
-    )
+    ordered = blocks.withColumn("block", evaluated_once(in_rarity_order))
+    probes = ordered.select("*", F.posexplode("block").alias("block_place", "rank"))
     long_enough = F.size("block") >= F.col("needed")
     words_left = F.least(F.size("block") - F.col("block_place"), F.size("template") - F.col("template_place"))
-    candidates = probes.join(prefixes, "rank").where(long_enough & (words_left >= F.col("needed")))
+    candidates = probes.join(prefixes, ["stride", "rank"]).where(long_enough & (words_left >= F.col("needed")))
     verified = candidates.withColumn("shared", evaluated_once(F.array_intersect("block", "template")))
     # A pair meets once for every prefix word that it shares, and counts at the rarest.
     is_match = (F.size("shared") >= F.col("needed")) & (F.array_min("shared") == F.col("rank"))
@@ -131,7 +132,7 @@ def scan_licenses(
     templates: Wordings = TEMPLATES,
     phrases: Wordings = PHRASES,
     threshold: float = THRESHOLD,
-    stride: int = STRIDE,
+    stride: int | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, phrases, matches, labels and score.
 
@@ -139,23 +140,32 @@ def scan_licenses(
     label and the containment of its template. The score is 1 with a phrase, else the best containment, else 0. The case
     of A to Z and ASCII punctuation do not matter. Texts are read once and never shuffled.
 
+    Unless one ``stride`` is given for all, each template meets blocks of its own order of size. So the full text of a
+    licence lies inside some block, while the words of a one-line notice still have to stand close together.
+
     A null text has no words, and a long one only more blocks. Rows with null or repeated ids each get the result of
     their own text. Templates that tie all count. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or stride < 1:
+    if not 0 < threshold <= 1 or (stride is not None and stride < 1):
         raise ValueError("the threshold must lie in (0, 1] and the stride be positive")
     vocabulary: dict[str, int] = {}
     coded_templates, coded_phrases = _code(templates, vocabulary), _code(phrases, vocabulary)
     known_words = pa.array(list(vocabulary), pa.large_binary())
-    scan = partial(_scan, vocabulary=known_words, phrases=coded_phrases, stride=stride)
-    scanned = materialize(measure_texts(docs.select("doc_id", text_hash(), "text"), scan, _SCAN_SCHEMA))
-
-    ranks = _rarity_ranks(scanned, len(vocabulary))
-    prefixes = local_table(docs.sparkSession, _template_prefixes(coded_templates, ranks, threshold), _PREFIX_SCHEMA)
-    start = F.col("block_no").cast("bigint") * stride
-    match = F.struct(start.alias("start"), F.least(start + 2 * stride, "n_words").alias("end"), "label", "containment")
+    own_strides = [stride or max(1 << (len(tokens) - 1).bit_length(), MIN_STRIDE) for _, tokens in coded_templates]
+    strides = sorted(set(own_strides)) or [MIN_STRIDE]
+    scan = partial(_scan, vocabulary=known_words, phrases=coded_phrases, strides=strides)
+    schema = ", ".join([_SCAN_SCHEMA, *(f"blocks_{size} array<array<int>>" for size in strides)])
+    scanned = materialize(measure_texts(docs.select("doc_id", text_hash(), "text"), scan, schema))
+
+    blocks = _each_block(scanned, strides)
+    ranks = _rarity_ranks(blocks, len(vocabulary))
+    prefix_rows = _template_prefixes(coded_templates, own_strides, ranks, threshold)
+    prefixes = local_table(docs.sparkSession, prefix_rows, _PREFIX_SCHEMA)
+    start = F.col("block_no").cast("bigint") * F.col("stride")
+    end = F.least(start + 2 * F.col("stride"), "n_words")
+    match = F.struct(start.alias("start"), end.alias("end"), "label", "containment")
     matches = (
-        _matching_blocks(scanned, broadcast_if_small(prefixes), ranks)
+        _matching_blocks(blocks, broadcast_if_small(prefixes), ranks)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )

@@ -52,6 +52,15 @@ def test_every_default_notice_is_found_wherever_it_stands_and_however_it_is_wrap
     assert labels[len(texts)] == []
 
 
+def test_a_long_licence_text_is_found_and_does_not_loosen_the_short_notices(spark):
+    rng = random.Random(13)
+    full_text = corpus.prose(rng, 200)
+    texts = [f"{'pad ' * lead}{full_text}{' pad' * 600}" for lead in range(0, 700, 50)]
+    docs = corpus.frame(spark, corpus.numbered([*texts, f"free {'pad ' * 70} use", "free for use"]))
+    found = rows_of(scan_licenses(docs, [("long", full_text), ("short", "free use")]).orderBy("doc_id"))
+    assert [row["labels"] for row in found] == [*[["long"]] * len(texts), [], ["short"]]
+
+
 def test_nothing_to_look_for_finds_nothing(spark):
     (row,) = rows_of(scan_licenses(corpus.frame(spark, [(1, "cc by")]), templates=(), phrases=()))
     assert (row["n_words"], row["labels"], row["score"]) == (2, [], 0)
