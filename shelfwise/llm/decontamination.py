@@ -34,22 +34,11 @@ def _segments(texts: DataFrame, keys: Sequence[str], overlap: int) -> DataFrame:
     return texts.select(*keys, F.posexplode(let(lower_plain_words("text"), cut)).alias("segment_no", "segment"))
 
 
-def _with_context(grams: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Add the words of all windows that start up to ``reach`` words before the gram at ``place``."""
-    first = F.greatest(F.col("place") - reach, F.lit(0))
-    return grams.select(
-        *keys,
-        "length",
-        "fingerprint",
-        (F.col("segment_no").cast("bigint") * SEGMENT_WORDS + first).alias("context_start"),
-        F.slice("segment", first + 1, F.col("place") + F.col("length") - first).alias("context"),
-    )
-
-
-def winnow(texts: DataFrame, keys: Sequence[str], window_words: int, gram_words: int) -> DataFrame:
+def winnow(texts: DataFrame, keys: Sequence[str], window_words: int, gram_words: int, beyond: int = 0) -> DataFrame:
     """A ``fingerprint`` for each gram whose hash is the smallest in a window of ``text``.
 
-    ``context`` holds the words of all windows around the gram, and begins at word ``context_start``.
+    ``context`` holds the words of the ``starts`` windows around the gram and ``beyond`` more, as far as there are any.
+    It begins at word ``context_start``.
     """
     # A row covers a few windows and the one before them. Written out column by column, that stays in generated code,
     # which is several times faster than array functions with lambdas.
@@ -65,8 +54,8 @@ def winnow(texts: DataFrame, keys: Sequence[str], window_words: int, gram_words:
     minima["least_0"] = f"IF(first > 0, {minima['least_0']}, NULL)"
     changes = ", ".join(f"nullif(least_{at}, least_{before})" for before, at in pairwise(windows))
 
-    window_count = F.size("segment") - window_words + 1
-    rows = _segments(texts, keys, window_words - 1)
+    window_count = F.least(F.size("segment") - window_words + 1, F.lit(SEGMENT_WORDS))
+    rows = _segments(texts, keys, window_words + beyond - 1)
     rows = rows.withColumn("first", F.explode(positions(window_count, _WINDOWS_PER_ROW)))
     for columns in (word_hashes, gram_hashes, minima):
         rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
@@ -74,28 +63,25 @@ def winnow(texts: DataFrame, keys: Sequence[str], window_words: int, gram_words:
         F.isnotnull("minimum") & (F.col("first") + F.col("ahead") < window_count)
     )
     parts = f"minimum & {~_PLACE_MASK} AS fingerprint", f"int(minimum & {_PLACE_MASK}) - 1 AS place"
-    return _with_context(kept.selectExpr("*", f"{window_words} AS length", *parts), keys, width - 1)
+    first = F.greatest(F.col("place") - (width - 1), F.lit(0))
+    return kept.selectExpr("*", *parts).select(
+        *keys,
+        "fingerprint",
+        (F.col("place") - first + 1).alias("starts"),
+        (F.col("segment_no").cast("bigint") * SEGMENT_WORDS + first).alias("context_start"),
+        F.slice("segment", first + 1, F.col("place") - first + window_words + beyond).alias("context"),
+    )
 
 
 def _series(name: str, first: int, count: int) -> str:
     return ", ".join(f"{name}_{number}" for number in range(first, first + count))
 
 
-def _whole_grams(texts: DataFrame, keys: Sequence[str], lengths: list[int]) -> DataFrame:
-    """The rows of ``winnow`` for windows of several lengths that are a single gram each."""
-    grams = (
-        _segments(texts, keys, max(lengths) - 1)
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("place", F.explode(positions(F.size("segment") - F.col("length") + 1)))
-        .withColumn("fingerprint", F.xxhash64(F.slice("segment", F.col("place") + 1, F.col("length"))))
-    )
-    return _with_context(grams, keys, 0)
-
-
 def _extend(hits: DataFrame) -> DataFrame:
-    """One row for each window around a fingerprint."""
+    """One row for each window of ``length`` words around a fingerprint."""
     ahead, length = F.col("ahead"), F.col("length")
-    return hits.withColumn("ahead", F.explode(positions(F.size("context") - length + 1))).withColumns(
+    count = F.least("starts", F.size("context") - length + 1)
+    return hits.withColumn("ahead", F.explode(positions(count))).withColumns(
         {"start": F.col("context_start") + ahead, "window": F.array_join(F.slice("context", ahead + 1, length), " ")}
     )
 
@@ -112,19 +98,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
     if not 1 <= gram_words <= window_words <= SEGMENT_WORDS:
         raise ValueError(f"expected 1 <= gram_words <= window_words <= {SEGMENT_WORDS}")
     own_length = F.least(F.size(lower_plain_words("text")), F.lit(window_words))
-    items = benchmark.select("item_id", "text", own_length.alias("own_length")).where(F.col("own_length") > 0)
-    short = [length for (length,) in items.select("own_length").distinct().collect() if length < window_words]
-
-    def fingerprints(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        winnowed = winnow(texts, keys, window_words, gram_words)
-        return winnowed.union(_whole_grams(texts, keys, short)) if short else winnowed
-
-    tested = materialize(fingerprints(items, ["item_id", "own_length"]).where("length = own_length"))
-    known_fingerprints = broadcast_if_small(tested.select("fingerprint").distinct())
-    known_windows = broadcast_if_small(_extend(tested).groupBy("window").agg(F.collect_set("item_id").alias("items")))
-
-    trained = fingerprints(docs.select("doc_id", text_hash(), "text"), DOCUMENT_KEY)
-    shared = _extend(trained.join(known_fingerprints, "fingerprint")).join(known_windows, "window")
+    items = benchmark.select("item_id", "text", own_length.alias("length")).where(F.col("length") > 0)
+    shortest, longest = items.where(F.col("length") < window_words).agg(F.min("length"), F.max("length")).first()
+
+    def windows_shared_with(some_items: DataFrame, min_length: int, max_length: int) -> DataFrame:
+        # Windows of several lengths are winnowed together, by as many of their first words as the shortest has.
+        sizes = min_length, min(gram_words, min_length), max_length - min_length
+        tested = materialize(_extend(winnow(some_items, ["item_id", "length"], *sizes)).drop("context"))
+        fingerprints = broadcast_if_small(tested.select("fingerprint", "length").distinct())
+        windows = broadcast_if_small(tested.groupBy("window").agg(F.collect_set("item_id").alias("items")))
+        trained = winnow(docs.select("doc_id", text_hash(), "text"), DOCUMENT_KEY, *sizes)
+        return _extend(trained.join(fingerprints, "fingerprint")).join(windows, "window")
+
+    shared = windows_shared_with(items.where(F.col("length") == window_words), window_words, window_words)
+    if shortest:
+        shared = shared.union(windows_shared_with(items.where(F.col("length") < window_words), shortest, longest))
 
     def union(arrays: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(arrays)))

@@ -45,6 +45,16 @@ def test_a_window_is_found_across_segments_and_one_word_less_is_not(spark):
     assert_same_rows(drop_contaminated(corpus.frame(spark, leaking + clean), benchmark), corpus.frame(spark, clean))
 
 
+@pytest.mark.parametrize("lengths", [(1, 9), (3, 4, 8), (7, 9)], ids=str)
+def test_short_items_are_found_whole_across_segments_and_at_the_end_of_a_text(spark, lengths):
+    rng = random.Random(10)
+    items = corpus.numbered(corpus.prose(rng, length) for length in lengths)
+    endings = [ending for _, item in items for ending in (item, f"{item} pad", item.rpartition(" ")[0])]
+    rows = corpus.numbered("pad " * (SEGMENT_WORDS - shift) + ending for shift in range(-1, 11) for ending in endings)
+    found = find_contamination(corpus.frame(spark, rows), corpus.frame(spark, items, ITEM_SCHEMA))
+    assert_same_rows(found, [expected_row(*row, items, 10) for row in rows])
+
+
 def test_winnowing_keeps_about_two_in_seven_grams(spark):
     texts = corpus.frame(spark, [(1, corpus.prose(random.Random(9), 7_000))]).select("text")
     assert decontamination.winnow(texts, [], 10, 5).count() == pytest.approx(2_000, rel=0.05)
