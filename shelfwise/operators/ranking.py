@@ -14,6 +14,7 @@ from shelfwise.functions.columns import array_literal, uniform_draw
 # A range is one task's work. There is one for every core, and more where they would otherwise grow too large.
 MIN_RANGE_ROWS = 250
 TARGET_RANGE_ROWS = 500_000
+TARGET_RANGE_BYTES = 32 << 20
 MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 100
 
@@ -23,12 +24,14 @@ class Ranges:
 
     The cuts come from a sample of fixed size and become constants of the plan. Unlike with
     ``repartitionByRange``, every later job and every retried task then puts a row in the same range again.
-    ``total`` is the number of rows, or a bound on it.
+    ``total`` is the number of rows, or a bound on it. ``row_bytes``, their average size, makes the ranges of wide
+    rows shorter.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int):
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int, row_bytes: int = 0):
         per_core = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MIN_RANGE_ROWS))
-        wanted = min(max(math.ceil(total / TARGET_RANGE_ROWS), per_core, 1), MAX_RANGES)
+        by_size = math.ceil(max(total / TARGET_RANGE_ROWS, total * row_bytes / TARGET_RANGE_BYTES))
+        wanted = min(max(by_size, per_core, 1), MAX_RANGES)
         self._leading, self._key = order_by[0], F.struct(*order_by)
         sampled = rows.select(*order_by).where(uniform_draw(self._key, "ranges") * total < wanted * _SAMPLES_PER_RANGE)
         sample = sampled.toArrow().sort_by([(name, "ascending") for name in order_by])
@@ -56,11 +59,12 @@ class Ranking:
 
     The order is cut into ranges and each range is counted, from scans of the ordering columns alone. A row's
     number is then the count of all earlier ranges plus its place in its own. Passing a known ``total`` saves a scan.
+    A task holds its whole range while it numbers it, so wide rows should come with their average ``row_bytes``.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int | None = None):
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int | None = None, row_bytes: int = 0):
         self._order_by = order_by
-        ranges = Ranges(rows, order_by, rows.count() if total is None else total)
+        ranges = Ranges(rows, order_by, rows.count() if total is None else total, row_bytes)
         self._rows = rows.withColumn("_range", ranges.index())
         sizes = dict(self._rows.groupBy("_range").count().collect())
         self._starts = [0, *accumulate(sizes.get(index, 0) for index in range(ranges.count))]

@@ -59,7 +59,8 @@ class NumberingJob(DeduplicatingJob):
         return sum(part.accepted for part in self.parts_reaching(self.state["renumber_from"]))
 
     def _renumber(self, version: Version) -> None:
-        ranking = Ranking(self.accepted(since=self.state["renumber_from"]), ["msg_offset"], self._most_to_renumber())
+        pending = self.accepted(since=self.state["renumber_from"])
+        ranking = Ranking(pending, ["msg_offset"], self._most_to_renumber(), self.message_bytes)
         unchanged = self.state["accepted"] - ranking.total
         rows = self.derive(ranking.numbered("record_no", after=unchanged))
         rows.withColumn("version", F.lit(version.number)).write.parquet(version.path("numbered"))
@@ -164,7 +165,7 @@ class CountOrClockBatcher(DeduplicatingJob):
         if self._is_overdue():
             self._close_batch()
         arrived, first_batch, waiting = time.time(), self.state["open_batch"], self.state["open_rows"]
-        ranking = Ranking(fresh, ["msg_offset"], version.notes["logged"]["accepted"])
+        ranking = Ranking(fresh, ["msg_offset"], version.notes["logged"]["accepted"], self.message_bytes)
         ranking.numbered("place", after=waiting).selectExpr(
             "* EXCEPT (place)", f"{first_batch}L + (place - 1) DIV {self.batch_size} AS batch_no"
         ).write.parquet(version.path("batched"))

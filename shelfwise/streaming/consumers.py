@@ -48,7 +48,7 @@ class SnapshotConsumer(DeduplicatingJob):
         """Write snapshots of the given sizes. A message is numbered once and then copied into each of them."""
         numbered = self.ranking().first(max(sizes.values()), "record_no")
         rows = numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
-        self.snapshots.replace(sizes, rows, keep_others, self.state["text_bytes"] // self.state["accepted"])
+        self.snapshots.replace(sizes, rows, keep_others, self.message_bytes)
 
     def finish(self) -> None:
         super().finish()
