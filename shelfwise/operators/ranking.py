@@ -114,7 +114,7 @@ class GaplessRanking:
     def first(self, count: int, name: str) -> DataFrame:
         """The first ``count`` rows, numbered in column ``name``."""
         rows = self._rows.where(self._key <= self._lowest + min(count, self.total) - 1)
-        return rows.withColumn(name, self._key - self._lowest + 1).sortWithinPartitions(name)
+        return rows.withColumn(name, self._key - self._lowest + 1)
 
     def rows_at(self, ranks: Iterable[int], columns: Sequence[str]) -> dict[int, Row]:
         """Some columns of the rows with the given numbers. Numbers that no row has are left out."""

@@ -2,11 +2,13 @@
 
 import logging
 from abc import abstractmethod
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ranking import GaplessRanking
 from shelfwise.operators.thirds import milestones, snapshot_sizes, snapshots_holding
 from shelfwise.plans import training
 from shelfwise.schema import FEATURES, MESSAGE_FIELDS
@@ -45,10 +47,18 @@ class SnapshotConsumer(DeduplicatingJob):
         return self.state["accepted"]
 
     def write_snapshots(self, sizes: dict[str, int], keep_others: bool = False) -> None:
-        """Write snapshots of the given sizes. A message is numbered once and then copied into each of them."""
-        numbered = self.ranking().first(max(sizes.values()), "record_no")
-        rows = numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
-        self.snapshots.replace(sizes, rows, keep_others, self.message_bytes)
+        """Write snapshots of the given sizes."""
+        self.snapshots.replace(sizes, self._snapshot_rows(sizes), keep_others, self.message_bytes)
+
+    def _snapshot_rows(self, sizes: dict[str, int]) -> DataFrame:
+        ranking = self.ranking()
+        if isinstance(ranking, GaplessRanking):
+            # A scan task is too large to hold its rows once for every snapshot, so each snapshot has its own scan.
+            scans = (ranking.first(sizes[name], "record_no").withColumn("snapshot_name", F.lit(name)) for name in sizes)
+            return reduce(DataFrame.unionByName, scans).sortWithinPartitions("snapshot_name", "record_no")
+        # Ranges are small, so a message is shuffled and numbered once and then copied into each snapshot.
+        numbered = ranking.first(max(sizes.values()), "record_no")
+        return numbered.withColumn("snapshot_name", F.explode(snapshots_holding(F.col("record_no"), sizes)))
 
     def finish(self) -> None:
         super().finish()

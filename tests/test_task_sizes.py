@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import ranking
 from shelfwise.sources.topics import FolderTopic
 from shelfwise.streaming.batches import CountBatcher, CountOrClockBatcher
-from shelfwise.streaming.consumers import BoundedConsumer
+from shelfwise.streaming.consumers import BoundedConsumer, SnapshotConsumer
 from tests.awkward_tables import START, write_table
 
 TEXT_BYTES = 1_000
@@ -61,3 +61,12 @@ def test_batches_of_long_messages_are_cut_in_ranges_of_bounded_size(spark, tmp_p
     assert sorted(batches.collect()) == [(1, 150, 0, 149), (2, 50, 150, 199)]
     files = job.table().select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(size for _, size in files.collect()) <= RANGE_MESSAGES
+
+
+def test_without_gaps_no_task_holds_a_message_more_than_once(spark, tmp_path):
+    offsets = range(5, 95)
+    consumer = SnapshotConsumer(spark, long_topic(spark, tmp_path, offsets[::-1]), tmp_path / "job").run()
+    files = list(written_files(consumer))
+    assert_snapshots(files, offsets, {"small": 30, "medium": 60, "full": 90})
+    held = [(task, record) for _, task, records in files for record in records]
+    assert len(set(held)) == len(held)
