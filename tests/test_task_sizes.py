@@ -70,3 +70,16 @@ def test_without_gaps_no_task_holds_a_message_more_than_once(spark, tmp_path):
     assert_snapshots(files, offsets, {"small": 30, "medium": 60, "full": 90})
     held = [(task, record) for _, task, records in files for record in records]
     assert len(set(held)) == len(held)
+
+
+def test_a_large_batch_is_shared_by_more_tasks_than_the_session_has_shuffle_partitions(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    topic = long_topic(session, tmp_path, [*range(1_000), *range(100)])
+    consumer = SnapshotConsumer(session, topic, tmp_path / "job").run()
+    files = consumer.logged().select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 1_000 and max(sizes) < 200
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
