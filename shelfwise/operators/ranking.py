@@ -1,10 +1,15 @@
 """Exact positions in a global order, without sorting everything in one task."""
 
 import math
+import operator
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,6 +22,52 @@ TARGET_RANGE_ROWS = 500_000
 TARGET_RANGE_BYTES = 32 << 20
 MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 100
+_BINS_PER_RANGE = 100
+# Ranges are made of whole bins only if no bin holds more than this share of a range.
+_MAX_BIN_SHARE = 0.1
+
+
+class _Bin(NamedTuple):
+    """The rows whose keys go from ``lowest`` to ``highest``. Their numbers go from ``start + 1`` to ``end``."""
+
+    lowest: int
+    highest: int
+    start: int
+    end: int
+
+
+class _Histogram:
+    """Exact counts of one integer column in bins of equal width, and a ``sample`` of it from the same scan."""
+
+    def __init__(self, keys: DataFrame, bounds: tuple[int, int], bins: int, is_sampled: Column):
+        (key,) = keys.columns
+        width = (bounds[1] - bounds[0]) // bins + 1
+        counted = keys.groupBy(F.expr(f"`{key}` DIV {width} AS bin")).agg(
+            F.min(key).alias("lowest"),
+            F.max(key).alias("highest"),
+            F.count("*").alias("size"),
+            F.collect_list(F.when(is_sampled, F.col(key))).alias("sample"),
+        )
+        self._bins = counted.toArrow().sort_by("bin")
+        self._ends = self._bins["size"].to_numpy().cumsum()
+        self.sample = pa.table({key: pc.list_flatten(self._bins["sample"])})
+
+    def is_fine(self, most_rows: float) -> bool:
+        """Whether there are rows, all of them with a key, and no bin holds more than ``most_rows``."""
+        largest = pc.max(self._bins["size"]).as_py()
+        return largest is not None and largest <= most_rows and not self._bins["bin"].null_count
+
+    def holding(self, rank: int) -> _Bin:
+        """The bin of the row with a number."""
+        place = bisect_left(self._ends, rank)
+        lowest, highest, size = (self._bins[name][place].as_py() for name in ("lowest", "highest", "size"))
+        end = int(self._ends[place])
+        return _Bin(lowest, highest, end - size, end)
+
+    def closing(self, ranges: int) -> list[_Bin]:
+        """The last bin of each of up to so many even ranges."""
+        total = int(self._ends[-1])
+        return sorted({self.holding(total * step // ranges) for step in range(1, ranges + 1)})
 
 
 class Ranges:
@@ -26,18 +77,39 @@ class Ranges:
     ``repartitionByRange``, every later job and every retried task then puts a row in the same range again.
     ``total`` is the number of rows, or a bound on it. ``row_bytes``, their average size, makes the ranges of wide
     rows shorter.
+
+    Given the lowest and highest value of a single integer key as ``bounds``, the same scan also counts the keys in
+    bins. Unless they crowd into a few, the cuts then lie between the bins of that ``histogram``, and ``ends`` has the
+    exact number of rows up to the end of each range.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int, row_bytes: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        total: int,
+        row_bytes: int = 0,
+        bounds: tuple[int, int] | None = None,
+    ):
         per_core = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MIN_RANGE_ROWS))
         by_size = math.ceil(max(total / TARGET_RANGE_ROWS, total * row_bytes / TARGET_RANGE_BYTES))
         wanted = min(max(by_size, per_core, 1), MAX_RANGES)
         self._leading, self._key = order_by[0], F.struct(*order_by)
-        sampled = rows.select(*order_by).where(uniform_draw(self._key, "ranges") * total < wanted * _SAMPLES_PER_RANGE)
-        sample = sampled.toArrow().sort_by([(name, "ascending") for name in order_by])
-        places = sorted({len(sample) * step // wanted for step in range(1, wanted)}) if len(sample) else []
-        self._cuts = array_literal(sample.take(places).to_pylist() if places else [], ArrayType(sampled.schema))
-        self.count = len(places) + 1
+        keys = rows.select(*order_by)
+        is_sampled = uniform_draw(self._key, "ranges") * total < wanted * _SAMPLES_PER_RANGE
+        histogram = _Histogram(keys, bounds, wanted * _BINS_PER_RANGE, is_sampled) if bounds else None
+        if histogram and histogram.is_fine(max(_MAX_BIN_SHARE * total / wanted, 1)):
+            closing = histogram.closing(wanted)
+            cuts = [{self._leading: last.highest} for last in closing[:-1]]
+            self.histogram, self.ends = histogram, [last.end for last in closing]
+        else:
+            sample = histogram.sample if histogram else keys.where(is_sampled).toArrow()
+            sample = sample.sort_by([(name, "ascending") for name in order_by])
+            places = sorted({len(sample) * step // wanted for step in range(1, wanted)}) if len(sample) else []
+            cuts = sample.take(places).to_pylist() if places else []
+            self.histogram, self.ends = None, None
+        self._cuts = array_literal(cuts, ArrayType(keys.schema))
+        self.count = len(cuts) + 1
 
     def index(self) -> Column:
         """The number, from 0, of the range that a row falls in: how many cuts a binary search finds below it."""
@@ -58,16 +130,28 @@ class Ranking:
     """Numbers rows from 1 by columns that identify them.
 
     The order is cut into ranges and each range is counted, from scans of the ordering columns alone. A row's
-    number is then the count of all earlier ranges plus its place in its own. Passing a known ``total`` saves a scan.
+    number is then the count of all earlier ranges plus its place in its own. Passing a known ``total`` saves a scan,
+    and the ``bounds`` of a single integer key save another unless its values are clumped.
     A task holds its whole range while it numbers it, so wide rows should come with their average ``row_bytes``.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], total: int | None = None, row_bytes: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        total: int | None = None,
+        row_bytes: int = 0,
+        bounds: tuple[int, int] | None = None,
+    ):
         self._order_by = order_by
-        ranges = Ranges(rows, order_by, rows.count() if total is None else total, row_bytes)
+        ranges = Ranges(rows, order_by, rows.count() if total is None else total, row_bytes, bounds)
         self._rows = rows.withColumn("_range", ranges.index())
+        self._histogram = ranges.histogram
+        self._starts = [0, *(ranges.ends or self._count_ends(ranges.count))]
+
+    def _count_ends(self, ranges: int) -> Iterable[int]:
         sizes = dict(self._rows.groupBy("_range").count().collect())
-        self._starts = [0, *accumulate(sizes.get(index, 0) for index in range(ranges.count))]
+        return accumulate(sizes.get(index, 0) for index in range(ranges))
 
     @property
     def total(self) -> int:
@@ -82,6 +166,17 @@ class Ranking:
     def _range_holding(self, rank: int) -> int:
         return max(bisect_left(self._starts, rank) - 1, 0)
 
+    def _numbered_around(self, ranks: Sequence[int], name: str) -> DataFrame:
+        """The numbered rows of the bins, or else of the whole ranges, that hold some ranks."""
+        if not self._histogram:
+            return self._number(self._rows.where(F.col("_range").isin(list(map(self._range_holding, ranks)))), name)
+        key = F.col(self._order_by[0])
+        # Unlike a condition on the range, these are pushed into the scan.
+        inside = {held.start: key.between(held.lowest, held.highest) for held in map(self._histogram.holding, ranks)}
+        earlier = F.coalesce(*(F.when(condition, start) for start, condition in inside.items())).cast("bigint")
+        place = F.row_number().over(Window.partitionBy(earlier).orderBy(key))
+        return self._rows.where(reduce(operator.or_, inside.values())).withColumn(name, earlier + place).drop("_range")
+
     def numbered(self, name: str, after: int = 0) -> DataFrame:
         """All rows, numbered in column ``name`` from ``after + 1`` without gaps. Partitions follow the order."""
         return self._number(self._rows.repartitionById(len(self._starts) - 1, "_range"), name, after)
@@ -99,8 +194,7 @@ class Ranking:
         wanted = sorted({rank for rank in ranks if 1 <= rank <= self.total})
         if not wanted:
             return {}
-        rows = self._rows.where(F.col("_range").isin([self._range_holding(rank) for rank in wanted]))
-        found = self._number(rows, "_rank").where(F.col("_rank").isin(wanted)).select("_rank", *columns)
+        found = self._numbered_around(wanted, "_rank").where(F.col("_rank").isin(wanted)).select("_rank", *columns)
         return {row["_rank"]: row for row in found.collect()}
 
 

@@ -51,6 +51,13 @@ def test_a_third_or_a_single_message_is_read_without_the_rest_of_the_log(session
     assert scans[-1] < MESSAGES / 10
 
 
+def test_a_message_among_offsets_with_gaps_is_found_without_the_rest_of_the_log(session, tmp_path, scans):
+    offsets = [offset for offset in range(MESSAGES) if offset % 9]
+    ranking = consumer_of(session, tmp_path, sound_messages(*offsets)).run().ranking()
+    assert ranking.rows_at([20_000], ["product_id"])[20_000].product_id == f"P{offsets[19_999]}"
+    assert scans[-1] < MESSAGES / 5
+
+
 @pytest.mark.parametrize(("late", "readings"), [(range(1, 30), 1), ([4, 5], 2)], ids=["many", "few"])
 def test_late_messages_are_read_twice_only_if_they_are_few(session, tmp_path, late, readings):
     prompt = range(0, 40, 2)

@@ -47,6 +47,40 @@ def test_clumped_and_extreme_keys_are_numbered_exactly_in_even_ranges(spark, sma
     assert max(range_sizes(rows, ["key"])) < len(keys) / 15
 
 
+@pytest.mark.parametrize(
+    ("keys", "scans"),
+    [
+        ([key for key in range(-1_000, 3_000) if key % 7], 1),
+        ([*range(-(2**63), 2**63, 2**52 + 1), 2**63 - 1], 1),
+        ([-(2**63), *range(2_000), *range(2**63 - 2_000, 2**63)], 2),
+    ],
+    ids=["gaps", "scattered", "clumped"],
+)
+def test_known_bounds_save_a_scan_unless_the_keys_are_clumped(spark, small_ranges, keys, scans):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(keys[::-1], 2).map(lambda key: read.add(1) or (key,)).toDF("key bigint")
+    ranking = Ranking(rows, ["key"], len(keys), bounds=(keys[0], keys[-1]))
+    assert (ranking.total, read.value) == (len(keys), scans * len(keys))
+    tasks = ranking.numbered("number").rdd.glom().collect()
+    assert [tuple(row) for task in tasks for row in task] == [(key, n) for n, key in enumerate(keys, start=1)]
+    assert max(map(len, tasks)) <= 1.3 * ranking_module.TARGET_RANGE_ROWS
+    ranks = [*range(1, 20), 999, len(keys)]
+    assert {rank: row.key for rank, row in ranking.rows_at(ranks, ["key"]).items()} == {n: keys[n - 1] for n in ranks}
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [7], [None, 4, 6], [1, 1, 3], [*range(300), *[300] * 400]],
+    ids=["empty", "single", "null", "repeated", "common"],
+)
+def test_odd_keys_within_known_bounds_are_numbered_without_gaps(spark, small_ranges, keys):
+    rows = spark.createDataFrame([(key,) for key in reversed(keys)], "key bigint")
+    ranking, expected = Ranking(rows, ["key"], bounds=(0, 300)), dict(enumerate(keys, start=1))
+    assert dict(ranking.numbered("number").select("number", "key").collect()) == expected
+    ranks = {1, 2, 500, len(keys)} & expected.keys()
+    assert {rank: row.key for rank, row in ranking.rows_at(ranks, ["key"]).items()} == {n: expected[n] for n in ranks}
+
+
 def test_a_file_with_most_of_the_records_is_split_over_ranges(spark, small_ranges):
     keys = [(name, number) for name, size in [("a", 50), ("z", 9_000), ("é", 950)] for number in range(size)]
     rows = spark.createDataFrame(keys[::-1], "file_name string, record_no bigint")
