Shuffle each message once in stream_time_batches

Symptom: stream_time_batches wrote and read 224 MB of shuffle for a topic of 0.06 GB.
Evidence: Whole messages were shuffled twice: 112 MB by offset to drop redeliveries, then 112 MB by hour to write the hourly folders.
Fix: The hours of a batch are measured first and cut into tasks of the advisory partition size, so one shuffle serves both purposes. A busy hour is split, and the copies of a much repeated offset are still merged before they are shuffled. A batch with copies of an offset in different hours keeps both shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 480 -> 525 s, shuffle 2.25 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 319 -> 138 MB; at 6 GB of input CPU 1862 -> 1684 s, shuffle 14.03 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 7.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 520 MB; with hot keys, at 1 GB of input CPU 507 -> 517 s, shuffle 2.25 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.18 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 319 -> 138 MB.

@@ -77,13 +77,15 @@ def only_accepted(inspected: DataFrame) -> DataFrame:
     return inspected.where(ACCEPTED).drop("msg_value", "reason")
 
 
-def count_deliveries(messages: DataFrame) -> DataFrame:
+def count_deliveries(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per offset, with the number of its ``deliveries``.
 
-    Copies are merged before the shuffle, so an offset that makes up much of the topic does no harm.
+    Copies are merged before the shuffle, so an offset that makes up much of the topic does no harm. Messages
+    that are already partitioned by columns that all copies share are merged ``within`` those, without a shuffle.
     """
-    columns = (F.expr(f"any_value(`{name}`) AS `{name}`") for name in messages.columns if name != "msg_offset")
-    return messages.groupBy("msg_offset").agg(*columns, F.count("*").alias("deliveries"))
+    keys = [*within, "msg_offset"]
+    columns = (F.expr(f"any_value(`{name}`) AS `{name}`") for name in messages.columns if name not in keys)
+    return messages.groupBy(*keys).agg(*columns, F.count("*").alias("deliveries"))
 
 
 def once_per_offset(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import utc_date, utc_hour, utc_hour_start
+from shelfwise.operators import messages
+from shelfwise.operators.hourly import count_deliveries_by_hour
 from shelfwise.operators.lookup import Lookup, local_table
 from shelfwise.operators.ranking import Ranking, with_running_total
 from shelfwise.schema import MESSAGE_FIELDS
@@ -200,6 +202,12 @@ class HourlyBatcher(DeduplicatingJob):
     def prepare(self, decoded: DataFrame) -> DataFrame:
         return decoded.withColumns({"msg_date": utc_date("msg_time"), "msg_hour": utc_hour("msg_time")})
 
+    def rows_to_log(self, batch: DataFrame) -> DataFrame:
+        counted = count_deliveries_by_hour(batch)
+        if counted is None:
+            return super().rows_to_log(batch)
+        return self.prepare(messages.inspect(counted, self.fields))
+
     def batches(self) -> DataFrame:
         """The size and offsets of every hour that has messages, and the running total."""
         hours = self.accepted().groupBy(utc_hour_start("msg_time").alias("hour_start")).agg(*_batch_figures())

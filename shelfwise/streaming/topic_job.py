@@ -148,6 +148,10 @@ class DeduplicatingJob(TopicJob):
         """Turn decoded messages into the rows to log, one for one."""
         return decoded
 
+    def rows_to_log(self, batch: DataFrame) -> DataFrame:
+        """A batch's prepared messages, once per offset and in partitions that are ready to be written."""
+        return self._rebalanced(self._decode(batch))
+
     def on_accepted(self, fresh: DataFrame, version: Version) -> None:
         """Take in the accepted messages that a batch has added to the log."""
 
@@ -155,10 +159,11 @@ class DeduplicatingJob(TopicJob):
         self._merge_small_parts(version)
         if self.fields == MESSAGE_FIELDS:
             _shuffle_in_pieces(batch)
-        logged = self._store(self._decode(batch), version, behind=self.state["highest_offset"])
+        logged = self._store(self.rows_to_log(batch), version, behind=self.state["highest_offset"])
         stragglers, lowest = logged.pop("stragglers"), logged.pop("lowest_straggler")
         if stragglers:
-            _add_figures(logged, self._store(self._unseen_stragglers(version, stragglers, lowest), version))
+            unseen = self._unseen_stragglers(version, stragglers, lowest)
+            _add_figures(logged, self._store(self._rebalanced(unseen), version))
 
         version.notes["logged"] = logged
         _add_figures(self.state, logged)
@@ -193,6 +198,10 @@ class DeduplicatingJob(TopicJob):
             return self.prepare(messages.inspect(messages.count_deliveries(batch), self.fields))
         return self.prepare(messages.count_deliveries(messages.inspect(spread(batch), self.fields)))
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each partition few files, and still splits one that holds much of the batch.
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     @cached_property
     def _log_schema(self) -> StructType:
         return self._decode(self.stream).schema
@@ -201,9 +210,6 @@ class DeduplicatingJob(TopicJob):
         """Add rows to the log, but set those at or below the offset ``behind`` aside as stragglers."""
         is_straggler = "false" if behind is None else f"msg_offset <= {behind}"
         text_sizes = (f"coalesce(octet_length(`{name}`), 0)" for name in self.fields if name not in FEATURES)
-        if self.partition_by:
-            # Rebalancing gives each partition few files, and still splits one that holds much of the batch.
-            rows = rows.hint("rebalance", *self.partition_by)
         # Metrics of the writing stage count once per task, also when a task is retried.
         observation = Observation()
         rows = rows.observe(
